@@ -4,7 +4,7 @@ Joining two snapshots row by row would shuffle every member with its feed and sc
 twice. Instead each map task packs a snapshot's rows into one array, so a shuffle moves one row per
 snapshot and the comparison is ``array_except``.
 
-No array outgrows ``MAX_PACK_ROWS``. Snapshots are counted first, and a series with a larger one is
+No array outgrows ``maxPackRows``. Snapshots are counted first, and a series with a larger one is
 packed in hash buckets of the member key, after its repeated rows were merged into a count. A key
 falls into the same bucket at every poll of its series, so buckets are compared independently.
 """
@@ -18,8 +18,8 @@ from feedtide.feeds import POLL, SERIES
 from feedtide.functions.messages import NAME_SEPARATOR
 from feedtide.operators.frames import top_per_group, with_column_once, zero_filled
 from feedtide.operators.skew import lookup, split_off
+from feedtide.session import size_limit
 
-MAX_PACK_ROWS = 10_000
 # Buckets aim at this share of the limit, which leaves hashing ample room to be uneven.
 _BUCKET_FILL = 0.1
 # Repeats are expanded in blocks of this many rows, to keep the helper arrays short.
@@ -37,8 +37,9 @@ def without_actors(members: DataFrame) -> DataFrame:
     return members.withColumn("actor", F.lit(None).cast("string"))
 
 
-def pack_snapshots(members: DataFrame, max_rows: int = MAX_PACK_ROWS) -> DataFrame:
+def pack_snapshots(members: DataFrame) -> DataFrame:
     """One row per poll and ``bucket``, with ``entries`` of ``member_key, actor, copies``."""
+    max_rows = size_limit(members.sparkSession, "maxPackRows")
     oversized = members.groupBy(*POLL).count().where(F.col("count") > max_rows)
     buckets = F.ceil(F.max("count") / (max_rows * _BUCKET_FILL)).alias("buckets")
     small, large = split_off(members, oversized.groupBy(*SERIES).agg(buckets), SERIES)
@@ -57,16 +58,14 @@ def pack_snapshots(members: DataFrame, max_rows: int = MAX_PACK_ROWS) -> DataFra
     return rows.groupBy(*POLL, "bucket").agg(F.collect_list(entry).alias("entries"))
 
 
-def compare_members(
-    members: DataFrame, pairs: DataFrame, max_rows: int = MAX_PACK_ROWS
-) -> DataFrame:
+def compare_members(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """Compare the snapshot of each of ``pairs`` with that of its ``prev_poll_id``.
 
     Gives one row per pair and bucket that has rows: the pair's columns, the bucket's ``entries``,
     its distinct ``new_keys`` and the ``arrivals``, which are the entries with such a key. A null
     ``prev_poll_id`` stands for an empty snapshot.
     """
-    packs = pack_snapshots(members, max_rows)
+    packs = pack_snapshots(members)
     previous = packs.select(
         F.col("poll_id").alias("prev_poll_id"),
         *SERIES,

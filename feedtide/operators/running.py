@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtide.operators.skew import lookup, split_off
+from feedtide.session import size_limit
 
-# The most rows of one group that a single window is given.
-MAX_WINDOW_ROWS = 1_000_000
 MAX_SLICES = 10_000
 
 
@@ -55,17 +54,14 @@ def lowest_after(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    *passes: Mapping[str, Running],
-    max_rows: int = MAX_WINDOW_ROWS,
+    rows: DataFrame, keys: Sequence[str], order: str, *passes: Mapping[str, Running]
 ) -> DataFrame:
     """Add running columns per group of ``keys``, by the number ``order``, unique in its group.
 
     Each pass maps new column names to aggregates and may use the columns of the passes before it.
     ``rows`` is counted first, so it should be a plain scan or a checkpoint.
     """
+    max_rows = size_limit(rows.sparkSession, "maxWindowRows")
     small, large = rows, None
     if rows.count() > max_rows:
         oversized = rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count")

@@ -7,15 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.session import checkpoint
-
-# The most key rows that are ever broadcast: a few tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+from feedtide.session import checkpoint, size_limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Narrow, already computed rows, marked for broadcast only if a count shows them to be few."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    is_small = rows.count() <= size_limit(rows.sparkSession, "maxBroadcastRows")
+    return F.broadcast(rows) if is_small else rows
 
 
 def split_off(

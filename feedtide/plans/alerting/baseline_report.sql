@@ -1,9 +1,2 @@
-SELECT feed, scope, poll_id, metric, value
-FROM (
-    SELECT feed, scope, poll_id, 'total' AS metric, total AS value FROM ${member_totals}
-    UNION ALL
-    SELECT 'releases', scope, poll_id, asset_name, download_count FROM ${asset_totals}
-    UNION ALL
-    SELECT * FROM ${install_readings}
-)
+SELECT * FROM ${snapshot_figures}
 WHERE poll_id IN (SELECT min(poll_id) FROM polls WHERE ok GROUP BY feed, scope)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.feeds import INSTALL_PERIODS, INSTALLS, POLL, RELEASES
+from feedtide.feeds import COUNTER_FEEDS, INSTALL_PERIODS, INSTALLS, POLL, RELEASES
 from feedtide.functions.json_values import json_truncated_number, parse_document
 from feedtide.operators.counters import (
     compare_counters,
     compare_installs,
+    counter_growth,
     passes_net_gate,
     with_net_delta,
 )
@@ -27,6 +28,15 @@ from feedtide.sources.readings import (
 from feedtide.sources.tables import Tables
 
 
+def release_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per downloadable file of each release in each snapshot."""
+    tables = Tables(spark, data_dir)
+    releases = read_feed(tables, RELEASES, keep=of_polls(successful(read_polls(tables, [RELEASES]))))
+    return explode_assets(releases).select(
+        "scope", "poll_id", "release_id", "url", "asset_name", "download_count"
+    )
+
+
 def asset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloads per poll and file name, summed over all of a repository's releases."""
     tables = Tables(spark, data_dir)
@@ -53,6 +63,24 @@ def asset_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def net_download_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per poll that has comparable files, their net difference and whether it lets alerts pass."""
+    deltas = file_deltas(Tables(spark, data_dir)).where(F.isnotnull("delta"))
+    return deltas.groupBy("scope", "poll_id").agg(
+        F.count("*").alias("files"),
+        F.sum("delta").alias("net_delta"),
+        (F.sum("delta") > 0).alias("is_open"),
+    )
+
+
+def ungated_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All growth of downloads and installs, including what the net gate keeps from the alerts."""
+    tables = Tables(spark, data_dir)
+    pairs = pair_polls(read_polls(tables, COUNTER_FEEDS)).select(*POLL, "prev_poll_id")
+    growth = counter_growth(read_readings(tables, COUNTER_FEEDS).counters, pairs, net_gate=False)
+    return growth.select("feed", "scope", "poll_id", "subject", "new_count")
+
+
 def install_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's three rolling differences, and whether it was growth, quiet or malformed."""
     tables = Tables(spark, data_dir)

@@ -2,36 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.feeds import LOGIN_FEEDS, MEMBER_FEEDS, POLL, SERIES
+from feedtide.feeds import FORKS, ISSUES, LOGIN_FEEDS, MEMBER_FEEDS, POLL, SERIES
 from feedtide.operators.frames import zero_filled
 from feedtide.operators.members import (
     arrivals,
     arrived_keys,
     count_changes,
     count_members,
+    digest_members,
     expand_copies,
 )
-from feedtide.operators.polls import number_polls, pair_polls, with_predecessors
+from feedtide.operators.polls import number_polls, pair_polls, successful, with_predecessors
 from feedtide.operators.running import highest_before, with_running
 from feedtide.operators.skew import lookup
 from feedtide.session import checkpoint, run_together
 from feedtide.sinks.tables import Workspace
-from feedtide.sources.readings import read_items, read_members, read_polls
+from feedtide.sources.readings import keyed, of_polls, read_items, read_members, read_polls
 from feedtide.sources.tables import Tables
 
 
-def new_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of all snapshots of the five feeds, in one table."""
+    tables = Tables(spark, data_dir)
+    members = read_members(tables, keep=of_polls(successful(read_polls(tables, MEMBER_FEEDS))))
+    return keyed(members).select("feed", "scope", "poll_id", "member_key", "actor")
+
+
+def new_members(
+    spark: SparkSession, data_dir: str, feeds: Sequence[str] = MEMBER_FEEDS
+) -> DataFrame:
     """Every snapshot row whose key the previous snapshot lacks, repeats included."""
     tables = Tables(spark, data_dir)
-    new_rows = arrivals(read_members(tables), pair_polls(read_polls(tables, MEMBER_FEEDS)))
+    new_rows = arrivals(read_members(tables, feeds), pair_polls(read_polls(tables, feeds)))
     return expand_copies(new_rows).select(
         "feed", "scope", "poll_id", "prev_poll_id", "member_key", "actor"
     )
 
 
+def new_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new stargazers, watchers and followers."""
+    logins = new_members(spark, data_dir, LOGIN_FEEDS)
+    return logins.select("feed", "scope", "poll_id", F.col("actor").alias("login"))
+
+
+def new_fork_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The owners of the forks of accounts that had none at the previous poll."""
+    owners = new_members(spark, data_dir, [FORKS])
+    return owners.select("scope", "poll_id", F.col("actor").alias("login"))
+
+
+def new_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new and reopened issues, with their reporter where known."""
+    return new_members(spark, data_dir, [ISSUES]).select(
+        "scope",
+        "poll_id",
+        F.col("member_key").cast("bigint").alias("issue_id"),
+        F.col("actor").alias("reporter"),
+    )
+
+
+def new_member_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count, total and names behind each membership alert, for a wording of one's own."""
+    tables = Tables(spark, data_dir)
+    pairs = pair_polls(read_polls(tables, MEMBER_FEEDS)).select(*POLL, "prev_poll_id")
+    digests = digest_members(read_members(tables), pairs)
+    return digests.select("feed", "scope", "poll_id", "new_count", "total", "names")
+
+
 def member_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and distinct keys of every snapshot, empty ones too, and the change in rows."""
     tables = Tables(spark, data_dir)

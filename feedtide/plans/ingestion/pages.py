@@ -7,7 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.feeds import ALL_FEEDS, INSTALLS, MEMBER_FEEDS, POLL, RELEASES, ROW_TABLES
+from feedtide.feeds import (
+    ALL_FEEDS,
+    FOLLOWERS,
+    FORKS,
+    INSTALLS,
+    ISSUES,
+    MEMBER_FEEDS,
+    POLL,
+    RELEASES,
+    ROW_TABLES,
+    STARGAZERS,
+    WATCHERS,
+    tables_of,
+)
 from feedtide.operators.frames import union_all
 from feedtide.operators.polls import pair_polls
 from feedtide.operators.rejects import stray_rows, unreadable_items
@@ -85,6 +98,47 @@ def scan_formula_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("scope", "poll_id", *INSTALL_METRICS)
 
 
+def scan_stargazers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stargazers in the complete landed polls, as ``login_rows``."""
+    return scan_feed(spark, data_dir, STARGAZERS)
+
+
+def scan_watchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchers in the complete landed polls, as ``login_rows``."""
+    return scan_feed(spark, data_dir, WATCHERS)
+
+
+def scan_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The followers in the complete landed polls, as ``login_rows``."""
+    return scan_feed(spark, data_dir, FOLLOWERS)
+
+
+def scan_forks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forks in the complete landed polls, as ``fork_rows``."""
+    return scan_feed(spark, data_dir, FORKS)
+
+
+def scan_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open issues in the complete landed polls, as ``issue_rows``."""
+    return scan_feed(spark, data_dir, ISSUES)
+
+
+def scan_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The releases in the complete landed polls, as ``release_rows``."""
+    return scan_feed(spark, data_dir, RELEASES)
+
+
+def scan_formula(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The install analytics of the complete landed polls, as ``formula_rows``."""
+    return scan_feed(spark, data_dir, INSTALLS)
+
+
+def scan_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """One feed's landed items in the schema of its row table, to query them before ingestion."""
+    (table,) = tables_of([feed])
+    return as_stored_rows(table, _landed_items(spark, data_dir, feed))
+
+
 def malformed_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy every stored row that can raise no alert to ``rejects``; count them per poll and reason."""
     tables = Tables(spark, data_dir)

@@ -24,7 +24,7 @@ from feedtide.plans.alerting.monitors import store_snapshots
 from feedtide.session import checkpoint, run_together
 from feedtide.sinks.state import SnapshotState
 from feedtide.sinks.tables import Workspace
-from feedtide.sources.pages import kept_pages, landed_polls, page_items
+from feedtide.sources.pages import complete_pages, kept_pages, landed_polls, page_items
 from feedtide.sources.readings import Readings, keyed, of_polls, read_members, read_polls, to_readings
 from feedtide.sources.tables import Tables
 
@@ -75,6 +75,14 @@ def counter_snapshot_refresh(
     return figures.select("feed", "scope", "poll_id", "metric", "value", "refreshed")
 
 
+def landed_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Freeze the counters of all complete landed polls in ``landed_counters``, touching no state."""
+    pages = checkpoint(complete_pages(Tables(spark, data_dir)["raw_pages"], COUNTER_FEEDS))
+    counters = to_readings(page_items(pages, COUNTER_FEEDS)).counters
+    written = Workspace(spark, out_dir).write("landed_counters", counters)
+    return written.select("feed", "scope", "poll_id", "metric", "value")
+
+
 def snapshot_read(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each series' members as known at ``as_of``: from the newest poll that had landed by then."""
     tables = Tables(spark, data_dir)

@@ -11,7 +11,7 @@ from feedtide.operators.alerts import count_alerts
 from feedtide.operators.frames import zero_filled
 from feedtide.operators.polls import both_polls, poll_timeline, successful
 from feedtide.operators.skew import lookup
-from feedtide.operators.watch_list import watched_series
+from feedtide.operators.watch_list import filter_scope, watched_series
 from feedtide.session import checkpoint
 from feedtide.sources.readings import of_polls, read_readings
 from feedtide.sources.tables import Tables
@@ -20,6 +20,13 @@ from feedtide.sources.tables import Tables
 STALE_INTERVALS = 2
 
 
+def watched_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest, narrowed to the series that a validly configured project watches."""
+    tables = Tables(spark, data_dir)
+    polls = tables["polls"]
+    return filter_scope(polls, watched_series(tables["projects"])).select(*polls.columns)
+
+
 def poll_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each successful poll with the one before it, the gap, and the failures in between."""
     skipped = F.when(F.isnotnull("prev_poll_id"), F.col("failures_since"))

@@ -21,6 +21,17 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The size limits behind which operators change strategy, and their defaults. Each can be set as
+# spark.feedtide.NAME; none affects a result.
+LIMITS = {
+    # The most rows of a snapshot that are compared as one array.
+    "maxPackRows": 10_000,
+    # The most rows of one group that a single window is given.
+    "maxWindowRows": 1_000_000,
+    # The most key rows that are ever broadcast: a few tens of megabytes.
+    "maxBroadcastRows": 500_000,
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizing come from ``spark-submit``."""
@@ -28,6 +39,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def size_limit(spark: SparkSession, name: str) -> int:
+    """The session's value of one of the ``LIMITS``."""
+    return int(spark.conf.get(f"spark.feedtide.{name}", str(LIMITS[name])))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and scratch tables, which every executor can reach.
 

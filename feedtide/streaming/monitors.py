@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 
 from feedtide.feeds import COUNTER_FEEDS, MEMBER_FEEDS, POLL, SERIES
 from feedtide.functions.times import moment
-from feedtide.operators.alerts import ALERT_SCHEMA, DEFAULT_RULES, AlertRules, detect_alerts
+from feedtide.operators.alerts import ALERT_SCHEMA, DEFAULT_RULES, AlertRules, detect_alerts, snapshot_figures
 from feedtide.operators.counters import counter_growth
 from feedtide.operators.frames import zero_filled
 from feedtide.operators.members import arrivals, expand_copies
 from feedtide.operators.notify import build_log, build_outbox
 from feedtide.operators.polls import BASELINE, COMPARED, FAILED, LATE
 from feedtide.sinks.tables import Workspace
-from feedtide.sources.readings import Readings
+from feedtide.sinks.webhooks import Transport, deliver
 from feedtide.sources.tables import Tables
 from feedtide.streaming.batches import REPLAY_BATCHES, replay, time_slices, upsert_batch
-from feedtide.streaming.polls import PollFollower
+from feedtide.streaming.polls import PollBatch, PollFollower
 
 DEFAULT_STOP = datetime(2025, 3, 10)
 
 _ARRIVAL_SCHEMA = "feed string, scope string, poll_id bigint, member_key string, actor string"
+_FIGURE_SCHEMA = "feed string, scope string, poll_id bigint, metric string, value bigint"
 _GROWTH_SCHEMA = (
     "feed string, scope string, subject string, alerts bigint, growth bigint, last_poll_id bigint"
 )
@@ -35,15 +36,24 @@ def alert_monitor(
     rules: AlertRules = DEFAULT_RULES,
     rebaseline: bool = False,
     notify: bool = True,
+    transport: Transport | None = None,
 ) -> PollFollower:
-    """All seven monitors, adding to ``alerts`` and, with ``notify``, ``alert_log`` and ``outbox``."""
-
-    def report(readings: Readings, pairs: DataFrame, batch_id: int) -> None:
-        alerts = workspace.table("alerts").write(detect_alerts(readings, pairs, rules), batch_id)
-        if notify:
-            routes = tables["routes"]
-            outputs = {"alert_log": build_log(alerts, routes), "outbox": build_outbox(alerts, routes)}
-            workspace.write_all(outputs, batch_id)
+    """All seven monitors, adding to ``alerts`` with every batch.
+
+    With ``notify`` a batch also adds to ``alert_log`` and ``outbox``, and with a ``transport`` it
+    posts its outbox before the state advances, so that no alert can go unsent.
+    """
+
+    def report(batch: PollBatch) -> None:
+        alerts = workspace.table("alerts").write(detect_alerts(batch.readings, batch.pairs, rules), batch.number)
+        if not notify:
+            return
+        routes = tables["routes"]
+        written = workspace.write_all(
+            {"alert_log": build_log(alerts, routes), "outbox": build_outbox(alerts, routes)}, batch.number
+        )
+        if transport is not None:
+            deliver(written["outbox"], routes, workspace.child(f"deliveries/{batch.number}"), transport)
 
     return PollFollower(tables, workspace, report, rebaseline=rebaseline)
 
@@ -67,9 +77,9 @@ def stream_new_members(
     workspace = Workspace(spark, out_dir)
     table = workspace.table("new_members", _ARRIVAL_SCHEMA)
 
-    def report(readings: Readings, pairs: DataFrame, batch_id: int) -> None:
-        new_rows = arrivals(readings.members, pairs.select(*POLL, "prev_poll_id"))
-        table.write(expand_copies(new_rows), batch_id)
+    def report(batch: PollBatch) -> None:
+        new_rows = arrivals(batch.readings.members, batch.pairs.select(*POLL, "prev_poll_id"))
+        table.write(expand_copies(new_rows), batch.number)
 
     _replay_polls(PollFollower(Tables(spark, data_dir), workspace, report, MEMBER_FEEDS), batches)
     return table.read_all()
@@ -82,8 +92,8 @@ def stream_counter_growth(
     workspace = Workspace(spark, out_dir)
     totals = workspace.table("growth_totals", _GROWTH_SCHEMA)
 
-    def report(readings: Readings, pairs: DataFrame, batch_id: int) -> None:
-        growth = counter_growth(readings.counters, pairs.select(*POLL, "prev_poll_id")).select(
+    def report(batch: PollBatch) -> None:
+        growth = counter_growth(batch.readings.counters, batch.pairs.select(*POLL, "prev_poll_id")).select(
             *SERIES,
             "subject",
             F.lit(1).alias("alerts"),
@@ -91,7 +101,7 @@ def stream_counter_growth(
             F.col("poll_id").alias("last_poll_id"),
         )
         merges = {"alerts": F.sum, "growth": F.sum, "last_poll_id": F.max}
-        upsert_batch(totals, growth, batch_id, merges)
+        upsert_batch(totals, growth, batch.number, merges)
 
     _replay_polls(PollFollower(Tables(spark, data_dir), workspace, report, COUNTER_FEEDS), batches)
     return totals.read()
@@ -141,6 +151,20 @@ def stream_rebaseline(
     )
 
 
+def stream_bootstrap(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """The ``opening_figures`` of each series, reported when its first accepted poll arrives."""
+    workspace = Workspace(spark, out_dir)
+    table = workspace.table("opening_figures", _FIGURE_SCHEMA)
+
+    def report(batch: PollBatch) -> None:
+        table.write(snapshot_figures(batch.readings, batch.baselines), batch.number)
+
+    _replay_polls(PollFollower(Tables(spark, data_dir), workspace, report), batches)
+    return table.read_all()
+
+
 def _replay_polls(follower: PollFollower, batches: int) -> None:
     slices = time_slices(follower.tables["polls"], "landed_at", batches)
     replay(slices, follower.workspace, follower.start)

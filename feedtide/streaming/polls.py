@@ -25,8 +25,15 @@ from feedtide.streaming.batches import start_stream
 
 LEDGER_SCHEMA = f"{SCHEMAS['polls']}, verdict string, prev_poll_id bigint"
 
-# Is given the readings and pairs of a batch and its number. Writes its output under that number.
-Reporter = Callable[[Readings, DataFrame, int], None]
+
+@dataclass(frozen=True)
+class PollBatch:
+    """A batch's accepted polls, and readings that hold their snapshots and their predecessors'."""
+
+    number: int
+    baselines: DataFrame
+    pairs: DataFrame
+    readings: Readings
 
 
 @dataclass(frozen=True)
@@ -34,8 +41,8 @@ class PollFollower:
     """Compares each arriving poll of ``feeds`` with the last accepted one of its series.
 
     A batch first enters every poll in the ``ledger`` as failed, late, a baseline or compared. It
-    then lets ``report`` write its output, and only then advances the state. A batch that is cut
-    off on the way is repeated from the same state and replaces what it wrote.
+    then lets ``report`` write its output under the batch's number, and only then advances the
+    state. A batch that is cut off on the way is repeated and replaces what it wrote.
 
     With ``rebaseline``, each collector start takes a fresh baseline, and what changed while the
     collector was down goes unreported.
@@ -43,7 +50,7 @@ class PollFollower:
 
     tables: Tables
     workspace: Workspace
-    report: Reporter
+    report: Callable[[PollBatch], None]
     feeds: Sequence[str] = ALL_FEEDS
     rebaseline: bool = False
 
@@ -80,7 +87,8 @@ class PollFollower:
         pairs = polls.where(F.col("verdict") == COMPARED)
         read = self._reader(accepted)
         fresh = read(accepted)
-        self.report(fresh.union(state.snapshots(both_polls(pairs), fresh.parts())), pairs, batch_id)
+        readings = fresh.union(state.snapshots(both_polls(pairs), fresh.parts()))
+        self.report(PollBatch(batch_id, polls.where(F.col("verdict") == BASELINE), pairs, readings))
         newest = latest_polls(accepted, "run_id")
         state.advance(newest, read(newest))
 
