@@ -2,7 +2,7 @@
 
 A *scope* is what a feed is read for: ``owner/repo``, an owner or a formula name. A *series* is
 one feed of one scope, a *poll* is one attempt to read a series in full, and the rows of a
-successful poll are its *snapshot*.
+successful poll are its *snapshot*. A *pair* is a poll and the earlier one it is compared with.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ INSTALL_PERIODS = ("30d", "90d", "365d")
 # Join and grouping keys. The most selective column leads, because Spark sorts fastest on it.
 SERIES = ["scope", "feed"]
 POLL = ["poll_id", *SERIES]
+PAIR = [*POLL, "prev_poll_id"]
 ALERT = [*POLL, "subject"]
 
 

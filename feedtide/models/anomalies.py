@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedtide.feeds import POLL, SERIES
+from feedtide.feeds import PAIR, POLL, SERIES
 from feedtide.functions.times import days_between
 from feedtide.operators.alerts import count_alerts
 from feedtide.operators.frames import zero_filled
@@ -32,7 +32,7 @@ def activity_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     pairs = number_polls(read_polls(tables)).where(F.isnotnull("prev_poll_id"))
-    alerts = count_alerts(read_readings(tables), pairs.select(*POLL, "prev_poll_id"))
+    alerts = count_alerts(read_readings(tables), pairs.select(*PAIR))
     activity = alerts.groupBy(*POLL).agg(F.sum("new_count").alias("activity"))
     days = days_between(F.col("prev_polled_at"), F.col("polled_at"))
     polls = pairs.select(*POLL, days.alias("days")).join(activity, POLL, "left")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.feeds import ALERT, INSTALLS, MEMBER_FEEDS, POLL
+from feedtide.feeds import ALERT, INSTALLS, MEMBER_FEEDS, PAIR, POLL
 from feedtide.functions.messages import alert_message, stable_id
 from feedtide.operators.counters import counter_growth
 from feedtide.operators.frames import union_all
@@ -43,7 +43,7 @@ def detect_alerts(
     ``readings`` must hold the snapshots of both polls. The result has ``ALERT_SCHEMA``, followed
     by the columns of ``pairs`` that ``carry`` names.
     """
-    pairs = pairs.select(*POLL, "prev_poll_id", "polled_at", *carry)
+    pairs = pairs.select(*PAIR, "polled_at", *carry)
     changes = []
     if readings.members is not None:
         digests = digest_members(readings.members, pairs, rules.max_names)

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.feeds import INSTALL_PERIODS, INSTALLS, POLL, RELEASES, SERIES
+from feedtide.feeds import INSTALL_PERIODS, INSTALLS, PAIR, POLL, RELEASES, SERIES
 from feedtide.operators.skew import lookup
 
-_PAIR = [*POLL, "prev_poll_id"]
-
 
 def compare_counters(counters: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per pair and ``metric`` that either of its two polls has.
@@ -40,8 +38,8 @@ def compare_counters(counters: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def with_net_delta(deltas: DataFrame) -> DataFrame:
     """The differences with ``net_delta``, the signed sum of all those of their pair."""
-    nets = deltas.groupBy(*_PAIR).agg(F.sum("delta").alias("net_delta"))
-    return lookup(deltas, nets, _PAIR)
+    nets = deltas.groupBy(*PAIR).agg(F.sum("delta").alias("net_delta"))
+    return lookup(deltas, nets, PAIR)
 
 
 def passes_net_gate() -> Column:
@@ -66,9 +64,9 @@ def compare_installs(counters: DataFrame, pairs: DataFrame) -> DataFrame:
         )
         for period in INSTALL_PERIODS
     ]
-    deltas = compare_counters(counters, pairs.select(*_PAIR))
-    differences = deltas.groupBy(*_PAIR).agg(*per_period, largest_difference().alias("largest"))
-    return pairs.join(differences, _PAIR, "left")
+    deltas = compare_counters(counters, pairs.select(*PAIR))
+    differences = deltas.groupBy(*PAIR).agg(*per_period, largest_difference().alias("largest"))
+    return pairs.join(differences, PAIR, "left")
 
 
 def counter_growth(counters: DataFrame, pairs: DataFrame, net_gate: bool = True) -> DataFrame:
@@ -78,13 +76,14 @@ def counter_growth(counters: DataFrame, pairs: DataFrame, net_gate: bool = True)
     subject; under ``net_gate`` its growth counts only if the repository's downloads grew in sum.
     """
     deltas = compare_counters(counters, pairs)
-    verdicts = deltas.groupBy(*_PAIR).agg(
+    verdicts = deltas.groupBy(*PAIR).agg(
         F.sum("delta").alias("net_delta"), largest_difference().alias("largest")
     )
     # A formula has three rows with the same verdict, of which its shortest period's is used.
     is_formula = (F.col("feed") == INSTALLS) & (F.col("metric") == f"installs_{INSTALL_PERIODS[0]}")
     is_file = (F.col("feed") == RELEASES) & (passes_net_gate() if net_gate else F.lit(True))
-    growth = lookup(deltas, verdicts, _PAIR).select(
+    candidates = deltas.where(is_formula | (F.col("delta") > 0))
+    growth = lookup(candidates, verdicts, PAIR).select(
         *pairs.columns,
         F.when(is_formula, "").otherwise(F.col("metric")).alias("subject"),
         F.when(is_formula, F.col("largest")).when(is_file, F.col("delta")).alias("new_count"),

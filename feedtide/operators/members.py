@@ -1,10 +1,10 @@
 """Set comparison of membership snapshots.
 
-Joining two snapshots row by row would shuffle every member with its feed and scope at least
-twice. Instead each map task packs a snapshot's rows into one array, so a shuffle moves one row per
-snapshot and the comparison is ``array_except``.
+Joining two snapshots row by row would shuffle and sort every member at least twice. Instead each
+map task packs a snapshot's rows into arrays, so that shuffles and joins handle one row per snapshot
+and the comparison itself is ``array_except``.
 
-No array outgrows ``maxPackRows``. Snapshots are counted first, and a series with a larger one is
+No pack outgrows ``maxPackRows``. Snapshots are counted first, and a series with a larger one is
 packed in hash buckets of the member key, after its repeated rows were merged into a count. A key
 falls into the same bucket at every poll of its series, so buckets are compared independently.
 """
@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.feeds import POLL, SERIES
+from feedtide.feeds import PAIR, POLL, SERIES
 from feedtide.functions.messages import NAME_SEPARATOR
-from feedtide.operators.frames import top_per_group, with_column_once, zero_filled
+from feedtide.operators.frames import top_per_group, union_all, with_column_once, zero_filled
 from feedtide.operators.skew import lookup, split_off
 from feedtide.session import size_limit
 
@@ -32,54 +32,38 @@ def snapshot_sizes(members: DataFrame, polls: DataFrame) -> DataFrame:
     return zero_filled(polls.join(sizes, POLL, "left"), "total")
 
 
-def without_actors(members: DataFrame) -> DataFrame:
-    """The members without actors, for comparisons that need not parse or move them."""
-    return members.withColumn("actor", F.lit(None).cast("string"))
+def keys_only(members: DataFrame) -> DataFrame:
+    """The members as their own actors, for comparisons that need not parse or move reporters."""
+    return members.withColumn("actor", F.col("member_key"))
 
 
 def pack_snapshots(members: DataFrame) -> DataFrame:
-    """One row per poll and ``bucket``, with ``entries`` of ``member_key, actor, copies``."""
-    max_rows = size_limit(members.sparkSession, "maxPackRows")
-    oversized = members.groupBy(*POLL).count().where(F.col("count") > max_rows)
-    buckets = F.ceil(F.max("count") / (max_rows * _BUCKET_FILL)).alias("buckets")
-    small, large = split_off(members, oversized.groupBy(*SERIES).agg(buckets), SERIES)
-    rows = small.select(
-        *POLL,
-        F.lit(0).cast("bigint").alias("bucket"),
-        "member_key",
-        "actor",
-        F.lit(1).cast("bigint").alias("copies"),
-    )
-    if large is not None:
-        bucket = F.pmod(F.xxhash64("member_key"), F.col("buckets")).alias("bucket")
-        merged = large.groupBy(*POLL, bucket, "member_key", "actor").count()
-        rows = rows.unionByName(merged.withColumnRenamed("count", "copies"))
-    entry = F.when(F.isnotnull("member_key"), F.struct("member_key", "actor", "copies"))
-    return rows.groupBy(*POLL, "bucket").agg(F.collect_list(entry).alias("entries"))
+    """One row per poll and ``bucket``, with all its member ``keys`` and its ``total`` of rows."""
+    return union_all(_pack_by_size(members)).select(*POLL, "bucket", _keys(), _total())
 
 
 def compare_members(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """Compare the snapshot of each of ``pairs`` with that of its ``prev_poll_id``.
 
-    Gives one row per pair and bucket that has rows: the pair's columns, the bucket's ``entries``,
-    its distinct ``new_keys`` and the ``arrivals``, which are the entries with such a key. A null
-    ``prev_poll_id`` stands for an empty snapshot.
+    Gives one row per pair and bucket that has rows: the pair's columns, the bucket's ``keys``, its
+    ``total`` of rows, its distinct ``new_keys`` and the ``arrivals``, which are entries of
+    ``member_key, actor, copies`` for the rows with such a key. A null ``prev_poll_id`` stands for
+    an empty snapshot.
     """
-    packs = pack_snapshots(members)
-    previous = packs.select(
-        F.col("poll_id").alias("prev_poll_id"),
-        *SERIES,
-        "bucket",
-        F.col("entries.member_key").alias("known_keys"),
+    paired = union_all(_beside_previous(packs, pairs) for packs in _pack_by_size(members))
+    new_keys = F.when(F.col("keys") == F.col("known"), F.array()).otherwise(
+        F.array_except("keys", F.coalesce("known", F.array()))
     )
-    paired = packs.join(pairs, POLL).join(previous, ["prev_poll_id", *SERIES, "bucket"], "left")
-    new_keys = F.array_except("entries.member_key", F.coalesce("known_keys", F.array()))
-    arrivals = F.filter("entries", lambda entry: F.array_contains("new_keys", entry["member_key"]))
+    new_plain = F.transform(
+        F.filter("plain", lambda key: F.array_contains("new_keys", key)),
+        lambda key: F.struct(
+            key.alias("member_key"), key.alias("actor"), F.lit(1).cast("bigint").alias("copies")
+        ),
+    )
+    new_detailed = F.filter("detailed", lambda row: F.array_contains("new_keys", row["member_key"]))
+    arrivals = F.when(F.size("new_keys") > 0, F.concat(new_plain, new_detailed)).otherwise(F.array())
     return with_column_once(paired, "new_keys", new_keys).select(
-        *pairs.columns,
-        "entries",
-        "new_keys",
-        F.when(F.size("new_keys") > 0, arrivals).otherwise(F.array()).alias("arrivals"),
+        *pairs.columns, "keys", _total(), "new_keys", arrivals.alias("arrivals")
     )
 
 
@@ -88,12 +72,14 @@ def arrivals(members: DataFrame, pairs: DataFrame) -> DataFrame:
 
     A row that a snapshot repeats may come as several rows or as one with several ``copies``.
     """
-    return compare_members(members, pairs).select(*pairs.columns, F.inline("arrivals"))
+    changed = compare_members(members, pairs).where(F.size("new_keys") > 0)
+    # No array is empty here; for the inner form Spark would compute each again just to check that.
+    return changed.select(*pairs.columns, F.inline_outer("arrivals"))
 
 
 def arrived_keys(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs' columns with each distinct new ``member_key``."""
-    compared = compare_members(without_actors(members), pairs)
+    compared = compare_members(keys_only(members), pairs)
     return compared.select(*pairs.columns, F.explode("new_keys").alias("member_key"))
 
 
@@ -108,10 +94,10 @@ def expand_copies(rows: DataFrame) -> DataFrame:
 def count_changes(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs that have rows, with ``distinct_keys``, ``new_keys`` and new rows, ``new_count``."""
     return (
-        compare_members(without_actors(members), pairs)
+        compare_members(keys_only(members), pairs)
         .groupBy(*pairs.columns)
         .agg(
-            F.sum(_key_count("entries")).alias("distinct_keys"),
+            F.sum(F.size(F.array_distinct("keys"))).alias("distinct_keys"),
             F.sum(F.size("new_keys")).alias("new_keys"),
             F.sum(_row_count("arrivals")).alias("new_count"),
         )
@@ -127,11 +113,11 @@ def count_arrivals(members: DataFrame, pairs: DataFrame) -> DataFrame:
 def count_members(members: DataFrame) -> DataFrame:
     """The ``total`` rows and ``distinct_keys`` of every poll that has rows."""
     return (
-        pack_snapshots(without_actors(members))
+        pack_snapshots(keys_only(members))
         .groupBy(*POLL)
         .agg(
-            F.sum(_row_count("entries")).alias("total"),
-            F.sum(_key_count("entries")).alias("distinct_keys"),
+            F.sum("total").alias("total"),
+            F.sum(F.size(F.array_distinct("keys"))).alias("distinct_keys"),
         )
     )
 
@@ -143,17 +129,20 @@ def digest_members(members: DataFrame, pairs: DataFrame, max_names: int | None =
     value is as long as the poll has arrivals; with it, nothing grows with the poll and the counts
     stay exact.
     """
-    compared = compare_members(members, pairs)
-    counts = [
-        F.sum(_row_count("arrivals")).alias("new_count"),
-        F.sum(_row_count("entries")).alias("total"),
-    ]
+    with_actor = F.filter("arrivals", lambda entry: entry["actor"].isNotNull())
+    buckets = compare_members(members, pairs).select(
+        *pairs.columns,
+        "total",
+        _row_count("arrivals").alias("new_count"),
+        F.transform(with_actor, lambda entry: entry.dropFields("member_key")).alias("named"),
+    )
+    sums = [F.sum(name).alias(name) for name in ("new_count", "total")]
     if max_names is None:
-        named = F.flatten(F.collect_list(_named("arrivals"))).alias("named")
-        digests = compared.groupBy(*pairs.columns).agg(*counts, named)
+        named = F.flatten(F.collect_list("named")).alias("named")
+        digests = buckets.groupBy(*pairs.columns).agg(*sums, named)
     else:
-        digests = compared.groupBy(*pairs.columns).agg(*counts)
-        digests = lookup(digests, _first_names(compared, max_names), [*POLL, "prev_poll_id"], "left")
+        counts = buckets.groupBy(*pairs.columns).agg(*sums)
+        digests = lookup(counts, _first_names(buckets, max_names), PAIR, "left")
         digests = digests.withColumn("named", F.coalesce("named", F.array()))
     return digests.where(F.col("new_count") > 0).select(
         *pairs.columns,
@@ -164,29 +153,69 @@ def digest_members(members: DataFrame, pairs: DataFrame, max_names: int | None =
     )
 
 
-def _first_names(compared: DataFrame, max_names: int) -> DataFrame:
+def _pack_by_size(members: DataFrame) -> list[DataFrame]:
+    """The packs of the ordinary series, all in bucket 0, and those of any oversized ones."""
+    max_rows = size_limit(members.sparkSession, "maxPackRows")
+    is_oversized = F.col("count") > max_rows
+    bucketed = []
+    # Counting by id alone reads one narrow column, and usually settles the matter.
+    if not members.groupBy("poll_id").count().where(is_oversized).isEmpty():
+        buckets = F.ceil(F.max("count") / (max_rows * _BUCKET_FILL)).alias("buckets")
+        oversized = members.groupBy(*POLL).count().where(is_oversized).groupBy(*SERIES).agg(buckets)
+        members, large = split_off(members, oversized, SERIES)
+        bucket = F.pmod(F.xxhash64("member_key"), F.col("buckets")).alias("bucket")
+        merged = large.groupBy(*POLL, bucket, "member_key", "actor").count()
+        bucketed.append(_pack(merged, F.col("count"), "bucket"))
+    whole = _pack(members, F.lit(1).cast("bigint"))
+    return [whole.withColumn("bucket", F.lit(0).cast("bigint")), *bucketed]
+
+
+def _pack(rows: DataFrame, copies: Column, *within_poll: str) -> DataFrame:
+    """Gather the keyed rows into two arrays per poll, or per part of one.
+
+    Most rows name their own key and stand for one copy; ``plain`` lists those by key alone, which
+    is half the work. ``detailed`` has full entries for the others.
+    """
+    key = F.col("member_key")
+    is_plain = key.isNull() | (F.col("actor").eqNullSafe(key) & (copies == 1))
+    entry = F.struct("member_key", "actor", copies.alias("copies"))
+    # The generator keeps these expressions in compiled code; collect_list would interpret them.
+    sorted_out = F.stack(F.lit(1), F.when(is_plain, key), F.when(~is_plain, entry))
+    return (
+        rows.select(*POLL, *within_poll, sorted_out.alias("plain", "detailed"))
+        .groupBy(*POLL, *within_poll)
+        .agg(F.collect_list("plain").alias("plain"), F.collect_list("detailed").alias("detailed"))
+    )
+
+
+def _keys() -> Column:
+    return F.concat("plain", "detailed.member_key").alias("keys")
+
+
+def _total() -> Column:
+    return (F.size("plain") + _row_count("detailed")).alias("total")
+
+
+def _beside_previous(packs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The packs of the pairs' polls, with the keys ``known`` from the previous poll's bucket."""
+    previous = packs.select(*POLL, "bucket", _keys()).toDF("prev_poll_id", *SERIES, "bucket", "known")
+    paired = packs.join(pairs, POLL).join(previous, ["prev_poll_id", *SERIES, "bucket"], "left")
+    return paired.select("*", _keys())
+
+
+def _first_names(buckets: DataFrame, max_names: int) -> DataFrame:
     """Per pair, the array ``named`` of its first ``max_names`` actors, one copy in each entry."""
-    pair = [*POLL, "prev_poll_id"]
-    actors = compared.select(*pair, F.inline(_named("arrivals")))
+    actors = buckets.select(*PAIR, F.inline(F.slice(F.sort_array("named"), 1, max_names)))
     shown = expand_copies(actors.withColumn("copies", F.least("copies", F.lit(max_names))))
     entry = F.struct("actor", F.lit(1).cast("bigint").alias("copies"))
-    first = top_per_group(shown, pair, ["actor"], max_names)
-    return first.groupBy(*pair).agg(F.collect_list(entry).alias("named"))
-
-
-def _named(entries: str) -> Column:
-    with_actor = F.filter(entries, lambda entry: entry["actor"].isNotNull())
-    return F.transform(with_actor, lambda entry: entry.dropFields("member_key"))
+    first = top_per_group(shown, PAIR, ["actor"], max_names)
+    return first.groupBy(*PAIR).agg(F.collect_list(entry).alias("named"))
 
 
 def _spell_out(entry: Column) -> Column:
-    further = (entry["copies"] - 1).cast("int")
-    return F.concat(entry["actor"], F.repeat(F.concat(F.lit(NAME_SEPARATOR), entry["actor"]), further))
+    repeats = F.repeat(F.concat(F.lit(NAME_SEPARATOR), entry["actor"]), entry["copies"] - 1)
+    return F.concat(entry["actor"], repeats)
 
 
 def _row_count(entries: str) -> Column:
     return F.aggregate(f"{entries}.copies", F.lit(0).cast("bigint"), lambda total, n: total + n)
-
-
-def _key_count(entries: str) -> Column:
-    return F.size(F.array_distinct(f"{entries}.member_key"))

@@ -65,7 +65,8 @@ def with_running(
     small, large = rows, None
     if rows.count() > max_rows:
         oversized = rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count")
-        small, large = split_off(rows, oversized, keys)
+        if not oversized.isEmpty():
+            small, large = split_off(rows, oversized, keys)
     for columns in passes:
         small = small.withColumns({n: c.over(c.value, keys, order) for n, c in columns.items()})
     if large is None:

@@ -10,23 +10,21 @@ from pyspark.sql import functions as F
 from feedtide.session import checkpoint, size_limit
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Narrow, already computed rows, marked for broadcast only if a count shows them to be few."""
-    is_small = rows.count() <= size_limit(rows.sparkSession, "maxBroadcastRows")
-    return F.broadcast(rows) if is_small else rows
+def join_side(keys: DataFrame) -> DataFrame:
+    """Compute narrow rows once for use in joins; broadcast only if a count shows them to be few.
+
+    Spark cannot foresee how small an aggregate will be, and would shuffle the large side anyway.
+    """
+    keys = checkpoint(keys)
+    is_small = keys.count() <= size_limit(keys.sparkSession, "maxBroadcastRows")
+    return F.broadcast(keys) if is_small else keys
 
 
 def split_off(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """Divide ``rows`` into those outside ``groups`` and those inside, which gain its columns.
-
-    Runs a job to see whether there are any such groups. Without them the second part is None and
-    the first is ``rows`` itself, so ordinary data pays for no join.
-    """
-    if groups.isEmpty():
-        return rows, None
-    groups = broadcast_if_small(checkpoint(groups))
+) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows`` into those outside ``groups`` and those inside, which gain its columns."""
+    groups = join_side(groups)
     return rows.join(groups, list(keys), "left_anti"), rows.join(groups, list(keys))
 
 

@@ -18,6 +18,7 @@ from feedtide.feeds import (
     INSTALLS,
     ISSUES,
     MEMBER_FEEDS,
+    PAIR,
     POLL,
     RELEASES,
     ROW_TABLES,
@@ -31,7 +32,7 @@ from feedtide.operators.members import digest_members
 from feedtide.operators.notify import build_log, build_outbox
 from feedtide.operators.polls import first_polls, latest_polls, pair_polls, successful
 from feedtide.operators.rejects import stray_rows, unreadable_items
-from feedtide.operators.skew import lookup
+from feedtide.operators.skew import join_side, lookup
 from feedtide.operators.watch_list import VALID, check_settings, filter_scope, watched_series
 from feedtide.session import checkpoint, run_together
 from feedtide.sinks.state import SnapshotState
@@ -191,7 +192,7 @@ def monitor_watch_list(
 def capped_digests(spark: SparkSession, data_dir: str, max_names: int = DIGEST_NAMES) -> DataFrame:
     """Digests that stay short for any project: exact counts, but only the first few names."""
     tables = Tables(spark, data_dir)
-    pairs = pair_polls(read_polls(tables, MEMBER_FEEDS)).select(*POLL, "prev_poll_id")
+    pairs = pair_polls(read_polls(tables, MEMBER_FEEDS)).select(*PAIR)
     digests = digest_members(read_members(tables), pairs, max_names)
     return digests.select("feed", "scope", "poll_id", "new_count", "names", "unnamed")
 
@@ -208,6 +209,7 @@ def store_snapshots(
     state: SnapshotState, tables: Tables, polls: DataFrame, feeds: Sequence[str] = ALL_FEEDS
 ) -> None:
     """Replace ``state`` by the stored snapshots of ``polls``, one per series of ``feeds``."""
+    polls = join_side(polls)
     state.replace(polls, read_readings(tables, feeds, keep=of_polls(polls)))
 
 

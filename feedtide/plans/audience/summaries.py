@@ -9,7 +9,7 @@ from feedtide.feeds import LOGIN_FEEDS, POLL, SERIES
 from feedtide.functions.text import scope_owner
 from feedtide.functions.times import day_of
 from feedtide.operators.frames import with_column_once
-from feedtide.operators.members import pack_snapshots, without_actors
+from feedtide.operators.members import keys_only, pack_snapshots
 from feedtide.operators.polls import pair_polls, successful
 from feedtide.sinks.tables import Workspace
 from feedtide.sources.readings import read_members, read_polls
@@ -50,8 +50,8 @@ def approx_new_members(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     tables = Tables(spark, data_dir)
     polls = read_polls(tables, LOGIN_FEEDS)
-    packs = pack_snapshots(without_actors(read_members(tables, LOGIN_FEEDS)))
-    packs = packs.select(*POLL, "bucket", F.array_distinct("entries.member_key").alias("logins"))
+    packs = pack_snapshots(keys_only(read_members(tables, LOGIN_FEEDS)))
+    packs = packs.select(*POLL, "bucket", F.array_distinct("keys").alias("logins"))
     fingerprints = F.transform("logins", lambda login: F.hash(login))
     summaries = Workspace(spark, out_dir).write(
         "fingerprints",

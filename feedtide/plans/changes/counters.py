@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.feeds import COUNTER_FEEDS, INSTALL_PERIODS, INSTALLS, POLL, RELEASES
+from feedtide.feeds import COUNTER_FEEDS, INSTALLS, INSTALL_PERIODS, PAIR, POLL, RELEASES
 from feedtide.functions.json_values import json_truncated_number, parse_document
 from feedtide.operators.counters import (
     compare_counters,
@@ -76,7 +76,7 @@ def net_download_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def ungated_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """All growth of downloads and installs, including what the net gate keeps from the alerts."""
     tables = Tables(spark, data_dir)
-    pairs = pair_polls(read_polls(tables, COUNTER_FEEDS)).select(*POLL, "prev_poll_id")
+    pairs = pair_polls(read_polls(tables, COUNTER_FEEDS)).select(*PAIR)
     growth = counter_growth(read_readings(tables, COUNTER_FEEDS).counters, pairs, net_gate=False)
     return growth.select("feed", "scope", "poll_id", "subject", "new_count")
 
@@ -153,7 +153,7 @@ def release_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("download_count").alias("value"))
     )
     gains = checkpoint(
-        compare_counters(files, pair_polls(polls).select(*POLL, "prev_poll_id"))
+        compare_counters(files, pair_polls(polls).select(*PAIR))
         .where(F.col("delta") > 0)
         .groupBy("metric.release_id", "scope")
         .agg(F.sum("delta").alias("gained"))
@@ -171,7 +171,7 @@ def release_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_deltas(tables: Tables) -> DataFrame:
     """The stored download counters of every poll beside those of the previous one."""
-    pairs = pair_polls(read_polls(tables, [RELEASES])).select(*POLL, "prev_poll_id")
+    pairs = pair_polls(read_polls(tables, [RELEASES])).select(*PAIR)
     return compare_counters(read_readings(tables, [RELEASES]).counters, pairs)
 
 

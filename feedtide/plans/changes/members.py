@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.feeds import FORKS, ISSUES, LOGIN_FEEDS, MEMBER_FEEDS, POLL, SERIES
+from feedtide.feeds import FORKS, ISSUES, LOGIN_FEEDS, MEMBER_FEEDS, PAIR, POLL, SERIES
 from feedtide.operators.frames import zero_filled
 from feedtide.operators.members import (
     arrivals,
@@ -69,7 +69,7 @@ def new_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_member_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, total and names behind each membership alert, for a wording of one's own."""
     tables = Tables(spark, data_dir)
-    pairs = pair_polls(read_polls(tables, MEMBER_FEEDS)).select(*POLL, "prev_poll_id")
+    pairs = pair_polls(read_polls(tables, MEMBER_FEEDS)).select(*PAIR)
     digests = digest_members(read_members(tables), pairs)
     return digests.select("feed", "scope", "poll_id", "new_count", "total", "names")
 
@@ -89,7 +89,7 @@ def member_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keys joined, departed and stayed at every poll. Alerts show only the first."""
     tables = Tables(spark, data_dir)
-    polls = with_predecessors(read_polls(tables, MEMBER_FEEDS)).select(*POLL, "prev_poll_id")
+    polls = with_predecessors(read_polls(tables, MEMBER_FEEDS)).select(*PAIR)
     changes = count_changes(read_members(tables), polls)
     counts = checkpoint(changes.select(*POLL, "distinct_keys", "new_keys"))
     pairs = polls.where(F.isnotnull("prev_poll_id")).join(counts, POLL, "left")
@@ -141,7 +141,7 @@ def member_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def new_login_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each series' new logins into renamed accounts, returning ones and real newcomers."""
     tables = Tables(spark, data_dir)
-    polls = with_predecessors(read_polls(tables, LOGIN_FEEDS)).select(*POLL, "prev_poll_id")
+    polls = with_predecessors(read_polls(tables, LOGIN_FEEDS)).select(*PAIR)
     rows = read_items(tables, LOGIN_FEEDS)["login_rows"].where(F.isnotnull("login"))
     account = F.col("user_id").cast("string")
     by_login = rows.select(*POLL, F.col("login").alias("member_key"), account.alias("actor"))

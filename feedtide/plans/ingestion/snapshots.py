@@ -20,6 +20,7 @@ from feedtide.operators.polls import (
     startup_polls,
     with_predecessors,
 )
+from feedtide.operators.skew import join_side
 from feedtide.plans.alerting.monitors import store_snapshots
 from feedtide.session import checkpoint, run_together
 from feedtide.sinks.state import SnapshotState
@@ -87,7 +88,7 @@ def snapshot_read(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
     """Each series' members as known at ``as_of``: from the newest poll that had landed by then."""
     tables = Tables(spark, data_dir)
     known = latest_polls(read_polls(tables, MEMBER_FEEDS).where(F.col("landed_at") < moment(as_of)))
-    members = keyed(read_members(tables, keep=of_polls(known)))
+    members = keyed(read_members(tables, keep=of_polls(join_side(known))))
     return (
         members.groupBy(*POLL, "member_key")
         .agg(F.min("actor").alias("actor"), F.count("*").alias("copies"))

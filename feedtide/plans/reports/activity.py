@@ -11,6 +11,7 @@ from feedtide.feeds import (
     INSTALLS,
     ISSUES,
     MEMBER_FEEDS,
+    PAIR,
     POLL,
     RELEASES,
     SERIES,
@@ -24,7 +25,7 @@ from feedtide.operators.frames import union_all
 from feedtide.operators.members import snapshot_sizes
 from feedtide.operators.polls import closing_polls, latest_polls, number_polls, pair_polls
 from feedtide.operators.running import exact_median
-from feedtide.operators.skew import lookup
+from feedtide.operators.skew import join_side, lookup
 from feedtide.operators.watch_list import project_series
 from feedtide.session import checkpoint
 from feedtide.sources.readings import of_polls, read_feed, read_members, read_polls, read_readings
@@ -49,7 +50,7 @@ _SCOREBOARD_COLUMNS = {
 def project_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every project's latest figure of each feed, side by side; null for a feed never read."""
     tables = Tables(spark, data_dir)
-    latest = latest_polls(read_polls(tables))
+    latest = join_side(latest_polls(read_polls(tables)))
     readings = read_readings(tables, keep=of_polls(latest))
     is_install = F.col("feed") == INSTALLS
     terms = [
@@ -161,5 +162,5 @@ def issue_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily_alerts(tables: Tables) -> DataFrame:
     """The size and ``day`` of every alert of the stored history."""
-    pairs = pair_polls(tables["polls"]).select(*POLL, "prev_poll_id", day_of("polled_at").alias("day"))
+    pairs = pair_polls(tables["polls"]).select(*PAIR, day_of("polled_at").alias("day"))
     return count_alerts(read_readings(tables), pairs)

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.feeds import POLL, SERIES
+from feedtide.feeds import PAIR, POLL, SERIES
 from feedtide.functions.times import MICROS_PER_SECOND, micros_between
 from feedtide.operators.alerts import count_alerts
 from feedtide.operators.frames import zero_filled
 from feedtide.operators.polls import both_polls, poll_timeline, successful
-from feedtide.operators.skew import lookup
+from feedtide.operators.skew import join_side, lookup
 from feedtide.operators.watch_list import filter_scope, watched_series
-from feedtide.session import checkpoint
 from feedtide.sources.readings import of_polls, read_readings
 from feedtide.sources.tables import Tables
 
@@ -79,10 +78,10 @@ def stale_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_by_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collector restart, the alerts that taking a new baseline there would suppress."""
     tables = Tables(spark, data_dir)
-    restarts = checkpoint(
+    restarts = join_side(
         poll_timeline(successful(tables["polls"]))
         .where("restarted")
-        .select(*POLL, "prev_poll_id", "gap_micros")
+        .select(*PAIR, "gap_micros")
     )
     readings = read_readings(tables, keep=of_polls(both_polls(restarts)))
     losses = count_alerts(readings, restarts.drop("gap_micros")).groupBy(*POLL).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.feeds import FOLLOWERS, FORKS, ISSUES, LOGIN_FEEDS, POLL, STARGAZERS, WATCHERS
+from feedtide.feeds import FOLLOWERS, FORKS, ISSUES, LOGIN_FEEDS, PAIR, POLL, STARGAZERS, WATCHERS
 from feedtide.functions.text import scope_owner
 from feedtide.functions.times import day_of
 from feedtide.operators.frames import top_per_group, zero_filled
@@ -18,7 +18,7 @@ from feedtide.operators.polls import (
     successful,
     with_predecessors,
 )
-from feedtide.operators.skew import lookup
+from feedtide.operators.skew import join_side, lookup
 from feedtide.session import checkpoint
 from feedtide.sources.readings import keyed, of_polls, read_members, read_polls
 from feedtide.sources.tables import Tables
@@ -37,7 +37,7 @@ def trending_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten repositories with the most new stars in the seven days up to it."""
     tables = Tables(spark, data_dir)
     polls = read_polls(tables, [STARGAZERS]).withColumn("day", day_of("polled_at"))
-    pairs = pair_polls(polls).select(*POLL, "prev_poll_id", "day")
+    pairs = pair_polls(polls).select(*PAIR, "day")
     counted_on = F.explode(F.sequence("day", F.date_add("day", TREND_DAYS - 1)))
     weekly = (
         count_arrivals(read_members(tables, [STARGAZERS]), pairs)
@@ -58,7 +58,7 @@ def star_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     polls = number_polls(read_polls(tables, [STARGAZERS]))
-    pairs = polls.where(F.col("seq") > 0).select(*POLL, "prev_poll_id", "seq")
+    pairs = polls.where(F.col("seq") > 0).select(*PAIR, "seq")
     gains = count_arrivals(read_members(tables, [STARGAZERS]), pairs)
     handed = gains.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(BURST_HISTORY_POLLS))))
     is_own = F.col("ahead") == 0
@@ -137,7 +137,7 @@ def engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def follower_star_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each repository's current stargazers also watch it or follow its owner."""
     tables = Tables(spark, data_dir)
-    latest = latest_polls(read_polls(tables, LOGIN_FEEDS))
+    latest = join_side(latest_polls(read_polls(tables, LOGIN_FEEDS)))
     ties = checkpoint(
         keyed(read_members(tables, LOGIN_FEEDS, keep=of_polls(latest)))
         .groupBy("member_key", "scope")
@@ -164,7 +164,7 @@ def gained_stars(tables: Tables) -> DataFrame:
     """Each ``scope`` and ``login`` first seen after the baseline, with that poll's ``polled_at``."""
     polls = with_predecessors(read_polls(tables, [STARGAZERS]))
     sightings = arrived_keys(
-        read_members(tables, [STARGAZERS]), polls.select(*POLL, "prev_poll_id", "polled_at")
+        read_members(tables, [STARGAZERS]), polls.select(*PAIR, "polled_at")
     )
     stars = sightings.groupBy(F.col("member_key").alias("login"), "scope").agg(
         F.min_by("polled_at", "poll_id").alias("polled_at"),

@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results never depend on these settings; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# The jobs rely on these, and apply them to any session that has not set them itself.
+REQUIRED_SETTINGS = {
+    # Split a hot join key even where the next step must then shuffle once more.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark 4.1 can plan a union of equally partitioned inputs as partitioned, and then run it as a
+    # plain concatenation; a join on top of it fails with unequal numbers of partitions.
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
+# These shorten planning, and can only be chosen when a session starts.
+RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,10 +41,17 @@ LIMITS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizing come from ``spark-submit``."""
-    settings = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    settings = {**REQUIRED_SETTINGS, **RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Apply the required settings that the session leaves at Spark's default."""
+    for name, value in REQUIRED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def size_limit(spark: SparkSession, name: str) -> int:
     """The session's value of one of the ``LIMITS``."""
     return int(spark.conf.get(f"spark.feedtide.{name}", str(LIMITS[name])))

@@ -38,10 +38,6 @@ class Table:
         finished = sorted(self._attempts(finished_only=True))
         return {version: self._folder(version, attempt) for version, attempt in finished}
 
-    def latest_version(self) -> int | None:
-        """The highest finished version, or None before the first write."""
-        return max(self.versions(), default=None)
-
     def next_version(self) -> int:
         """The version that follows the latest finished one."""
         return max(self.versions(), default=-1) + 1

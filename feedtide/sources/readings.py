@@ -28,6 +28,7 @@ from feedtide.functions.json_values import (
 from feedtide.functions.text import url_file_name
 from feedtide.operators.frames import union_all, with_column_once
 from feedtide.operators.polls import latest_polls
+from feedtide.operators.skew import join_side
 from feedtide.sources.tables import JSON_COLUMNS, Tables
 
 INSTALL_METRICS = [f"installs_{period}" for period in INSTALL_PERIODS]
@@ -92,7 +93,8 @@ def read_feed(tables: Tables, feed: str, keep: RowFilter | None = None) -> DataF
 
 def read_latest(tables: Tables, feed: str) -> DataFrame:
     """One feed's item rows in the latest snapshot of each scope."""
-    return read_feed(tables, feed, keep=of_polls(latest_polls(read_polls(tables, [feed]))))
+    latest = join_side(latest_polls(read_polls(tables, [feed])))
+    return read_feed(tables, feed, keep=of_polls(latest))
 
 
 def read_readings(
@@ -116,8 +118,9 @@ def to_readings(items: Mapping[str, DataFrame]) -> Readings:
         if table == "release_rows":
             counters.append(sum_assets(explode_assets(rows)).drop("files"))
         elif table == "formula_rows":
+            metrics = F.map_from_arrays(F.lit(INSTALL_METRICS), F.array(*INSTALL_METRICS))
             counts = install_counts(rows).distinct()
-            counters.append(counts.unpivot(POLL, INSTALL_METRICS, "metric", "value"))
+            counters.append(counts.select(*POLL, F.explode(metrics).alias("metric", "value")))
         else:
             members.append(project_members(table, rows))
     return Readings(

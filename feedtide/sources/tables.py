@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedtide.session import prepare_session
+
 _POLL = "poll_id bigint, feed string, scope string"
 _RESOURCE = (
     "resource_type string, subscription_id string, resource_group string, parent string, "
@@ -60,6 +62,9 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        prepare_session(self.spark)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 

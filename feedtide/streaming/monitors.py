@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.feeds import COUNTER_FEEDS, MEMBER_FEEDS, POLL, SERIES
+from feedtide.feeds import COUNTER_FEEDS, MEMBER_FEEDS, PAIR, POLL, SERIES
 from feedtide.functions.times import moment
 from feedtide.operators.alerts import ALERT_SCHEMA, DEFAULT_RULES, AlertRules, detect_alerts, snapshot_figures
 from feedtide.operators.counters import counter_growth
@@ -78,7 +78,7 @@ def stream_new_members(
     table = workspace.table("new_members", _ARRIVAL_SCHEMA)
 
     def report(batch: PollBatch) -> None:
-        new_rows = arrivals(batch.readings.members, batch.pairs.select(*POLL, "prev_poll_id"))
+        new_rows = arrivals(batch.readings.members, batch.pairs.select(*PAIR))
         table.write(expand_copies(new_rows), batch.number)
 
     _replay_polls(PollFollower(Tables(spark, data_dir), workspace, report, MEMBER_FEEDS), batches)
@@ -93,7 +93,7 @@ def stream_counter_growth(
     totals = workspace.table("growth_totals", _GROWTH_SCHEMA)
 
     def report(batch: PollBatch) -> None:
-        growth = counter_growth(batch.readings.counters, batch.pairs.select(*POLL, "prev_poll_id")).select(
+        growth = counter_growth(batch.readings.counters, batch.pairs.select(*PAIR)).select(
             *SERIES,
             "subject",
             F.lit(1).alias("alerts"),
