@@ -29,6 +29,12 @@ def plural_ending(count: Column) -> Column:
     return F.when(count == 1, "").otherwise("s")
 
 
+def names_and_rest(names: Column, unnamed: Column) -> Column:
+    """A shortened list of names, followed by how many it leaves out."""
+    is_shortened = (names != "") & (unnamed > 0)
+    return F.when(is_shortened, F.format_string("%s and %d more", names, unnamed)).otherwise(names)
+
+
 def alert_message(
     feed: Column, count: Column, about: Column, names: Column, total: Column
 ) -> Column:

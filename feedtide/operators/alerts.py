@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.feeds import ALERT, INSTALLS, MEMBER_FEEDS, PAIR, POLL
-from feedtide.functions.messages import alert_message, stable_id
+from feedtide.functions.messages import alert_message, names_and_rest, stable_id
 from feedtide.operators.counters import counter_growth
 from feedtide.operators.frames import union_all
 from feedtide.operators.members import count_arrivals, digest_members, snapshot_sizes
@@ -36,17 +36,18 @@ DEFAULT_RULES = AlertRules()
 
 
 def detect_alerts(
-    readings: Readings, pairs: DataFrame, rules: AlertRules = DEFAULT_RULES, carry: tuple = ()
+    readings: Readings, pairs: DataFrame, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """The alerts of comparing each of ``pairs`` with its ``prev_poll_id``.
 
-    ``readings`` must hold the snapshots of both polls. The result has ``ALERT_SCHEMA``, followed
-    by the columns of ``pairs`` that ``carry`` names.
+    ``readings`` must hold the snapshots of both polls. The result has ``ALERT_SCHEMA``.
     """
-    pairs = pairs.select(*PAIR, "polled_at", *carry)
+    pairs = pairs.select(*PAIR, "polled_at")
     changes = []
     if readings.members is not None:
         digests = digest_members(readings.members, pairs, rules.max_names)
+        if rules.max_names is not None:
+            digests = digests.withColumn("names", names_and_rest(F.col("names"), F.col("unnamed")))
         changes.append(digests.withColumns({"subject": F.lit(""), "about": F.col("scope")}))
     if readings.counters is not None:
         about = F.when(F.col("feed") == INSTALLS, F.col("scope")).otherwise(F.col("subject"))
@@ -64,7 +65,6 @@ def detect_alerts(
         "new_count",
         "total",
         message.alias("message"),
-        *carry,
     )
 
 

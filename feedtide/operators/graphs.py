@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``a, b``, each ``node`` with its ``component``: the least node that it can reach.
 
     That least node itself gets no row. This alternates the large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which contract even a
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which collapse even a
     long chain in a logarithmic number of iterations and never add edges.
     """
     scratch = Workspace(edges.sparkSession)

@@ -5,8 +5,9 @@ map task packs a snapshot's rows into arrays, so that shuffles and joins handle
 and the comparison itself is ``array_except``.
 
 No pack outgrows ``maxPackRows``. Snapshots are counted first, and a series with a larger one is
-packed in hash buckets of the member key, after its repeated rows were merged into a count. A key
-falls into the same bucket at every poll of its series, so buckets are compared independently.
+packed in hash buckets of the member key; rows repeated so often that they overfill a bucket are
+merged into a count. A key falls into the same bucket at every poll of its series, so buckets are
+compared independently.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from feedtide.feeds import PAIR, POLL, SERIES
 from feedtide.functions.messages import NAME_SEPARATOR
 from feedtide.operators.frames import top_per_group, union_all, with_column_once, zero_filled
-from feedtide.operators.skew import lookup, split_off
-from feedtide.session import size_limit
+from feedtide.operators.skew import groups_over, lookup, split_off
+from feedtide.session import checkpoint, size_limit
 
 # Buckets aim at this share of the limit, which leaves hashing ample room to be uneven.
 _BUCKET_FILL = 0.1
@@ -54,16 +55,26 @@ def compare_members(members: DataFrame, pairs: DataFrame) -> DataFrame:
     new_keys = F.when(F.col("keys") == F.col("known"), F.array()).otherwise(
         F.array_except("keys", F.coalesce("known", F.array()))
     )
-    new_plain = F.transform(
-        F.filter("plain", lambda key: F.array_contains("new_keys", key)),
-        lambda key: F.struct(
-            key.alias("member_key"), key.alias("actor"), F.lit(1).cast("bigint").alias("copies")
-        ),
+    all_new = F.size("new_keys") == F.size("keys")
+
+    def is_new(key: Column) -> Column:
+        # The search is linear, so it is skipped where it would be longest.
+        return all_new | F.isnull("known") | F.array_contains("new_keys", key)
+
+    def as_entry(key: Column) -> Column:
+        one = F.lit(1).cast("bigint")
+        return F.struct(key.alias("member_key"), key.alias("actor"), one.alias("copies"))
+
+    new_entries = F.concat(
+        F.transform(F.filter("plain", is_new), as_entry),
+        F.filter("detailed", lambda entry: is_new(entry["member_key"])),
     )
-    new_detailed = F.filter("detailed", lambda row: F.array_contains("new_keys", row["member_key"]))
-    arrivals = F.when(F.size("new_keys") > 0, F.concat(new_plain, new_detailed)).otherwise(F.array())
     return with_column_once(paired, "new_keys", new_keys).select(
-        *pairs.columns, "keys", _total(), "new_keys", arrivals.alias("arrivals")
+        *pairs.columns,
+        "keys",
+        _total(),
+        "new_keys",
+        F.when(F.size("new_keys") > 0, new_entries).otherwise(F.array()).alias("arrivals"),
     )
 
 
@@ -141,6 +152,8 @@ def digest_members(members: DataFrame, pairs: DataFrame, max_names: int | None =
         named = F.flatten(F.collect_list("named")).alias("named")
         digests = buckets.groupBy(*pairs.columns).agg(*sums, named)
     else:
+        first = F.slice(F.sort_array("named"), 1, max_names)
+        buckets = checkpoint(buckets.withColumn("named", first))
         counts = buckets.groupBy(*pairs.columns).agg(*sums)
         digests = lookup(counts, _first_names(buckets, max_names), PAIR, "left")
         digests = digests.withColumn("named", F.coalesce("named", F.array()))
@@ -156,29 +169,40 @@ def digest_members(members: DataFrame, pairs: DataFrame, max_names: int | None =
 def _pack_by_size(members: DataFrame) -> list[DataFrame]:
     """The packs of the ordinary series, all in bucket 0, and those of any oversized ones."""
     max_rows = size_limit(members.sparkSession, "maxPackRows")
-    is_oversized = F.col("count") > max_rows
+    rows = members.withColumn("copies", F.lit(1).cast("bigint"))
     bucketed = []
     # Counting by id alone reads one narrow column, and usually settles the matter.
-    if not members.groupBy("poll_id").count().where(is_oversized).isEmpty():
+    if not groups_over(rows, ["poll_id"], max_rows).isEmpty():
         buckets = F.ceil(F.max("count") / (max_rows * _BUCKET_FILL)).alias("buckets")
-        oversized = members.groupBy(*POLL).count().where(is_oversized).groupBy(*SERIES).agg(buckets)
-        members, large = split_off(members, oversized, SERIES)
-        bucket = F.pmod(F.xxhash64("member_key"), F.col("buckets")).alias("bucket")
-        merged = large.groupBy(*POLL, bucket, "member_key", "actor").count()
-        bucketed.append(_pack(merged, F.col("count"), "bucket"))
-    whole = _pack(members, F.lit(1).cast("bigint"))
-    return [whole.withColumn("bucket", F.lit(0).cast("bigint")), *bucketed]
-
-
-def _pack(rows: DataFrame, copies: Column, *within_poll: str) -> DataFrame:
+        oversized = groups_over(rows, POLL, max_rows).groupBy(*SERIES).agg(buckets)
+        rows, large = split_off(rows, oversized, SERIES)
+        # Declared never null, so that Spark filters neither side of the self-join and runs it once.
+        bucket = F.zeroifnull(F.pmod(F.xxhash64("member_key"), F.col("buckets")))
+        large = large.withColumn("bucket", bucket).drop("buckets")
+        bucketed.append(_pack(_merge_hot_repeats(large, max_rows), "bucket"))
+    return [_pack(rows).withColumn("bucket", F.lit(0).cast("bigint")), *bucketed]
+
+
+def _merge_hot_repeats(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Count equal rows into ``copies`` in the buckets that they overfill, as no hash parts them."""
+    bucket = [*POLL, "bucket"]
+    overfull = checkpoint(groups_over(rows, bucket, max_rows).drop("count"))
+    if overfull.isEmpty():
+        return rows
+    others, repeats = split_off(rows, overfull, bucket)
+    merged = repeats.groupBy(*bucket, "member_key", "actor").agg(F.count("*").alias("copies"))
+    return others.unionByName(merged)
+
+
+def _pack(rows: DataFrame, *within_poll: str) -> DataFrame:
     """Gather the keyed rows into two arrays per poll, or per part of one.
 
     Most rows name their own key and stand for one copy; ``plain`` lists those by key alone, which
     is half the work. ``detailed`` has full entries for the others.
     """
     key = F.col("member_key")
-    is_plain = key.isNull() | (F.col("actor").eqNullSafe(key) & (copies == 1))
-    entry = F.struct("member_key", "actor", copies.alias("copies"))
+    is_plain = key.isNull() | (F.col("actor").eqNullSafe(key) & (F.col("copies") == 1))
+    entry = F.struct("member_key", "actor", "copies")
     # The generator keeps these expressions in compiled code; collect_list would interpret them.
     sorted_out = F.stack(F.lit(1), F.when(is_plain, key), F.when(~is_plain, entry))
     return (
@@ -205,7 +229,7 @@ def _beside_previous(packs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _first_names(buckets: DataFrame, max_names: int) -> DataFrame:
     """Per pair, the array ``named`` of its first ``max_names`` actors, one copy in each entry."""
-    actors = buckets.select(*PAIR, F.inline(F.slice(F.sort_array("named"), 1, max_names)))
+    actors = buckets.select(*PAIR, F.inline("named"))
     shown = expand_copies(actors.withColumn("copies", F.least("copies", F.lit(max_names))))
     entry = F.struct("actor", F.lit(1).cast("bigint").alias("copies"))
     first = top_per_group(shown, PAIR, ["actor"], max_names)

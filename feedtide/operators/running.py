@@ -16,7 +16,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtide.operators.skew import lookup, split_off
+from feedtide.operators.skew import groups_over, lookup, split_off
 from feedtide.session import size_limit
 
 MAX_SLICES = 10_000
@@ -64,7 +64,7 @@ def with_running(
     max_rows = size_limit(rows.sparkSession, "maxWindowRows")
     small, large = rows, None
     if rows.count() > max_rows:
-        oversized = rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count")
+        oversized = groups_over(rows, keys, max_rows).drop("count")
         if not oversized.isEmpty():
             small, large = split_off(rows, oversized, keys)
     for columns in passes:

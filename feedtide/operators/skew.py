@@ -20,12 +20,21 @@ def join_side(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if is_small else keys
 
 
+def groups_over(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """The ``keys`` and ``count`` of the groups that have more than ``max_rows`` rows."""
+    return rows.groupBy(*keys).count().where(F.col("count") > max_rows)
+
+
 def split_off(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows`` into those outside ``groups`` and those inside, which gain its columns."""
-    groups = join_side(groups)
-    return rows.join(groups, list(keys), "left_anti"), rows.join(groups, list(keys))
+    groups, keys = join_side(groups), list(keys)
+    # Spark moves semi and anti joins down to the scans, so each part parses only its own rows.
+    inside = rows.join(groups, keys, "left_semi")
+    if len(groups.columns) > len(keys):
+        inside = inside.join(groups, keys)
+    return rows.join(groups, keys, "left_anti"), inside
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

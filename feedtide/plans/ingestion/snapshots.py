@@ -41,10 +41,10 @@ class StagedPolls:
     polls: DataFrame
     readings: Readings
 
-    def apply_to(self, state: SnapshotState) -> None:
-        """Advance each series to its newest staged poll."""
-        newest = latest_polls(self.polls)
-        state.advance(newest, self.readings.of_polls(newest))
+    def newest(self) -> tuple[DataFrame, Readings]:
+        """The newest staged poll of each series, and their snapshots."""
+        polls = latest_polls(self.polls)
+        return polls, self.readings.of_polls(polls)
 
 
 def snapshot_create(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,11 +114,12 @@ def monitor_cycle(
     pairs = with_predecessors(staged.polls).withColumn("prev_poll_id", previous)
     pairs = pairs.where(F.isnotnull("prev_poll_id"))
     readings = staged.readings.union(state.snapshots(both_polls(pairs)))
-    alerts = workspace.table("alerts").write(
-        detect_alerts(readings, pairs, rules), state.next_version()
-    )
-    staged.apply_to(state)
-    return alerts.drop("alert_id", "polled_at")
+
+    def write_alerts() -> DataFrame:
+        alerts = detect_alerts(readings, pairs, rules)
+        return workspace.table("alerts").write(alerts, state.next_version())
+
+    return state.advance(*staged.newest(), after=write_alerts).drop("alert_id", "polled_at")
 
 
 def stage_landed_polls(
@@ -153,5 +154,5 @@ def stage_landed_polls(
 
 def _refresh(tables: Tables, workspace: Workspace, feeds: Sequence[str]) -> SnapshotState:
     state = SnapshotState(workspace)
-    stage_landed_polls(tables, workspace, state, feeds).apply_to(state)
+    state.advance(*stage_landed_polls(tables, workspace, state, feeds).newest())
     return state

@@ -3,35 +3,44 @@
 The ``cursor`` table names each series' last accepted poll, also when its snapshot is empty, and
 the version of the ``members`` and ``counters`` tables that holds that snapshot. An advance writes
 the snapshots of the series that moved and no others, then the cursor. Until the cursor is written
-nothing has changed, so a job may be cut off at any point and run again.
+nothing has changed, so a job may be cut off at any point and run again. A run removes the versions
+that it has written itself once they are superseded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedtide.feeds import POLL, SERIES
 from feedtide.operators.frames import empty_frame
+from feedtide.session import run_together
 from feedtide.sinks.tables import Workspace
 from feedtide.sources.readings import Readings, keyed
 
 _POLL = "poll_id bigint, scope string, feed string"
 CURSOR_SCHEMA = f"{_POLL}, run_id bigint, version bigint"
 SNAPSHOT_SCHEMAS = {
-    "members": f"{_POLL}, member_key string, actor string",
-    "counters": f"{_POLL}, metric string, value bigint",
+    "members": f"{_POLL}, member_key string, actor string, version bigint",
+    "counters": f"{_POLL}, metric string, value bigint, version bigint",
 }
 
+Result = TypeVar("Result")
+
 
 class SnapshotState:
     """The state kept in the folder ``name`` of a workspace."""
 
     def __init__(self, workspace: Workspace, name: str = "state") -> None:
-        self._tables = workspace.child(name)
-        self._cursor = self._tables.table("cursor", CURSOR_SCHEMA)
+        folder = workspace.child(name)
+        self._spark = workspace.spark
+        self._cursor = folder.table("cursor", CURSOR_SCHEMA)
+        self._shapes = {shape: folder.table(shape, ddl) for shape, ddl in SNAPSHOT_SCHEMAS.items()}
+        self._was_in_use: set[int] = set()
 
     def next_version(self) -> int:
         """The number of the next advance; 0 for a new state."""
@@ -53,27 +62,44 @@ class SnapshotState:
             versions = wanted.agg(F.collect_set("version")).first()[0]
         parts = {}
         for shape in shapes:
-            table = self._tables.table(shape, f"{SNAPSHOT_SCHEMAS[shape]}, version bigint")
-            current = table.read_all(versions).join(wanted, [*POLL, "version"], "left_semi")
-            parts[shape] = current.drop("version")
+            stored = self._shapes[shape].read_all(versions)
+            parts[shape] = stored.join(wanted, [*POLL, "version"], "left_semi").drop("version")
         return Readings(**parts)
 
     def replace(self, polls: DataFrame, snapshots: Readings) -> None:
         """Forget all series and store ``polls``, one per series, with their ``snapshots``."""
-        self._store(polls, snapshots, empty_frame(self._tables.spark, CURSOR_SCHEMA))
+        version = self.next_version()
+        self._write_snapshots(snapshots, version)
+        self._write_cursor(polls, empty_frame(self._spark, CURSOR_SCHEMA), version)
 
-    def advance(self, polls: DataFrame, snapshots: Readings) -> None:
-        """Replace the snapshots of the series of ``polls`` in full and keep all others."""
-        self._store(polls, snapshots, self.cursor().join(polls, SERIES, "left_anti"))
+    def advance(
+        self, polls: DataFrame, snapshots: Readings, after: Callable[[], Result] = lambda: None
+    ) -> Result:
+        """Replace the snapshots of the series of ``polls`` in full and keep all others.
 
-    def _store(self, polls: DataFrame, snapshots: Readings, unchanged: DataFrame) -> None:
+        The state advances only once ``after`` has succeeded, whose result is returned. The new
+        snapshots are written meanwhile, and stay invisible until then.
+        """
         version = self.next_version()
-        stamp = F.lit(version).cast("bigint")
-        tables = {
-            shape: (keyed(rows) if shape == "members" else rows).withColumn("version", stamp)
-            for shape, rows in snapshots.parts().items()
-        }
-        self._tables.write_all(tables, version)
-        moved = polls.withColumn("version", stamp)
+        result, _ = run_together(self._spark, after, lambda: self._write_snapshots(snapshots, version))
+        self._write_cursor(polls, self.cursor().join(polls, SERIES, "left_anti"), version)
+        return result
+
+    def _write_snapshots(self, snapshots: Readings, version: int) -> None:
+        def write(shape: str, rows: DataFrame) -> None:
+            rows = keyed(rows) if shape == "members" else rows
+            self._shapes[shape].write(rows.withColumn("version", F.lit(version).cast("bigint")), version)
+
+        run_together(self._spark, *(partial(write, *part) for part in snapshots.parts().items()))
+
+    def _write_cursor(self, moved: DataFrame, unchanged: DataFrame, version: int) -> None:
+        moved = moved.withColumn("version", F.lit(version).cast("bigint"))
         cursor = unchanged.unionByName(moved, allowMissingColumns=True).select(*unchanged.columns)
-        self._cursor.write(cursor, version)
+        written = Observation()
+        self._cursor.write(cursor.observe(written, F.collect_set("version").alias("in_use")), version)
+        # What the cursor before this one needs stays as well, for a reader that is still at it.
+        in_use = set(written.get["in_use"])
+        self._cursor.discard_own(keep={version - 1, version})
+        for table in self._shapes.values():
+            table.discard_own(keep=in_use | self._was_in_use)
+        self._was_in_use = in_use

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Container, Iterable, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +33,11 @@ class Table:
     spark: SparkSession
     path: str
     schema: str | None = None
+    _written: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each finished version, oldest first."""
-        finished = sorted(self._attempts(finished_only=True))
+    def versions(self, among: Iterable[int] | None = None) -> dict[int, str]:
+        """The folder of each finished version, oldest first; optionally only of those ``among``."""
+        finished = sorted(self._attempts(among, "/_SUCCESS"))
         return {version: self._folder(version, attempt) for version, attempt in finished}
 
     def next_version(self) -> int:
@@ -48,21 +50,30 @@ class Table:
         """Store ``rows`` as ``version``, by default the next one, and return them as read back."""
         if version is None:
             version = self.next_version()
-        tried = [attempt for v, attempt in self._attempts(finished_only=False) if v == version]
+        tried = [attempt for _, attempt in self._attempts([version])]
         folder = self._folder(version, max(tried, default=-1) + 1)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(folder)
+        writer.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
+        self._written[folder] = version
         return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
     def read(self) -> DataFrame:
         """The latest version."""
         return self._load(list(self.versions().values())[-1:])
 
-    def read_all(self, versions: Iterable[int] | None = None) -> DataFrame:
-        """The rows of all versions, or of those among ``versions`` that exist."""
-        folders = self.versions()
-        wanted = folders if versions is None else [v for v in versions if v in folders]
-        return self._load([folders[version] for version in wanted])
+    def read_all(self, among: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all versions, or of those ``among`` them that exist."""
+        return self._load(list(self.versions(among).values()))
+
+    def discard_own(self, keep: Container[int]) -> None:
+        """Remove the versions that this very object has written, except for those to ``keep``.
+
+        This lets a long-running job clear up after itself. What other runs wrote is never touched.
+        """
+        for folder in [folder for folder, version in self._written.items() if version not in keep]:
+            file_system, path = self._locate(folder)
+            file_system.delete(path, True)
+            del self._written[folder]
 
     def _load(self, folders: list[str]) -> DataFrame:
         if folders:
@@ -75,17 +86,21 @@ class Table:
     def _folder(self, version: int, attempt: int) -> str:
         return f"{self.path}/{version:08d}.{attempt}"
 
-    def _attempts(self, finished_only: bool) -> list[tuple[int, int]]:
-        """The table's (version, attempt) folders, listed through Hadoop's file system API."""
+    def _attempts(self, among: Iterable[int] | None, marker: str = "") -> list[tuple[int, int]]:
+        """The version and attempt of each of the table's folders that has the ``marker``."""
+        wanted = None if among is None else set(among)
+        prefix = commonprefix([f"{version:08d}" for version in wanted or ()])
+        file_system, pattern = self._locate(f"{self.path}/{prefix}*{marker}")
+        paths = [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
+        names = [path.removesuffix(marker).rsplit("/", 1)[1] for path in paths]
+        found = [(int(m[1]), int(m[2])) for m in map(_FOLDER_NAME.fullmatch, names) if m]
+        return [folder for folder in found if wanted is None or folder[0] in wanted]
+
+    def _locate(self, path: str) -> tuple:
+        """Hadoop's file system and path objects, which work on any storage that Spark can use."""
         context = self.spark.sparkContext
-        pattern = context._jvm.org.apache.hadoop.fs.Path(
-            f"{self.path}/*/_SUCCESS" if finished_only else f"{self.path}/*"
-        )
-        found = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern)
-        paths = [status.getPath().toString() for status in found or []]
-        names = [path.removesuffix("/_SUCCESS").rsplit("/", 1)[1] for path in paths]
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return [(int(match[1]), int(match[2])) for match in matches]
+        hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
 class Workspace:

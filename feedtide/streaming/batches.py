@@ -50,6 +50,7 @@ def upsert_batch(
         both.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items())),
         batch_id,
     )
+    table.discard_own(keep={batch_id - 1, batch_id})
 
 
 def time_slices(rows: DataFrame, column: str, count: int = REPLAY_BATCHES) -> list[DataFrame]:

@@ -34,6 +34,7 @@ def start_drift_watch(
 
     A verdict is made of a sum and two maxima, so the listings may arrive in any order.
     """
+    table = _verdicts(workspace)
 
     def handle_batch(listings: DataFrame, batch_id: int) -> None:
         verdicts = check_listings(read_desired(tables), with_names(listings)).select(
@@ -43,7 +44,7 @@ def start_drift_watch(
             F.when(F.col("passes"), F.col("listed_at")).alias("last_ok_at"),
         )
         merges = {"listings": F.sum, "latest": F.max, "last_ok_at": F.max}
-        upsert_batch(_verdicts(workspace), verdicts, batch_id, merges)
+        upsert_batch(table, verdicts, batch_id, merges)
 
     listings = read_stream(tables.spark, "observed_resources", inbox)
     return start_stream(listings, workspace, handle_batch, interval)

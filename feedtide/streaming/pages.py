@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.feeds import POLL
 from feedtide.session import checkpoint
-from feedtide.sinks.tables import Workspace
+from feedtide.sinks.tables import Table, Workspace
 from feedtide.sources.pages import HTTP_OK, body_items
 from feedtide.sources.tables import Tables, read_stream
 from feedtide.streaming.batches import REPLAY_BATCHES, replay, start_stream, time_slices
@@ -26,17 +26,17 @@ def start_page_assembly(
 ) -> StreamingQuery:
     """Enter a poll in ``ready_polls`` once, when a good copy of each of its pages has landed."""
     pages = read_stream(workspace.spark, "raw_pages", inbox)
-    return start_stream(pages, workspace, partial(assemble_batch, workspace), interval)
+    ready = workspace.table("ready_polls", READY_SCHEMA)
+    waiting = workspace.table("waiting_pages", WAITING_SCHEMA)
+    return start_stream(pages, workspace, partial(assemble_batch, ready, waiting), interval)
 
 
-def assemble_batch(workspace: Workspace, batch: DataFrame, batch_id: int) -> None:
+def assemble_batch(ready: Table, waiting: Table, batch: DataFrame, batch_id: int) -> None:
     """Add a batch's good pages to the waiting ones and release the polls that are now whole.
 
     A page may be fetched again days later, so no watermark applies. Instead the state stays small:
     ``waiting_pages`` has only the times and sizes of the pages of unreleased polls.
     """
-    ready = workspace.table("ready_polls", READY_SCHEMA)
-    waiting = workspace.table("waiting_pages", WAITING_SCHEMA)
     is_good = (
         (F.col("http_status") == HTTP_OK)
         & F.col("page").between(1, F.col("page_count"))
@@ -59,6 +59,7 @@ def assemble_batch(workspace: Workspace, batch: DataFrame, batch_id: int) -> Non
     )
     whole = ready.write(polls.where(F.col("pages") == F.col("page_count")).drop("pages"), batch_id)
     waiting.write(unreleased.join(whole, _ANNOUNCED, "left_anti"), batch_id)
+    waiting.discard_own(keep={batch_id - 1, batch_id})
 
 
 def stream_page_assembly(

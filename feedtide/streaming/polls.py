@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ class PollFollower:
         """Every poll that has arrived, with its ``verdict``."""
         return self.workspace.table("ledger", LEDGER_SCHEMA)
 
-    @property
+    @cached_property
     def state(self) -> SnapshotState:
         """The last accepted snapshot of each series."""
         return SnapshotState(self.workspace)
@@ -84,13 +85,17 @@ class PollFollower:
             batch = batch.where(F.col("feed").isin(*self.feeds))
         polls = self.ledger.write(admit_polls(batch, state.cursor(), self.rebaseline), batch_id)
         accepted = polls.where(F.col("verdict").isin(BASELINE, COMPARED))
-        pairs = polls.where(F.col("verdict") == COMPARED)
         read = self._reader(accepted)
-        fresh = read(accepted)
-        readings = fresh.union(state.snapshots(both_polls(pairs), fresh.parts()))
-        self.report(PollBatch(batch_id, polls.where(F.col("verdict") == BASELINE), pairs, readings))
+
+        def report() -> None:
+            baselines = polls.where(F.col("verdict") == BASELINE)
+            pairs = polls.where(F.col("verdict") == COMPARED)
+            fresh = read(accepted)
+            readings = fresh.union(state.snapshots(both_polls(pairs), fresh.parts()))
+            self.report(PollBatch(batch_id, baselines, pairs, readings))
+
         newest = latest_polls(accepted, "run_id")
-        state.advance(newest, read(newest))
+        state.advance(newest, read(newest), after=report)
 
     def _reader(self, accepted: DataFrame) -> Callable[[DataFrame], Readings]:
         """Reads the snapshots of some of ``accepted``, skipping files outside their range of ids."""
