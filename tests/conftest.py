@@ -50,7 +50,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """The sample tables of about eight hundred projects, enough to judge estimates by."""
+    """The sample tables of about eight hundred projects, enough to measure estimates on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

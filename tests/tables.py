@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,13 @@ from feedtide.sources.tables import SCHEMAS
 START = datetime(2025, 3, 3)
 
 
+def frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A small DataFrame."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
 def write_tables(folder: Path, rows: Mapping[str, list[dict]]) -> str:
     """Write all input tables; those without ``rows`` are empty, and unnamed columns are null."""
     folder.mkdir(parents=True, exist_ok=True)
