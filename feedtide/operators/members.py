@@ -1,13 +1,7 @@
-"""Set comparison of membership snapshots.
+"""What is new in membership snapshots: as rows, as counts and as digests.
 
-Joining two snapshots row by row would shuffle and sort every member at least twice. Instead each
-map task packs a snapshot's rows into arrays, so that shuffles and joins handle one row per snapshot
-and the comparison itself is ``array_except``.
-
-No pack outgrows ``maxPackRows``. Snapshots are counted first, and a series with a larger one is
-packed in hash buckets of the member key; rows repeated so often that they overfill a bucket are
-merged into a count. A key falls into the same bucket at every poll of its series, so buckets are
-compared independently.
+Every function takes members and *pairs*, polls with the ``prev_poll_id`` to compare them with, and
+keeps the pairs' columns. :mod:`feedtide.operators.packs` does the comparing.
 """
 
 from __future__ import annotations
@@ -15,16 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.feeds import PAIR, POLL, SERIES
+from feedtide.feeds import PAIR, POLL
 from feedtide.functions.messages import NAME_SEPARATOR
-from feedtide.operators.frames import top_per_group, union_all, with_column_once, zero_filled
-from feedtide.operators.skew import groups_over, lookup, split_off
-from feedtide.session import checkpoint, size_limit
+from feedtide.operators.frames import top_per_group, union_all, zero_filled
+from feedtide.operators.packs import compare_packs, count_copies, pack_by_size, pack_snapshots
+from feedtide.operators.skew import lookup
+from feedtide.session import checkpoint
 
-# Buckets aim at this share of the limit, which leaves hashing ample room to be uneven.
-_BUCKET_FILL = 0.1
-# Repeats are expanded in blocks of this many rows, to keep the helper arrays short.
-_REPEAT_BLOCK = 10_000
+# A row that was merged into a count is written out again in blocks of this many copies.
+_BLOCK_COPIES = 100_000
 
 
 def snapshot_sizes(members: DataFrame, polls: DataFrame) -> DataFrame:
@@ -38,80 +31,38 @@ def keys_only(members: DataFrame) -> DataFrame:
     return members.withColumn("actor", F.col("member_key"))
 
 
-def pack_snapshots(members: DataFrame) -> DataFrame:
-    """One row per poll and ``bucket``, with all its member ``keys`` and its ``total`` of rows."""
-    return union_all(_pack_by_size(members)).select(*POLL, "bucket", _keys(), _total())
-
-
-def compare_members(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Compare the snapshot of each of ``pairs`` with that of its ``prev_poll_id``.
-
-    Gives one row per pair and bucket that has rows: the pair's columns, the bucket's ``keys``, its
-    ``total`` of rows, its distinct ``new_keys`` and the ``arrivals``, which are entries of
-    ``member_key, actor, copies`` for the rows with such a key. A null ``prev_poll_id`` stands for
-    an empty snapshot.
-    """
-    paired = union_all(_beside_previous(packs, pairs) for packs in _pack_by_size(members))
-    new_keys = F.when(F.col("keys") == F.col("known"), F.array()).otherwise(
-        F.array_except("keys", F.coalesce("known", F.array()))
-    )
-    all_new = F.size("new_keys") == F.size("keys")
-
-    def is_new(key: Column) -> Column:
-        # The search is linear, so it is skipped where it would be longest.
-        return all_new | F.isnull("known") | F.array_contains("new_keys", key)
-
-    def as_entry(key: Column) -> Column:
-        one = F.lit(1).cast("bigint")
-        return F.struct(key.alias("member_key"), key.alias("actor"), one.alias("copies"))
-
-    new_entries = F.concat(
-        F.transform(F.filter("plain", is_new), as_entry),
-        F.filter("detailed", lambda entry: is_new(entry["member_key"])),
-    )
-    return with_column_once(paired, "new_keys", new_keys).select(
-        *pairs.columns,
-        "keys",
-        _total(),
-        "new_keys",
-        F.when(F.size("new_keys") > 0, new_entries).otherwise(F.array()).alias("arrivals"),
-    )
+def arrived_keys(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each distinct new ``member_key``."""
+    compared = _compare(keys_only(members), pairs)
+    return compared.select(*pairs.columns, F.explode("new_keys").alias("member_key"))
 
 
 def arrivals(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs' columns with ``member_key``, ``actor`` and ``copies`` for all new rows.
-
-    A row that a snapshot repeats may come as several rows or as one with several ``copies``.
-    """
-    changed = compare_members(members, pairs).where(F.size("new_keys") > 0)
-    # No array is empty here; for the inner form Spark would compute each again just to check that.
-    return changed.select(*pairs.columns, F.inline_outer("arrivals"))
+    """The new rows as ``member_key``, ``actor`` and a number of ``copies``, for summing up."""
+    return _unpack_arrivals(_compare(members, pairs), pairs)
 
 
-def arrived_keys(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs' columns with each distinct new ``member_key``."""
-    compared = compare_members(keys_only(members), pairs)
-    return compared.select(*pairs.columns, F.explode("new_keys").alias("member_key"))
+def arrived_rows(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``member_key`` and ``actor`` of each new row, as often as the snapshot has it."""
+    ordinary, *oversized = (
+        _unpack_arrivals(compare_packs(packs, pairs), pairs) for packs in pack_by_size(members)
+    )
+    return union_all([ordinary.drop("copies"), *map(_expand_copies, oversized)])
 
 
-def expand_copies(rows: DataFrame) -> DataFrame:
-    """Each row as often as its ``copies`` says."""
-    copies = F.col("copies")
-    blocks = rows.withColumn("_from", F.explode(F.sequence(F.lit(1), copies, F.lit(_REPEAT_BLOCK))))
-    block = F.sequence("_from", F.least(F.col("_from") + (_REPEAT_BLOCK - 1), copies))
-    return blocks.withColumn("_copy", F.explode(block)).drop("copies", "_from", "_copy")
+def count_members(members: DataFrame) -> DataFrame:
+    """The ``total`` rows and ``distinct_keys`` of every poll that has rows."""
+    packs = pack_snapshots(keys_only(members))
+    return packs.groupBy(*POLL).agg(F.sum("total").alias("total"), _distinct_keys())
 
 
 def count_changes(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs that have rows, with ``distinct_keys``, ``new_keys`` and new rows, ``new_count``."""
-    return (
-        compare_members(keys_only(members), pairs)
-        .groupBy(*pairs.columns)
-        .agg(
-            F.sum(F.size(F.array_distinct("keys"))).alias("distinct_keys"),
-            F.sum(F.size("new_keys")).alias("new_keys"),
-            F.sum(_row_count("arrivals")).alias("new_count"),
-        )
+    """For the pairs that have rows, ``distinct_keys``, ``new_keys`` and new rows, ``new_count``."""
+    buckets = _compare(keys_only(members), pairs)
+    return buckets.groupBy(*pairs.columns).agg(
+        _distinct_keys(),
+        F.sum(F.size("new_keys")).alias("new_keys"),
+        F.sum(count_copies("arrivals")).alias("new_count"),
     )
 
 
@@ -121,30 +72,18 @@ def count_arrivals(members: DataFrame, pairs: DataFrame) -> DataFrame:
     return counts.where(F.col("new_count") > 0)
 
 
-def count_members(members: DataFrame) -> DataFrame:
-    """The ``total`` rows and ``distinct_keys`` of every poll that has rows."""
-    return (
-        pack_snapshots(keys_only(members))
-        .groupBy(*POLL)
-        .agg(
-            F.sum("total").alias("total"),
-            F.sum(F.size(F.array_distinct("keys"))).alias("distinct_keys"),
-        )
-    )
-
-
 def digest_members(members: DataFrame, pairs: DataFrame, max_names: int | None = None) -> DataFrame:
-    """The pairs with new rows, with ``new_count``, ``total``, ``names`` and ``unnamed``.
+    """The pairs that have new rows, with ``new_count``, ``total``, ``names`` and ``unnamed``.
 
     ``names`` lists the new rows' actors in order, repeats kept. Without ``max_names`` that one
     value is as long as the poll has arrivals; with it, nothing grows with the poll and the counts
     stay exact.
     """
     with_actor = F.filter("arrivals", lambda entry: entry["actor"].isNotNull())
-    buckets = compare_members(members, pairs).select(
+    buckets = _compare(members, pairs).select(
         *pairs.columns,
         "total",
-        _row_count("arrivals").alias("new_count"),
+        count_copies("arrivals").alias("new_count"),
         F.transform(with_actor, lambda entry: entry.dropFields("member_key")).alias("named"),
     )
     sums = [F.sum(name).alias(name) for name in ("new_count", "total")]
@@ -162,84 +101,45 @@ def digest_members(members: DataFrame, pairs: DataFrame, max_names: int | None =
         "new_count",
         "total",
         F.array_join(F.transform(F.sort_array("named"), _spell_out), NAME_SEPARATOR).alias("names"),
-        (F.col("new_count") - _row_count("named")).alias("unnamed"),
+        (F.col("new_count") - count_copies("named")).alias("unnamed"),
     )
 
 
-def _pack_by_size(members: DataFrame) -> list[DataFrame]:
-    """The packs of the ordinary series, all in bucket 0, and those of any oversized ones."""
-    max_rows = size_limit(members.sparkSession, "maxPackRows")
-    rows = members.withColumn("copies", F.lit(1).cast("bigint"))
-    bucketed = []
-    # Counting by id alone reads one narrow column, and usually settles the matter.
-    if not groups_over(rows, ["poll_id"], max_rows).isEmpty():
-        buckets = F.ceil(F.max("count") / (max_rows * _BUCKET_FILL)).alias("buckets")
-        oversized = groups_over(rows, POLL, max_rows).groupBy(*SERIES).agg(buckets)
-        rows, large = split_off(rows, oversized, SERIES)
-        # Declared never null, so that Spark filters neither side of the self-join and runs it once.
-        bucket = F.zeroifnull(F.pmod(F.xxhash64("member_key"), F.col("buckets")))
-        large = large.withColumn("bucket", bucket).drop("buckets")
-        bucketed.append(_pack(_merge_hot_repeats(large, max_rows), "bucket"))
-    return [_pack(rows).withColumn("bucket", F.lit(0).cast("bigint")), *bucketed]
-
-
-def _merge_hot_repeats(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Count equal rows into ``copies`` in the buckets that they overfill, as no hash parts them."""
-    bucket = [*POLL, "bucket"]
-    overfull = checkpoint(groups_over(rows, bucket, max_rows).drop("count"))
-    if overfull.isEmpty():
-        return rows
-    others, repeats = split_off(rows, overfull, bucket)
-    merged = repeats.groupBy(*bucket, "member_key", "actor").agg(F.count("*").alias("copies"))
-    return others.unionByName(merged)
-
-
-def _pack(rows: DataFrame, *within_poll: str) -> DataFrame:
-    """Gather the keyed rows into two arrays per poll, or per part of one.
-
-    Most rows name their own key and stand for one copy; ``plain`` lists those by key alone, which
-    is half the work. ``detailed`` has full entries for the others.
-    """
-    key = F.col("member_key")
-    is_plain = key.isNull() | (F.col("actor").eqNullSafe(key) & (F.col("copies") == 1))
-    entry = F.struct("member_key", "actor", "copies")
-    # The generator keeps these expressions in compiled code; collect_list would interpret them.
-    sorted_out = F.stack(F.lit(1), F.when(is_plain, key), F.when(~is_plain, entry))
-    return (
-        rows.select(*POLL, *within_poll, sorted_out.alias("plain", "detailed"))
-        .groupBy(*POLL, *within_poll)
-        .agg(F.collect_list("plain").alias("plain"), F.collect_list("detailed").alias("detailed"))
-    )
+def _compare(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    return union_all(compare_packs(packs, pairs) for packs in pack_by_size(members))
 
 
-def _keys() -> Column:
-    return F.concat("plain", "detailed.member_key").alias("keys")
+def _distinct_keys() -> Column:
+    return F.sum(F.size(F.array_distinct("keys"))).alias("distinct_keys")
 
 
-def _total() -> Column:
-    return (F.size("plain") + _row_count("detailed")).alias("total")
+def _unpack_arrivals(compared: DataFrame, pairs: DataFrame) -> DataFrame:
+    changed = compared.where(F.size("new_keys") > 0)
+    # No array is empty here; for the inner form Spark would compute each again just to check that.
+    return changed.select(*pairs.columns, F.inline_outer("arrivals"))
 
 
-def _beside_previous(packs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The packs of the pairs' polls, with the keys ``known`` from the previous poll's bucket."""
-    previous = packs.select(*POLL, "bucket", _keys()).toDF("prev_poll_id", *SERIES, "bucket", "known")
-    paired = packs.join(pairs, POLL).join(previous, ["prev_poll_id", *SERIES, "bucket"], "left")
-    return paired.select("*", _keys())
+def _expand_copies(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` says, with the blocks of a hot row spread over tasks."""
+    copies, start = F.col("copies"), F.col("_start")
+    blocks = rows.withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_BLOCK_COPIES))))
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    block = F.sequence(F.lit(1), F.least(copies - start, F.lit(_BLOCK_COPIES)))
+    return (
+        blocks.repartition(slots, "poll_id", "member_key", start)
+        .withColumn("_copy", F.explode(block))
+        .drop("copies", "_start", "_copy")
+    )
 
 
 def _first_names(buckets: DataFrame, max_names: int) -> DataFrame:
     """Per pair, the array ``named`` of its first ``max_names`` actors, one copy in each entry."""
-    actors = buckets.select(*PAIR, F.inline("named"))
-    shown = expand_copies(actors.withColumn("copies", F.least("copies", F.lit(max_names))))
-    entry = F.struct("actor", F.lit(1).cast("bigint").alias("copies"))
-    first = top_per_group(shown, PAIR, ["actor"], max_names)
-    return first.groupBy(*PAIR).agg(F.collect_list(entry).alias("named"))
+    ones = F.array_repeat(F.lit(1).cast("bigint"), F.least("copies", F.lit(max_names)).cast("int"))
+    actors = buckets.select(*PAIR, F.inline("named")).withColumn("copies", F.explode(ones))
+    first = top_per_group(actors, PAIR, ["actor"], max_names)
+    return first.groupBy(*PAIR).agg(F.collect_list(F.struct("actor", "copies")).alias("named"))
 
 
 def _spell_out(entry: Column) -> Column:
     repeats = F.repeat(F.concat(F.lit(NAME_SEPARATOR), entry["actor"]), entry["copies"] - 1)
     return F.concat(entry["actor"], repeats)
-
-
-def _row_count(entries: str) -> Column:
-    return F.aggregate(f"{entries}.copies", F.lit(0).cast("bigint"), lambda total, n: total + n)

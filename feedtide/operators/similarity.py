@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from feedtide.operators.skew import lookup
 from feedtide.session import checkpoint
 
-# The sets that are indexed under one element are matched in blocks of about this many.
-_BLOCK_SETS = 500
+# Joins take the sets of one element, and the elements of one set, in blocks of about this many.
+_BLOCK_ROWS = 500
 
 
 def similar_sets(rows: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -> DataFrame:
@@ -26,51 +26,14 @@ def similar_sets(rows: DataFrame, min_jaccard: Fraction, min_shared: int = 1) ->
     elements of a set, which would propose nearly all pairs, lack it; they still count when the
     proposed pairs are verified.
     """
-
-    def needed(size_a: Column, size_b: Column) -> Column:
-        """How many elements two sets of these sizes must share."""
-        share = min_jaccard / (1 + min_jaccard)
-        return F.greatest(F.lit(min_shared), _ceil_times(size_a + size_b, share))
-
     elements = checkpoint(_with_reach(rows))
-    size, reach = F.col("size"), F.col("reach")
-    blocks = F.ceil(F.col("frequency") / _BLOCK_SETS)
-    # A pair is proposed by its smaller set, whose partner has at least its own size.
-    smaller = elements.where(reach >= needed(size, size)).select(
-        "element",
-        F.pmod(F.xxhash64("set_id"), blocks).alias("block"),
-        F.struct("size", "set_id").alias("a"),
-        reach.alias("reach_a"),
-    )
-    larger = elements.where((reach >= min_shared) & (reach >= _ceil_times(size, min_jaccard))).select(
-        "element",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.struct("size", "set_id").alias("b"),
-        reach.alias("reach_b"),
-    )
-    enough = needed(F.col("a.size"), F.col("b.size"))
-    proposed = (
-        smaller.join(larger, ["element", "block"])
-        .where((F.col("a") < F.col("b")) & (F.least("reach_a", "reach_b") >= enough))
-        .select(
-            F.col("a.set_id").alias("smaller"),
-            F.col("b.set_id").alias("larger"),
-            (F.col("a.size") + F.col("b.size")).alias("sizes"),
-            enough.alias("needed"),
-        )
-        .distinct()
-    )
-    verified = (
-        proposed.join(elements.select(F.col("set_id").alias("smaller"), "element"), "smaller")
-        .join(elements.select(F.col("set_id").alias("larger"), "element"), ["element", "larger"])
-        .groupBy(*proposed.columns)
-        .agg(F.count("*").alias("shared"))
-    )
-    return verified.where(F.col("shared") >= F.col("needed")).select(
+    pairs = _count_shared(_propose_pairs(elements, min_jaccard, min_shared), elements)
+    shared = F.col("shared")
+    return pairs.where(shared >= F.col("needed")).select(
         F.least("smaller", "larger").alias("id_a"),
         F.greatest("smaller", "larger").alias("id_b"),
-        "shared",
-        (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("jaccard"),
+        shared,
+        (shared / (F.col("smaller_size") + F.col("larger_size") - shared)).alias("jaccard"),
     )
 
 
@@ -133,6 +96,56 @@ def _with_reach(rows: DataFrame) -> DataFrame:
     return counted.join(classes, ["set_id", "frequency"]).where(F.col("frequency") > 1)
 
 
+def _propose_pairs(elements: DataFrame, min_jaccard: Fraction, min_shared: int) -> DataFrame:
+    """The pairs ``smaller, larger`` that may qualify, their sizes and the overlap ``needed``."""
+
+    def needed(size_a: str, size_b: str) -> Column:
+        of_both = _ceil_times(F.col(size_a) + F.col(size_b), min_jaccard / (1 + min_jaccard))
+        return F.greatest(of_both, F.lit(min_shared))
+
+    def side(name: str, least_reach: Column, block: Column) -> DataFrame:
+        return elements.where(F.col("reach") >= least_reach).select(
+            "element",
+            block.alias("block"),
+            F.col("set_id").alias(name),
+            F.col("size").alias(f"{name}_size"),
+            F.col("reach").alias(f"{name}_reach"),
+        )
+
+    # The smaller set's partner has at least its size, so fewer of its elements need to take part.
+    smaller = side("smaller", needed("size", "size"), _own_block("set_id", "frequency"))
+    any_partner = F.greatest(_ceil_times(F.col("size"), min_jaccard), F.lit(min_shared))
+    larger = side("larger", any_partner, _every_block("frequency"))
+    return (
+        smaller.join(larger, ["element", "block"])
+        .where(F.struct("smaller_size", "smaller") < F.struct("larger_size", "larger"))
+        .withColumn("needed", needed("smaller_size", "larger_size"))
+        .where(F.least("smaller_reach", "larger_reach") >= F.col("needed"))
+        .select("smaller", "larger", "smaller_size", "larger_size", "needed")
+        .distinct()
+    )
+
+
+def _count_shared(pairs: DataFrame, elements: DataFrame) -> DataFrame:
+    """The pairs with ``shared``, found by looking up the smaller set's elements in the larger."""
+    block = _own_block("element", "size").alias("block")
+    return (
+        pairs.withColumn("block", _every_block("smaller_size"))
+        .join(elements.select(F.col("set_id").alias("smaller"), block, "element"), ["smaller", "block"])
+        .join(elements.select(F.col("set_id").alias("larger"), "element"), ["element", "larger"])
+        .groupBy(*pairs.columns)
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _own_block(member: str, group_size: str) -> Column:
+    return F.pmod(F.xxhash64(member), F.ceil(F.col(group_size) / _BLOCK_ROWS))
+
+
+def _every_block(group_size: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.ceil(F.col(group_size) / _BLOCK_ROWS) - 1))
+
+
 def _ceil_times(count: Column, share: Fraction) -> Column:
     """``ceil(count * share)`` without a rounding error at exact multiples."""
     return F.ceil(count * share.numerator / share.denominator)

@@ -171,7 +171,7 @@ def monitor_watch_list(
     polls = checkpoint(filter_scope(successful(tables["polls"]), watched))
 
     def write_opening_figures() -> None:
-        first = first_polls(polls)
+        first = join_side(first_polls(polls))
         figures = snapshot_figures(read_readings(tables, keep=of_polls(first)), first)
         workspace.write("baseline_report", figures)
 

@@ -9,7 +9,8 @@ from feedtide.feeds import LOGIN_FEEDS, POLL, SERIES
 from feedtide.functions.text import scope_owner
 from feedtide.functions.times import day_of
 from feedtide.operators.frames import with_column_once
-from feedtide.operators.members import keys_only, pack_snapshots
+from feedtide.operators.members import keys_only
+from feedtide.operators.packs import pack_snapshots
 from feedtide.operators.polls import pair_polls, successful
 from feedtide.sinks.tables import Workspace
 from feedtide.sources.readings import read_members, read_polls

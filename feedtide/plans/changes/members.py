@@ -12,10 +12,10 @@ from feedtide.operators.frames import zero_filled
 from feedtide.operators.members import (
     arrivals,
     arrived_keys,
+    arrived_rows,
     count_changes,
     count_members,
     digest_members,
-    expand_copies,
 )
 from feedtide.operators.polls import number_polls, pair_polls, successful, with_predecessors
 from feedtide.operators.running import highest_before, with_running
@@ -38,10 +38,8 @@ def new_members(
 ) -> DataFrame:
     """Every snapshot row whose key the previous snapshot lacks, repeats included."""
     tables = Tables(spark, data_dir)
-    new_rows = arrivals(read_members(tables, feeds), pair_polls(read_polls(tables, feeds)))
-    return expand_copies(new_rows).select(
-        "feed", "scope", "poll_id", "prev_poll_id", "member_key", "actor"
-    )
+    rows = arrived_rows(read_members(tables, feeds), pair_polls(read_polls(tables, feeds)))
+    return rows.select("feed", "scope", "poll_id", "prev_poll_id", "member_key", "actor")
 
 
 def new_logins(spark: SparkSession, data_dir: str) -> DataFrame:

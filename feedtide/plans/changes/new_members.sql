@@ -1,8 +1,5 @@
-WITH members AS ${snapshot_members}
+WITH members AS MATERIALIZED ${snapshot_members}, compared AS MATERIALIZED ${pairs}
 SELECT feed, scope, poll_id, prev_poll_id, member_key, actor
-FROM members m JOIN ${pairs} p USING (feed, scope, poll_id)
-WHERE NOT EXISTS (
-    SELECT 1 FROM members known
-    WHERE known.feed = m.feed AND known.scope = m.scope AND known.poll_id = p.prev_poll_id
-        AND known.member_key = m.member_key
-)
+FROM members JOIN compared USING (feed, scope, poll_id)
+ANTI JOIN (SELECT feed, scope, poll_id AS prev_poll_id, member_key FROM members)
+    USING (feed, scope, prev_poll_id, member_key)

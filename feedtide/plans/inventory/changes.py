@@ -66,8 +66,9 @@ def changes_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         ],
         fill_missing=True,
     )
+    wanted = tables["desired_resources"].select("resource_type", *STACK, "name").distinct()
     stack_values = (
-        exports.join(tables["desired_resources"], ["name", *STACK, "resource_type"], "left_semi")
+        lookup(exports, wanted, wanted.columns, "left_semi")
         .groupBy(*STACK)
         .agg(*(F.min(name).alias(name) for name in PLACEHOLDERS))
     )

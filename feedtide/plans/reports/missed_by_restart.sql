@@ -1,4 +1,6 @@
+WITH restarts AS MATERIALIZED (SELECT * FROM ${poll_pairs} WHERE restarted),
+alerts AS MATERIALIZED ${all_alerts}
 SELECT feed, scope, poll_id, gap_micros, count(new_count) AS lost_alerts,
     coalesce(sum(new_count), 0)::BIGINT AS lost_count
-FROM ${poll_pairs} LEFT JOIN ${all_alerts} USING (feed, scope, poll_id)
-WHERE restarted GROUP BY ALL
+FROM restarts LEFT JOIN alerts USING (feed, scope, poll_id)
+GROUP BY ALL

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable
 from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.feeds import POLL, SERIES
@@ -40,7 +40,6 @@ class SnapshotState:
         self._spark = workspace.spark
         self._cursor = folder.table("cursor", CURSOR_SCHEMA)
         self._shapes = {shape: folder.table(shape, ddl) for shape, ddl in SNAPSHOT_SCHEMAS.items()}
-        self._was_in_use: set[int] = set()
 
     def next_version(self) -> int:
         """The number of the next advance; 0 for a new state."""
@@ -59,7 +58,7 @@ class SnapshotState:
             wanted = wanted.join(polls, POLL, "left_semi")
         versions = range(self.next_version())
         if len(versions) > 1:
-            versions = wanted.agg(F.collect_set("version")).first()[0]
+            versions = _versions_in(wanted)
         parts = {}
         for shape in shapes:
             stored = self._shapes[shape].read_all(versions)
@@ -95,11 +94,15 @@ class SnapshotState:
     def _write_cursor(self, moved: DataFrame, unchanged: DataFrame, version: int) -> None:
         moved = moved.withColumn("version", F.lit(version).cast("bigint"))
         cursor = unchanged.unionByName(moved, allowMissingColumns=True).select(*unchanged.columns)
-        written = Observation()
-        self._cursor.write(cursor.observe(written, F.collect_set("version").alias("in_use")), version)
+        self._cursor.write(cursor, version)
         # What the cursor before this one needs stays as well, for a reader that is still at it.
-        in_use = set(written.get["in_use"])
-        self._cursor.discard_own(keep={version - 1, version})
-        for table in self._shapes.values():
-            table.discard_own(keep=in_use | self._was_in_use)
-        self._was_in_use = in_use
+        recent = {version - 1, version}
+        if self._cursor.discard_own(keep=recent):
+            in_use = _versions_in(self._cursor.read_all(recent))
+            for table in self._shapes.values():
+                table.discard_own(keep=in_use)
+
+
+def _versions_in(cursor: DataFrame) -> set[int]:
+    """The versions that cursor rows point to: at most one number per advance."""
+    return set(cursor.agg(F.collect_set("version")).first()[0])

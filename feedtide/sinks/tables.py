@@ -65,15 +65,18 @@ class Table:
         """The rows of all versions, or of those ``among`` them that exist."""
         return self._load(list(self.versions(among).values()))
 
-    def discard_own(self, keep: Container[int]) -> None:
+    def discard_own(self, keep: Container[int]) -> int:
         """Remove the versions that this very object has written, except for those to ``keep``.
 
         This lets a long-running job clear up after itself. What other runs wrote is never touched.
+        Returns how many were removed.
         """
-        for folder in [folder for folder, version in self._written.items() if version not in keep]:
+        superseded = [folder for folder, version in self._written.items() if version not in keep]
+        for folder in superseded:
             file_system, path = self._locate(folder)
             file_system.delete(path, True)
             del self._written[folder]
+        return len(superseded)
 
     def _load(self, folders: list[str]) -> DataFrame:
         if folders:

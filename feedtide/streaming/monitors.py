@@ -12,7 +12,7 @@ from feedtide.functions.times import moment
 from feedtide.operators.alerts import ALERT_SCHEMA, DEFAULT_RULES, AlertRules, detect_alerts, snapshot_figures
 from feedtide.operators.counters import counter_growth
 from feedtide.operators.frames import zero_filled
-from feedtide.operators.members import arrivals, expand_copies
+from feedtide.operators.members import arrived_rows
 from feedtide.operators.notify import build_log, build_outbox
 from feedtide.operators.polls import BASELINE, COMPARED, FAILED, LATE
 from feedtide.sinks.tables import Workspace
@@ -78,8 +78,7 @@ def stream_new_members(
     table = workspace.table("new_members", _ARRIVAL_SCHEMA)
 
     def report(batch: PollBatch) -> None:
-        new_rows = arrivals(batch.readings.members, batch.pairs.select(*PAIR))
-        table.write(expand_copies(new_rows), batch.number)
+        table.write(arrived_rows(batch.readings.members, batch.pairs.select(*PAIR)), batch.number)
 
     _replay_polls(PollFollower(Tables(spark, data_dir), workspace, report, MEMBER_FEEDS), batches)
     return table.read_all()

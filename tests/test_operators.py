@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedtide.operators import graphs, members, running, similarity
+from feedtide.operators import graphs, members, packs, running, similarity
 from tests.comparison import assert_same_rows, in_order, rows_of
 from tests.tables import frame
 
@@ -35,8 +35,8 @@ def test_arrivals_are_the_rows_with_unknown_keys(spark, strained, scopes):
         expected += [(str(number), *row) for row in after if row[0] not in known]
     pairs = [(2, str(number), "issues", 1) for number in range(len(scopes))]
     for session in (spark, strained):
-        found = members.arrivals(frame(session, rows, MEMBERS), frame(session, pairs, PAIRS))
-        assert rows_of(members.expand_copies(found), "scope", "member_key", "actor") == in_order(expected)
+        found = members.arrived_rows(frame(session, rows, MEMBERS), frame(session, pairs, PAIRS))
+        assert rows_of(found, "scope", "member_key", "actor") == in_order(expected)
 
 
 def test_a_huge_snapshot_with_a_hot_repeat_stays_in_small_packs(spark):
@@ -47,13 +47,13 @@ def test_a_huge_snapshot_with_a_hot_repeat_stays_in_small_packs(spark):
         "if(id < 100000, string(if(id < 50000, id, id - 49997)), 'hot') AS member_key",
         "member_key AS actor",
     )
-    assert members.pack_snapshots(logins).agg(F.max(F.size("keys"))).first()[0] < 2_000
+    assert packs.pack_snapshots(logins).agg(F.max(F.size("keys"))).first()[0] < 2_000
     pair = frame(spark, [(2, "a/b", "stargazers", 1)], PAIRS)
     digest = members.digest_members(logins, pair, max_names=5)
     assert rows_of(digest, "new_count", "total", "names", "unnamed") == [
         (30_003, 80_000, "50000, 50001, 50002, hot, hot", 29_998)
     ]
-    assert members.expand_copies(members.arrivals(logins, pair)).count() == 30_003
+    assert members.arrived_rows(logins, pair).count() == 30_003
 
 
 def test_sliced_groups_run_like_whole_ones(strained):
