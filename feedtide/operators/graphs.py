@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.operators.frames import union_all
-from feedtide.operators.skew import lookup
+from feedtide.operators.skew import broadcast_if_few, lookup
 from feedtide.session import checkpoint
 from feedtide.sinks.tables import Workspace
 
@@ -133,7 +133,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             F.sum("is_target").alias("in_degree"), F.sum(1 - F.col("is_target")).alias("out_degree")
         )
     )
-    node_count = max(nodes.count(), 1)
+    node_count, target_count = nodes.agg(F.count("*"), F.count_if(F.col("in_degree") > 0)).first()
+    node_count = max(node_count, 1)
     weighted = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"])
     relays = F.col("in_degree") > 0
     # The summed edges pass on no inflow; standing under their target's name keeps them spread out.
@@ -148,7 +149,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     relayed = F.zeroifnull(F.when(F.col("relays"), F.col("inflow")))
     for _ in range(iterations):
         inflows = checkpoint(
-            links.join(inflows, "node", "left")
+            links.join(broadcast_if_few(inflows, target_count), "node", "left")
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("weight") * (relayed + base)).alias("inflow"))
         )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtide.operators.skew import groups_over, lookup, split_off
-from feedtide.session import size_limit
+from feedtide.session import checkpoint, size_limit
 
 MAX_SLICES = 10_000
 
@@ -73,7 +73,7 @@ def with_running(
         return small
     large = _with_slices(large, order, max_rows)
     for columns in passes:
-        large = _run_sliced(large, keys, order, columns)
+        large = checkpoint(_run_sliced(large, keys, order, columns))
     return small.unionByName(large.drop("_slice"))
 
 

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from feedtide.session import checkpoint, size_limit
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Narrow rows, marked for broadcast if ``count``, which they do not exceed, allows it."""
+    return F.broadcast(rows) if count <= size_limit(rows.sparkSession, "maxBroadcastRows") else rows
+
+
 def join_side(keys: DataFrame) -> DataFrame:
     """Compute narrow rows once for use in joins; broadcast only if a count shows them to be few.
 
     Spark cannot foresee how small an aggregate will be, and would shuffle the large side anyway.
     """
     keys = checkpoint(keys)
-    is_small = keys.count() <= size_limit(keys.sparkSession, "maxBroadcastRows")
-    return F.broadcast(keys) if is_small else keys
+    return broadcast_if_few(keys, keys.count())
 
 
 def groups_over(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:

@@ -6,8 +6,6 @@ back is new again, and the first poll of a series only sets its baseline.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +98,7 @@ def monitor_feed(
         spark,
         lambda: workspace.write("alerts", detect_alerts(read_readings(tables, [feed]), pairs, rules)),
         lambda: workspace.write("rejects", unreadable_items(read_items(tables, [feed]), polls, pairs)),
-        lambda: store_snapshots(SnapshotState(workspace), tables, latest_polls(polls), [feed]),
+        lambda: SnapshotState(workspace).replace(tables, latest_polls(polls), [feed]),
     )
     return alerts
 
@@ -139,7 +137,7 @@ def baseline_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Store each series' first snapshot as its ``baseline`` and report the opening figures."""
     tables = Tables(spark, data_dir)
     baseline = SnapshotState(Workspace(spark, out_dir), "baseline")
-    store_snapshots(baseline, tables, first_polls(read_polls(tables)))
+    baseline.replace(tables, first_polls(read_polls(tables)))
     return snapshot_figures(baseline.snapshots(), baseline.cursor())
 
 
@@ -185,7 +183,7 @@ def monitor_watch_list(
     workspace.write_all(
         {"alert_log": build_log(alerts, routes), "outbox": build_outbox(alerts, routes)}
     )
-    store_snapshots(SnapshotState(workspace), tables, latest_polls(polls))
+    SnapshotState(workspace).replace(tables, latest_polls(polls))
     return _run_summary(watched, polls, alerts)
 
 
@@ -205,14 +203,6 @@ def history_alerts(
     return detect_alerts(read_readings(tables), pairs, rules)
 
 
-def store_snapshots(
-    state: SnapshotState, tables: Tables, polls: DataFrame, feeds: Sequence[str] = ALL_FEEDS
-) -> None:
-    """Replace ``state`` by the stored snapshots of ``polls``, one per series of ``feeds``."""
-    polls = join_side(polls)
-    state.replace(polls, read_readings(tables, feeds, keep=of_polls(polls)))
-
-
 def _run_summary(watched: DataFrame, polls: DataFrame, alerts: DataFrame) -> DataFrame:
     polled = polls.groupBy(*SERIES).agg(F.count("*").alias("ok_polls"))
     raised = alerts.groupBy(*SERIES).agg(

@@ -28,13 +28,14 @@ def approx_audience_reach(
     Each snapshot is sketched where it is read, so only sketches meet the manifest.
     """
     tables = Tables(spark, data_dir)
+    polls = successful(read_polls(tables, LOGIN_FEEDS))
     logins = read_members(tables, LOGIN_FEEDS).where(F.isnotnull("member_key"))
     # Hashing first makes the empty login count too, which the sketch would skip as text.
     sketch = F.hll_sketch_agg(F.xxhash64("member_key"), SKETCH_LOG_REGISTERS)
     snapshots = logins.groupBy(*POLL).agg(F.count("*").alias("sightings"), sketch.alias("sketch"))
     merged = [F.sum("sightings").alias("sightings"), F.hll_union_agg("sketch").alias("sketch")]
     daily = (
-        snapshots.join(successful(read_polls(tables, LOGIN_FEEDS)), POLL)
+        snapshots.join(polls, POLL)
         .groupBy(scope_owner("scope").alias("owner"), day_of("polled_at").alias("day"))
         .agg(*merged)
     )

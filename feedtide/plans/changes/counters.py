@@ -40,8 +40,9 @@ def release_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloads per poll and file name, summed over all of a repository's releases."""
     tables = Tables(spark, data_dir)
+    polls = successful(read_polls(tables, [RELEASES]))
     totals = sum_assets(explode_assets(read_feed(tables, RELEASES)))
-    return of_polls(successful(read_polls(tables, [RELEASES])))(totals).select(
+    return of_polls(polls)(totals).select(
         "scope",
         "poll_id",
         F.col("metric").alias("asset_name"),

@@ -38,7 +38,8 @@ def new_members(
 ) -> DataFrame:
     """Every snapshot row whose key the previous snapshot lacks, repeats included."""
     tables = Tables(spark, data_dir)
-    rows = arrived_rows(read_members(tables, feeds), pair_polls(read_polls(tables, feeds)))
+    pairs = pair_polls(read_polls(tables, feeds))
+    rows = arrived_rows(read_members(tables, feeds), pairs)
     return rows.select("feed", "scope", "poll_id", "prev_poll_id", "member_key", "actor")
 
 

@@ -18,15 +18,23 @@ from feedtide.operators.polls import (
     both_polls,
     latest_polls,
     startup_polls,
+    successful,
     with_predecessors,
 )
 from feedtide.operators.skew import join_side
-from feedtide.plans.alerting.monitors import store_snapshots
 from feedtide.session import checkpoint, run_together
 from feedtide.sinks.state import SnapshotState
 from feedtide.sinks.tables import Workspace
 from feedtide.sources.pages import complete_pages, kept_pages, landed_polls, page_items
-from feedtide.sources.readings import Readings, keyed, of_polls, read_members, read_polls, to_readings
+from feedtide.sources.readings import (
+    Readings,
+    keyed,
+    of_polls,
+    read_members,
+    read_polls,
+    read_readings,
+    to_readings,
+)
 from feedtide.sources.tables import Tables
 
 DEFAULT_AS_OF = datetime(2025, 3, 10)
@@ -51,7 +59,7 @@ def snapshot_create(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Store as ``member_baseline`` what each series' current collector read when it started."""
     tables = Tables(spark, data_dir)
     state = SnapshotState(Workspace(spark, out_dir), "member_baseline")
-    store_snapshots(state, tables, startup_polls(read_polls(tables, MEMBER_FEEDS)), MEMBER_FEEDS)
+    state.replace(tables, startup_polls(read_polls(tables, MEMBER_FEEDS)), MEMBER_FEEDS)
     return state.snapshots().members.select(*_MEMBER_COLUMNS)
 
 
@@ -69,11 +77,13 @@ def counter_snapshot_refresh(
 
     ``refreshed`` marks those that come from a landed poll rather than from the stored history.
     """
-    workspace = Workspace(spark, out_dir).child("counter_state")
-    state = _refresh(Tables(spark, data_dir), workspace, COUNTER_FEEDS)
-    origins = state.cursor().select(*POLL, (F.col("version") > 0).alias("refreshed"))
-    figures = counter_figures(state.snapshots().counters, origins).join(origins, POLL)
-    return figures.select("feed", "scope", "poll_id", "metric", "value", "refreshed")
+    tables = Tables(spark, data_dir)
+    state = _refresh(tables, Workspace(spark, out_dir).child("counter_state"), COUNTER_FEEDS)
+    stored = successful(read_polls(tables, COUNTER_FEEDS))
+    figures = counter_figures(state.snapshots().counters, state.cursor()).join(stored, POLL, "left")
+    return figures.select(
+        "feed", "scope", "poll_id", "metric", "value", F.isnull("ok").alias("refreshed")
+    )
 
 
 def landed_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -134,7 +144,7 @@ def stage_landed_polls(
 
     def seed_state() -> None:
         if state.next_version() == 0:
-            store_snapshots(state, tables, latest_polls(read_polls(tables, feeds)), feeds)
+            state.replace(tables, latest_polls(read_polls(tables, feeds)), feeds)
 
     landed, _ = run_together(tables.spark, lambda: checkpoint(landed_polls(raw_pages)), seed_state)
     polls = checkpoint(beyond_cursor(landed, state.cursor()))
@@ -153,6 +163,12 @@ def stage_landed_polls(
 
 
 def _refresh(tables: Tables, workspace: Workspace, feeds: Sequence[str]) -> SnapshotState:
+    """Advance a workspace's state to the newest poll of each series, stored or landed."""
     state = SnapshotState(workspace)
+    if state.next_version() > 0:
+        stored = latest_polls(read_polls(tables, feeds))
+        newer = join_side(beyond_cursor(stored, state.cursor()).where("is_newer").select(*POLL))
+        if not newer.isEmpty():
+            state.advance(newer, read_readings(tables, feeds, keep=of_polls(newer)))
     state.advance(*stage_landed_polls(tables, workspace, state, feeds).newest())
     return state

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,8 +22,9 @@ REQUIRED_SETTINGS = {
     "spark.sql.unionOutputPartitioning": "false",
 }
 
-# These shorten planning, and can only be chosen when a session starts.
+# These free checkpoints and shorten planning, and can only be chosen when a session starts.
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -52,6 +54,19 @@ def prepare_session(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for a block. A stream that starts inside keeps its own copy of them."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def size_limit(spark: SparkSession, name: str) -> int:
     """The session's value of one of the ``LIMITS``."""
     return int(spark.conf.get(f"spark.feedtide.{name}", str(LIMITS[name])))

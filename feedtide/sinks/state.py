@@ -9,18 +9,20 @@ that it has written itself once they are superseded.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.feeds import POLL, SERIES
+from feedtide.feeds import ALL_FEEDS, POLL, SERIES
 from feedtide.operators.frames import empty_frame
+from feedtide.operators.skew import join_side
 from feedtide.session import run_together
 from feedtide.sinks.tables import Workspace
-from feedtide.sources.readings import Readings, keyed
+from feedtide.sources.readings import Readings, keyed, of_polls, read_readings
+from feedtide.sources.tables import Tables
 
 _POLL = "poll_id bigint, scope string, feed string"
 CURSOR_SCHEMA = f"{_POLL}, run_id bigint, version bigint"
@@ -65,10 +67,11 @@ class SnapshotState:
             parts[shape] = stored.join(wanted, [*POLL, "version"], "left_semi").drop("version")
         return Readings(**parts)
 
-    def replace(self, polls: DataFrame, snapshots: Readings) -> None:
-        """Forget all series and store ``polls``, one per series, with their ``snapshots``."""
+    def replace(self, tables: Tables, polls: DataFrame, feeds: Sequence[str] = ALL_FEEDS) -> None:
+        """Forget everything and take the stored snapshots of ``polls``, one per series of ``feeds``."""
         version = self.next_version()
-        self._write_snapshots(snapshots, version)
+        polls = join_side(polls)
+        self._write_snapshots(read_readings(tables, feeds, keep=of_polls(polls)), version)
         self._write_cursor(polls, empty_frame(self._spark, CURSOR_SCHEMA), version)
 
     def advance(

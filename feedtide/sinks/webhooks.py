@@ -102,7 +102,7 @@ def deliver(
         due = posts.where(F.pmod(F.xxhash64("delivery_id"), waves) == wave)
         pending = due.join(receipts.read_all(), "delivery_id", "left_anti")
         # Posts wait on the network, so they are spread over all slots however few bytes they have.
-        spread = pending.repartition(slots, "delivery_id")
+        spread = pending.repartition(slots, "delivery_id").sortWithinPartitions("poll_id")
         answers = spread.mapInPandas(_poster(transport, timeout), _ANSWER_SCHEMA)
         receipts.write(answers.withColumn("outcome", outcome))
     return receipts.read_all()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.session import prepare_session
@@ -55,18 +53,29 @@ JSON_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
 class Tables:
-    """A folder with one ``NAME.parquet`` file or folder per input table."""
+    """A folder with one ``NAME.parquet`` file or folder per input table, as of its first use.
 
-    spark: SparkSession
-    folder: str
+    A table's files are listed once, so all steps of a job see the same rows while collectors keep
+    adding more. Ask for ``polls`` before the row tables: a poll that finishes between the two
+    listings is then left for the next run, where the other order would show it as empty.
+    """
 
-    def __post_init__(self) -> None:
-        prepare_session(self.spark)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        prepare_session(spark)
+        self.spark = spark
+        self.folder = folder
+        self._listed: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if name not in self._listed:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+            self._listed.setdefault(name, rows)
+        return self._listed[name]
+
+    def refreshed(self) -> Tables:
+        """The same folder, with the files that have arrived since."""
+        return Tables(self.spark, self.folder)
 
 
 def read_stream(spark: SparkSession, name: str, inbox: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.functions.times import MICROS_PER_HOUR, epoch_micros, micros_between
+from feedtide.session import temporary_settings
 from feedtide.sinks.tables import Table, Workspace
 from feedtide.sources.tables import Tables, read_stream
 from feedtide.streaming.batches import (
@@ -27,6 +28,12 @@ MAX_DELAY_HOURS = 6
 OUTAGE_MIN_FAILED = 3
 OUTAGE_MIN_SHARE = 0.5
 
+# The state is a few rows per feed and hour, however many polls arrive. It needs neither the
+# session's number of partitions nor extra batches just to free it.
+_STREAM_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 _COUNT_SCHEMA = (
     "feed string, window_start timestamp_ntz, clock_hour timestamp, attempts bigint, failed bigint"
 )
@@ -55,7 +62,8 @@ def start_failure_watch(
     )
     # The stream sends a changed count in full, and counts only grow.
     store = partial(upsert_batch, _counts(workspace), merges={"attempts": F.max, "failed": F.max})
-    return start_stream(counts, workspace, store, interval)
+    with temporary_settings(workspace.spark, _STREAM_SETTINGS):
+        return start_stream(counts, workspace, store, interval)
 
 
 def failure_rates(workspace: Workspace) -> DataFrame:

@@ -48,7 +48,7 @@ def alert_monitor(
         alerts = workspace.table("alerts").write(detect_alerts(batch.readings, batch.pairs, rules), batch.number)
         if not notify:
             return
-        routes = tables["routes"]
+        routes = tables.refreshed()["routes"]
         written = workspace.write_all(
             {"alert_log": build_log(alerts, routes), "outbox": build_outbox(alerts, routes)}, batch.number
         )

@@ -101,6 +101,7 @@ class PollFollower:
         """Reads the snapshots of some of ``accepted``, skipping files outside their range of ids."""
         low, high = accepted.agg(F.min("poll_id"), F.max("poll_id")).first()
         in_range = F.col("poll_id").between(low, high)
+        tables = self.tables.refreshed()
         return lambda polls: read_readings(
-            self.tables, self.feeds, keep=lambda rows: of_polls(polls)(rows.where(in_range))
+            tables, self.feeds, keep=lambda rows: of_polls(polls)(rows.where(in_range))
         )

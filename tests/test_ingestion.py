@@ -107,6 +107,17 @@ def test_a_refresh_replaces_only_newer_scopes_and_can_be_repeated(spark, landing
     assert rows_of(rewritten) == [("grows/x",), ("unseen/x",)]
 
 
+def test_a_refresh_catches_up_with_polls_that_were_stored_meanwhile(spark, tmp_path, out_dir):
+    history = History()
+    history.poll("releases", "a/b", [{"old.zip": 5}])
+    history.page("releases", "a/b", 2, [{"assets": [{"browser_download_url": "landed.zip"}]}])
+    state = snapshots.counter_snapshot_refresh(spark, history.write(tmp_path / "before"), out_dir)
+    assert rows_of(state, "metric", "value", "refreshed") == [("landed.zip", None, True)]
+    history.series("releases", "a/b", [{"landed.zip": None}], [{"new.zip": 1}])
+    state = snapshots.counter_snapshot_refresh(spark, history.write(tmp_path / "after"), out_dir)
+    assert rows_of(state, "metric", "value", "refreshed") == [("new.zip", 1, False)]
+
+
 def test_a_cycle_that_is_cut_off_loses_and_repeats_nothing(spark, landing_dir, out_dir):
     write_cursor = SnapshotState._write_cursor
 

@@ -15,7 +15,7 @@ from feedtide.session import run_together
 from feedtide.sinks.state import SnapshotState
 from feedtide.sinks.tables import Workspace
 from feedtide.sinks.webhooks import rehearsal_transport
-from feedtide.sources.tables import Tables
+from feedtide.sources.tables import SCHEMAS, Tables
 from feedtide.streaming.batches import replay, time_slices, upsert_batch
 from feedtide.streaming.drift import current_verdicts, start_drift_watch
 from feedtide.streaming.failures import stream_poll_failures
@@ -83,6 +83,23 @@ def test_a_batch_cut_off_before_its_cursor_is_repeated_without_duplicates(spark,
     assert state.snapshots().members.isEmpty()
 
 
+def test_a_running_monitor_sees_rows_that_land_after_its_start(spark, tables, tmp_path, out_dir):
+    live_dir, inbox = tmp_path / "live", str(tmp_path / "inbox")
+    for name in SCHEMAS:
+        tables[name].limit(0).write.parquet(str(live_dir / f"{name}.parquet"))
+    tables["polls"].limit(0).write.parquet(inbox)
+    workspace = Workspace(spark, out_dir)
+    query = alert_monitor(Tables(spark, str(live_dir)), workspace, notify=False).start(inbox, 0.1)
+    try:
+        for poll_id in (1, 2):
+            for name, folder in {"login_rows": live_dir / "login_rows.parquet", "polls": inbox}.items():
+                tables[name].where(F.col("poll_id") == poll_id).write.mode("append").parquet(str(folder))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(workspace.table("alerts").read_all(), "poll_id", "new_count") == [(2, 1)]
+
+
 def test_a_finished_batch_is_skipped_and_a_foreign_one_refused(spark, tables, out_dir):
     monitor = alert_monitor(tables, Workspace(spark, out_dir), notify=False)
     monitor.handle_batch(tables["polls"], 0)
