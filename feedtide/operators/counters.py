@@ -26,7 +26,9 @@ def compare_counters(counters: DataFrame, pairs: DataFrame) -> DataFrame:
             "poll_id", "is_current"
         ),
     )
-    sides = counters.join(roles, POLL).select("pair.*", *SERIES, "metric", "value", "is_current")
+    # Spark would estimate the counters by their compressed JSON, and might broadcast far too many.
+    sides = counters.hint("merge").join(roles, POLL)
+    sides = sides.select("pair.*", *SERIES, "metric", "value", "is_current")
     is_current = F.col("is_current")
     compared = sides.groupBy(*pairs.columns, "metric").agg(
         F.max(F.when(is_current, F.col("value"))).alias("current"),

@@ -15,7 +15,6 @@ from feedtide.operators.alerts import DEFAULT_RULES, AlertRules, counter_figures
 from feedtide.operators.polls import (
     LATE,
     beyond_cursor,
-    both_polls,
     latest_polls,
     startup_polls,
     successful,
@@ -123,7 +122,7 @@ def monitor_cycle(
     previous = F.coalesce("prev_poll_id", "cursor_poll_id")
     pairs = with_predecessors(staged.polls).withColumn("prev_poll_id", previous)
     pairs = pairs.where(F.isnotnull("prev_poll_id"))
-    readings = staged.readings.union(state.snapshots(both_polls(pairs)))
+    readings = staged.readings.union(state.snapshots(staged.polls))
 
     def write_alerts() -> DataFrame:
         alerts = detect_alerts(readings, pairs, rules)

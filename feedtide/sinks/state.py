@@ -52,12 +52,12 @@ class SnapshotState:
         return self._cursor.read()
 
     def snapshots(
-        self, polls: DataFrame | None = None, shapes: Iterable[str] = tuple(SNAPSHOT_SCHEMAS)
+        self, series: DataFrame | None = None, shapes: Iterable[str] = tuple(SNAPSHOT_SCHEMAS)
     ) -> Readings:
-        """The stored snapshots, or only those of ``polls``. Only versions that hold one are read."""
+        """The stored snapshots, or only those of ``series``. Only versions that hold one are read."""
         wanted = self.cursor()
-        if polls is not None:
-            wanted = wanted.join(polls, POLL, "left_semi")
+        if series is not None:
+            wanted = join_side(wanted.join(series.select(*SERIES).distinct(), SERIES))
         versions = range(self.next_version())
         if len(versions) > 1:
             versions = _versions_in(wanted)

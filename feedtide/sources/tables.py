@@ -52,6 +52,9 @@ JSON_COLUMNS = {
     "formula_rows": "analytics_json",
 }
 
+# The tables that consist mostly of JSON.
+_PARSED_TABLES = {"release_rows", "formula_rows", "raw_pages", "observed_resources"}
+
 
 class Tables:
     """A folder with one ``NAME.parquet`` file or folder per input table, as of its first use.
@@ -70,7 +73,7 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._listed:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-            self._listed.setdefault(name, rows)
+            self._listed.setdefault(name, _spread(rows) if name in _PARSED_TABLES else rows)
         return self._listed[name]
 
     def refreshed(self) -> Tables:
@@ -81,3 +84,12 @@ class Tables:
 def read_stream(spark: SparkSession, name: str, inbox: str) -> DataFrame:
     """The rows of table ``name`` as their Parquet files arrive in the folder ``inbox``."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(inbox)
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal out a table that has fewer splits than there are slots; leave any larger one alone.
+
+    JSON compresses so well that a single split can hold minutes of parsing.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(slots) if rows.rdd.getNumPartitions() < slots else rows

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.feeds import ALL_FEEDS
-from feedtide.operators.polls import BASELINE, COMPARED, admit_polls, both_polls, latest_polls
+from feedtide.operators.polls import BASELINE, COMPARED, admit_polls, latest_polls
 from feedtide.sinks.state import SnapshotState
 from feedtide.sinks.tables import Table, Workspace
 from feedtide.sources.readings import Readings, of_polls, read_readings
@@ -91,7 +91,7 @@ class PollFollower:
             baselines = polls.where(F.col("verdict") == BASELINE)
             pairs = polls.where(F.col("verdict") == COMPARED)
             fresh = read(accepted)
-            readings = fresh.union(state.snapshots(both_polls(pairs), fresh.parts()))
+            readings = fresh.union(state.snapshots(pairs, fresh.parts()))
             self.report(PollBatch(batch_id, baselines, pairs, readings))
 
         newest = latest_polls(accepted, "run_id")
