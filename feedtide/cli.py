@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.catalog import JOBS
 from feedtide.operators.alerts import ALERT_SCHEMA, AlertRules
@@ -104,12 +106,27 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     query = monitor.start(args.inbox, args.interval)
     log.info("following %s", args.inbox)
+    _run_until_signalled(query)
+    log.info("stopped; the next start resumes from %s", args.out)
+
+
+def _run_until_signalled(query: StreamingQuery) -> None:
+    """Wait for a stream to end, or stop it on an interrupt or a request to terminate.
+
+    PySpark's own handler would call into the JVM in the middle of the waiting call and break it.
+    """
+    received = []
+    handlers = {
+        number: signal.signal(number, lambda number, _: received.append(number))
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
     try:
-        query.awaitTermination()
-    except KeyboardInterrupt:
-        log.info("stopped; the next start resumes from %s", args.out)
+        while not (received or query.awaitTermination(1)):
+            pass
     finally:
         query.stop()
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:

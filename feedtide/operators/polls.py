@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedtide.feeds import SERIES
 from feedtide.functions.times import day_of, micros_between
-from feedtide.operators.running import highest_before, lowest_after, total_before, with_running
+from feedtide.operators.running import Running, highest_before, lowest_after, total_before, with_running
 from feedtide.operators.skew import lookup
 
 # What an incremental run does with an arriving poll.
@@ -114,24 +114,20 @@ def admit_polls(batch: DataFrame, cursor: DataFrame, rebaseline: bool = False) -
     poll is late if the cursor, or a poll that landed before it, is ahead of it. With
     ``rebaseline``, the first poll of every collector run is a baseline and raises nothing.
     """
-    stored = cursor.select(*SERIES, F.struct("poll_id", "run_id").alias("stored"))
-    behind_cursor = F.coalesce(F.col("poll_id") <= F.col("stored.poll_id"), F.lit(False))
-    late = behind_cursor | _was_overtaken()
-    ordered = with_running(
-        lookup(batch, stored, SERIES, "left"),
-        SERIES,
-        "poll_id",
-        _overtaking(),
-        {"previous": highest_before(F.when(F.col("ok") & ~late, F.struct("poll_id", "run_id")))},
-    )
-    previous = F.coalesce("previous", "stored")
+    poll = F.struct("poll_id", "run_id")
+    in_batch = {"earlier": highest_before(F.when(F.col("ok") & ~_was_overtaken(), poll))}
+    ordered = with_running(batch, SERIES, "poll_id", _overtaking(), in_batch)
+    previous = F.greatest("earlier", "stored")
     starts_anew = previous.isNull()
     if rebaseline:
         starts_anew |= previous["run_id"] != F.col("run_id")
     verdict = (
-        F.when(~F.col("ok"), FAILED).when(late, LATE).when(starts_anew, BASELINE).otherwise(COMPARED)
+        F.when(~F.col("ok"), FAILED)
+        .when(_was_overtaken() | (F.col("poll_id") <= F.col("stored.poll_id")), LATE)
+        .when(starts_anew, BASELINE)
+        .otherwise(COMPARED)
     )
-    return ordered.select(
+    return lookup(ordered, cursor.select(*SERIES, poll.alias("stored")), SERIES, "left").select(
         *batch.columns,
         verdict.alias("verdict"),
         F.when(verdict == COMPARED, previous["poll_id"]).alias("prev_poll_id"),
@@ -145,7 +141,8 @@ def beyond_cursor(polls: DataFrame, cursor: DataFrame) -> DataFrame:
     return lookup(polls, stored, SERIES, "left").withColumn("is_newer", is_newer)
 
 
-def _overtaking() -> dict:
+def _overtaking() -> dict[str, Running]:
+    """When the first of the newer successful polls landed."""
     return {"overtaken_at": lowest_after(F.when(F.col("ok"), F.col("landed_at")))}
 
 

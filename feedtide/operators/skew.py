@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from feedtide.session import checkpoint, size_limit
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Narrow rows, marked for broadcast if ``count``, which they do not exceed, allows it."""
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Narrow, stored rows for a join, marked for broadcast only if their ``count`` allows it.
+
+    Spark cannot foresee how small an aggregate will be, and would shuffle the large side anyway.
+    """
+    if count is None:
+        count = rows.count()
     return F.broadcast(rows) if count <= size_limit(rows.sparkSession, "maxBroadcastRows") else rows
 
 
 def join_side(keys: DataFrame) -> DataFrame:
-    """Compute narrow rows once for use in joins; broadcast only if a count shows them to be few.
-
-    Spark cannot foresee how small an aggregate will be, and would shuffle the large side anyway.
-    """
-    keys = checkpoint(keys)
-    return broadcast_if_few(keys, keys.count())
+    """Compute narrow rows once, for use in joins alone; see :func:`broadcast_if_few`."""
+    return broadcast_if_few(checkpoint(keys))
 
 
 def groups_over(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:

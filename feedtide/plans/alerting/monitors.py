@@ -30,7 +30,7 @@ from feedtide.operators.members import digest_members
 from feedtide.operators.notify import build_log, build_outbox
 from feedtide.operators.polls import first_polls, latest_polls, pair_polls, successful
 from feedtide.operators.rejects import stray_rows, unreadable_items
-from feedtide.operators.skew import join_side, lookup
+from feedtide.operators.skew import broadcast_if_few, lookup
 from feedtide.operators.watch_list import VALID, check_settings, filter_scope, watched_series
 from feedtide.session import checkpoint, run_together
 from feedtide.sinks.state import SnapshotState
@@ -169,9 +169,9 @@ def monitor_watch_list(
     polls = checkpoint(filter_scope(successful(tables["polls"]), watched))
 
     def write_opening_figures() -> None:
-        first = join_side(first_polls(polls))
-        figures = snapshot_figures(read_readings(tables, keep=of_polls(first)), first)
-        workspace.write("baseline_report", figures)
+        first = checkpoint(first_polls(polls))
+        baselines = read_readings(tables, keep=of_polls(broadcast_if_few(first)))
+        workspace.write("baseline_report", snapshot_figures(baselines, first))
 
     alerts, *_ = run_together(
         spark,

@@ -20,7 +20,7 @@ from feedtide.operators.polls import (
     successful,
     with_predecessors,
 )
-from feedtide.operators.skew import join_side
+from feedtide.operators.skew import broadcast_if_few, join_side
 from feedtide.session import checkpoint, run_together
 from feedtide.sinks.state import SnapshotState
 from feedtide.sinks.tables import Workspace
@@ -166,8 +166,8 @@ def _refresh(tables: Tables, workspace: Workspace, feeds: Sequence[str]) -> Snap
     state = SnapshotState(workspace)
     if state.next_version() > 0:
         stored = latest_polls(read_polls(tables, feeds))
-        newer = join_side(beyond_cursor(stored, state.cursor()).where("is_newer").select(*POLL))
+        newer = checkpoint(beyond_cursor(stored, state.cursor()).where("is_newer").select(*POLL))
         if not newer.isEmpty():
-            state.advance(newer, read_readings(tables, feeds, keep=of_polls(newer)))
+            state.advance(newer, read_readings(tables, feeds, keep=of_polls(broadcast_if_few(newer))))
     state.advance(*stage_landed_polls(tables, workspace, state, feeds).newest())
     return state

@@ -25,7 +25,7 @@ from feedtide.operators.frames import union_all
 from feedtide.operators.members import snapshot_sizes
 from feedtide.operators.polls import closing_polls, latest_polls, number_polls, pair_polls
 from feedtide.operators.running import exact_median
-from feedtide.operators.skew import join_side, lookup
+from feedtide.operators.skew import broadcast_if_few, lookup
 from feedtide.operators.watch_list import project_series
 from feedtide.session import checkpoint
 from feedtide.sources.readings import of_polls, read_feed, read_members, read_polls, read_readings
@@ -50,8 +50,8 @@ _SCOREBOARD_COLUMNS = {
 def project_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every project's latest figure of each feed, side by side; null for a feed never read."""
     tables = Tables(spark, data_dir)
-    latest = join_side(latest_polls(read_polls(tables)))
-    readings = read_readings(tables, keep=of_polls(latest))
+    latest = checkpoint(latest_polls(read_polls(tables)))
+    readings = read_readings(tables, keep=of_polls(broadcast_if_few(latest)))
     is_install = F.col("feed") == INSTALLS
     terms = [
         # A snapshot without rows counts 0, but an install count that was not read is unknown.

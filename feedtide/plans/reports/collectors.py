@@ -10,8 +10,9 @@ from feedtide.functions.times import MICROS_PER_SECOND, micros_between
 from feedtide.operators.alerts import count_alerts
 from feedtide.operators.frames import zero_filled
 from feedtide.operators.polls import both_polls, poll_timeline, successful
-from feedtide.operators.skew import join_side, lookup
+from feedtide.operators.skew import broadcast_if_few, lookup
 from feedtide.operators.watch_list import filter_scope, watched_series
+from feedtide.session import checkpoint
 from feedtide.sources.readings import of_polls, read_readings
 from feedtide.sources.tables import Tables
 
@@ -78,12 +79,12 @@ def stale_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_by_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collector restart, the alerts that taking a new baseline there would suppress."""
     tables = Tables(spark, data_dir)
-    restarts = join_side(
+    restarts = checkpoint(
         poll_timeline(successful(tables["polls"]))
         .where("restarted")
         .select(*PAIR, "gap_micros")
     )
-    readings = read_readings(tables, keep=of_polls(both_polls(restarts)))
+    readings = read_readings(tables, keep=of_polls(broadcast_if_few(both_polls(restarts))))
     losses = count_alerts(readings, restarts.drop("gap_micros")).groupBy(*POLL).agg(
         F.count("*").alias("lost_alerts"), F.sum("new_count").alias("lost_count")
     )

@@ -18,7 +18,7 @@ from feedtide.operators.polls import (
     successful,
     with_predecessors,
 )
-from feedtide.operators.skew import join_side, lookup
+from feedtide.operators.skew import broadcast_if_few, lookup
 from feedtide.session import checkpoint
 from feedtide.sources.readings import keyed, of_polls, read_members, read_polls
 from feedtide.sources.tables import Tables
@@ -137,9 +137,9 @@ def engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def follower_star_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each repository's current stargazers also watch it or follow its owner."""
     tables = Tables(spark, data_dir)
-    latest = join_side(latest_polls(read_polls(tables, LOGIN_FEEDS)))
+    latest = checkpoint(latest_polls(read_polls(tables, LOGIN_FEEDS)))
     ties = checkpoint(
-        keyed(read_members(tables, LOGIN_FEEDS, keep=of_polls(latest)))
+        keyed(read_members(tables, LOGIN_FEEDS, keep=of_polls(broadcast_if_few(latest))))
         .groupBy("member_key", "scope")
         .agg(*(F.bool_or(F.col("feed") == feed).alias(feed) for feed in LOGIN_FEEDS))
     )

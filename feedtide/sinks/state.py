@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from feedtide.feeds import ALL_FEEDS, POLL, SERIES
 from feedtide.operators.frames import empty_frame
-from feedtide.operators.skew import join_side
-from feedtide.session import run_together
+from feedtide.operators.skew import broadcast_if_few
+from feedtide.session import checkpoint, run_together
 from feedtide.sinks.tables import Workspace
 from feedtide.sources.readings import Readings, keyed, of_polls, read_readings
 from feedtide.sources.tables import Tables
@@ -57,10 +57,9 @@ class SnapshotState:
         """The stored snapshots, or only those of ``series``. Only versions that hold one are read."""
         wanted = self.cursor()
         if series is not None:
-            wanted = join_side(wanted.join(series.select(*SERIES).distinct(), SERIES))
-        versions = range(self.next_version())
-        if len(versions) > 1:
-            versions = _versions_in(wanted)
+            wanted = checkpoint(wanted.join(series.select(*SERIES).distinct(), SERIES))
+        count, versions = wanted.agg(F.count("*"), F.collect_set("version")).first()
+        wanted = broadcast_if_few(wanted, count)
         parts = {}
         for shape in shapes:
             stored = self._shapes[shape].read_all(versions)
@@ -70,8 +69,9 @@ class SnapshotState:
     def replace(self, tables: Tables, polls: DataFrame, feeds: Sequence[str] = ALL_FEEDS) -> None:
         """Forget everything and take the stored snapshots of ``polls``, one per series of ``feeds``."""
         version = self.next_version()
-        polls = join_side(polls)
-        self._write_snapshots(read_readings(tables, feeds, keep=of_polls(polls)), version)
+        polls = checkpoint(polls)
+        snapshots = read_readings(tables, feeds, keep=of_polls(broadcast_if_few(polls)))
+        self._write_snapshots(snapshots, version)
         self._write_cursor(polls, empty_frame(self._spark, CURSOR_SCHEMA), version)
 
     def advance(
@@ -101,11 +101,6 @@ class SnapshotState:
         # What the cursor before this one needs stays as well, for a reader that is still at it.
         recent = {version - 1, version}
         if self._cursor.discard_own(keep=recent):
-            in_use = _versions_in(self._cursor.read_all(recent))
+            (in_use,) = self._cursor.read_all(recent).agg(F.collect_set("version")).first()
             for table in self._shapes.values():
-                table.discard_own(keep=in_use)
-
-
-def _versions_in(cursor: DataFrame) -> set[int]:
-    """The versions that cursor rows point to: at most one number per advance."""
-    return set(cursor.agg(F.collect_set("version")).first()[0])
+                table.discard_own(keep=set(in_use))

@@ -45,7 +45,8 @@ def alert_monitor(
     """
 
     def report(batch: PollBatch) -> None:
-        alerts = workspace.table("alerts").write(detect_alerts(batch.readings, batch.pairs, rules), batch.number)
+        alerts = detect_alerts(batch.readings, batch.pairs, rules)
+        alerts = workspace.table("alerts").write(alerts, batch.number)
         if not notify:
             return
         routes = tables.refreshed()["routes"]

@@ -39,7 +39,7 @@ class PollBatch:
 
 @dataclass(frozen=True)
 class PollFollower:
-    """Compares each arriving poll of ``feeds`` with the last accepted one of its series.
+    """Compares each arriving poll, or those of ``feeds``, with the last accepted one of its series.
 
     A batch first enters every poll in the ``ledger`` as failed, late, a baseline or compared. It
     then lets ``report`` write its output under the batch's number, and only then advances the
@@ -52,7 +52,7 @@ class PollFollower:
     tables: Tables
     workspace: Workspace
     report: Callable[[PollBatch], None]
-    feeds: Sequence[str] = ALL_FEEDS
+    feeds: Sequence[str] | None = None
     rebaseline: bool = False
 
     @property
@@ -81,27 +81,26 @@ class PollFollower:
                 f"batch {batch_id} arrived, but the state in {self.workspace.folder} expects batch "
                 f"{expected}; a stream's checkpoint and state must be kept together"
             )
-        if set(self.feeds) != set(ALL_FEEDS):
+        if self.feeds is not None:
             batch = batch.where(F.col("feed").isin(*self.feeds))
         polls = self.ledger.write(admit_polls(batch, state.cursor(), self.rebaseline), batch_id)
         accepted = polls.where(F.col("verdict").isin(BASELINE, COMPARED))
-        read = self._reader(accepted)
+        fresh = self._snapshots_of(accepted)
 
         def report() -> None:
             baselines = polls.where(F.col("verdict") == BASELINE)
             pairs = polls.where(F.col("verdict") == COMPARED)
-            fresh = read(accepted)
             readings = fresh.union(state.snapshots(pairs, fresh.parts()))
             self.report(PollBatch(batch_id, baselines, pairs, readings))
 
         newest = latest_polls(accepted, "run_id")
-        state.advance(newest, read(newest), after=report)
-
-    def _reader(self, accepted: DataFrame) -> Callable[[DataFrame], Readings]:
-        """Reads the snapshots of some of ``accepted``, skipping files outside their range of ids."""
-        low, high = accepted.agg(F.min("poll_id"), F.max("poll_id")).first()
-        in_range = F.col("poll_id").between(low, high)
-        tables = self.tables.refreshed()
-        return lambda polls: read_readings(
-            tables, self.feeds, keep=lambda rows: of_polls(polls)(rows.where(in_range))
-        )
+        state.advance(newest, fresh.of_polls(newest), after=report)
+
+    def _snapshots_of(self, polls: DataFrame) -> Readings:
+        """The readings of ``polls``. Parquet skips the row groups outside their range of ids."""
+        low, high = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return of_polls(polls)(rows.where(F.col("poll_id").between(low, high)))
+
+        return read_readings(self.tables.refreshed(), self.feeds or ALL_FEEDS, keep)

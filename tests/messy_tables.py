@@ -103,7 +103,8 @@ class _Maker(random.Random):
             for url in FILES[number::2]
         ]
         assets = [self.mostly(asset, None, 5, {}, [asset]) for asset in assets]
-        return {"id": self.mostly(number), "tag_name": self.mostly(f"v{number}", None, "v9"), "assets": assets}
+        tag_name = self.mostly(f"v{number}", None, "v9")
+        return {"id": self.mostly(number), "tag_name": tag_name, "assets": assets}
 
     def add_polls(self) -> None:
         scopes = {"followers": OWNERS, "installs": FORMULAS, "comments": REPOS[:1]}
@@ -212,8 +213,9 @@ class _Maker(random.Random):
                 "diagnostics": {"logAnalytics": {"workspaceId": self.mostly("ws1", "ws2", None)}},
                 "volumes": self.mostly([{"file": share}], [], [{}, {"file": share}]),
             }
+            is_storage = identity["resource_type"] == "storage_account"
             listing = {
-                "name": None if identity["resource_type"] == "storage_account" else self.mostly(identity["name"]),
+                "name": None if is_storage else self.mostly(identity["name"]),
                 "properties": self.text(properties),
                 "listed_at": START + timedelta(hours=self.randint(0, 3)),
             }

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import signal
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.cli import main
 from feedtide.sinks.tables import Workspace
@@ -55,6 +58,19 @@ def test_stream_catches_up_and_stops(spark, history, run, written, tmp_path):
     assert written("outbox", "poll_id", "channel") == [(2, "slack")]
 
 
+def test_an_interrupt_stops_a_running_stream_cleanly(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    wait = StreamingQuery.awaitTermination
+
+    def interrupted_wait(query, timeout):
+        signal.raise_signal(signal.SIGINT)
+        return wait(query, timeout)
+
+    with mock.patch.object(StreamingQuery, "awaitTermination", interrupted_wait):
+        assert run("stream", "--inbox", str(tmp_path / "inbox"), "--interval", "0.5") == 0
+    assert not spark.streams.active
+
+
 def test_stack_commands(history, run, written, out_dir):
     group = {"resource_type": "resource_group", "resource_group": "g", "name": "g", "parent": ""}
     group |= {"subscription_id": "s", "location": "eastus"}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -28,9 +29,10 @@ SIZE_SENSITIVE_JOBS = [
     "stream_new_members",
 ]
 
+# A case names the fixture of its session, the fixture of its tables, and its job.
 CASES = [
-    *(("spark", tables, name) for tables in ("messy_dir", "sample_dir", "empty_dir") for name in DEFINED_JOBS),
-    *(("strained", "messy_dir", name) for name in SIZE_SENSITIVE_JOBS),
+    *product(["spark"], ["messy_dir", "sample_dir", "empty_dir"], DEFINED_JOBS),
+    *product(["strained"], ["messy_dir"], SIZE_SENSITIVE_JOBS),
 ]
 
 
@@ -41,9 +43,10 @@ def check(session, data_dir: str, name: str) -> None:
 @pytest.fixture(scope="module")
 def checks(request):
     """The selected cases, running side by side: on small tables one job leaves most cores idle."""
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params["case"] for test in tests]
     fixtures = {name: request.getfixturevalue(name) for case in selected for name in case[:2]}
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(check, fixtures[case[0]], fixtures[case[1]], case[2]) for case in selected}
     pool.shutdown(cancel_futures=True)
 
