@@ -52,6 +52,7 @@ _JOBS = (
     members.new_fork_owners,
     members.new_issues,
     members.new_member_digest,
+    members.departed_members,
     members.member_totals,
     members.member_churn,
     members.member_intervals,
@@ -61,6 +62,7 @@ _JOBS = (
     counters.asset_deltas,
     counters.net_download_gate,
     counters.ungated_growth,
+    counters.install_readings,
     counters.install_deltas,
     counters.unreported_downloads,
     counters.lenient_int,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedtide.feeds import COUNTER_FEEDS, INSTALLS, INSTALL_PERIODS, PAIR, POLL, RELEASES
 from feedtide.functions.json_values import json_truncated_number, parse_document
+from feedtide.operators.alerts import counter_figures
 from feedtide.operators.counters import (
     compare_counters,
     compare_installs,
@@ -82,6 +83,13 @@ def ungated_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.select("feed", "scope", "poll_id", "subject", "new_count")
 
 
+def install_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three rolling install counts at every successful poll; null where unreadable."""
+    tables = Tables(spark, data_dir)
+    polls = successful(read_polls(tables, [INSTALLS]))
+    return counter_figures(read_readings(tables, [INSTALLS]).counters, polls)
+
+
 def install_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's three rolling differences, and whether it was growth, quiet or malformed."""
     tables = Tables(spark, data_dir)

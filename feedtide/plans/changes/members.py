@@ -73,6 +73,16 @@ def new_member_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return digests.select("feed", "scope", "poll_id", "new_count", "total", "names")
 
 
+def departed_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that each poll no longer lists. No alert tells of them."""
+    tables = Tables(spark, data_dir)
+    pairs = pair_polls(read_polls(tables, MEMBER_FEEDS))
+    backwards = pairs.select("prev_poll_id", *SERIES, "poll_id").toDF(*PAIR)
+    return arrived_keys(read_members(tables), backwards).select(
+        "feed", "scope", F.col("prev_poll_id").alias("poll_id"), "member_key"
+    )
+
+
 def member_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and distinct keys of every snapshot, empty ones too, and the change in rows."""
     tables = Tables(spark, data_dir)

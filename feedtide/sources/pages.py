@@ -119,7 +119,7 @@ def page_items(pages: DataFrame, feeds: Sequence[str] = ALL_FEEDS) -> dict[str,
 
 
 def as_stored_rows(table: str, items: DataFrame) -> DataFrame:
-    """Item rows in the schema of their row table."""
+    """Item rows in the schema of their row table, with nested JSON in compact, sorted form."""
     if table in JSON_COLUMNS:
         items = items.withColumn(JSON_COLUMNS[table], F.nullif(F.to_json("document"), F.lit("null")))
     return items.select(*StructType.fromDDL(SCHEMAS[table]).names)

@@ -54,6 +54,9 @@ JSON_COLUMNS = {
 
 # The tables that consist mostly of JSON.
 _PARSED_TABLES = {"release_rows", "formula_rows", "raw_pages", "observed_resources"}
+_MIN_SPREAD_BYTES = 1 << 20
+# The smallest split that Spark makes by default.
+_SPLIT_BYTES = 4 << 20
 
 
 class Tables:
@@ -87,9 +90,10 @@ def read_stream(spark: SparkSession, name: str, inbox: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that has fewer splits than there are slots; leave any larger one alone.
+    """Deal out a table that is worth parsing in parallel, but too small for a split per slot.
 
-    JSON compresses so well that a single split can hold minutes of parsing.
+    JSON compresses so well that a single split can hold a lot of parsing.
     """
     slots = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(slots) if rows.rdd.getNumPartitions() < slots else rows
+    file_bytes = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return rows.repartition(slots) if _MIN_SPREAD_BYTES < file_bytes < slots * _SPLIT_BYTES else rows

@@ -7,10 +7,13 @@ from unittest import mock
 
 import pytest
 
+from feedtide.feeds import ROW_TABLES
 from feedtide.plans.ingestion import pages, snapshots
 from feedtide.sinks.state import SnapshotState
 from feedtide.sinks.tables import Workspace
-from tests.comparison import rows_of
+from feedtide.sources.readings import keyed, read_readings
+from feedtide.sources.tables import Tables
+from tests.comparison import defined_rows, in_order, rows_of
 from tests.tables import History
 
 
@@ -59,6 +62,17 @@ def test_ingestion_loads_complete_polls_once_and_quarantines_the_rest(spark, tmp
     assert rows_of(quarantine, "poll_id", "reason") == [(2, "missing_pages"), (4, "bad_body")]
 
 
+def test_ingested_tables_hold_the_same_readings_as_their_pages(spark, sample_dir, tmp_path, out_dir):
+    pages.ingest_raw_pages(spark, sample_dir, out_dir)
+    for name in ROW_TABLES:
+        Workspace(spark, out_dir).table(name).read().write.parquet(str(tmp_path / f"{name}.parquet"))
+    readings = read_readings(Tables(spark, str(tmp_path)))
+    poll = ["feed", "scope", "poll_id"]
+    listed = in_order(row[:3] + row[5:] for row in defined_rows("scan_member_pages", sample_dir))
+    assert rows_of(keyed(readings.members), *poll, "member_key", "actor") == listed
+    assert rows_of(readings.counters, *poll, "metric", "value") == defined_rows("landed_counters", sample_dir)
+
+
 def test_rejected_rows_are_kept_unchanged(spark, tmp_path, out_dir):
     history = History()
     poll = {"feed": "forks", "scope": "a/b", "poll_id": history.poll("forks", "a/b", [])}
