@@ -12,22 +12,18 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.text import parse_integer
 
-_END_MARK = "end of text"
+_PADDING = 6
 
 
 def parse_document(text: Column | str) -> Column:
     """The text as a variant, or null unless it is one valid JSON value from start to end.
 
-    Spark's parsers stop after the first value and overlook what follows it. So the text is parsed
-    inside an array, before an end mark, and counts only if the mark is the very next element.
-    An object that repeats a key is ambiguous and counts as invalid.
+    Spark's parsers stop after the first value and overlook what follows it. So the text is first
+    skimmed as the head of an array of known length, which such a tail breaks or changes. An object
+    that repeats a key is ambiguous and counts as invalid.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-    def unframed(array: Column) -> Column:
-        return F.when(json_field(array, "$[1]") == _END_MARK, json_field(array, "$[0]", "variant"))
-
-    return F.transform(F.array(framed), unframed)[0]
+    padded = F.concat(F.lit("["), text, F.lit(",0" * _PADDING + "]"))
+    return F.when(F.json_array_length(padded) == 1 + _PADDING, F.try_parse_json(text))
 
 
 def json_field(value: Column | str, path: str = "$", data_type: str = "string") -> Column:

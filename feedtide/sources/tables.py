@@ -55,8 +55,8 @@ JSON_COLUMNS = {
 # The tables that consist mostly of JSON.
 _PARSED_TABLES = {"release_rows", "formula_rows", "raw_pages", "observed_resources"}
 _MIN_SPREAD_BYTES = 1 << 20
-# The smallest split that Spark makes by default.
-_SPLIT_BYTES = 4 << 20
+# Spark makes splits of at least 4 MB, so below this many bytes per slot most slots would idle.
+_IDLE_SLOT_BYTES = 2 << 20
 
 
 class Tables:
@@ -90,10 +90,10 @@ def read_stream(spark: SparkSession, name: str, inbox: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is worth parsing in parallel, but too small for a split per slot.
+    """Deal out a table that is worth parsing in parallel, but has far fewer splits than slots.
 
     JSON compresses so well that a single split can hold a lot of parsing.
     """
     slots = rows.sparkSession.sparkContext.defaultParallelism
     file_bytes = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return rows.repartition(slots) if _MIN_SPREAD_BYTES < file_bytes < slots * _SPLIT_BYTES else rows
+    return rows.repartition(slots) if _MIN_SPREAD_BYTES < file_bytes < slots * _IDLE_SLOT_BYTES else rows

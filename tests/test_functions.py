@@ -30,6 +30,9 @@ def test_json_must_be_valid_as_a_whole(spark):
         '{"a":"x"},',
         '{"a":"x"},"b":1',
         '{"a":"x"}}]]',
+        '{"a":"x"}]',
+        '{"a":"x"},{"a":"y"}',
+        '{"a":"x"},{"a":"y"}]',
         '{"a":"x"}{"a":"y"}',
         "{'a':'x'}",
         '{"a":"x","b":NaN}',
