@@ -36,6 +36,11 @@ def json_text_field(text: Column | str, path: str = "$", data_type: str = "strin
     return json_field(parse_document(text), path, data_type)
 
 
+def json_texts(text: Column | str) -> Column:
+    """A JSON object's members as a map of unquoted texts. A variant would turn ``4.0`` into ``4``."""
+    return F.when(parse_document(text).isNotNull(), F.from_json(text, "map<string,string>"))
+
+
 def json_dynamic_key(value: Column | str, path: str, key: Column | str) -> Column:
     """The member of the object at ``path`` that a column names. Dots are part of the name."""
     return F.try_element_at(json_field(value, path, "map<string,variant>"), key)

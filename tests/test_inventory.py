@@ -8,6 +8,7 @@ from feedtide.sinks.tables import Workspace
 from feedtide.sources.resources import ATTRIBUTES, IDENTITY, read_desired
 from feedtide.sources.tables import Tables
 from tests.comparison import defined_rows, rows_of
+from tests.tables import START, History
 
 
 def test_merging_the_same_requests_again_changes_nothing(spark, messy_dir, out_dir):
@@ -44,6 +45,17 @@ def test_every_check_is_written(spark, messy_dir, out_dir):
     assert rows_of(checks) == defined_rows("resource_conforms", messy_dir)
 
 
+def test_attributes_are_compared_as_exact_text(spark, tmp_path):
+    history = History()
+    for quota in ("5120", '"5120"', "5120.0"):
+        share = dict(zip(IDENTITY, ["file_share", "sub", "group", "account", quota]))
+        properties = f'{{"accessTier":"TransactionOptimized","shareQuota":{quota}}}'
+        history.add("desired_resources", **share)
+        history.add("observed_resources", **share, properties=properties, listed_at=START)
+    drift = audits.resource_drift_details(spark, history.write(tmp_path))
+    assert rows_of(drift, "expected", "actual") == [("5120", "5120.0")]
+
+
 def test_keys_reach_neither_output_nor_plans(spark, messy_dir, capfd):
     for job in (changes.changes_upsert, exports.workspace_exports, exports.storage_key_exports):
         result = job(spark, messy_dir)
