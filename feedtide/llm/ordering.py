@@ -1,0 +1,36 @@
+"""Prefix sums over groups of any size and any sort order."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedtide.llm.tables import stored
+
+
+def with_sum_before(
+    rows: DataFrame, name: str, value: Column, order: Sequence[Column | str], group: str | None = None
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows, of the same ``group`` if one is named.
+
+    The rows are cut into sorted ranges, so a group of any size spreads over as many tasks as it
+    needs. Each range sums its own rows and adds the totals of the ranges before it. The ranges are
+    stored, because Spark would draw other boundaries if it had to compute them again.
+    """
+    # As a struct, a null group equals itself in the join.
+    rows = rows.withColumn("_group", F.struct(F.col(group) if group else F.lit(0)))
+    ranged = stored(rows.repartitionByRange("_group", *order).withColumn("_range", F.spark_partition_id()))
+    keys = ["_group", "_range"]
+
+    def before(column: Column, window) -> Column:
+        return F.zeroifnull(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    totals = ranged.groupBy(*keys).agg(F.sum(value).alias("total"))
+    carried = before(F.col("total"), Window.partitionBy("_group").orderBy("_range"))
+    return (
+        ranged.join(totals.select(*keys, carried.alias("_carried")), keys)
+        .withColumn(name, F.col("_carried") + before(value, Window.partitionBy(*keys).orderBy(*order)))
+        .drop(*keys, "_carried")
+    )
