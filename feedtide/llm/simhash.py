@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.llm.arrays import bounded_slices, expand_ranges, is_run_start, whole_groups
+from feedtide.llm.arrays import bounded_slices, expand_ranges, whole_groups
 from feedtide.llm.columns import utf8_bytes
 from feedtide.llm.tables import Scratch, stored
 from feedtide.operators.graphs import connected_components

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stored(rows: DataFrame, table: Table | None = None) -> DataFrame:
     """Compute ``rows`` once into a table, by default a new one in the shared folder.
 
-    It outlives executors like a checkpoint, but is compressed and does not run its last stage twice.
+    It outlives executors like a checkpoint, but is compressed and can be read column by column.
     """
     with temporary_settings(rows.sparkSession, _STORE_SETTINGS):
         return (table or Workspace(rows.sparkSession).table("rows")).write(rows)

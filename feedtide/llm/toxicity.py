@@ -29,7 +29,7 @@ _CHUNK_BYTES = 1 << 19
 # that one word does not outweigh everything in a very short text.
 _UNIT_WORDS = 100
 # A feature must occur in so many toxic texts, and at least this share of its use must be toxic.
-_MIN_SUPPORT, _MIN_PURITY = 3, 0.4
+_MIN_SUPPORT, _MIN_PURITY = 3, 0.5
 # That share is estimated as if the feature also had this much density in clean texts.
 _DOUBT = 3.0
 # Training starts from a model that calls a text toxic if one word in a hundred is purely toxic.
@@ -139,10 +139,10 @@ def _collect(densities: DataFrame, count: int, features: np.ndarray) -> SparseRo
 
 
 class _Words:
-    """The words of some texts, with the row that each belongs to."""
+    """The words of some texts, whatever their case, with the row that each belongs to."""
 
     def __init__(self, texts: pa.Array) -> None:
-        texts = texts.to_pylist()
+        texts = [text.decode(errors="replace").casefold().encode() for text in texts.to_pylist()]
         joined = b" ".join([b"", *texts, b""]).translate(WORD_BYTES)
         edges = np.flatnonzero(np.diff(np.frombuffer(joined, np.uint8) == ord(" "))) + 1
         self.blocks, self.starts, self.ends = eight_bytes(joined), edges[::2], edges[1::2]

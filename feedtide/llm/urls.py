@@ -23,6 +23,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _SUFFIX_LABELS = (1, 2)
 # A suffix's block rate is drawn towards one half, as if by so many further URLs.
 _PRIOR_URLS = 2.0
+# URLs are dealt into so many folds. A URL's statistics leave out its own fold, and so its own label.
+_FOLDS = 4
 
 
 class Rule(NamedTuple):
@@ -126,10 +128,17 @@ def _suffix(labels: int) -> Column:
     return F.substring_index("host", ".", -labels)
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash("url"), F.lit(_FOLDS))
+
+
 def _suffix_counts(examples: DataFrame, labels: int) -> DataFrame:
-    return examples.groupBy(_suffix(labels).alias("_suffix")).agg(
-        F.struct(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked")).alias(f"_seen{labels}")
-    )
+    """Per suffix and fold, how many ``urls`` the other folds have, and how many of them are ``blocked``."""
+    seen = [
+        F.struct(F.count_if(elsewhere).alias("urls"), F.count_if(elsewhere & F.col("blocked")).alias("blocked"))
+        for elsewhere in (_fold() != fold for fold in range(_FOLDS))
+    ]
+    return examples.groupBy(_suffix(labels).alias("_suffix")).agg(F.array(*seen).alias(f"_seen{labels}"))
 
 
 def _with_features(rows: DataFrame, statistics: Sequence[DataFrame]) -> DataFrame:
@@ -137,10 +146,9 @@ def _with_features(rows: DataFrame, statistics: Sequence[DataFrame]) -> DataFram
     features = lexical_features(F.coalesce("url", F.lit("")), F.col("host"), F.col("path"))
     for labels, counts in zip(_SUFFIX_LABELS, statistics):
         rows = rows.withColumn("_suffix", _suffix(labels)).join(counts, "_suffix", "left")
-        seen = F.col(f"_seen{labels}")
-        # A suffix that one URL alone has would only hand that URL its own label.
-        rate = F.when(seen.urls > 1, (seen.blocked + _PRIOR_URLS / 2) / (seen.urls + _PRIOR_URLS))
-        features[f"suffix{labels}_block_rate"] = F.coalesce(rate, F.lit(0.5))
-        features[f"suffix{labels}_urls"] = F.coalesce(seen.urls, F.lit(1))
+        seen = F.get(f"_seen{labels}", _fold())
+        urls, blocked = F.zeroifnull(seen.urls), F.zeroifnull(seen.blocked)
+        features[f"suffix{labels}_block_rate"] = (blocked + _PRIOR_URLS / 2) / (urls + _PRIOR_URLS)
+        features[f"suffix{labels}_urls"] = urls
     described = F.struct(*(value.cast("double").alias(f"_{name}") for name, value in features.items()))
     return rows.withColumn("_features", described).drop("_suffix", *(f"_seen{n}" for n in _SUFFIX_LABELS))
