@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedtide.feeds import PAIR, POLL
 from feedtide.functions.messages import NAME_SEPARATOR
 from feedtide.operators.frames import top_per_group, union_all, zero_filled
-from feedtide.operators.packs import compare_packs, count_copies, pack_by_size, pack_snapshots
+from feedtide.operators.packs import compare_packs, count_copies, keys_only, pack_by_size, pack_snapshots
 from feedtide.operators.skew import lookup
 from feedtide.session import checkpoint
 
@@ -26,11 +26,6 @@ def snapshot_sizes(members: DataFrame, polls: DataFrame) -> DataFrame:
     return zero_filled(polls.join(sizes, POLL, "left"), "total")
 
 
-def keys_only(members: DataFrame) -> DataFrame:
-    """The members as their own actors, for comparisons that need not parse or move reporters."""
-    return members.withColumn("actor", F.col("member_key"))
-
-
 def arrived_keys(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each distinct new ``member_key``."""
     compared = _compare(keys_only(members), pairs)
@@ -52,7 +47,7 @@ def arrived_rows(members: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def count_members(members: DataFrame) -> DataFrame:
     """The ``total`` rows and ``distinct_keys`` of every poll that has rows."""
-    packs = pack_snapshots(keys_only(members))
+    packs = pack_snapshots(members)
     return packs.groupBy(*POLL).agg(F.sum("total").alias("total"), _distinct_keys())
 
 
@@ -72,15 +67,17 @@ def count_arrivals(members: DataFrame, pairs: DataFrame) -> DataFrame:
     return counts.where(F.col("new_count") > 0)
 
 
-def digest_members(members: DataFrame, pairs: DataFrame, max_names: int | None = None) -> DataFrame:
+def digest_members(
+    members: DataFrame, pairs: DataFrame, max_names: int | None = None, sizes: DataFrame | None = None
+) -> DataFrame:
     """The pairs that have new rows, with ``new_count``, ``total``, ``names`` and ``unnamed``.
 
     ``names`` lists the new rows' actors in order, repeats kept. Without ``max_names`` that one
     value is as long as the poll has arrivals; with it, nothing grows with the poll and the counts
-    stay exact.
+    stay exact. For ``sizes``, see :func:`pack_by_size`.
     """
     with_actor = F.filter("arrivals", lambda entry: entry["actor"].isNotNull())
-    buckets = _compare(members, pairs).select(
+    buckets = _compare(members, pairs, sizes).select(
         *pairs.columns,
         "total",
         count_copies("arrivals").alias("new_count"),
@@ -105,8 +102,8 @@ def digest_members(members: DataFrame, pairs: DataFrame, max_names: int | None =
     )
 
 
-def _compare(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    return union_all(compare_packs(packs, pairs) for packs in pack_by_size(members))
+def _compare(members: DataFrame, pairs: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    return union_all(compare_packs(packs, pairs) for packs in pack_by_size(members, sizes))
 
 
 def _distinct_keys() -> Column:
@@ -114,7 +111,7 @@ def _distinct_keys() -> Column:
 
 
 def _unpack_arrivals(compared: DataFrame, pairs: DataFrame) -> DataFrame:
-    changed = compared.where(F.size("new_keys") > 0)
+    changed = compared.where("has_arrivals")
     # No array is empty here; for the inner form Spark would compute each again just to check that.
     return changed.select(*pairs.columns, F.inline_outer("arrivals"))
 

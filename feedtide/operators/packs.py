@@ -6,8 +6,8 @@ and the comparison itself is ``array_except``.
 
 No pack outgrows ``maxPackRows``. Snapshots are counted first, and a series with a larger one is
 packed in hash buckets of the member key; rows repeated so often that they overfill a bucket are
-merged into a count. A key falls into the same bucket at every poll of its series, so buckets are
-compared independently.
+merged into a count, and a key's further actors then go to further *parts* of the bucket. A key falls
+into the same bucket at every poll of its series, so buckets are compared independently.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.feeds import POLL, SERIES
+from feedtide.functions.arrays import entries_with_keys
 from feedtide.operators.frames import union_all, with_column_once
-from feedtide.operators.skew import groups_over, split_off
+from feedtide.operators.skew import groups_over, lookup, split_off
 from feedtide.session import checkpoint, size_limit
 
 # Buckets aim at this share of the limit, which leaves hashing ample room to be uneven.
@@ -26,61 +27,74 @@ _BUCKET_FILL = 0.1
 
 def pack_snapshots(members: DataFrame) -> DataFrame:
     """One row per poll and ``bucket``, with all its member ``keys`` and its ``total`` of rows."""
-    return union_all(pack_by_size(members)).select(*POLL, "bucket", _keys(), _total())
+    packs = pack_by_size(keys_only(members))
+    return union_all(packs).select(*POLL, "bucket", _keys(), _total())
 
 
-def pack_by_size(members: DataFrame) -> list[DataFrame]:
+def keys_only(members: DataFrame) -> DataFrame:
+    """The members as their own actors, for comparisons that need not parse or move reporters."""
+    return members.withColumn("actor", F.col("member_key"))
+
+
+def pack_by_size(members: DataFrame, sizes: DataFrame | None = None) -> list[DataFrame]:
     """The packs of the ordinary series, all in bucket 0, and then those of any oversized ones.
 
-    They are kept apart because the first are already partitioned for a join with their polls.
+    They are kept apart because the first are already partitioned for a join with their polls. A
+    caller that has a ``count`` of each poll's rows passes it as ``sizes``, and so spares a scan.
     """
     max_rows = size_limit(members.sparkSession, "maxPackRows")
     rows = members.withColumn("copies", _one_copy())
     bucketed = []
-    # Counting by id alone reads one narrow column, and usually settles the matter.
-    if not groups_over(rows, ["poll_id"], max_rows).isEmpty():
-        buckets = F.ceil(F.max("count") / (max_rows * _BUCKET_FILL)).alias("buckets")
-        oversized = groups_over(rows, POLL, max_rows).groupBy(*SERIES).agg(buckets)
-        rows, large = split_off(rows, oversized, SERIES)
+    if sizes is None:
+        # Counting by id alone reads one narrow column, and usually settles the matter.
+        suspects, oversized = groups_over(rows, ["poll_id"], max_rows), groups_over(rows, POLL, max_rows)
+    else:
+        suspects = oversized = sizes.where(F.col("count") > max_rows)
+    if not suspects.isEmpty():
+        buckets = _shares(F.max("count"), max_rows).alias("buckets")
+        rows, large = split_off(rows, oversized.groupBy(*SERIES).agg(buckets), SERIES)
         # Declared never null, so that Spark filters neither side of a self-join and runs it once.
         bucket = F.zeroifnull(F.pmod(F.xxhash64("member_key"), F.col("buckets")))
-        large = large.withColumn("bucket", bucket).drop("buckets")
-        bucketed.append(_pack(_merge_hot_repeats(large, max_rows), "bucket"))
-    return [_pack(rows).withColumn("bucket", F.lit(0).cast("bigint")), *bucketed]
+        large = large.withColumns({"bucket": bucket, "part": _first()}).drop("buckets")
+        bucketed.append(_pack(_split_overfull(large, max_rows), "bucket", "part"))
+    return [_pack(rows).withColumns({"bucket": _first(), "part": _first()}), *bucketed]
 
 
 def compare_packs(packs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Compare the packs of each of ``pairs`` with those of its ``prev_poll_id``.
 
-    Gives one row per pair and bucket that has rows: the pair's columns, the bucket's ``keys``, its
-    ``total`` of rows, its distinct ``new_keys`` and the ``arrivals``, which are entries of
-    ``member_key, actor, copies`` for the rows with such a key. A null ``prev_poll_id`` stands for
-    an empty snapshot.
+    Gives one row per pair and pack: the pair's columns, the pack's ``total`` of rows and its
+    ``arrivals``, which are entries of ``member_key, actor, copies`` for the rows with a new key, if it
+    ``has_arrivals``. The first part of each bucket also has all the bucket's ``keys`` and its distinct
+    ``new_keys``. A null ``prev_poll_id`` stands for an empty snapshot.
     """
     # Spark cannot estimate the size of an array, and must not broadcast packs on such a guess.
     packs = packs.hint("merge")
+    is_first_part = F.col("part") == _first()
     earlier_bucket = ["prev_poll_id", *SERIES, "bucket"]
-    earlier = packs.select(*POLL, "bucket", _keys()).toDF(*earlier_bucket, "known")
+    earlier = packs.where(is_first_part).select(*POLL, "bucket", _keys()).toDF(*earlier_bucket, "known")
     paired = packs.join(pairs, POLL).join(earlier, earlier_bucket, "left").select("*", _keys())
     new_keys = F.when(F.col("keys") == F.col("known"), F.array()).otherwise(
         F.array_except("keys", F.coalesce("known", F.array()))
     )
     all_new = F.isnull("known") | (F.size("new_keys") == F.size("keys"))
 
-    def is_new(key: Column) -> Column:
-        # The search is linear, so it is skipped where it would be longest.
-        return all_new | F.array_contains("new_keys", key)
+    def new_among(entries: str, key_of) -> Column:
+        return F.when(all_new, F.col(entries)).otherwise(entries_with_keys(entries, "new_keys", key_of))
 
     def as_entry(key: Column) -> Column:
         return F.struct(key.alias("member_key"), key.alias("actor"), _one_copy().alias("copies"))
 
-    new_entries = F.concat(
-        F.transform(F.filter("plain", is_new), as_entry),
-        F.filter("detailed", lambda entry: is_new(entry["member_key"])),
-    )
-    arrivals = F.when(F.size("new_keys") > 0, new_entries).otherwise(F.array())
+    is_plain_set = (F.size("detailed") == 0) & (F.size(F.array_distinct("plain")) == F.size("plain"))
+    new_plain = F.when(is_plain_set, F.col("new_keys")).otherwise(new_among("plain", lambda key: key))
+    new_entries = F.concat(F.transform(new_plain, as_entry), new_among("detailed", lambda e: e["member_key"]))
+    has_arrivals = F.size("new_keys") > 0
     return with_column_once(paired, "new_keys", new_keys).select(
-        *pairs.columns, "keys", _total(), "new_keys", arrivals.alias("arrivals")
+        *pairs.columns,
+        _total(),
+        has_arrivals.alias("has_arrivals"),
+        F.when(has_arrivals, new_entries).otherwise(F.array()).alias("arrivals"),
+        *(F.when(is_first_part, F.col(name)).otherwise(F.array()).alias(name) for name in ("keys", "new_keys")),
     )
 
 
@@ -89,15 +103,30 @@ def count_copies(entries: str) -> Column:
     return F.aggregate(f"{entries}.copies", F.lit(0).cast("bigint"), lambda total, n: total + n)
 
 
-def _merge_hot_repeats(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Count equal rows into ``copies`` in the buckets that they overfill, as no hash parts them."""
+def _split_overfull(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Relieve the buckets that a few keys overfill, as no hash of the key parts their rows.
+
+    Equal rows are counted into ``copies``. One entry of each key stays in the first ``part``, and its
+    other actors are dealt to the further ones.
+    """
     bucket = [*POLL, "bucket"]
-    overfull = checkpoint(groups_over(rows, bucket, max_rows).drop("count"))
+    overfull = checkpoint(groups_over(rows, bucket, max_rows))
     if overfull.isEmpty():
         return rows
-    others, repeats = split_off(rows, overfull, bucket)
-    merged = repeats.groupBy(*bucket, "member_key", "actor").agg(F.count("*").alias("copies"))
-    return others.unionByName(merged)
+    others, crowded = split_off(rows, overfull, bucket)
+    key, draw = [*bucket, "member_key"], F.xxhash64("member_key", "actor")
+    merged = checkpoint(crowded.groupBy(*key, "actor", "count").agg(F.count("*").alias("copies")))
+    drawn = lookup(merged, merged.groupBy(*key).agg(F.min(draw).alias("least")), key)
+    part = F.when(draw > F.col("least"), 1 + F.pmod(draw, _shares(F.col("count"), max_rows)))
+    return others.unionByName(drawn.withColumn("part", F.zeroifnull(part)).drop("count", "least"))
+
+
+def _shares(rows: Column, max_rows: int) -> Column:
+    return F.ceil(rows / (max_rows * _BUCKET_FILL))
+
+
+def _first() -> Column:
+    return F.lit(0).cast("bigint")
 
 
 def _pack(rows: DataFrame, *within_poll: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.feeds import LOGIN_FEEDS, POLL, SERIES
+from feedtide.functions.arrays import entries_with_keys
 from feedtide.functions.text import scope_owner
 from feedtide.functions.times import day_of
 from feedtide.operators.frames import with_column_once
-from feedtide.operators.members import keys_only
 from feedtide.operators.packs import pack_snapshots
 from feedtide.operators.polls import pair_polls, successful
 from feedtide.sinks.tables import Workspace
@@ -52,7 +52,7 @@ def approx_new_members(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     tables = Tables(spark, data_dir)
     polls = read_polls(tables, LOGIN_FEEDS)
-    packs = pack_snapshots(keys_only(read_members(tables, LOGIN_FEEDS)))
+    packs = pack_snapshots(read_members(tables, LOGIN_FEEDS))
     packs = packs.select(*POLL, "bucket", F.array_distinct("keys").alias("logins"))
     fingerprints = F.transform("logins", lambda login: F.hash(login))
     summaries = Workspace(spark, out_dir).write(
@@ -64,7 +64,7 @@ def approx_new_members(spark: SparkSession, data_dir: str, out_dir: str | None =
         previous, ["prev_poll_id", *SERIES, "bucket"], "left"
     )
     unknown = F.array_except(fingerprints, F.coalesce("known", F.array()))
-    new_logins = F.filter("logins", lambda login: F.array_contains("unknown", F.hash(login)))
+    new_logins = entries_with_keys("logins", "unknown", F.hash)
     return (
         with_column_once(paired, "unknown", unknown)
         .where(F.size("unknown") > 0)

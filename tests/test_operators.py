@@ -56,6 +56,31 @@ def test_a_huge_snapshot_with_a_hot_repeat_stays_in_small_packs(spark):
     assert members.arrived_rows(logins, pair).count() == 30_003
 
 
+def test_a_large_burst_with_repeats_and_reporters_is_found_by_sorting(spark):
+    dice = random.Random(1)
+    before = [(str(n), str(n)) for n in range(0, 900, 7)]
+    keys = [str(dice.randrange(900)) for _ in range(2000)]
+    after = [(key, dice.choice([key, key, "ann", None])) for key in keys]
+    rows = [(poll, "a/b", "issues", *row) for poll, own in enumerate([before, after], 1) for row in own]
+    found = members.arrived_rows(frame(spark, rows, MEMBERS), frame(spark, [(2, "a/b", "issues", 1)], PAIRS))
+    assert rows_of(found, "member_key", "actor") == in_order(row for row in after if int(row[0]) % 7)
+
+
+def test_one_key_with_many_actors_stays_in_small_packs(spark):
+    issues = spark.range(60_001).selectExpr(
+        "if(id = 0, 1L, 2L) AS poll_id",
+        "'a/b' AS scope",
+        "'issues' AS feed",
+        "if(id <= 30000, 'old', 'new') AS member_key",
+        "string(id) AS actor",
+    )
+    _, bucketed = packs.pack_by_size(issues)
+    assert bucketed.agg(F.max(F.size("detailed"))).first()[0] < 2_000
+    pair = frame(spark, [(2, "a/b", "issues", 1)], PAIRS)
+    digest = members.digest_members(issues, pair, max_names=2)
+    assert rows_of(digest, "new_count", "total", "names") == [(30_000, 60_000, "30001, 30002")]
+
+
 def test_sliced_groups_run_like_whole_ones(strained):
     dice = random.Random(1)
     orders = dice.sample(range(-(10**6), 10**6), 200) + [-(2**63), 2**63 - 2, 2**63 - 1]
