@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +23,8 @@ REQUIRED_SETTINGS = {
     # Spark 4.1 can plan a union of equally partitioned inputs as partitioned, and then run it as a
     # plain concatenation; a join on top of it fails with unequal numbers of partitions.
     "spark.sql.unionOutputPartitioning": "false",
+    # A JSON object may repeat a key and still be valid.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # These free checkpoints and shorten planning, and can only be chosen when a session starts.
@@ -40,6 +45,9 @@ LIMITS = {
     "maxBroadcastRows": 500_000,
 }
 
+_settings_lock = threading.Lock()
+_replaced_settings: dict[tuple[SparkSession, str], list[str]] = {}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizing come from ``spark-submit``."""
@@ -56,15 +64,22 @@ def prepare_session(spark: SparkSession) -> None:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for a block. A stream that starts inside keeps its own copy of them."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
+    """Apply ``settings`` for a block. A stream that starts inside keeps its own copy of them.
+
+    Where the blocks of several threads overlap, a setting is restored when the last of them ends.
+    """
+    with _settings_lock:
         for name, value in settings.items():
+            _replaced_settings.setdefault((spark, name), []).append(spark.conf.get(name))
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                spark.conf.set(name, _replaced_settings[spark, name].pop())
+                if not _replaced_settings[spark, name]:
+                    del _replaced_settings[spark, name]
 
 
 def size_limit(spark: SparkSession, name: str) -> int:
@@ -76,7 +91,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and scratch tables, which every executor can reach.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a single-machine session without
-    that setting gets a temporary folder.
+    that setting gets a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -84,6 +99,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="feedtide-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
