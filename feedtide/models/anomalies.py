@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.feeds import PAIR, POLL, SERIES
+from feedtide.feeds import FOLLOWERS, INSTALLS, PAIR, POLL, SERIES
+from feedtide.functions.text import scope_owner
 from feedtide.functions.times import days_between
 from feedtide.operators.alerts import count_alerts
 from feedtide.operators.frames import zero_filled
@@ -33,7 +34,7 @@ def activity_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     pairs = number_polls(read_polls(tables)).where(F.isnotnull("prev_poll_id"))
     alerts = count_alerts(read_readings(tables), pairs.select(*PAIR))
-    activity = alerts.groupBy(*POLL).agg(F.sum("new_count").alias("activity"))
+    activity = alerts.groupBy(*POLL).agg(F.try_sum("new_count").alias("activity"))
     days = days_between(F.col("prev_polled_at"), F.col("polled_at"))
     polls = pairs.select(*POLL, days.alias("days")).join(activity, POLL, "left")
     return score_activity(zero_filled(polls, "activity"))
@@ -44,16 +45,12 @@ def score_activity(polls: DataFrame) -> DataFrame:
 
     A series' normal pace and spread are learned from its other polls, so a burst cannot hide by
     raising its own bar. While those are few, the pace leans on the project's mix (the feed's usual
-    pace, shifted by how busy the scope's other feeds are) and the spread on that of the feed.
+    pace, shifted by how busy the project's other feeds are) and the spread on that of the feed.
     """
     days = F.greatest("days", F.lit(MIN_GAP_DAYS))
     polls = checkpoint(polls.withColumn("pace", F.log1p(F.col("activity") / days)))
 
-    series = _series_totals(polls, "pace")
-    project = Window.partitionBy("scope")
-    lead = F.col("total") / F.col("polls") - F.col("feed_mean")
-    lead_elsewhere = F.try_divide(F.sum(lead).over(project) - lead, F.count("*").over(project) - 1)
-    priors = series.withColumn("prior", F.col("feed_mean") + F.zeroifnull(lead_elsewhere))
+    priors = _with_mix(_series_totals(polls, "pace"))
     normal_pace = _mean_of_others("pace", F.col("prior"), LEVEL_PRIOR_POLLS)
     expected = F.expm1(F.greatest(normal_pace, F.lit(0.0))) * days
     excess = F.log1p("activity") - F.log1p("expected")
@@ -76,6 +73,28 @@ def score_activity(polls: DataFrame) -> DataFrame:
     )
 
 
+def _with_mix(series: DataFrame) -> DataFrame:
+    """Add the ``prior`` pace: the feed's mean, plus how far the project's other feeds lead theirs.
+
+    A repository's project is its own five feeds and its owner's followers; that of an owner's followers
+    is all the owner's repositories. No poll says which repository a formula is built from, so installs
+    lean on their feed's mean alone.
+    """
+    feed, lead = F.col("feed"), F.col("total") / F.col("polls") - F.col("feed_mean")
+    series = checkpoint(series.withColumns({"lead": lead, "owner": scope_owner("scope")}))
+    of_repo = ~feed.isin(FOLLOWERS, INSTALLS)
+    repos = series.where(of_repo).groupBy("scope").agg(F.sum("lead").alias("leads"), F.count("*").alias("feeds"))
+    owners = series.groupBy("owner").agg(
+        F.max(F.when(feed == FOLLOWERS, F.col("lead"))).alias("followers_lead"),
+        F.avg(F.when(of_repo, F.col("lead"))).alias("repos_lead"),
+    )
+    other_leads = F.col("leads") - F.col("lead") + F.zeroifnull("followers_lead")
+    other_feeds = F.col("feeds") - F.isnull("followers_lead").cast("int")
+    elsewhere = F.when(of_repo, F.try_divide(other_leads, other_feeds)).when(feed == FOLLOWERS, F.col("repos_lead"))
+    mixed = lookup(lookup(series, repos, ["scope"], "left"), owners, ["owner"])
+    return mixed.select(*SERIES, "polls", "total", (F.col("feed_mean") + F.zeroifnull(elsewhere)).alias("prior"))
+
+
 def _series_totals(polls: DataFrame, column: str) -> DataFrame:
     """Per series, its ``polls``, their ``total`` of ``column`` and its mean over the whole feed."""
     series = polls.groupBy(*SERIES).agg(F.count("*").alias("polls"), F.sum(column).alias("total"))

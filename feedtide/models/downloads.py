@@ -4,20 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.feeds import POLL, RELEASES
 from feedtide.functions.times import days_between, moment
-from feedtide.models.backtest import (
-    DEFAULT_CUT,
-    HORIZON,
-    linear_score,
-    polled_before,
-    training_cut,
-    with_feature_vector,
-)
+from feedtide.models.backtest import DEFAULT_CUT, HORIZON, polled_before, training_cut
 from feedtide.operators.frames import zero_filled
 from feedtide.operators.polls import number_polls
 from feedtide.plans.changes.counters import file_deltas
@@ -26,24 +19,25 @@ from feedtide.sources.readings import read_polls
 from feedtide.sources.tables import Tables
 
 FEATURES = ("typical_gap", "recent_gap")
-# With fewer training examples, the forecast simply continues each repository's average pace.
-MIN_EXAMPLES = 30
 # A poll's weight in the recent pace falls to about a third in this many days.
 RECENCY_DAYS = 2.0
-# An example that misses the average pace by more than this, in logarithms, weighs less and less:
-# a counter that was reset and came back would otherwise decide the whole fit.
-OUTLIER_MISS = 0.25
-_MIN_SPREAD = 1e-6
+# The fit minimises absolute errors, or a counter that was reset and came back would decide it alone.
+# It does so by this many reweighted passes, in which no miss counts as less than SMALL_MISS.
+FIT_PASSES = 6
+SMALL_MISS = 0.05
+# How strongly the coefficients are drawn towards zero, which matters only while examples are few.
+RIDGE = 1.0
 
 
 def download_forecast(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """Each repository's ``forecast`` of downloads in the week from ``cut``, beside the ``actual``.
 
     The forecast continues the repository's average pace, corrected by a ridge regression that has
-    learned, from polls before the cut alone, how far to trust its median and recent pace instead.
+    learned, from polls before the cut alone, the common trend and how far to trust a repository's
+    median and recent pace instead. It is fitted to any number of examples; with none it is zero.
     """
     tables = Tables(spark, data_dir)
-    gains = file_deltas(tables).where(F.col("delta") > 0).groupBy(*POLL).agg(F.sum("delta").alias("gain"))
+    gains = file_deltas(tables).where(F.col("delta") > 0).groupBy(*POLL).agg(F.try_sum("delta").alias("gain"))
     polls = number_polls(read_polls(tables, [RELEASES])).join(gains, POLL, "left")
     polls = checkpoint(zero_filled(polls, "gain").select("scope", "polled_at", "prev_polled_at", "gain"))
     earlier = training_cut(polls, cut)
@@ -75,16 +69,20 @@ def paces_at(polls: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame:
         steady.alias("steady"),
         (log_yield(F.percentile_approx(F.when(is_known, gain / span), 0.5)) - steady).alias("typical_gap"),
         (log_yield(weighted_pace(recency)) - steady).alias("recent_gap"),
-        F.sum(F.when(~before & polled_before(cut + horizon), gain)).alias("actual"),
+        F.try_sum(F.when(~before & polled_before(cut + horizon), gain)).alias("actual"),
     )
     return scopes.where((F.col("known_polls") >= 2) & F.isnotnull("actual"))
 
 
 def _fit_correction(examples: DataFrame) -> Column:
-    labelled = checkpoint(examples.withColumn("label", F.log1p("actual") - F.col("steady")))
-    count, spread = labelled.agg(F.count("*"), F.stddev("label")).first()
-    if count < MIN_EXAMPLES or spread < _MIN_SPREAD:
-        return F.lit(0.0)
-    weighted = labelled.withColumn("weight", 1 / F.greatest(F.abs("label"), F.lit(OUTLIER_MISS)))
-    regression = LinearRegression(regParam=0.3, fitIntercept=False, weightCol="weight")
-    return linear_score(regression.fit(with_feature_vector(weighted, FEATURES)), FEATURES)
+    """Spark sums the normal equations over all examples, and only those few numbers are solved here."""
+    label = F.log1p("actual") - F.col("steady")
+    terms = [F.lit(1.0), *map(F.col, FEATURES)]
+    examples, correction = checkpoint(examples), F.lit(0.0)
+    for _ in range(FIT_PASSES):
+        weighted = examples.withColumn("weight", 1 / F.greatest(F.abs(label - correction), F.lit(SMALL_MISS)))
+        sums = (F.zeroifnull(F.sum(F.col("weight") * a * b)) for a in terms for b in [*terms, label])
+        moments = np.reshape(weighted.agg(*sums).first(), (len(terms), -1))
+        coefficients = np.linalg.solve(moments[:, :-1] + RIDGE * np.eye(len(terms)), moments[:, -1])
+        correction = sum(term * weight for term, weight in zip(terms, coefficients.tolist()))
+    return correction

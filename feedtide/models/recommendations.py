@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 from feedtide.feeds import STARGAZERS
 from feedtide.models.backtest import DEFAULT_CUT, polled_before
 from feedtide.operators.frames import top_per_group
+from feedtide.operators.graphs import propagate_labels
 from feedtide.operators.polls import successful
-from feedtide.operators.running import highest_before, total_before, with_running
+from feedtide.operators.running import with_sum_before
+from feedtide.operators.skew import lookup
 from feedtide.session import checkpoint
 from feedtide.sources.readings import of_polls, read_feed, read_polls
 from feedtide.sources.tables import Tables
 
 RECOMMENDATIONS = 5
-# The size of the model: how many related repositories it remembers for each repository.
-RELATED_REPOS = 20
-# Added to a repository's stars, so that one shared stargazer of very few is not taken as a rule.
-SMOOTHING_STARS = 5
 
 
 def repo_recommendations(
@@ -36,58 +34,35 @@ def repo_recommendations(
 def recommend(stars: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """From distinct ``login, scope`` rows, each login's ``count`` best other scopes by ``place``.
 
-    An item-based nearest-neighbour model: each of a login's repositories votes for its related
-    ones. Ties, and places that the votes leave open, go to the most starred repositories, so every
-    login gets its full list, or all the repositories that it lacks.
+    Label propagation over all stars finds communities of repositories, and each login is at home in
+    the one where it has the most stars. It is offered what the logins of its home have starred most.
+    Places that remain go to the most starred repositories of all, so every login gets its full list,
+    or all the repositories that it lacks.
     """
     stars = checkpoint(stars)
-    repos = _ranked_by_stars(stars)
-    shuffled = stars.withColumn("order", F.xxhash64("login", "scope"))
-    chain = {"seq": total_before(F.lit(1)), "previous": highest_before(F.struct("order", "scope"))}
-    chains = checkpoint(with_running(shuffled, ["login"], "order", chain))
-
-    votes = stars.join(_related_repos(chains, repos), "scope").select(
-        "login", F.col("related").alias("scope"), "vote", "rank"
-    )
-    # A login with n stars finds what it needs among the n + count most starred repositories. Each
-    # star asks for one of these ranks and the first for the rest, so no row lists them all.
-    ranks = F.when(F.isnull("seq"), F.sequence(F.lit(0), F.lit(count))).otherwise(
-        F.array(F.col("seq") + count)
-    )
-    popular = chains.select("login", F.explode(ranks).alias("rank")).join(repos.drop("stars"), "rank")
+    homes = checkpoint(_homes(stars))
+    # Every login reads two charts, and counts in both: that of its home, and the overall one.
+    charts = F.array(F.struct(F.lit(False), "community"), F.struct(F.lit(True), F.lit("")))
+    readers = homes.withColumn("chart", F.explode(charts.cast("array<struct<is_overall:boolean,of:string>>")))
+    counts = checkpoint(stars.join(readers, "login").groupBy("chart", "scope").count())
+    ranked = with_sum_before(counts, "rank", F.lit(1), [F.desc("count"), "scope"], "chart")
+
+    # A login with n stars finds all that it needs in the first n + count ranks, which are read in pages.
+    pages = readers.withColumn("page", F.explode(F.sequence(F.lit(0), F.ceil(F.col("stars") / count))))
+    offers = pages.join(ranked.withColumn("page", F.floor(F.col("rank") / count)), ["chart", "page"])
     candidates = (
-        votes.unionByName(popular, allowMissingColumns=True)
+        offers.join(stars, ["login", "scope"], "left_anti")
         .groupBy("login", "scope")
-        .agg(F.sum("vote").alias("votes"), F.min("rank").alias("rank"))
-        .join(stars, ["login", "scope"], "left_anti")
+        .agg(F.min(F.struct("chart.is_overall", "rank")).alias("standing"))
     )
-    best = top_per_group(candidates, ["login"], [F.desc_nulls_last("votes"), "rank"], count)
-    return best.select("login", "place", "scope")
+    return top_per_group(candidates, ["login"], ["standing"], count).select("login", "place", "scope")
 
 
-def _ranked_by_stars(stars: DataFrame) -> DataFrame:
-    """Each ``scope`` with its ``stars`` and its ``rank`` by them, from 0."""
-    ordered = stars.groupBy("scope").agg(F.count("*").alias("stars")).orderBy(F.desc("stars"), "scope")
-    numbered = checkpoint(ordered.withColumn("order", F.monotonically_increasing_id()))
-    ranked = with_running(
-        numbered.withColumn("chart", F.col("stars") > 0), ["chart"], "order", {"rank": total_before(F.lit(1))}
-    )
-    return checkpoint(ranked.select("scope", "stars", F.zeroifnull("rank").alias("rank")))
-
-
-def _related_repos(chains: DataFrame, repos: DataFrame) -> DataFrame:
-    """For each ``scope``, its most ``related`` repositories with their ``vote`` and ``rank``.
-
-    Each login's stars are strung into a chain in a random order, and neighbours in a chain count
-    as starred together. That takes one link per star where all pairs would take their square, and
-    an account that stars everything weighs no more per star than any other.
-    """
-    links = chains.where(F.isnotnull("previous")).select(
-        F.stack(F.lit(2), "scope", "previous.scope", "previous.scope", "scope").alias("scope", "related")
-    )
-    together = links.groupBy("scope", "related").count()
-    ranked = together.join(repos.select(F.col("scope").alias("related"), "rank"), "related")
-    closest = top_per_group(ranked, ["scope"], [F.desc("count"), "rank"], RELATED_REPOS)
-    # Votes are decimals, whose sum does not depend on the order of adding.
-    vote = (F.col("count") / (F.col("stars") + SMOOTHING_STARS)).cast("decimal(8,7)")
-    return closest.join(repos.drop("rank"), "scope").select("scope", "related", vote.alias("vote"), "rank")
+def _homes(stars: DataFrame) -> DataFrame:
+    """Each ``login`` with its ``stars`` and home ``community``; of equally good ones, the smallest."""
+    communities = propagate_labels(stars.select("scope", "login").toDF("node", "group")).toDF("scope", "community")
+    placed = stars.join(communities, "scope")
+    sizes = placed.groupBy("community").agg(F.count("*").alias("size"))
+    ties = lookup(placed.groupBy("login", "community").count(), sizes, ["community"])
+    best = F.max_by("community", F.struct("count", -F.col("size"), "community"))
+    return ties.groupBy("login").agg(best.alias("community"), F.sum("count").alias("stars"))

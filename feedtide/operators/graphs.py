@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.operators.frames import union_all
+from feedtide.operators.frames import top_per_group, union_all
 from feedtide.operators.skew import broadcast_if_few, lookup
 from feedtide.session import checkpoint
-from feedtide.sinks.tables import Workspace
+from feedtide.sinks.scratch import Scratch, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,12 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which collapse even a
     long chain in a logarithmic number of iterations and never add edges.
     """
-    scratch = Workspace(edges.sparkSession)
     high, low = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
-    edges = scratch.write("edges", edges.where(F.col("a") != F.col("b")).select(high, low))
-    while not _is_forest_of_stars(edges):
-        edges = scratch.write("edges", _small_star(checkpoint(_large_star(edges))))
-    return edges.toDF("node", "component")
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.store(edges.where(F.col("a") != F.col("b")).select(high, low))
+        while not _is_forest_of_stars(edges):
+            edges = scratch.store(_small_star(checkpoint(_large_star(edges))))
+        return stored(edges.toDF("node", "component"))
 
 
 def _least_neighbours(edges: DataFrame, end: str) -> DataFrame:
@@ -63,8 +63,11 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     Each iteration lets a node adopt its ancestor's ancestor, which doubles the distance covered.
     An iteration in which no node reaches a root leaves only nodes that never will.
     """
-    scratch = Workspace(parents.sparkSession)
-    parents = scratch.write("parents", parents)
+    with Scratch(parents.sparkSession) as scratch:
+        return stored(_jump_to_roots(scratch.store(parents), scratch))
+
+
+def _jump_to_roots(parents: DataFrame, scratch: Scratch) -> DataFrame:
     inner = parents.select(F.col("node").alias("parent"), F.lit(False).alias("is_rooted"))
     step = parents.join(inner, "parent", "left").select(
         "node",
@@ -75,7 +78,7 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     )
     rooted = []
     while True:
-        step = scratch.write("ancestors", step)
+        step = scratch.store(step)
         rooted.append(step.where("is_rooted"))
         pending = step.where(~F.col("is_rooted"))
         if not all(step.agg(F.bool_or("is_rooted"), ~F.bool_and("is_rooted")).first()):
@@ -93,6 +96,48 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     return union_all([*rooted, pending.select("node", "parent")], fill_missing=True).drop("is_rooted")
 
 
+def propagate_labels(members: DataFrame, iterations: int = 5) -> DataFrame:
+    """For distinct ``node, group`` rows, each ``node`` with the ``label`` of its community.
+
+    Each group tells each of its nodes the commonest label of its other nodes, which follows from its
+    two commonest labels. So every row counts, at a cost in proportion to the rows and not to the pairs.
+    A node adopts the label that it hears most often beyond what that label's size would explain (Barber
+    and Clark, 2009). A quarter of the nodes sit out each iteration, so that no two swap labels forever.
+    """
+    with Scratch(members.sparkSession) as scratch:
+        nodes = members.groupBy("node").agg(F.count("*").alias("degree"))
+        nodes, total = scratch.store(nodes.withColumn("label", F.col("node"))), max(members.count(), 1)
+        for iteration in range(iterations):
+            votes = scratch.store(_label_votes(members.join(nodes, "node"), F.lit(iteration)))
+            heard = votes.groupBy("node").agg(F.sum("count").alias("heard"))
+            volumes = nodes.groupBy(F.col("label").alias("offer")).agg(F.sum("degree").alias("volume"))
+            others = F.col("volume") - F.when(F.col("offer") == F.col("label"), F.col("degree")).otherwise(0)
+            surplus = F.col("count") - F.col("heard") * (others / total)
+            choices = (
+                lookup(lookup(votes, heard, ["node"]), volumes, ["offer"])
+                .where(F.pmod(F.xxhash64("node", F.lit(iteration)), 4) > 0)
+                .groupBy("node")
+                .agg(F.max_by("offer", F.struct(surplus, "offer")).alias("choice"))
+            )
+            label = F.coalesce("choice", "label").alias("label")
+            nodes = scratch.store(nodes.join(choices, "node", "left").select("node", "degree", label))
+        return stored(nodes.drop("degree"))
+
+
+def _label_votes(labelled: DataFrame, seed: Column) -> DataFrame:
+    """The ``count`` of each node's groups that ``offer`` it a label."""
+    counts = labelled.groupBy("group", "label").count().withColumn("draw", F.xxhash64("group", "label", seed))
+    commonest = top_per_group(counts, ["group"], [F.desc("count"), F.desc("draw")], 2)
+    leaders = commonest.groupBy("group").agg(F.collect_list(F.struct("count", "draw", "label")).alias("leaders"))
+
+    def without_own(leader: Column) -> Column:
+        return leader.withField("count", leader["count"] - (leader["label"] == F.col("label")).cast("int"))
+
+    best = F.array_max(F.transform("leaders", without_own))
+    offers = lookup(labelled, leaders, ["group"]).where(best["count"] > 0)
+    return offers.groupBy("node", "label", "degree", best["label"].alias("offer")).count()
+
+
 def dense_core(edges: DataFrame, min_degrees: Mapping[str, int]) -> DataFrame:
     """The largest subset of distinct ``edges`` in which each end column has its minimum degree.
 

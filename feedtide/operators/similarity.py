@@ -15,7 +15,6 @@ from feedtide.session import checkpoint
 
 # Joins take the sets of one element, and the elements of one set, in blocks of about this many.
 _BLOCK_ROWS = 500
-_SKETCH_MARGIN = Fraction(1, 100)
 
 
 def similar_sets(rows: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -> DataFrame:
@@ -64,14 +63,13 @@ def sketch_sets(rows: DataFrame, bins: int) -> DataFrame:
 
 
 def similar_sketches(sketches: DataFrame, min_similarity: Fraction) -> DataFrame:
-    """The pairs ``id_a < id_b`` with an estimated Jaccard ``similarity`` of about that or more.
+    """The pairs ``id_a < id_b`` with an estimated Jaccard ``similarity`` of at least that.
 
     The estimate is the share of agreeing bins among those that either set fills. An estimate of
     *s* means that the sketches, as sets, have a Jaccard similarity of at least *s* / (2 - *s*), so
-    :func:`similar_sets` finds the pairs. It is asked for a little more, since at that very bound
-    all tiny sets that have just one widespread element in common would be paired.
+    :func:`similar_sets` finds every such pair, whatever the sizes of its sets.
     """
-    pairs = similar_sets(sketches.drop("bin"), min_similarity / (2 - min_similarity) + _SKETCH_MARGIN)
+    pairs = similar_sets(sketches.drop("bin"), min_similarity / (2 - min_similarity))
     filled = sketches.groupBy("set_id").agg(F.collect_list("bin"))
     for side in "ab":
         pairs = lookup(pairs, filled.toDF(f"id_{side}", f"bins_{side}"), [f"id_{side}"])

@@ -21,7 +21,9 @@ MIN_SHARED = 3
 MIN_JACCARD = Fraction(1, 5)
 
 SKETCH_BINS = 512
-MIN_SIMILARITY = Fraction(1, 2)
+# Just over a half. At exactly a half, all the two-member audiences of one account that stars very
+# widely would be candidates of each other.
+MIN_SIMILARITY = Fraction(501, 1000)
 
 
 def shared_audience(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,18 @@ def test_download_forecast_beats_the_best_constant(spark, large_sample_dir):
     assert abs(logs.forecast - logs.actual).mean() < 0.3 * abs(logs.actual.median() - logs.actual).mean()
 
 
+def test_even_five_repositories_teach_the_forecast_to_discount_a_spike(spark, tmp_path):
+    history = History()
+    for pace in (10, 30, 100, 300, 1000):
+        for half_day in range(28):
+            total = pace * half_day + 100 * pace * (half_day >= 2)
+            polled_at = START + timedelta(hours=12 * half_day)
+            history.poll("releases", f"a/{pace}", [{"x.zip": total}], polled_at=polled_at)
+    # Continuing the average pace would give over eight times the truth.
+    for _, forecast, actual in download_forecast(spark, history.write(tmp_path)).collect():
+        assert 0.7 * actual < forecast < 1.4 * actual
+
+
 @pytest.mark.parametrize("tables, factor", [("large_sample_dir", 2), ("messy_dir", 0)])
 def test_recommendations_are_complete_and_beat_popularity(spark, request, tables, factor):
     data_dir = request.getfixturevalue(tables)
@@ -116,6 +128,18 @@ def test_a_burst_is_surprising_only_where_it_is_not_normal(spark, tmp_path):
     assert surprises == [("modest/repo", 300), ("quiet/repo", 300)]
 
 
+def test_an_owners_followers_raise_what_is_expected_of_its_repositories(spark, tmp_path):
+    history = History()
+    for owner, followers in {"rising": 200, "still": 0}.items():
+        history.series("followers", owner, [], [str(n) for n in range(followers)])
+        history.series("stargazers", f"{owner}/repo", [], ["ann", "bob"])
+        history.series("installs", owner, (1, 1, 1), (5, 5, 5))
+    scores = activity_anomaly_scores(spark, history.write(tmp_path))
+    expected = {(feed, scope): value for feed, scope, value in rows_of(scores, "feed", "scope", "expected")}
+    assert expected["stargazers", "rising/repo"] > 10 * expected["stargazers", "still/repo"]
+    assert expected["installs", "rising"] == expected["installs", "still"]
+
+
 def test_anomaly_scores_single_out_the_star_bursts(spark, sample_dir):
     bursts = [poll_id for _, poll_id, *_ in defined_rows("star_bursts", sample_dir)]
     scores = activity_anomaly_scores(spark, sample_dir).where("activity > 0").toPandas()
