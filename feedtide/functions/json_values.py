@@ -12,18 +12,33 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.text import parse_integer
 
-_PADDING = 6
+# Spark caps a variant at 128 MB and a string in it at 20 million characters. No shorter text than
+# this can reach either.
+_SAFE_BYTES = 16 << 20
 
 
 def parse_document(text: Column | str) -> Column:
     """The text as a variant, or null unless it is one valid JSON value from start to end.
 
-    Spark's parsers stop after the first value and overlook what follows it. So the text is first
-    skimmed as the head of an array of known length, which such a tail breaks or changes. An object
-    that repeats a key is ambiguous and counts as invalid.
+    Of a key that an object repeats, the last value counts. See also :func:`is_too_large`.
     """
-    padded = F.concat(F.lit("["), text, F.lit(",0" * _PADDING + "]"))
-    return F.when(F.json_array_length(padded) == 1 + _PADDING, F.try_parse_json(text))
+    return F.when(_is_one_value(text), F.try_parse_json(text))
+
+
+def is_too_large(text: Column | str) -> Column:
+    """Whether :func:`parse_document` gives null for a whole value, only because of its size."""
+    is_lost = _is_one_value(text) & F.try_parse_json(text).isNull()
+    return F.when(F.octet_length(text) > _SAFE_BYTES, is_lost).eqNullSafe(True)
+
+
+def _is_one_value(text: Column | str) -> Column:
+    """Spark's parsers stop after the first value and overlook what follows it.
+
+    So the text is skimmed as the head of an array whose second element must be the text's own hash,
+    which no tail of the text can supply.
+    """
+    mark = F.xxhash64(text).cast("string")
+    return F.get_json_object(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "$[1]") == mark
 
 
 def json_field(value: Column | str, path: str = "$", data_type: str = "string") -> Column:

@@ -1,11 +1,14 @@
-"""Differences between the counters of two polls, and the rules that turn them into growth."""
+"""Differences between the counters of two polls, and the rules that turn them into growth.
+
+A difference or sum that does not fit in 64 bits is null, like one of a junk counter.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.feeds import INSTALL_PERIODS, INSTALLS, PAIR, POLL, RELEASES, SERIES
+from feedtide.feeds import INSTALLS, INSTALL_PERIODS, PAIR, POLL, RELEASES, SERIES
 from feedtide.operators.skew import lookup
 
 
@@ -35,12 +38,12 @@ def compare_counters(counters: DataFrame, pairs: DataFrame) -> DataFrame:
         F.max(F.when(~is_current, F.col("value"))).alias("previous"),
         (F.count("*") == 2).alias("in_both"),
     )
-    return compared.withColumn("delta", F.col("current") - F.col("previous"))
+    return compared.withColumn("delta", F.try_subtract("current", "previous"))
 
 
 def with_net_delta(deltas: DataFrame) -> DataFrame:
     """The differences with ``net_delta``, the signed sum of all those of their pair."""
-    nets = deltas.groupBy(*PAIR).agg(F.sum("delta").alias("net_delta"))
+    nets = deltas.groupBy(*PAIR).agg(F.try_sum("delta").alias("net_delta"))
     return lookup(deltas, nets, PAIR)
 
 
@@ -79,7 +82,7 @@ def counter_growth(counters: DataFrame, pairs: DataFrame, net_gate: bool = True)
     """
     deltas = compare_counters(counters, pairs)
     verdicts = deltas.groupBy(*PAIR).agg(
-        F.sum("delta").alias("net_delta"), largest_difference().alias("largest")
+        F.try_sum("delta").alias("net_delta"), largest_difference().alias("largest")
     )
     # A formula has three rows with the same verdict, of which its shortest period's is used.
     is_formula = (F.col("feed") == INSTALLS) & (F.col("metric") == f"installs_{INSTALL_PERIODS[0]}")

@@ -70,8 +70,8 @@ def net_download_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     deltas = file_deltas(Tables(spark, data_dir)).where(F.isnotnull("delta"))
     return deltas.groupBy("scope", "poll_id").agg(
         F.count("*").alias("files"),
-        F.sum("delta").alias("net_delta"),
-        (F.sum("delta") > 0).alias("is_open"),
+        F.try_sum("delta").alias("net_delta"),
+        (F.try_sum("delta") > 0).alias("is_open"),
     )
 
 
@@ -116,7 +116,7 @@ def unreported_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     delta = F.col("delta")
     per_poll = file_deltas(tables).groupBy(*POLL).agg(
         _sum_where(delta > 0, delta).alias("gained"),
-        _sum_where(delta < 0, -delta).alias("lost"),
+        _sum_where(delta < 0, F.try_subtract("previous", "current")).alias("lost"),
         _sum_where(F.isnull("previous"), F.col("current")).alias("unmatched"),
     )
     gained, lost = F.col("gained"), F.col("lost")
@@ -127,8 +127,8 @@ def unreported_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             _sum_where(gained > lost, gained).alias("reported"),
             _sum_where(gained <= lost, gained).alias("gated"),
-            F.zeroifnull(F.sum("lost")).alias("decreased"),
-            F.zeroifnull(F.sum("unmatched")).alias("unmatched"),
+            F.zeroifnull(F.try_sum("lost")).alias("decreased"),
+            F.zeroifnull(F.try_sum("unmatched")).alias("unmatched"),
         )
     )
 
@@ -145,7 +145,7 @@ def lenient_int(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbers.groupBy("scope").agg(
         F.count("*").alias("counters"),
         F.count_if(F.isnull("number")).alias("fallbacks"),
-        F.sum(F.zeroifnull("number")).alias("value_sum"),
+        F.try_sum(F.zeroifnull("number")).alias("value_sum"),
         F.max(F.zeroifnull("number")).alias("value_max"),
     )
 
@@ -165,14 +165,14 @@ def release_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
         compare_counters(files, pair_polls(polls).select(*PAIR))
         .where(F.col("delta") > 0)
         .groupBy("metric.release_id", "scope")
-        .agg(F.sum("delta").alias("gained"))
+        .agg(F.try_sum("delta").alias("gained"))
     )
     tags = (
         of_polls(successful(polls))(releases)
         .groupBy("release_id", "scope")
         .agg(F.max("tag_name").alias("tag_name"))
     )
-    totals = gains.groupBy("scope").agg(F.sum("gained").alias("total"))
+    totals = gains.groupBy("scope").agg(F.try_sum("gained").alias("total"))
     return lookup(gains.join(tags, ["release_id", "scope"]), totals, ["scope"]).select(
         "scope", "release_id", "tag_name", "gained", (F.col("gained") / F.col("total")).alias("share")
     )
@@ -185,4 +185,4 @@ def file_deltas(tables: Tables) -> DataFrame:
 
 
 def _sum_where(condition: Column, value: Column) -> Column:
-    return F.zeroifnull(F.sum(F.when(condition, value)))
+    return F.zeroifnull(F.try_sum(F.when(condition, value)))

@@ -34,6 +34,7 @@ def test_json_must_be_valid_as_a_whole(spark):
         '{"a":"x"},{"a":"y"}',
         '{"a":"x"},{"a":"y"}]',
         '{"a":"x"}{"a":"y"}',
+        '{"a":"x"},1,2,3,4,5,6] <html>junk',
         "{'a':'x'}",
         '{"a":"x","b":NaN}',
         '{"a":"x",}',
@@ -41,6 +42,7 @@ def test_json_must_be_valid_as_a_whole(spark):
         None,
     ]
     valid = {' {"a":"x"}\n': "x", '{"a":"\\u00e9"}': "é", '{"A":"x"}': None, '[{"a":"x"}]': None}
+    valid['{"a":"x","id":2,"id":2}'] = "x"
     check(spark, lambda c: json_values.json_text_field(c, "$.a"), valid | dict.fromkeys(broken))
 
 
