@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.llm.tables import Scratch
+from feedtide.sinks.scratch import Scratch
 
 
 @dataclass

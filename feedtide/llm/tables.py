@@ -1,47 +1,13 @@
-"""The corpus tables, and the intermediate tables that operators keep in the shared folder."""
+"""The corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtide.session import prepare_session, temporary_settings
-from feedtide.sinks.tables import Table, Workspace
-
-_STORE_SETTINGS = {
-    # Once a table is written, nothing can need the shuffle files that led to it.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+from feedtide.session import prepare_session
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
     prepare_session(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def stored(rows: DataFrame, table: Table | None = None) -> DataFrame:
-    """Compute ``rows`` once into a table, by default a new one in the shared folder.
-
-    It outlives executors like a checkpoint, but is compressed and can be read column by column.
-    """
-    with temporary_settings(rows.sparkSession, _STORE_SETTINGS):
-        return (table or Workspace(rows.sparkSession).table("rows")).write(rows)
-
-
-class Scratch:
-    """Stored tables that are needed only inside a ``with`` block, and removed at its end."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        prepare_session(spark)
-        self._table = Workspace(spark).table("scratch")
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._table.discard_own(keep=())
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        """See :func:`stored`."""
-        return stored(rows, self._table)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from feedtide.llm.arrays import WORD_BYTES, eight_bytes, offsets_of, text_chunks, top_bits
 from feedtide.llm.columns import utf8_bytes
 from feedtide.llm.pu_learning import SparseRows, fit_linear, sigmoid
-from feedtide.llm.tables import Scratch
 from feedtide.operators.skew import broadcast_if_few
+from feedtide.sinks.scratch import Scratch
 
 _FEATURE_BITS = 23
 _STEM_BYTES = (4, 5, 6)
