@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedtide.llm.arrays import WORD_BYTES, eight_bytes, offsets_of, text_chunks, top_bits
 from feedtide.llm.columns import utf8_bytes
 from feedtide.llm.pu_learning import SparseRows, fit_linear, sigmoid
+from feedtide.llm.sampling import hash_sample
 from feedtide.operators.skew import broadcast_if_few
 from feedtide.sinks.scratch import Scratch
 
@@ -105,13 +106,12 @@ def train_toxicity(
 
 def _sampled_densities(texts: DataFrame, limit: int, scratch: Scratch) -> tuple[DataFrame, int]:
     """``example, feature, density`` for the distinct texts with the least hashes, and their number."""
-    hashed = texts.select(utf8_bytes("text").alias("data")).withColumn("example", F.xxhash64("data"))
-    last = hashed.select("example").distinct().orderBy("example").limit(limit).agg(F.max("example")).first()[0]
+    drawn = hash_sample(texts.select(utf8_bytes("text").alias("data")), limit)
     # Near copies nearly always agree in the least hash of their longer sentences.
     sentences = F.regexp_extract_all(F.col("data").cast("string"), F.lit(r"[^.!?\n]+"), 0)
     hashes = F.transform(sentences, lambda text: F.when(F.octet_length(text) >= 40, F.xxhash64(text)))
     sample = scratch.store(
-        hashed.where(F.col("example") <= F.lit(last))
+        drawn.withColumn("example", F.xxhash64("data"))
         .groupBy(F.coalesce(F.array_min(hashes), "example").alias("family"))
         .agg(F.min(F.struct("example", "data")).alias("first"))
         .select("first.*")
