@@ -69,12 +69,11 @@ def lists_by_row(rows: np.ndarray, values: np.ndarray | pa.Array, row_count: int
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by the number ``key``, so that no group lies in two of them."""
+    """Recut batches in which equal numbers ``key`` are adjacent, so that no group lies in two of them."""
     held = None
     for batch in filter(len, batches):
         batch = batch if held is None else pa.concat_batches([held, batch])
-        keys = batch[key].to_numpy()
-        last_group = int(np.searchsorted(keys, keys[-1]))
+        last_group = int(np.flatnonzero(is_run_start(batch[key].to_numpy()))[-1])
         if last_group:
             yield batch.slice(0, last_group)
         held = batch.slice(last_group)

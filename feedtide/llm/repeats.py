@@ -6,7 +6,8 @@ No task can index a whole corpus, so the index is sharded without losing a match
 2. A segment whose anchor occurs nowhere else holds no repeat. The others are fetched as pieces, and
    equal pieces become one with a count, which shrinks any group of copies to a single row.
 3. The pieces of each anchor meet in one Burrows-Wheeler index, where interval expansion decides which
-   windows are equal.
+   windows are equal. Anchors from one stretch of text share a *shard*, so that their overlapping
+   pieces can be stitched together again and each byte is indexed about once.
 4. An anchor with too many different pieces, as at the edge of a very common passage, is not indexed.
    Its pieces go through the same steps with longer anchors, which tell them apart.
 """
@@ -22,15 +23,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.llm.arrays import bounded_slices, flat_bytes, is_run_start, whole_groups
+from feedtide.llm.arrays import bounded_slices, expand_ranges, flat_bytes, is_run_start, whole_groups
 from feedtide.llm.bwt import window_classes
 from feedtide.llm.columns import SPANS, content_key, joined_spans, utf8_bytes
 from feedtide.llm.segments import SEGMENT_SCHEMA, cut_segments
 from feedtide.operators.skew import broadcast_if_few, lookup
 from feedtide.sinks.scratch import Scratch, stored
 
-# Small anchor groups share an index of about this many bytes.
-_INDEX_BYTES = 1 << 18
+# Small anchor groups share an index, with about this many bytes of pieces before they are stitched.
+_INDEX_BYTES = 1 << 19
+# The anchors of a stretch of this many bytes tend to share a shard.
+_STRETCH_BYTES = 1 << 13
 # Pieces leave a task in batches of about this many bytes.
 _BATCH_BYTES = 1 << 22
 # By this factor, each level narrows the room in which a window's anchor can lie.
@@ -96,8 +99,8 @@ def _find_spans(texts: DataFrame, window: int, room: int, max_bytes: int, scratc
     whose different pieces are few.
     """
     pieces = scratch.store(_shared_pieces(texts, window, window - room, scratch))
-    distinct = pieces.groupBy("anchor", F.col("piece").alias("key"), "data").agg(F.count("*").alias("copies"))
-    distinct = scratch.store(distinct.withColumn("size", F.length("data")))
+    distinct = pieces.groupBy("anchor", "shard", F.col("piece").alias("key"), "data").count()
+    distinct = scratch.store(distinct.withColumnRenamed("count", "copies").withColumn("size", F.length("data")))
     sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
     crowded = sizes.where(F.col("size") > max_bytes).select("anchor")
     crowded_count = crowded.count() if room else 0
@@ -121,12 +124,15 @@ def _shared_pieces(texts: DataFrame, window: int, anchor_bytes: int, scratch: Sc
     cut = partial(cut_segments, window=window, anchor_bytes=anchor_bytes)
     with Scratch(texts.sparkSession) as brief:
         segments = brief.store(texts.mapInArrow(cut, SEGMENT_SCHEMA))
-        anchors = segments.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("shared"))
-        shared = lookup(segments, anchors.where("shared").select("anchor"), ["anchor"], "left_semi")
-        wanted = scratch.store(
-            shared.groupBy("key").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("segments"))
+        anchors = segments.groupBy("anchor").agg(
+            ((F.count("*") > 1) | F.bool_or("recurs")).alias("shared"),
+            F.min(F.xxhash64("key", F.floor(F.col("start") / _STRETCH_BYTES))).alias("shard"),
         )
-    pieces = texts.join(wanted, "key").mapInArrow(_fetch, "key binary, offset int, anchor long, data binary")
+        shared = lookup(segments, anchors.where("shared"), ["anchor"])
+        segment = F.struct("start", "end", "anchor", "shard")
+        wanted = scratch.store(shared.groupBy("key").agg(F.collect_set(segment).alias("segments")))
+    schema = "key binary, offset int, anchor long, shard long, data binary"
+    pieces = texts.join(wanted, "key").mapInArrow(_fetch, schema)
     return pieces.withColumn("piece", content_key(F.col("data")))
 
 
@@ -134,13 +140,13 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = flat_bytes(batch["data"])
         rows = pc.list_parent_indices(batch["segments"]).to_numpy()
-        starts, ends, anchors = (field.to_numpy() for field in batch["segments"].flatten().flatten())
+        starts, ends, anchors, shards = (field.to_numpy() for field in batch["segments"].flatten().flatten())
         for part in bounded_slices(ends - starts, _BATCH_BYTES):
             base = bounds[rows[part]]
             edges = zip((base + starts[part]).tolist(), (base + ends[part]).tolist())
             pieces = pa.array([data[start:end].tobytes() for start, end in edges], pa.binary())
-            columns = [batch["key"].take(rows[part]), starts[part], anchors[part], pieces]
-            yield pa.record_batch(columns, names=["key", "offset", "anchor", "data"])
+            columns = [batch["key"].take(rows[part]), starts[part], anchors[part], shards[part], pieces]
+            yield pa.record_batch(columns, names=["key", "offset", "anchor", "shard", "data"])
 
 
 def _indexed_spans(pieces: DataFrame, window: int) -> DataFrame:
@@ -150,21 +156,33 @@ def _indexed_spans(pieces: DataFrame, window: int) -> DataFrame:
             for groups in bounded_slices(np.diff(flat_bytes(batch["data"])[1][edges]), _INDEX_BYTES):
                 yield _repeated_runs(batch[edges[groups.start] : edges[groups.stop]], window)
 
-    grouped = pieces.select("anchor", "key", "data", "copies").repartition("anchor")
-    return grouped.sortWithinPartitions("anchor").mapInArrow(index_pieces, "key binary, start int, end int")
+    sharded = pieces.drop("size").repartition("shard").sortWithinPartitions("shard", "anchor")
+    return sharded.mapInArrow(index_pieces, "key binary, start int, end int")
 
 
 def _repeated_runs(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Index some pieces together, and give the spans of the windows that occur twice among them."""
-    data, bounds = flat_bytes(pieces["data"])
-    rows = np.arange(len(pieces), dtype=np.int32).repeat(np.diff(bounds))
-    positions = np.flatnonzero(np.arange(window, len(data) + window) <= bounds[1:][rows])
-    classes = window_classes(data, window)[positions]
-    occurrences = np.bincount(classes, weights=pieces["copies"].to_numpy()[rows[positions]])
-    repeated = positions[occurrences[classes] > 1]
-
-    opens = is_run_start(repeated - np.arange(len(repeated))) | is_run_start(rows[repeated])
-    firsts, lasts = repeated[opens], repeated[np.roll(opens, -1)]
-    base = bounds[rows[firsts]]
-    starts, ends = (firsts - base).astype(np.int32), (lasts + window - base).astype(np.int32)
-    return pa.record_batch([pieces["key"].take(rows[firsts]), starts, ends], names=["key", "start", "end"])
+    text, origins = _stitched(pieces["data"].to_pylist(), window - 1)
+    window_counts = pc.binary_length(pieces["data"]).to_numpy() - window + 1
+    rows, starts = expand_ranges(np.zeros_like(origins), window_counts)
+    classes = window_classes(text, window)[origins[rows] + starts]
+    is_repeated = np.bincount(classes, weights=pieces["copies"].to_numpy()[rows])[classes] > 1
+    rows, starts = rows[is_repeated], starts[is_repeated].astype(np.int32)
+
+    opens = is_run_start(starts - np.arange(len(starts))) | is_run_start(rows)
+    spans = [pieces["key"].take(rows[opens]), starts[opens], starts[np.roll(opens, -1)] + window]
+    return pa.record_batch(spans, names=["key", "start", "end"])
+
+
+def _stitched(pieces: list[bytes], overlap: int) -> tuple[np.ndarray, np.ndarray]:
+    """A text that holds all pieces, and where each starts. One that continues another overlaps it."""
+    by_head = {piece[:overlap]: number for number, piece in enumerate(pieces)}
+    sequels = [by_head.pop(piece[len(piece) - overlap :], None) for piece in pieces]
+    text, origins, continuing = bytearray(), np.full(len(pieces), -1), set(sequels)
+    for number in sorted(range(len(pieces)), key=continuing.__contains__):
+        shared = 0
+        while number is not None and origins[number] < 0:
+            origins[number] = len(text) - shared
+            text += pieces[number][shared:]
+            number, shared = sequels[number], overlap
+    return np.frombuffer(text, np.uint8), origins
