@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedtide.llm.arrays import offsets_of, text_chunks
 from feedtide.llm.columns import utf8_bytes
 from feedtide.llm.dom import ARTICLE, FURNITURE, MAIN, NAMED_FURNITURE, NAMED_MAIN, PLAIN, TEXT, BlockTree
+from feedtide.llm.sampling import hash_sample
 from feedtide.llm.tree_model import Forest, TreeModel
 
 FRAME, CONTENT, BOILERPLATE = range(3)
@@ -51,7 +52,7 @@ UNTRAINED = TreeModel(np.array(list(_PRIOR_WEIGHTS.values()), float), np.array(_
 def train_extractor(
     pages: DataFrame, label: str | None = None, max_pages: int = 300, max_page_bytes: int = 200_000
 ) -> TreeModel:
-    """Fit the model to a fixed sample of at most ``max_pages`` pages of up to ``max_page_bytes``.
+    """Fit the model to a fixed sample of at most ``max_pages`` distinct pages of up to ``max_page_bytes``.
 
     ``label`` names a column with each page's true main text. Without one, the pages that mark their
     text with ``<article>`` or ``<main>`` label themselves. Each is also shown with all such marks
@@ -62,7 +63,7 @@ def train_extractor(
     is_labelled = F.isnotnull(label) if label else html.rlike(r"(?i)<(article|main)[\s>]")
     examples = pages.where(is_labelled & (F.octet_length(html) <= max_page_bytes))
     examples = examples.select(*(utf8_bytes(name).alias(name) for name in ("html", label) if name))
-    sample = examples.withColumn("_draw", F.xxhash64(html)).orderBy("_draw").limit(max_pages).collect()
+    sample = sorted(hash_sample(examples, max_pages).distinct().collect())
     if not sample:
         return UNTRAINED
 
