@@ -36,16 +36,17 @@ DEFAULT_RULES = AlertRules()
 
 
 def detect_alerts(
-    readings: Readings, pairs: DataFrame, rules: AlertRules = DEFAULT_RULES
+    readings: Readings, pairs: DataFrame, rules: AlertRules = DEFAULT_RULES, sizes: DataFrame | None = None
 ) -> DataFrame:
     """The alerts of comparing each of ``pairs`` with its ``prev_poll_id``.
 
-    ``readings`` must hold the snapshots of both polls. The result has ``ALERT_SCHEMA``.
+    ``readings`` must hold the snapshots of both polls. The result has ``ALERT_SCHEMA``. ``sizes``, a
+    ``count`` of the member rows of each poll, spares counting them here.
     """
     pairs = pairs.select(*PAIR, "polled_at")
     changes = []
     if readings.members is not None:
-        digests = digest_members(readings.members, pairs, rules.max_names)
+        digests = digest_members(readings.members, pairs, rules.max_names, sizes)
         if rules.max_names is not None:
             digests = digests.withColumn("names", names_and_rest(F.col("names"), F.col("unnamed")))
         changes.append(digests.withColumns({"subject": F.lit(""), "about": F.col("scope")}))

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.feeds import INSTALLS, POLL
-from feedtide.functions.json_values import json_counter, json_field
+from feedtide.functions.json_values import is_too_large, json_counter, json_field
+from feedtide.functions.text import url_file_name
 from feedtide.operators.counters import compare_installs
 from feedtide.operators.frames import union_all, with_column_once
 from feedtide.operators.polls import successful
-from feedtide.sources.readings import ASSET_LIST, member_columns, of_polls, to_readings
+from feedtide.session import checkpoint, run_together
+from feedtide.sources.readings import ASSET_LIST, Readings, member_columns, of_polls, sum_assets, to_readings
+from feedtide.sources.tables import JSON_COLUMNS
+
+NULL_DIFFERENCE = "null_difference"
+
+# The tables whose faults show only once their JSON is parsed.
+_PARSED_FOR_FAULTS = ("fork_rows", "release_rows")
 
 
 def stray_rows(rows: DataFrame, polls: DataFrame) -> DataFrame:
@@ -22,50 +31,77 @@ def stray_rows(rows: DataFrame, polls: DataFrame) -> DataFrame:
     return matched.where(~F.col("ok").eqNullSafe(True)).withColumn("reason", reason).drop("ok")
 
 
-def unreadable_items(
-    items: Mapping[str, DataFrame], polls: DataFrame, pairs: DataFrame
-) -> DataFrame:
-    """What the snapshots of ``polls`` hold that cannot be compared, with the items' own columns.
+def faulty_items(items: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Per row table, the items that cannot be compared, with their own columns.
 
-    The reasons are ``null_key`` for a member, ``bad_release`` for a release without an asset
-    array, ``bad_asset`` for one with assets that lack a URL or count, and ``null_difference`` for
-    an install poll among ``pairs`` that cannot be compared with its predecessor.
+    The reasons are ``null_key`` for a member, ``bad_release`` for a release without an asset array,
+    ``bad_asset`` for one with assets that lack a URL or count, and ``too_large`` for JSON that is whole
+    but beyond what Spark can parse.
     """
-    rejects = []
-    for table, rows in items.items():
-        if table == "formula_rows":
-            rejects.append(_null_differences(rows, pairs))
-        else:
-            faulty = _faulty_releases(rows) if table == "release_rows" else _keyless(table, rows)
-            rejects.append(faulty.drop("document"))
-    return of_polls(successful(polls))(union_all(rejects, fill_missing=True))
+    return [_faults(table, rows) for table, rows in items.items() if table != "formula_rows"]
+
+
+def null_differences(counters: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The install polls among ``pairs`` that cannot be compared with their predecessors."""
+    is_install = F.col("feed") == INSTALLS
+    malformed = compare_installs(counters.where(is_install), pairs.where(is_install)).where(F.isnull("largest"))
+    return malformed.select(*POLL, *_fault(F.lit(NULL_DIFFERENCE)))
 
 
-def _keyless(table: str, rows: DataFrame) -> DataFrame:
+def screen_items(items: Mapping[str, DataFrame], polls: DataFrame, pairs: DataFrame) -> tuple[Readings, DataFrame]:
+    """The readings of ``items``, and the rejects among the snapshots of ``polls``.
+
+    JSON that both need is parsed once, into a narrow checkpoint that keeps only faulty items whole.
+    """
+    screened = run_together(polls.sparkSession, *(partial(_screen, *item, pairs) for item in items.items()))
+    readings, rejects = zip(*screened)
+    return reduce(Readings.union, readings), of_polls(successful(polls))(union_all(rejects, fill_missing=True))
+
+
+def _screen(table: str, rows: DataFrame, pairs: DataFrame) -> tuple[Readings, DataFrame]:
+    if table == "formula_rows":
+        counters = checkpoint(to_readings({table: rows}).counters)
+        return Readings(counters=counters), null_differences(counters, pairs)
+    if table not in _PARSED_FOR_FAULTS:
+        return to_readings({table: rows}), _faults(table, rows)
+    parsed = checkpoint(_parsed(table, rows))
+    if table == "fork_rows":
+        readings = Readings(members=parsed.select(*POLL, "read", "read").toDF(*POLL, "member_key", "actor"))
+    else:
+        readings = Readings(counters=sum_assets(parsed.select(*POLL, F.inline("read"))).drop("files"))
+    return readings, _unwrapped_faults(parsed)
+
+
+def _faults(table: str, rows: DataFrame) -> DataFrame:
+    if table in _PARSED_FOR_FAULTS:
+        return _unwrapped_faults(_parsed(table, rows))
     key, _ = member_columns(table)
-    return rows.where(key.isNull()).withColumns(_fault(F.lit("null_key")))
+    return rows.where(key.isNull()).drop("document").select("*", *_fault(F.lit("null_key")))
+
 
+def _parsed(table: str, rows: DataFrame) -> DataFrame:
+    """Per fork or release, the key or assets that were ``read``, and as ``fault`` any faulty item."""
+    if table == "fork_rows":
+        read, _ = member_columns(table)
+        count, reason = F.isnull("read").cast("int"), F.lit("null_key")
+    else:
+        read = F.transform(json_field("document", data_type=ASSET_LIST), _read_asset)
+        bad = F.filter("read", lambda asset: asset["asset_name"].isNull() | asset["download_count"].isNull())
+        count = F.coalesce(F.array_size(bad), F.lit(1))
+        reason = F.when(F.isnull("read"), "bad_release").otherwise("bad_asset")
+    reason = F.when(is_too_large(JSON_COLUMNS[table]), "too_large").otherwise(reason)
+    fault = F.when(count > 0, F.struct(*rows.drop("document").columns, *_fault(reason, count)))
+    return with_column_once(rows, "read", read).select(*POLL, "read", fault.alias("fault"))
 
-def _faulty_releases(releases: DataFrame) -> DataFrame:
-    def is_bad(asset: Column) -> Column:
-        return asset["browser_download_url"].isNull() | json_counter(asset["download_count"]).isNull()
 
-    bad_assets = F.array_size(F.filter(json_field("document", data_type=ASSET_LIST), is_bad))
-    reason = F.when(F.isnull("bad_assets"), "bad_release").otherwise("bad_asset")
-    return (
-        with_column_once(releases, "bad_assets", bad_assets)
-        .where(~F.col("bad_assets").eqNullSafe(0))
-        .withColumns(_fault(reason, F.coalesce("bad_assets", F.lit(1))))
-        .drop("bad_assets")
-    )
+def _read_asset(asset: Column) -> Column:
+    name, count = url_file_name(asset["browser_download_url"]), json_counter(asset["download_count"])
+    return F.struct(name.alias("asset_name"), count.alias("download_count"))
 
 
-def _null_differences(formulas: DataFrame, pairs: DataFrame) -> DataFrame:
-    counters = to_readings({"formula_rows": formulas}).counters
-    compared = compare_installs(counters, pairs.where(F.col("feed") == INSTALLS))
-    malformed = compared.where(F.isnull("largest")).select(*POLL)
-    return malformed.withColumns(_fault(F.lit("null_difference")))
+def _unwrapped_faults(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnotnull("fault")).select("fault.*")
 
 
-def _fault(reason: Column, count: Column | int = 1) -> dict[str, Column]:
-    return {"reason": reason, "n": F.lit(count).cast("bigint")}
+def _fault(reason: Column, count: Column | int = 1) -> tuple[Column, Column]:
+    return reason.alias("reason"), F.lit(count).cast("bigint").alias("n")

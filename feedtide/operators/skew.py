@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,29 @@ def join_side(keys: DataFrame) -> DataFrame:
     return broadcast_if_few(checkpoint(keys))
 
 
+def of_keys(keys: DataFrame, count: int | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows which match one of the stored ``keys``, and shuffles hardly any other.
+
+    Few keys are broadcast. More are folded into a Bloom filter, a table of 512-bit blocks that is small
+    enough to broadcast, and only the rows that pass it go on to the exact join.
+    """
+    count = keys.count() if count is None else count
+    max_rows = size_limit(keys.sparkSession, "maxBroadcastRows")
+    if count <= max_rows or max_rows == 0:
+        return lambda rows: rows.join(broadcast_if_few(keys, count), keys.columns, "left_semi")
+
+    hashed = F.xxhash64(*keys.columns)
+    block = F.pmod(F.shiftright(hashed, 32), F.lit(min(max_rows, count // 32 + 1)))
+    word = F.shiftright(hashed, 18).bitwiseAND(7).cast("int")
+    mask = F.lit(0)
+    for bit in (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)):
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    words = F.array(*(F.bit_or(F.when(word == number, mask)) for number in range(8)))
+    blocks = F.broadcast(checkpoint(keys.groupBy(block.alias("_block")).agg(words.alias("_words"))))
+    may_match = (block == F.col("_block")) & (F.col("_words")[word].bitwiseAND(mask) == mask)
+    return lambda rows: rows.join(blocks, may_match, "left_semi").join(keys, keys.columns, "left_semi")
+
+
 def groups_over(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
     """The ``keys`` and ``count`` of the groups that have more than ``max_rows`` rows."""
     return rows.groupBy(*keys).count().where(F.col("count") > max_rows)

@@ -9,10 +9,9 @@ from feedtide.feeds import ALERT, POLL, SERIES
 from feedtide.operators.alerts import detect_alerts
 from feedtide.operators.polls import both_polls, poll_timeline, successful
 from feedtide.operators.running import highest_before, with_running
-from feedtide.operators.skew import broadcast_if_few
 from feedtide.session import checkpoint, run_together
 from feedtide.sinks.tables import Workspace
-from feedtide.sources.readings import of_polls, read_readings
+from feedtide.sources.readings import of_chosen_polls, of_polls, read_readings
 from feedtide.sources.tables import Tables
 
 
@@ -32,7 +31,7 @@ def late_poll_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
         return workspace.write("alerts", detect_alerts(read_readings(tables), pairs))
 
     def compare_again() -> DataFrame:
-        readings = read_readings(tables, keep=of_polls(broadcast_if_few(both_polls(affected))))
+        readings = read_readings(tables, keep=of_chosen_polls(both_polls(affected)))
         return checkpoint(detect_alerts(readings, affected))
 
     alerts, revised = run_together(spark, write_live_alerts, compare_again)

@@ -29,13 +29,26 @@ from feedtide.operators.frames import union_all, zero_filled
 from feedtide.operators.members import digest_members
 from feedtide.operators.notify import build_log, build_outbox
 from feedtide.operators.polls import first_polls, latest_polls, pair_polls, successful
-from feedtide.operators.rejects import stray_rows, unreadable_items
-from feedtide.operators.skew import broadcast_if_few, lookup
-from feedtide.operators.watch_list import VALID, check_settings, filter_scope, watched_series
+from feedtide.operators.rejects import screen_items, stray_rows
+from feedtide.operators.skew import lookup
+from feedtide.operators.watch_list import (
+    VALID,
+    check_settings,
+    invalid_projects,
+    of_watched_series,
+    watched_series,
+)
 from feedtide.session import checkpoint, run_together
 from feedtide.sinks.state import SnapshotState
 from feedtide.sinks.tables import Workspace
-from feedtide.sources.readings import of_polls, read_items, read_members, read_polls, read_readings
+from feedtide.sources.readings import (
+    RowFilter,
+    of_chosen_polls,
+    read_items,
+    read_members,
+    read_polls,
+    read_readings,
+)
 from feedtide.sources.tables import Tables
 
 DIGEST_NAMES = 10
@@ -93,14 +106,14 @@ def monitor_feed(
     tables = Tables(spark, data_dir)
     workspace = Workspace(spark, out_dir).child(feed)
     polls = read_polls(tables, [feed])
-    pairs = pair_polls(polls)
-    alerts, *_ = run_together(
-        spark,
-        lambda: workspace.write("alerts", detect_alerts(read_readings(tables, [feed]), pairs, rules)),
-        lambda: workspace.write("rejects", unreadable_items(read_items(tables, [feed]), polls, pairs)),
-        lambda: SnapshotState(workspace).replace(tables, latest_polls(polls), [feed]),
-    )
-    return alerts
+
+    def write_findings() -> DataFrame:
+        pairs = pair_polls(polls)
+        readings, rejects = screen_items(read_items(tables, [feed]), polls, pairs)
+        return workspace.write_all({"alerts": detect_alerts(readings, pairs, rules), "rejects": rejects})["alerts"]
+
+    state = SnapshotState(workspace)
+    return run_together(spark, write_findings, lambda: state.replace(tables, latest_polls(polls), [feed]))[0]
 
 
 def all_alerts(
@@ -112,23 +125,23 @@ def all_alerts(
     """Run all seven monitors for every polled scope and write ``alerts`` and ``rejects``.
 
     Rows that belong to no snapshot are entered in ``rejects`` as one count per poll, which spares
-    a join of all rows with the manifest.
+    a join of all rows with the manifest. The same counts tell which snapshots are oversized.
     """
     tables = Tables(spark, data_dir)
     workspace = Workspace(spark, out_dir)
     polls = tables["polls"]
     pairs = pair_polls(polls)
-
-    def write_rejects() -> None:
-        row_polls = union_all(tables[name].select(*POLL) for name in ROW_TABLES)
-        strays = stray_rows(row_polls.groupBy(*POLL).agg(F.count("*").alias("n")), polls)
-        unreadable = unreadable_items(read_items(tables, ALL_FEEDS), polls, pairs)
-        workspace.write("rejects", union_all([unreadable, strays], fill_missing=True))
-
+    row_polls = union_all(tables[name].select(*POLL) for name in ROW_TABLES)
+    sizes, (readings, unreadable) = run_together(
+        spark,
+        lambda: checkpoint(row_polls.groupBy(*POLL).count()),
+        lambda: screen_items(read_items(tables, ALL_FEEDS), polls, pairs),
+    )
+    rejects = unreadable.unionByName(stray_rows(sizes.withColumnRenamed("count", "n"), polls), True)
     alerts, _ = run_together(
         spark,
-        lambda: workspace.write("alerts", detect_alerts(read_readings(tables), pairs, rules)),
-        write_rejects,
+        lambda: workspace.write("alerts", detect_alerts(readings, pairs, rules, sizes)),
+        lambda: workspace.write("rejects", rejects),
     )
     return alerts
 
@@ -164,19 +177,18 @@ def monitor_watch_list(
     """
     tables = Tables(spark, data_dir)
     workspace = Workspace(spark, out_dir)
-    invalid = check_settings(tables["projects"]).where(F.col("status") != VALID)
-    watched = watched_series(tables["projects"])
-    polls = checkpoint(filter_scope(successful(tables["polls"]), watched))
+    watched = of_watched_series(tables["projects"])
+    polls = checkpoint(watched(successful(tables["polls"])))
 
     def write_opening_figures() -> None:
         first = checkpoint(first_polls(polls))
-        baselines = read_readings(tables, keep=of_polls(broadcast_if_few(first)))
+        baselines = read_readings(tables, keep=of_chosen_polls(first))
         workspace.write("baseline_report", snapshot_figures(baselines, first))
 
     alerts, *_ = run_together(
         spark,
-        lambda: workspace.write("alerts", history_alerts(tables, polls, rules)),
-        lambda: workspace.write("invalid_projects", invalid),
+        lambda: workspace.write("alerts", history_alerts(tables, polls, rules, keep=watched)),
+        lambda: workspace.write("invalid_projects", invalid_projects(tables["projects"])),
         write_opening_figures,
     )
     routes = tables["routes"]
@@ -184,7 +196,7 @@ def monitor_watch_list(
         {"alert_log": build_log(alerts, routes), "outbox": build_outbox(alerts, routes)}
     )
     SnapshotState(workspace).replace(tables, latest_polls(polls))
-    return _run_summary(watched, polls, alerts)
+    return _run_summary(watched_series(tables["projects"]), polls, alerts)
 
 
 def capped_digests(spark: SparkSession, data_dir: str, max_names: int = DIGEST_NAMES) -> DataFrame:
@@ -196,18 +208,24 @@ def capped_digests(spark: SparkSession, data_dir: str, max_names: int = DIGEST_N
 
 
 def history_alerts(
-    tables: Tables, polls: DataFrame | None = None, rules: AlertRules = DEFAULT_RULES
+    tables: Tables,
+    polls: DataFrame | None = None,
+    rules: AlertRules = DEFAULT_RULES,
+    keep: RowFilter | None = None,
 ) -> DataFrame:
-    """The alerts that ``polls``, by default all stored ones, raise among themselves. Unwritten."""
+    """The alerts that ``polls``, by default all stored ones, raise among themselves. Unwritten.
+
+    ``keep`` can drop the rows of other series before they are parsed.
+    """
     pairs = pair_polls(tables["polls"] if polls is None else polls)
-    return detect_alerts(read_readings(tables), pairs, rules)
+    return detect_alerts(read_readings(tables, keep=keep), pairs, rules)
 
 
 def _run_summary(watched: DataFrame, polls: DataFrame, alerts: DataFrame) -> DataFrame:
     polled = polls.groupBy(*SERIES).agg(F.count("*").alias("ok_polls"))
     raised = alerts.groupBy(*SERIES).agg(
         F.count("*").alias("alerts"),
-        F.sum("new_count").alias("new_sum"),
+        F.try_sum("new_count").alias("new_sum"),
         F.max_by("message", F.struct("poll_id", "subject")).alias("last_message"),
     )
     summary = lookup(watched, polled.join(raised, SERIES, "left"), SERIES, "left")

@@ -19,19 +19,20 @@ from feedtide.feeds import (
     ROW_TABLES,
     STARGAZERS,
     WATCHERS,
-    tables_of,
 )
 from feedtide.operators.frames import union_all
-from feedtide.operators.polls import pair_polls
-from feedtide.operators.rejects import stray_rows, unreadable_items
+from feedtide.operators.polls import pair_polls, successful
+from feedtide.operators.rejects import screen_items, stray_rows
 from feedtide.session import checkpoint, run_together
 from feedtide.sinks.tables import Workspace
 from feedtide.sources.pages import (
-    as_stored_rows,
+    LANDED_RUN_ID,
+    MANIFEST_SCHEMA,
     complete_pages,
     kept_pages,
     landed_polls,
     page_items,
+    stored_rows,
 )
 from feedtide.sources.readings import (
     INSTALL_METRICS,
@@ -41,25 +42,34 @@ from feedtide.sources.readings import (
     read_items,
     read_polls,
 )
-from feedtide.sources.tables import Tables
+from feedtide.sources.tables import SCHEMAS, Tables, columns_of
 
 
 def ingest_raw_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the complete landed polls into the five row tables, and return the ``manifest``.
+    """Add the complete landed polls to ``polls`` and the five row tables, and return the ``manifest``.
 
-    All pages of the other polls go to ``quarantine`` with the reason. The manifest is written
-    last: a poll that it calls complete has all its rows stored, even if there are none.
+    Runs accumulate in ``out_dir``, which serves any batch job as its input folder. A poll that the
+    manifest already calls complete is skipped. The pages of the incomplete polls go to ``quarantine``
+    with the reason, until a later landing has the poll again. The manifest is written last: a poll that
+    it calls complete has all its rows stored, and a run that is cut off replaces what it had added.
     """
-    raw_pages = Tables(spark, data_dir)["raw_pages"]
     workspace = Workspace(spark, out_dir)
-    polls = checkpoint(landed_polls(raw_pages))
+    manifest = workspace.table("manifest", MANIFEST_SCHEMA)
+    quarantine = workspace.table("quarantine", f"{SCHEMAS['raw_pages']}, reason string")
+    version, known = manifest.next_version(), manifest.read()
+    raw_pages = Tables(spark, data_dir)["raw_pages"]
+    polls = checkpoint(landed_polls(raw_pages).join(successful(known), POLL, "left_anti"))
+
     reasons = polls.where(~F.col("ok")).select(*POLL, F.col("status").alias("reason"))
+    held = quarantine.read(version - 1).join(polls, POLL, "left_anti").unionByName(raw_pages.join(reasons, POLL))
     loads = [
-        partial(workspace.write, table, as_stored_rows(table, items), partition_by=["feed"])
-        for table, items in page_items(checkpoint(kept_pages(raw_pages, polls))).items()
+        partial(workspace.table(table).append, rows, version, partition_by=["feed"])
+        for table, rows in stored_rows(checkpoint(kept_pages(raw_pages, polls))).items()
     ]
-    run_together(spark, *loads, partial(workspace.write, "quarantine", raw_pages.join(reasons, POLL)))
-    return workspace.write("manifest", polls).select(
+    run_together(spark, *loads, partial(quarantine.write, held, version))
+    loaded = successful(polls).withColumn("run_id", F.lit(LANDED_RUN_ID).cast("bigint"))
+    workspace.table("polls").append(loaded.select(*columns_of("polls")), version)
+    return manifest.write(known.join(polls, POLL, "left_anti").unionByName(polls), version).select(
         "feed", "scope", "poll_id", "status", "pages", "copies", "items", "landed_at"
     )
 
@@ -135,8 +145,8 @@ def scan_formula(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """One feed's landed items in the schema of its row table, to query them before ingestion."""
-    (table,) = tables_of([feed])
-    return as_stored_rows(table, _landed_items(spark, data_dir, feed))
+    (rows,) = stored_rows(complete_pages(Tables(spark, data_dir)["raw_pages"], [feed]), [feed]).values()
+    return rows
 
 
 def malformed_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,7 +156,7 @@ def malformed_readings(spark: SparkSession, data_dir: str, out_dir: str | None =
     all_rows = union_all((tables[name] for name in ROW_TABLES), fill_missing=True)
     strays = stray_rows(all_rows, polls).withColumn("n", F.lit(1).cast("bigint"))
     install_pairs = pair_polls(read_polls(tables, [INSTALLS]))
-    unreadable = unreadable_items(read_items(tables, ALL_FEEDS), polls, install_pairs)
+    _, unreadable = screen_items(read_items(tables, ALL_FEEDS), polls, install_pairs)
     rejects = Workspace(spark, out_dir).write("rejects", strays.unionByName(unreadable, True))
     return rejects.groupBy("feed", "scope", "poll_id", "reason").agg(F.sum("n").alias("n"))
 

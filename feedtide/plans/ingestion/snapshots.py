@@ -11,24 +11,27 @@ from pyspark.sql import functions as F
 
 from feedtide.feeds import ALL_FEEDS, COUNTER_FEEDS, MEMBER_FEEDS, POLL
 from feedtide.functions.times import moment
-from feedtide.operators.alerts import DEFAULT_RULES, AlertRules, counter_figures, detect_alerts
+from feedtide.operators.alerts import DEFAULT_RULES, AlertRules, counter_figures
 from feedtide.operators.polls import (
     LATE,
     beyond_cursor,
+    both_polls,
     latest_polls,
     startup_polls,
     successful,
     with_predecessors,
 )
-from feedtide.operators.skew import broadcast_if_few, join_side
+from feedtide.operators.watch_list import of_watched_series
 from feedtide.session import checkpoint, run_together
+from feedtide.sinks.reports import PollBatch, Reporter
 from feedtide.sinks.state import SnapshotState
 from feedtide.sinks.tables import Workspace
 from feedtide.sources.pages import complete_pages, kept_pages, landed_polls, page_items
 from feedtide.sources.readings import (
     Readings,
+    RowFilter,
     keyed,
-    of_polls,
+    of_chosen_polls,
     read_members,
     read_polls,
     read_readings,
@@ -43,16 +46,15 @@ _MEMBER_COLUMNS = ["feed", "scope", "poll_id", "member_key", "actor"]
 
 @dataclass(frozen=True)
 class StagedPolls:
-    """Complete landed polls that are ahead of a state, and their readings, parsed once."""
+    """The ``polls`` that are ahead of a state, stored or ``is_landed``, and the landed ``pages``.
+
+    ``readings`` are the staged snapshots of those polls, among all that the state holds.
+    """
 
     polls: DataFrame
+    pages: DataFrame
     readings: Readings
 
-    def newest(self) -> tuple[DataFrame, Readings]:
-        """The newest staged poll of each series, and their snapshots."""
-        polls = latest_polls(self.polls)
-        return polls, self.readings.of_polls(polls)
-
 
 def snapshot_create(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store as ``member_baseline`` what each series' current collector read when it started."""
@@ -97,7 +99,7 @@ def snapshot_read(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
     """Each series' members as known at ``as_of``: from the newest poll that had landed by then."""
     tables = Tables(spark, data_dir)
     known = latest_polls(read_polls(tables, MEMBER_FEEDS).where(F.col("landed_at") < moment(as_of)))
-    members = keyed(read_members(tables, keep=of_polls(join_side(known))))
+    members = keyed(read_members(tables, keep=of_chosen_polls(checkpoint(known))))
     return (
         members.groupBy(*POLL, "member_key")
         .agg(F.min("actor").alias("actor"), F.count("*").alias("copies"))
@@ -110,64 +112,65 @@ def monitor_cycle(
     data_dir: str,
     out_dir: str | None = None,
     rules: AlertRules = DEFAULT_RULES,
+    watch_list: bool = False,
+    full_report: bool = False,
 ) -> DataFrame:
     """Compare the newly landed polls with the ``state``, add their ``alerts``, then advance it.
 
     Returns this cycle's alerts, so a second run over the same pages returns none. A cycle that is
     cut off before the state advances is redone in full and replaces the alerts that it wrote.
+
+    With ``watch_list``, only the series of valid projects are read. With ``full_report``, the cycle also
+    adds to ``alert_log``, ``outbox``, ``opening_figures`` and ``rejects``.
     """
-    workspace = Workspace(spark, out_dir)
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
     state = SnapshotState(workspace)
-    staged = stage_landed_polls(Tables(spark, data_dir), workspace, state)
-    previous = F.coalesce("prev_poll_id", "cursor_poll_id")
-    pairs = with_predecessors(staged.polls).withColumn("prev_poll_id", previous)
-    pairs = pairs.where(F.isnotnull("prev_poll_id"))
-    readings = staged.readings.union(state.snapshots(staged.polls))
-
-    def write_alerts() -> DataFrame:
-        alerts = detect_alerts(readings, pairs, rules)
-        return workspace.table("alerts").write(alerts, state.next_version())
+    watched = of_watched_series(tables["projects"]) if watch_list else lambda rows: rows
+    staged = stage_landed_polls(tables, workspace, state, watched=watched)
 
-    return state.advance(*staged.newest(), after=write_alerts).drop("alert_id", "polled_at")
+    previous = F.coalesce("prev_poll_id", "cursor_poll_id")
+    polls = checkpoint(with_predecessors(staged.polls).withColumn("prev_poll_id", previous))
+    is_compared = F.col("is_landed") & F.isnotnull("prev_poll_id")
+    readings = staged.readings.filtered(of_chosen_polls(both_polls(polls)))
+    items = page_items(staged.pages, with_json=True)
+    batch = PollBatch(state.next_version(), polls.where(~is_compared), polls.where(is_compared), items, readings)
+    alerts = Reporter(tables, workspace, rules, notify=full_report, audit=full_report)(batch)
+    state.commit(polls)
+    return alerts.drop("alert_id", "polled_at")
 
 
 def stage_landed_polls(
-    tables: Tables, workspace: Workspace, state: SnapshotState, feeds: Sequence[str] = ALL_FEEDS
+    tables: Tables,
+    workspace: Workspace,
+    state: SnapshotState,
+    feeds: Sequence[str] = ALL_FEEDS,
+    watched: RowFilter = lambda rows: rows,
 ) -> StagedPolls:
-    """Freeze the landed polls that would advance ``state``, so that all later steps see the same.
+    """Stage the polls that would advance ``state``, so that all later steps see the same readings.
 
-    A new state first receives the latest stored snapshots. Incomplete polls, and those that the
-    state has passed, go to ``skipped_polls`` with the reason.
+    These are each series' latest stored poll, if the state is behind it, and the complete landed polls
+    beyond both. The other landed polls go to ``skipped_polls`` with the reason.
     """
-    raw_pages = tables["raw_pages"].where(F.col("feed").isin(*feeds))
-
-    def seed_state() -> None:
-        if state.next_version() == 0:
-            state.replace(tables, latest_polls(read_polls(tables, feeds)), feeds)
+    raw_pages = watched(tables["raw_pages"].where(F.col("feed").isin(*feeds)))
+    stored = state.behind(watched(read_polls(tables, feeds)))
+    landed = checkpoint(beyond_cursor(landed_polls(raw_pages), state.cursor(stored)))
+    is_accepted = F.col("ok") & F.col("is_newer")
+    pages = checkpoint(kept_pages(raw_pages, landed.where(is_accepted)))
 
-    landed, _ = run_together(tables.spark, lambda: checkpoint(landed_polls(raw_pages)), seed_state)
-    polls = checkpoint(beyond_cursor(landed, state.cursor()))
-    accepted = F.col("ok") & F.col("is_newer")
+    fresh = to_readings(page_items(pages, feeds)).union(read_readings(tables, feeds, of_chosen_polls(stored)))
     reason = F.when(F.col("ok"), LATE).otherwise(F.col("status")).alias("reason")
-    pages = checkpoint(kept_pages(raw_pages, polls.where(accepted)))
-    parts = to_readings(page_items(pages, feeds)).parts()
-    written = workspace.write_all(
-        {
-            "skipped_polls": polls.where(~accepted).select(*POLL, reason),
-            **{f"staged_{shape}": rows for shape, rows in parts.items()},
-        }
+    readings, _ = run_together(
+        tables.spark,
+        lambda: state.stage(fresh),
+        lambda: workspace.write("skipped_polls", landed.where(~is_accepted).select(*POLL, reason)),
     )
-    readings = Readings(**{shape: written[f"staged_{shape}"] for shape in parts})
-    return StagedPolls(polls.where(accepted), readings)
+    accepted = landed.where(is_accepted).withColumn("is_landed", F.lit(True))
+    stored = stored.withColumns({"ok": F.lit(True), "is_landed": F.lit(False)})
+    return StagedPolls(accepted.unionByName(stored, allowMissingColumns=True), pages, readings)
 
 
 def _refresh(tables: Tables, workspace: Workspace, feeds: Sequence[str]) -> SnapshotState:
     """Advance a workspace's state to the newest poll of each series, stored or landed."""
     state = SnapshotState(workspace)
-    if state.next_version() > 0:
-        stored = latest_polls(read_polls(tables, feeds))
-        newer = checkpoint(beyond_cursor(stored, state.cursor()).where("is_newer").select(*POLL))
-        if not newer.isEmpty():
-            state.advance(newer, read_readings(tables, feeds, keep=of_polls(broadcast_if_few(newer))))
-    state.advance(*stage_landed_polls(tables, workspace, state, feeds).newest())
+    state.commit(stage_landed_polls(tables, workspace, state, feeds).polls)
     return state

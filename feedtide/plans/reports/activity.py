@@ -25,10 +25,10 @@ from feedtide.operators.frames import union_all
 from feedtide.operators.members import snapshot_sizes
 from feedtide.operators.polls import closing_polls, latest_polls, number_polls, pair_polls
 from feedtide.operators.running import exact_median
-from feedtide.operators.skew import broadcast_if_few, lookup
+from feedtide.operators.skew import lookup
 from feedtide.operators.watch_list import project_series
 from feedtide.session import checkpoint
-from feedtide.sources.readings import of_polls, read_feed, read_members, read_polls, read_readings
+from feedtide.sources.readings import of_chosen_polls, read_feed, read_members, read_polls, read_readings
 from feedtide.sources.tables import Tables
 
 GAIN_DAYS = 7
@@ -51,7 +51,7 @@ def project_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every project's latest figure of each feed, side by side; null for a feed never read."""
     tables = Tables(spark, data_dir)
     latest = checkpoint(latest_polls(read_polls(tables)))
-    readings = read_readings(tables, keep=of_polls(broadcast_if_few(latest)))
+    readings = read_readings(tables, keep=of_chosen_polls(latest))
     is_install = F.col("feed") == INSTALLS
     terms = [
         # A snapshot without rows counts 0, but an install count that was not read is unknown.
@@ -62,7 +62,7 @@ def project_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = (
         union_all(rows.select(*SERIES, "value") for rows in terms)
         .groupBy(*SERIES)
-        .agg(F.sum("value").alias("value"))
+        .agg(F.try_sum("value").alias("value"))
     )
     projects = tables["projects"].select(
         "project_id",
@@ -107,7 +107,7 @@ def owner_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = (
         _daily_alerts(Tables(spark, data_dir))
         .groupBy(*SERIES, "day")
-        .agg(F.count("*").alias("alerts"), F.sum("new_count").alias("new_sum"))
+        .agg(F.count("*").alias("alerts"), F.try_sum("new_count").alias("new_sum"))
         .withColumn("owner", scope_owner("scope"))
     )
     levels = ["feed", "owner", "scope"]

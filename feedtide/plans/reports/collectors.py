@@ -10,10 +10,10 @@ from feedtide.functions.times import MICROS_PER_SECOND, micros_between
 from feedtide.operators.alerts import count_alerts
 from feedtide.operators.frames import zero_filled
 from feedtide.operators.polls import both_polls, poll_timeline, successful
-from feedtide.operators.skew import broadcast_if_few, lookup
+from feedtide.operators.skew import lookup
 from feedtide.operators.watch_list import filter_scope, watched_series
 from feedtide.session import checkpoint
-from feedtide.sources.readings import of_polls, read_readings
+from feedtide.sources.readings import of_chosen_polls, read_readings
 from feedtide.sources.tables import Tables
 
 # A feed is stale after this many of its polling intervals without a successful poll.
@@ -84,9 +84,9 @@ def missed_by_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("restarted")
         .select(*PAIR, "gap_micros")
     )
-    readings = read_readings(tables, keep=of_polls(broadcast_if_few(both_polls(restarts))))
+    readings = read_readings(tables, keep=of_chosen_polls(both_polls(restarts)))
     losses = count_alerts(readings, restarts.drop("gap_micros")).groupBy(*POLL).agg(
-        F.count("*").alias("lost_alerts"), F.sum("new_count").alias("lost_count")
+        F.count("*").alias("lost_alerts"), F.try_sum("new_count").alias("lost_count")
     )
     return zero_filled(restarts.join(losses, POLL, "left"), "lost_alerts", "lost_count").select(
         "feed", "scope", "poll_id", "gap_micros", "lost_alerts", "lost_count"

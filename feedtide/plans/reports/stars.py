@@ -18,9 +18,9 @@ from feedtide.operators.polls import (
     successful,
     with_predecessors,
 )
-from feedtide.operators.skew import broadcast_if_few, lookup
+from feedtide.operators.skew import lookup
 from feedtide.session import checkpoint
-from feedtide.sources.readings import keyed, of_polls, read_members, read_polls
+from feedtide.sources.readings import keyed, of_chosen_polls, read_members, read_polls
 from feedtide.sources.tables import Tables
 
 TREND_DAYS = 7
@@ -139,7 +139,7 @@ def follower_star_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     latest = checkpoint(latest_polls(read_polls(tables, LOGIN_FEEDS)))
     ties = checkpoint(
-        keyed(read_members(tables, LOGIN_FEEDS, keep=of_polls(broadcast_if_few(latest))))
+        keyed(read_members(tables, LOGIN_FEEDS, keep=of_chosen_polls(latest)))
         .groupBy("member_key", "scope")
         .agg(*(F.bool_or(F.col("feed") == feed).alias(feed) for feed in LOGIN_FEEDS))
     )

@@ -1,106 +1,113 @@
 """The durable state of the monitors: the last accepted snapshot of every series.
 
-The ``cursor`` table names each series' last accepted poll, also when its snapshot is empty, and
-the version of the ``members`` and ``counters`` tables that holds that snapshot. An advance writes
-the snapshots of the series that moved and no others, then the cursor. Until the cursor is written
-nothing has changed, so a job may be cut off at any point and run again. A run removes the versions
-that it has written itself once they are superseded.
+The ``cursor`` table names each series' last accepted poll, also when its snapshot is empty, and the
+``members`` and ``counters`` tables hold the snapshots. An advance first *stages* the snapshots that it
+has read and then *commits* the series that moved; neither writes anything about the others. Until the
+commit nothing has changed, so a job may be cut off at any point and run again. Every few advances the
+tables are rewritten without what is superseded, so the state does not grow with its age.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.feeds import ALL_FEEDS, POLL, SERIES
 from feedtide.operators.frames import empty_frame
-from feedtide.operators.skew import broadcast_if_few
+from feedtide.operators.polls import beyond_cursor, latest_polls
 from feedtide.session import checkpoint, run_together
 from feedtide.sinks.tables import Workspace
-from feedtide.sources.readings import Readings, keyed, of_polls, read_readings
+from feedtide.sources.readings import Readings, keyed, of_chosen_polls, of_polls, read_readings
 from feedtide.sources.tables import Tables
 
 _POLL = "poll_id bigint, scope string, feed string"
-CURSOR_SCHEMA = f"{_POLL}, run_id bigint, version bigint"
+CURSOR_SCHEMA = f"{_POLL}, run_id bigint"
 SNAPSHOT_SCHEMAS = {
-    "members": f"{_POLL}, member_key string, actor string, version bigint",
-    "counters": f"{_POLL}, metric string, value bigint, version bigint",
+    "members": f"{_POLL}, member_key string, actor string",
+    "counters": f"{_POLL}, metric string, value bigint",
 }
 
-Result = TypeVar("Result")
-
 
 class SnapshotState:
     """The state kept in the folder ``name`` of a workspace."""
 
     def __init__(self, workspace: Workspace, name: str = "state") -> None:
-        folder = workspace.child(name)
+        self._folder = workspace.child(name)
         self._spark = workspace.spark
-        self._cursor = folder.table("cursor", CURSOR_SCHEMA)
-        self._shapes = {shape: folder.table(shape, ddl) for shape, ddl in SNAPSHOT_SCHEMAS.items()}
+        self._cursor = self._folder.table("cursor", CURSOR_SCHEMA)
+        self._shapes = {shape: self._folder.table(shape, ddl) for shape, ddl in SNAPSHOT_SCHEMAS.items()}
 
     def next_version(self) -> int:
         """The number of the next advance; 0 for a new state."""
         return self._cursor.next_version()
 
-    def cursor(self) -> DataFrame:
-        """One row per series: its last accepted poll."""
-        return self._cursor.read()
-
-    def snapshots(
-        self, series: DataFrame | None = None, shapes: Iterable[str] = tuple(SNAPSHOT_SCHEMAS)
-    ) -> Readings:
-        """The stored snapshots, or only those of ``series``. Only versions that hold one are read."""
-        wanted = self.cursor()
-        if series is not None:
-            wanted = checkpoint(wanted.join(series.select(*SERIES).distinct(), SERIES))
-        count, versions = wanted.agg(F.count("*"), F.collect_set("version")).first()
-        wanted = broadcast_if_few(wanted, count)
-        parts = {}
-        for shape in shapes:
-            stored = self._shapes[shape].read_all(versions)
-            parts[shape] = stored.join(wanted, [*POLL, "version"], "left_semi").drop("version")
-        return Readings(**parts)
+    def is_due(self, version: int) -> bool:
+        """Whether a stream still has to make this advance. It may offer its last one again."""
+        expected = self.next_version()
+        if version not in (expected - 1, expected):
+            raise RuntimeError(
+                f"batch {version} arrived, but the state in {self._folder.folder} expects batch "
+                f"{expected}; a stream's checkpoint and state must be kept together"
+            )
+        return version == expected
+
+    def cursor(self, moved: DataFrame | None = None) -> DataFrame:
+        """One row per series: its last accepted poll, or that of the ``moved`` polls if it is later."""
+        if moved is not None:
+            return _newest(self._cursor.read().unionByName(self._as_cursor(moved)))
+        return _newest(self._cursor.read()) if len(self._cursor.live()) > 1 else self._cursor.read()
+
+    def behind(self, polls: DataFrame) -> DataFrame:
+        """The latest successful one of ``polls`` in each series that has not come so far."""
+        latest = beyond_cursor(latest_polls(polls, "run_id"), self.cursor())
+        return checkpoint(latest.where("is_newer").select(*POLL, "run_id"))
+
+    def snapshots(self) -> Readings:
+        """The snapshot of each series' last accepted poll."""
+        committed = self.next_version() - 1
+        held = Readings(**{shape: table.read(committed) for shape, table in self._shapes.items()})
+        return held.filtered(of_polls(self.cursor()))
 
     def replace(self, tables: Tables, polls: DataFrame, feeds: Sequence[str] = ALL_FEEDS) -> None:
         """Forget everything and take the stored snapshots of ``polls``, one per series of ``feeds``."""
-        version = self.next_version()
-        polls = checkpoint(polls)
-        snapshots = read_readings(tables, feeds, keep=of_polls(broadcast_if_few(polls)))
-        self._write_snapshots(snapshots, version)
-        self._write_cursor(polls, empty_frame(self._spark, CURSOR_SCHEMA), version)
-
-    def advance(
-        self, polls: DataFrame, snapshots: Readings, after: Callable[[], Result] = lambda: None
-    ) -> Result:
-        """Replace the snapshots of the series of ``polls`` in full and keep all others.
-
-        The state advances only once ``after`` has succeeded, whose result is returned. The new
-        snapshots are written meanwhile, and stay invisible until then.
+        version, polls = self.next_version(), checkpoint(polls)
+        parts = _storable(read_readings(tables, feeds, keep=of_chosen_polls(polls)))
+        writes = (partial(self._shapes[shape].write, rows, version) for shape, rows in parts.items())
+        run_together(self._spark, *writes)
+        self._cursor.write(self._as_cursor(polls), version)
+
+    def stage(self, snapshots: Readings) -> Readings:
+        """Store the snapshots of polls beyond the cursor, for the next commit.
+
+        Returns them as read back, among the current and some superseded ones. So one reading of the
+        source serves both the comparison and the state.
         """
-        version = self.next_version()
-        result, _ = run_together(self._spark, after, lambda: self._write_snapshots(snapshots, version))
-        self._write_cursor(polls, self.cursor().join(polls, SERIES, "left_anti"), version)
-        return result
-
-    def _write_snapshots(self, snapshots: Readings, version: int) -> None:
-        def write(shape: str, rows: DataFrame) -> None:
-            rows = keyed(rows) if shape == "members" else rows
-            self._shapes[shape].write(rows.withColumn("version", F.lit(version).cast("bigint")), version)
-
-        run_together(self._spark, *(partial(write, *part) for part in snapshots.parts().items()))
-
-    def _write_cursor(self, moved: DataFrame, unchanged: DataFrame, version: int) -> None:
-        moved = moved.withColumn("version", F.lit(version).cast("bigint"))
-        cursor = unchanged.unionByName(moved, allowMissingColumns=True).select(*unchanged.columns)
-        self._cursor.write(cursor, version)
-        # What the cursor before this one needs stays as well, for a reader that is still at it.
-        recent = {version - 1, version}
-        if self._cursor.discard_own(keep=recent):
-            (in_use,) = self._cursor.read_all(recent).agg(F.collect_set("version")).first()
-            for table in self._shapes.values():
-                table.discard_own(keep=set(in_use))
+        version, parts, current = self.next_version(), _storable(snapshots), of_polls(self.cursor())
+        adds = (partial(self._shapes[shape].accumulate, rows, version, current) for shape, rows in parts.items())
+        run_together(self._spark, *adds)
+        return Readings(**{shape: self._shapes[shape].read(version) for shape in parts})
+
+    def commit(self, polls: DataFrame) -> None:
+        """Move each series of the staged ``polls`` to its newest one."""
+        moved = _newest(self._as_cursor(polls))
+
+        def unmoved(earlier: DataFrame) -> DataFrame:
+            return _newest(earlier).join(moved, SERIES, "left_anti").select(*moved.columns)
+
+        self._cursor.accumulate(moved, self.next_version(), unmoved)
+
+    def _as_cursor(self, polls: DataFrame) -> DataFrame:
+        nothing = empty_frame(self._spark, CURSOR_SCHEMA)
+        return nothing.unionByName(polls, allowMissingColumns=True).select(*nothing.columns)
+
+
+def _newest(polls: DataFrame) -> DataFrame:
+    newest = polls.groupBy(*SERIES).agg(F.max("poll_id"), F.max_by("run_id", "poll_id"))
+    return newest.toDF(*SERIES, "poll_id", "run_id").select(*POLL, "run_id")
+
+
+def _storable(snapshots: Readings) -> dict[str, DataFrame]:
+    return {shape: keyed(rows) if shape == "members" else rows for shape, rows in snapshots.parts().items()}

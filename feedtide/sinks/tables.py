@@ -4,26 +4,31 @@
 no job can read the table that it replaces. Here every write goes to a new folder
 ``NAME/VERSION.ATTEMPT`` and counts only once Spark has left its ``_SUCCESS`` marker there.
 
-A table that is replaced as a whole is read at its latest version. A table that grows batch by
-batch is the union of its versions; writing a version again supersedes the earlier attempt, which
-is what makes a replayed batch harmless. A table has one writer at a time.
+A folder's name says which earlier versions it stands for: all of them if it *replaces* the table, none
+if it is *appended*, and some if it merges them. So every table has one way to be read, whichever job
+wrote it. Writing a version again supersedes the earlier attempt, which is what makes a replayed batch
+harmless. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from collections.abc import Container, Iterable, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedtide.operators.frames import empty_frame
 from feedtide.session import run_together, shared_folder
 
-_FOLDER_NAME = re.compile(r"(\d+)\.(\d+)")
+# A table that accumulates batches merges its folders whenever so many of one size have gathered.
+MERGE_EVERY = 8
+
+_FOLDER_NAME = re.compile(r"(\d+)\.(\d+)(?:\.since-(\d+))?")
 
 
 @dataclass(frozen=True)
@@ -35,35 +40,58 @@ class Table:
     schema: str | None = None
     _written: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def versions(self, among: Iterable[int] | None = None) -> dict[int, str]:
-        """The folder of each finished version, oldest first; optionally only of those ``among``."""
-        finished = sorted(self._attempts(among, "/_SUCCESS"))
-        return {version: self._folder(version, attempt) for version, attempt in finished}
+    def versions(self) -> dict[int, str]:
+        """The folder of each finished version, oldest first."""
+        return {folder[0]: self._folder(*folder) for folder in self._folders("*/_SUCCESS")}
+
+    def live(self, upto: float = math.inf, since: int = 0) -> dict[int, str]:
+        """The folders, by version, that together hold the table as it was at version ``upto``."""
+        chain = {}
+        for version, attempt, first in reversed(self._folders("*/_SUCCESS")):
+            if since <= version <= upto:
+                chain[version], upto = self._folder(version, attempt, first), first - 1
+        return dict(reversed(chain.items()))
 
     def next_version(self) -> int:
         """The version that follows the latest finished one."""
         return max(self.versions(), default=-1) + 1
 
-    def write(
-        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Store ``rows`` as ``version``, by default the next one, and return them as read back."""
-        if version is None:
-            version = self.next_version()
-        tried = [attempt for _, attempt in self._attempts([version])]
-        folder = self._folder(version, max(tried, default=-1) + 1)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
-        self._written[folder] = version
-        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    def read(self, upto: float = math.inf, since: int = 0) -> DataFrame:
+        """The table's rows; optionally as of version ``upto``, or only those written ``since`` one."""
+        folders = self.live(upto, since).values()
+        if folders:
+            return self._load(folders, self.schema)
+        if self.schema is None:
+            raise FileNotFoundError(f"no finished version of the table {self.path}")
+        return empty_frame(self.spark, self.schema)
+
+    def write(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the table with ``rows`` as ``version``, by default the next. Returns them as read back."""
+        return self._store(rows, self.next_version() if version is None else version, 0, partition_by)
+
+    def append(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to the table as ``version``, by default the next. Returns them as read back."""
+        version = self.next_version() if version is None else version
+        return self._store(rows, version, version, partition_by)
 
-    def read(self) -> DataFrame:
-        """The latest version."""
-        return self._load(list(self.versions().values())[-1:])
+    def accumulate(
+        self, rows: DataFrame, version: int, shrink: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Append a batch to a table that every batch reads, merging now and then to keep its folders few.
 
-    def read_all(self, among: Iterable[int] | None = None) -> DataFrame:
-        """The rows of all versions, or of those ``among`` them that exist."""
-        return self._load(list(self.versions(among).values()))
+        If earlier rows can ``shrink``, each merge takes them all. Otherwise folders of equal size are
+        merged, so a row is rewritten only a logarithmic number of times.
+        """
+        # What the version before the last needs stays as well, for a reader that is still at it.
+        self.discard_own(keep={*self.live(version - 1), *self.live(version - 2)})
+        span = 1
+        while (version + 1) % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        since = 0 if shrink and span > 1 else version + 1 - span
+        if since < version:
+            earlier = self.read(version - 1, since)
+            rows = rows.unionByName(shrink(earlier) if shrink else earlier)
+        self._store(rows, version, since)
 
     def discard_own(self, keep: Container[int]) -> int:
         """Remove the versions that this very object has written, except for those to ``keep``.
@@ -78,26 +106,29 @@ class Table:
             del self._written[folder]
         return len(superseded)
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        if folders:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*folders)
-        if self.schema is None:
-            raise FileNotFoundError(f"no finished version of the table {self.path}")
-        return empty_frame(self.spark, self.schema)
+    def _store(self, rows: DataFrame, version: int, since: int, partition_by: Sequence[str] = ()) -> DataFrame:
+        tried = [attempt for _, attempt, _ in self._folders(f"{version:08d}.*")]
+        folder = self._folder(version, max(tried, default=-1) + 1, since)
+        # Subfolders are named by copies of the columns, since a name cannot tell an empty text from null.
+        subfolders = {f"by_{name}": F.col(name) for name in partition_by}
+        writer = rows.withColumns(subfolders).write.partitionBy(*subfolders).mode("errorifexists")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._written[folder] = version
+        return self._load([folder], rows.schema)
+
+    def _load(self, folders, schema) -> DataFrame:
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        return (reader.schema(schema) if schema else reader).parquet(*folders)
 
-    def _folder(self, version: int, attempt: int) -> str:
-        return f"{self.path}/{version:08d}.{attempt}"
+    def _folder(self, version: int, attempt: int, since: int) -> str:
+        return f"{self.path}/{version:08d}.{attempt}" + (f".since-{since}" if since else "")
 
-    def _attempts(self, among: Iterable[int] | None, marker: str = "") -> list[tuple[int, int]]:
-        """The version and attempt of each of the table's folders that has the ``marker``."""
-        wanted = None if among is None else set(among)
-        prefix = commonprefix([f"{version:08d}" for version in wanted or ()])
-        file_system, pattern = self._locate(f"{self.path}/{prefix}*{marker}")
-        paths = [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
-        names = [path.removesuffix(marker).rsplit("/", 1)[1] for path in paths]
-        found = [(int(m[1]), int(m[2])) for m in map(_FOLDER_NAME.fullmatch, names) if m]
-        return [folder for folder in found if wanted is None or folder[0] in wanted]
+    def _folders(self, pattern: str) -> list[tuple[int, int, int]]:
+        """The version, attempt and first version covered of each folder that the pattern finds, in order."""
+        file_system, located = self._locate(f"{self.path}/{pattern}")
+        paths = [status.getPath().toString() for status in file_system.globStatus(located) or []]
+        names = [path.removesuffix("/_SUCCESS").rsplit("/", 1)[1] for path in paths]
+        return sorted(tuple(map(int, m.groups("0"))) for m in map(_FOLDER_NAME.fullmatch, names) if m)
 
     def _locate(self, path: str) -> tuple:
         """Hadoop's file system and path objects, which work on any storage that Spark can use."""
@@ -129,9 +160,12 @@ class Workspace:
         """Replace the table ``name`` and return it as read back."""
         return self.table(name).write(rows, partition_by=partition_by)
 
-    def write_all(
-        self, tables: dict[str, DataFrame], version: int | None = None
-    ) -> dict[str, DataFrame]:
-        """Write independent tables side by side and return them as read back."""
-        writes = [partial(self.table(name).write, rows, version) for name, rows in tables.items()]
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace independent tables side by side and return them as read back."""
+        writes = [partial(self.table(name).write, rows) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(self.spark, *writes)))
+
+    def append_all(self, tables: dict[str, DataFrame], version: int) -> dict[str, DataFrame]:
+        """Add one batch to independent tables side by side and return its rows as read back."""
+        writes = [partial(self.table(name).append, rows, version) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, *writes)))

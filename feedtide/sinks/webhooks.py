@@ -1,8 +1,8 @@
 """Delivery of the outbox to chat webhooks, from the executors.
 
-Delivery is at least once: a task that is lost after posting, but before its receipts are stored,
-posts again. Transports and the posting loop are closures, which Spark ships by value, so executors
-need not have this package installed.
+Each post is tried once, in no fixed order; :mod:`feedtide.sinks.retries` keeps the order and tries again.
+A task that is lost after posting, but before its receipts are stored, posts again. Transports and the
+posting loop are closures, which Spark ships by value, so executors need not have this package installed.
 """
 
 from __future__ import annotations
@@ -27,10 +27,8 @@ TIMEOUT_SECONDS = 10.0
 POSTS_PER_WAVE = 5_000_000
 DELIVERED, REFUSED, ERRORED = "delivered", "refused", "errored"
 
-_ANSWER_SCHEMA = (
-    "feed string, scope string, poll_id bigint, subject string, channel string, "
-    "delivery_id string, http_status int, error string"
-)
+POST_SCHEMA = "feed string, scope string, poll_id bigint, subject string, channel string, delivery_id string"
+_ANSWER_SCHEMA = f"{POST_SCHEMA}, http_status int, error string"
 RECEIPT_SCHEMA = f"{_ANSWER_SCHEMA}, outcome string"
 
 # What a rehearsal answers, by the start of the URL.
@@ -66,6 +64,34 @@ def rehearsal_transport(answers: Mapping[str, int] = REHEARSAL_ANSWERS) -> Trans
     return post
 
 
+def addressed_posts(outbox: DataFrame, routes: DataFrame) -> DataFrame:
+    """One post, with a ``delivery_id``, per outbox row and ``url`` of its channel."""
+    return outbox.join(live_routes(routes).distinct(), ["scope", "channel"]).select(
+        "feed",
+        "scope",
+        "poll_id",
+        "subject",
+        "channel",
+        stable_id("alert_id", "channel", "url").alias("delivery_id"),
+        "url",
+        "payload",
+    )
+
+
+def single_receipts(workspace: Workspace) -> DataFrame:
+    """The receipts of all posts that were tried once, by :func:`deliver` or by a stream's batches."""
+    own, of_batches = (workspace.table(name, RECEIPT_SCHEMA).read() for name in ("receipts", "batch_receipts"))
+    return own.unionByName(of_batches)
+
+
+def deliver_batch(
+    outbox: DataFrame, routes: DataFrame, workspace: Workspace, number: int, transport: Transport
+) -> None:
+    """Post one batch's outbox, looking at that batch's receipts alone, and add to ``batch_receipts``."""
+    receipts = deliver(outbox, routes, workspace.child(f"deliveries/{number}"), transport)
+    workspace.table("batch_receipts").append(receipts, number)
+
+
 def deliver(
     outbox: DataFrame,
     routes: DataFrame,
@@ -81,16 +107,8 @@ def deliver(
     out in waves, each storing its receipts, so that a stop repeats one wave at most.
     """
     receipts = workspace.table("receipts", RECEIPT_SCHEMA)
-    posts = outbox.join(live_routes(routes).distinct(), ["scope", "channel"]).select(
-        "feed",
-        "scope",
-        "poll_id",
-        "subject",
-        "channel",
-        stable_id("alert_id", "channel", "url").alias("delivery_id"),
-        "url",
-        "payload",
-    )
+    finished = workspace.table("journal", "delivery_id string").read()
+    posts = addressed_posts(outbox, routes).join(finished, "delivery_id", "left_anti")
     outcome = (
         F.when(F.isnotnull("error"), ERRORED)
         .when(F.col("http_status").between(200, 299), DELIVERED)
@@ -100,12 +118,12 @@ def deliver(
     waves = math.ceil(outbox.count() / posts_per_wave)
     for wave in range(waves):
         due = posts.where(F.pmod(F.xxhash64("delivery_id"), waves) == wave)
-        pending = due.join(receipts.read_all(), "delivery_id", "left_anti")
+        pending = due.join(single_receipts(workspace), "delivery_id", "left_anti")
         # Posts wait on the network, so they are spread over all slots however few bytes they have.
         spread = pending.repartition(slots, "delivery_id").sortWithinPartitions("poll_id")
         answers = spread.mapInPandas(_poster(transport, timeout), _ANSWER_SCHEMA)
-        receipts.write(answers.withColumn("outcome", outcome))
-    return receipts.read_all()
+        receipts.append(answers.withColumn("outcome", outcome))
+    return receipts.read()
 
 
 def _poster(transport: Transport, timeout: float) -> Callable:

@@ -10,15 +10,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedtide.feeds import ALL_FEEDS, INSTALLS, POLL, tables_of
-from feedtide.functions.json_values import json_counter, json_field, json_text_field
+from feedtide.functions.json_values import is_too_large, json_counter, json_field, json_text_field
 from feedtide.operators.frames import top_per_group
-from feedtide.sources.tables import JSON_COLUMNS, SCHEMAS
+from feedtide.sources.tables import JSON_COLUMNS, columns_of
 
 HTTP_OK = 200
 COMPLETE = "complete"
+# A page does not say which collector run fetched it, so all polls made from pages get this one.
+LANDED_RUN_ID = 0
+MANIFEST_SCHEMA = (
+    "poll_id bigint, scope string, feed string, status string, ok boolean, pages bigint, copies bigint, "
+    "items bigint, polled_at timestamp_ntz, landed_at timestamp_ntz"
+)
 
 # Per row table, where each column stands in a listed item and of what type it is.
 ITEM_FIELDS = {
@@ -53,13 +58,20 @@ def body_items() -> Column:
     return F.when(F.col("feed") != INSTALLS, elements).when(is_object, 1)
 
 
+def is_good_copy() -> Column:
+    """Whether a landed page was answered, is one of those announced, and has a body of its feed's shape."""
+    is_announced = F.col("page").between(1, F.col("page_count"))
+    return (F.col("http_status") == HTTP_OK) & is_announced & body_items().isNotNull()
+
+
 def landed_polls(raw_pages: DataFrame) -> DataFrame:
     """One row per landed poll, with its ``status`` and ``ok``, true if that is complete.
 
     ``pages`` counts its page numbers, ``copies`` its rows and ``items`` what a complete poll lists.
     """
     answered = F.col("http_status").eqNullSafe(HTTP_OK).alias("answered")
-    copy = F.struct("landed_at", "page_count", answered, body_items().alias("items"))
+    too_large = is_too_large("body").alias("too_large")
+    copy = F.struct("landed_at", "page_count", answered, body_items().alias("items"), too_large)
     pages = (
         raw_pages.select(*POLL, "page", "polled_at", copy.alias("copy"))
         .groupBy(*POLL, "page")
@@ -70,6 +82,7 @@ def landed_polls(raw_pages: DataFrame) -> DataFrame:
     status = (
         F.when(~is_whole, "missing_pages")
         .when(~F.bool_and("kept.answered"), "http_error")
+        .when(F.bool_or("kept.too_large"), "too_large")
         .when(F.count("kept.items") < count, "bad_body")
         .otherwise(COMPLETE)
     )
@@ -103,38 +116,56 @@ def complete_pages(raw_pages: DataFrame, feeds: Sequence[str]) -> DataFrame:
     return kept_pages(raw_pages, landed_polls(raw_pages))
 
 
-def page_items(pages: DataFrame, feeds: Sequence[str] = ALL_FEEDS) -> dict[str, DataFrame]:
-    """The item rows that kept pages list, by row table, with ``page`` and ``item_no`` from 1."""
+def page_items(
+    pages: DataFrame, feeds: Sequence[str] = ALL_FEEDS, with_json: bool = False
+) -> dict[str, DataFrame]:
+    """The item rows that kept pages list, by row table, with ``page`` and ``item_no`` from 1.
+
+    ``with_json`` adds the nested part as text too, in compact form, as its row table stores it. That
+    text is taken from the body, because a variant would print the junk counter ``4.0`` as ``4``.
+    """
     items = {}
     for table, wanted in tables_of(feeds).items():
         own_pages = pages.where(F.col("feed").isin(*wanted))
+        needs_text = with_json and table in JSON_COLUMNS
         if table == "formula_rows":
-            analytics = json_text_field("body", "$.analytics", "variant")
-            items[table] = own_pages.where(F.col("page") == 1).select(
-                *POLL, "page", F.lit(1).alias("item_no"), analytics.alias("document")
-            )
+            analytics = json_text_field("body", "$.analytics", "variant").alias("document")
+            rows = own_pages.where(F.col("page") == 1)
+            rows = rows.select(*POLL, "page", F.lit(1).alias("item_no"), analytics, F.col("body").alias("text"))
         else:
-            items[table] = _array_items(own_pages, ITEM_FIELDS[table])
+            rows = _array_items(own_pages, ITEM_FIELDS[table], needs_text)
+        if needs_text:
+            rows = rows.withColumn(JSON_COLUMNS[table], _nested_text(table))
+        items[table] = rows.drop("text")
     return items
 
 
-def as_stored_rows(table: str, items: DataFrame) -> DataFrame:
-    """Item rows in the schema of their row table, with nested JSON in compact, sorted form."""
-    if table in JSON_COLUMNS:
-        items = items.withColumn(JSON_COLUMNS[table], F.nullif(F.to_json("document"), F.lit("null")))
-    return items.select(*StructType.fromDDL(SCHEMAS[table]).names)
+def stored_rows(pages: DataFrame, feeds: Sequence[str] = ALL_FEEDS) -> dict[str, DataFrame]:
+    """What kept pages list, in the schemas of the row tables."""
+    items = page_items(pages, feeds, with_json=True)
+    return {table: rows.select(*columns_of(table)) for table, rows in items.items()}
 
 
-def _array_items(pages: DataFrame, fields: dict[str, tuple[str, str]]) -> DataFrame:
+def _array_items(pages: DataFrame, fields: dict[str, tuple[str, str]], with_text: bool) -> DataFrame:
     layout = ",".join(f"{key}:variant" for key, _ in fields.values())
-    elements = F.posexplode(json_text_field("body", data_type=f"array<struct<{layout}>>"))
-    return pages.select(*POLL, "page", elements.alias("place", "item")).select(
+    parsed = json_text_field("body", data_type=f"array<struct<{layout}>>")
+    texts = F.from_json("body", "array<string>") if with_text else F.array().cast("array<string>")
+    elements = F.posexplode(F.arrays_zip(parsed.alias("item"), texts.alias("text")))
+    return pages.select(*POLL, "page", elements.alias("place", "element")).select(
         *POLL,
         "page",
         (F.col("place") + 1).alias("item_no"),
-        *(_typed(f"item.{key}", data_type).alias(name) for name, (key, data_type) in fields.items()),
+        *(_typed(f"element.item.{key}", data_type).alias(name) for name, (key, data_type) in fields.items()),
+        "element.text",
     )
 
 
+def _nested_text(table: str) -> Column:
+    key = JSON_COLUMNS[table].removesuffix("_json")
+    printed = F.to_json("document")
+    # A string must keep its quotes, or one that holds JSON would turn into it.
+    return F.when(printed.startswith('"'), printed).when(printed != "null", F.get_json_object("text", f"$.{key}"))
+
+
 def _typed(value: str, data_type: str) -> Column:
     return json_counter(value) if data_type == "bigint" else json_field(value, data_type=data_type)

@@ -28,7 +28,8 @@ from feedtide.functions.json_values import (
 from feedtide.functions.text import url_file_name
 from feedtide.operators.frames import union_all, with_column_once
 from feedtide.operators.polls import latest_polls
-from feedtide.operators.skew import join_side
+from feedtide.operators.skew import of_keys
+from feedtide.session import checkpoint
 from feedtide.sources.tables import JSON_COLUMNS, Tables
 
 INSTALL_METRICS = [f"installs_{period}" for period in INSTALL_PERIODS]
@@ -48,9 +49,9 @@ class Readings:
         """The shapes that are present, by name."""
         return {name: rows for name, rows in vars(self).items() if rows is not None}
 
-    def of_polls(self, polls: DataFrame) -> Readings:
-        """Only the snapshots of ``polls``."""
-        return Readings(**{name: of_polls(polls)(rows) for name, rows in self.parts().items()})
+    def filtered(self, keep: RowFilter) -> Readings:
+        """Only the rows that ``keep`` lets pass."""
+        return Readings(**{name: keep(rows) for name, rows in self.parts().items()})
 
     def union(self, other: Readings) -> Readings:
         """These readings together with those of other polls."""
@@ -65,6 +66,11 @@ def of_polls(polls: DataFrame) -> RowFilter:
     return lambda rows: rows.join(polls.select(*POLL), POLL, "left_semi")
 
 
+def of_chosen_polls(polls: DataFrame, count: int | None = None) -> RowFilter:
+    """:func:`of_polls` for stored ``polls`` that are a small share of all: the rest is not shuffled."""
+    return of_keys(polls.select(*POLL), count)
+
+
 def read_polls(tables: Tables, feeds: Sequence[str] = ALL_FEEDS) -> DataFrame:
     """The manifest of ``feeds``, failed polls included."""
     return tables["polls"].where(F.col("feed").isin(*feeds))
@@ -93,8 +99,8 @@ def read_feed(tables: Tables, feed: str, keep: RowFilter | None = None) -> DataF
 
 def read_latest(tables: Tables, feed: str) -> DataFrame:
     """One feed's item rows in the latest snapshot of each scope."""
-    latest = join_side(latest_polls(read_polls(tables, [feed])))
-    return read_feed(tables, feed, keep=of_polls(latest))
+    latest = checkpoint(latest_polls(read_polls(tables, [feed])))
+    return read_feed(tables, feed, keep=of_chosen_polls(latest))
 
 
 def read_readings(
@@ -171,9 +177,9 @@ def explode_assets(releases: DataFrame) -> DataFrame:
 def sum_assets(assets: DataFrame) -> DataFrame:
     """Downloads (``value``) and ``files`` per poll and file name (``metric``), over releases."""
     return (
-        assets.where(F.isnotnull("url"))
+        assets.where(F.isnotnull("asset_name"))
         .groupBy(*POLL, F.col("asset_name").alias("metric"))
-        .agg(F.sum("download_count").alias("value"), F.count("*").alias("files"))
+        .agg(F.try_sum("download_count").alias("value"), F.count("*").alias("files"))
     )
 
 

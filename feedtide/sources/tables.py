@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedtide.session import prepare_session
+from feedtide.sinks.tables import Table
 
 _POLL = "poll_id bigint, feed string, scope string"
 _RESOURCE = (
@@ -42,6 +44,7 @@ SCHEMAS = {
         "resource_type string, subscription_id string, resource_group string, name string, "
         "keys_json string, primary_shared_key string"
     ),
+    "webhook_replies": "url string, call_no bigint, http_status int",
 }
 
 # The column in which a row table keeps the nested part of an item as JSON text.
@@ -52,16 +55,17 @@ JSON_COLUMNS = {
     "formula_rows": "analytics_json",
 }
 
-# The tables that consist mostly of JSON.
-_PARSED_TABLES = {"release_rows", "formula_rows", "raw_pages", "observed_resources"}
-_MIN_SPREAD_BYTES = 1 << 20
-# Spark makes splits of at least 4 MB, so below this many bytes per slot most slots would idle.
-_IDLE_SLOT_BYTES = 2 << 20
+
+def columns_of(name: str) -> list[str]:
+    """The columns of an input table."""
+    return StructType.fromDDL(SCHEMAS[name]).names
 
 
 class Tables:
     """A folder with one ``NAME.parquet`` file or folder per input table, as of its first use.
 
+    Where a job has written an output table of that name into the folder, that is read instead.
+
     A table's files are listed once, so all steps of a job see the same rows while collectors keep
     adding more. Ask for ``polls`` before the row tables: a poll that finishes between the two
     listings is then left for the next run, where the other order would show it as empty.
@@ -75,8 +79,10 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._listed:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-            self._listed.setdefault(name, _spread(rows) if name in _PARSED_TABLES else rows)
+            written = Table(self.spark, f"{self.folder}/{name}", SCHEMAS[name])
+            plain = self.spark.read.schema(SCHEMAS[name])
+            rows = written.read() if written.versions() else plain.parquet(f"{written.path}.parquet")
+            self._listed.setdefault(name, rows)
         return self._listed[name]
 
     def refreshed(self) -> Tables:
@@ -87,13 +93,3 @@ class Tables:
 def read_stream(spark: SparkSession, name: str, inbox: str) -> DataFrame:
     """The rows of table ``name`` as their Parquet files arrive in the folder ``inbox``."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(inbox)
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is worth parsing in parallel, but has far fewer splits than slots.
-
-    JSON compresses so well that a single split can hold a lot of parsing.
-    """
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    file_bytes = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return rows.repartition(slots) if _MIN_SPREAD_BYTES < file_bytes < slots * _IDLE_SLOT_BYTES else rows

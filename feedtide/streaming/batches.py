@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,20 +38,27 @@ def start_stream(
     )
 
 
-def upsert_batch(
-    table: Table, rows: DataFrame, batch_id: int, merges: Mapping[str, Callable[[str], Column]]
-) -> None:
-    """Merge a batch's rows into a table; all columns that ``merges`` does not name are its key.
+@dataclass(frozen=True)
+class RunningTotals:
+    """A table of aggregates that batches add to. The columns that ``merges`` does not name are its key.
 
-    Version *n* is always made from version *n* - 1, so a repeated batch counts once.
+    A batch writes only its own keys, under its number, so a repeated batch counts once.
     """
-    both = table.read_all([batch_id - 1]).unionByName(rows)
-    keys = [name for name in both.columns if name not in merges]
-    table.write(
-        both.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items())),
-        batch_id,
-    )
-    table.discard_own(keep={batch_id - 1, batch_id})
+
+    table: Table
+    merges: Mapping[str, Callable[[str], Column]]
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in one batch's rows."""
+        self.table.accumulate(self._merged(rows), batch_id, shrink=self._merged)
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._merged(self.table.read())
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        keys = [name for name in rows.columns if name not in self.merges]
+        return rows.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in self.merges.items()))
 
 
 def time_slices(rows: DataFrame, column: str, count: int = REPLAY_BATCHES) -> list[DataFrame]:
@@ -75,6 +83,6 @@ def replay(
     landed = inbox.next_version()
     for number, rows in enumerate(slices):
         if number >= landed:
-            inbox.write(rows, number)
+            inbox.append(rows, number)
         if number >= landed - 1:
             start(f"{inbox.path}/*").awaitTermination()

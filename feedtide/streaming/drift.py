@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.operators.audit import DRIFTED, OK, check_listings
-from feedtide.sinks.tables import Table, Workspace
+from feedtide.sinks.scratch import stored
+from feedtide.sinks.tables import Workspace
 from feedtide.sources.resources import IDENTITY, read_desired, with_names
 from feedtide.sources.tables import Tables, read_stream
-from feedtide.streaming.batches import (
-    REPLAY_BATCHES,
-    replay,
-    start_stream,
-    time_slices,
-    upsert_batch,
-)
+from feedtide.streaming.batches import REPLAY_BATCHES, RunningTotals, replay, start_stream, time_slices
 
 _VERDICT_SCHEMA = (
     "resource_type string, subscription_id string, resource_group string, parent string, "
@@ -32,19 +27,19 @@ def start_drift_watch(
 ) -> StreamingQuery:
     """Upsert the ``verdicts`` of the desired resources from the listings that arrive in ``inbox``.
 
-    A verdict is made of a sum and two maxima, so the listings may arrive in any order.
+    A verdict is made of a sum and two maxima, so the listings may arrive in any order. The desired
+    resources are read once, at the start.
     """
-    table = _verdicts(workspace)
+    totals, desired = _verdicts(workspace), stored(read_desired(tables))
 
     def handle_batch(listings: DataFrame, batch_id: int) -> None:
-        verdicts = check_listings(read_desired(tables), with_names(listings)).select(
+        verdicts = check_listings(desired, with_names(listings)).select(
             *IDENTITY,
             F.lit(1).alias("listings"),
             F.struct("listed_at", "passes").alias("latest"),
             F.when(F.col("passes"), F.col("listed_at")).alias("last_ok_at"),
         )
-        merges = {"listings": F.sum, "latest": F.max, "last_ok_at": F.max}
-        upsert_batch(table, verdicts, batch_id, merges)
+        totals.add(verdicts, batch_id)
 
     listings = read_stream(tables.spark, "observed_resources", inbox)
     return start_stream(listings, workspace, handle_batch, interval)
@@ -72,5 +67,6 @@ def stream_resource_drift(
     return current_verdicts(workspace)
 
 
-def _verdicts(workspace: Workspace) -> Table:
-    return workspace.table("verdicts", _VERDICT_SCHEMA)
+def _verdicts(workspace: Workspace) -> RunningTotals:
+    merges = {"listings": F.sum, "latest": F.max, "last_ok_at": F.max}
+    return RunningTotals(workspace.table("verdicts", _VERDICT_SCHEMA), merges)

@@ -10,15 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.functions.times import MICROS_PER_HOUR, epoch_micros, micros_between
 from feedtide.session import temporary_settings
-from feedtide.sinks.tables import Table, Workspace
+from feedtide.sinks.tables import Workspace
 from feedtide.sources.tables import Tables, read_stream
-from feedtide.streaming.batches import (
-    REPLAY_BATCHES,
-    replay,
-    start_stream,
-    time_slices,
-    upsert_batch,
-)
+from feedtide.streaming.batches import REPLAY_BATCHES, RunningTotals, replay, start_stream, time_slices
 
 WINDOW = "2 hours"
 SLIDE = "1 hour"
@@ -60,10 +54,8 @@ def start_failure_watch(
         .withColumn("clock_hour", F.col("window.start"))
         .drop("window")
     )
-    # The stream sends a changed count in full, and counts only grow.
-    store = partial(upsert_batch, _counts(workspace), merges={"attempts": F.max, "failed": F.max})
     with temporary_settings(workspace.spark, _STREAM_SETTINGS):
-        return start_stream(counts, workspace, store, interval)
+        return start_stream(counts, workspace, _counts(workspace).add, interval)
 
 
 def failure_rates(workspace: Workspace) -> DataFrame:
@@ -86,5 +78,6 @@ def stream_poll_failures(
     return failure_rates(workspace)
 
 
-def _counts(workspace: Workspace) -> Table:
-    return workspace.table("failure_counts", _COUNT_SCHEMA)
+def _counts(workspace: Workspace) -> RunningTotals:
+    """The stream sends a changed count in full, and counts only grow."""
+    return RunningTotals(workspace.table("failure_counts", _COUNT_SCHEMA), {"attempts": F.max, "failed": F.max})

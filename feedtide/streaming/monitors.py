@@ -9,22 +9,22 @@ from pyspark.sql import functions as F
 
 from feedtide.feeds import COUNTER_FEEDS, MEMBER_FEEDS, PAIR, POLL, SERIES
 from feedtide.functions.times import moment
-from feedtide.operators.alerts import ALERT_SCHEMA, DEFAULT_RULES, AlertRules, detect_alerts, snapshot_figures
+from feedtide.operators.alerts import ALERT_SCHEMA, DEFAULT_RULES, AlertRules, snapshot_figures
 from feedtide.operators.counters import counter_growth
 from feedtide.operators.frames import zero_filled
 from feedtide.operators.members import arrived_rows
-from feedtide.operators.notify import build_log, build_outbox
 from feedtide.operators.polls import BASELINE, COMPARED, FAILED, LATE
+from feedtide.operators.watch_list import of_watched_series
+from feedtide.sinks.reports import FIGURE_SCHEMA, PollBatch, Reporter
 from feedtide.sinks.tables import Workspace
-from feedtide.sinks.webhooks import Transport, deliver
+from feedtide.sinks.webhooks import Transport
 from feedtide.sources.tables import Tables
-from feedtide.streaming.batches import REPLAY_BATCHES, replay, time_slices, upsert_batch
-from feedtide.streaming.polls import PollBatch, PollFollower
+from feedtide.streaming.batches import REPLAY_BATCHES, RunningTotals, replay, time_slices
+from feedtide.streaming.polls import PollFollower
 
 DEFAULT_STOP = datetime(2025, 3, 10)
 
 _ARRIVAL_SCHEMA = "feed string, scope string, poll_id bigint, member_key string, actor string"
-_FIGURE_SCHEMA = "feed string, scope string, poll_id bigint, metric string, value bigint"
 _GROWTH_SCHEMA = (
     "feed string, scope string, subject string, alerts bigint, growth bigint, last_poll_id bigint"
 )
@@ -37,26 +37,16 @@ def alert_monitor(
     rebaseline: bool = False,
     notify: bool = True,
     transport: Transport | None = None,
+    watch_list: bool = False,
+    audit: bool = False,
 ) -> PollFollower:
-    """All seven monitors, adding to ``alerts`` with every batch.
+    """All seven monitors, or with ``watch_list`` those of the valid projects, as a :class:`Reporter` reports.
 
-    With ``notify`` a batch also adds to ``alert_log`` and ``outbox``, and with a ``transport`` it
-    posts its outbox before the state advances, so that no alert can go unsent.
+    With a ``transport`` a batch posts its outbox before the state advances, so that none is left out.
     """
-
-    def report(batch: PollBatch) -> None:
-        alerts = detect_alerts(batch.readings, batch.pairs, rules)
-        alerts = workspace.table("alerts").write(alerts, batch.number)
-        if not notify:
-            return
-        routes = tables.refreshed()["routes"]
-        written = workspace.write_all(
-            {"alert_log": build_log(alerts, routes), "outbox": build_outbox(alerts, routes)}, batch.number
-        )
-        if transport is not None:
-            deliver(written["outbox"], routes, workspace.child(f"deliveries/{batch.number}"), transport)
-
-    return PollFollower(tables, workspace, report, rebaseline=rebaseline)
+    report = Reporter(tables, workspace, rules, notify, audit, transport)
+    watched = of_watched_series(tables["projects"]) if watch_list else None
+    return PollFollower(tables, workspace, report, rebaseline=rebaseline, watched=watched)
 
 
 def stream_alerts(
@@ -65,7 +55,7 @@ def stream_alerts(
     """The alerts of a live monitor, which skips late polls, and how many channels each went to."""
     workspace = Workspace(spark, out_dir)
     _replay_polls(alert_monitor(Tables(spark, data_dir), workspace), batches)
-    outbox = workspace.table("outbox", "alert_id string").read_all()
+    outbox = workspace.table("outbox", "alert_id string").read()
     channels = outbox.groupBy("alert_id").agg(F.count("*").cast("int").alias("channels"))
     alerts = _written_alerts(workspace).join(channels, "alert_id", "left")
     return zero_filled(alerts, "channels").drop("alert_id", "polled_at")
@@ -79,10 +69,10 @@ def stream_new_members(
     table = workspace.table("new_members", _ARRIVAL_SCHEMA)
 
     def report(batch: PollBatch) -> None:
-        table.write(arrived_rows(batch.readings.members, batch.pairs.select(*PAIR)), batch.number)
+        table.append(arrived_rows(batch.readings.members, batch.pairs.select(*PAIR)), batch.number)
 
     _replay_polls(PollFollower(Tables(spark, data_dir), workspace, report, MEMBER_FEEDS), batches)
-    return table.read_all()
+    return table.read()
 
 
 def stream_counter_growth(
@@ -90,7 +80,8 @@ def stream_counter_growth(
 ) -> DataFrame:
     """Running ``growth_totals`` of alerted downloads per file and installs per formula."""
     workspace = Workspace(spark, out_dir)
-    totals = workspace.table("growth_totals", _GROWTH_SCHEMA)
+    merges = {"alerts": F.sum, "growth": F.try_sum, "last_poll_id": F.max}
+    totals = RunningTotals(workspace.table("growth_totals", _GROWTH_SCHEMA), merges)
 
     def report(batch: PollBatch) -> None:
         growth = counter_growth(batch.readings.counters, batch.pairs.select(*PAIR)).select(
@@ -100,8 +91,7 @@ def stream_counter_growth(
             F.col("new_count").alias("growth"),
             F.col("poll_id").alias("last_poll_id"),
         )
-        merges = {"alerts": F.sum, "growth": F.sum, "last_poll_id": F.max}
-        upsert_batch(totals, growth, batch.number, merges)
+        totals.add(growth, batch.number)
 
     _replay_polls(PollFollower(Tables(spark, data_dir), workspace, report, COUNTER_FEEDS), batches)
     return totals.read()
@@ -125,14 +115,14 @@ def stream_restart(
         replay(slices, monitor.workspace, monitor.start)
 
     verdict = F.col("verdict")
-    polls = monitor.ledger.read_all().groupBy("feed", "scope").agg(
+    polls = monitor.ledger.read().groupBy("feed", "scope").agg(
         F.count_if(verdict.isin(BASELINE, COMPARED)).alias("accepted"),
         F.count_if(verdict == LATE).alias("late"),
         F.count_if(verdict == FAILED).alias("failed"),
     )
     cursor = monitor.state.cursor().select(*SERIES, F.col("poll_id").alias("cursor_poll_id"))
     alerts = _written_alerts(monitor.workspace).groupBy("feed", "scope").agg(
-        F.count("*").alias("alerts"), F.sum("new_count").alias("new_sum")
+        F.count("*").alias("alerts"), F.try_sum("new_count").alias("new_sum")
     )
     account = polls.join(cursor, ["feed", "scope"], "left").join(alerts, ["feed", "scope"], "left")
     return zero_filled(account, "alerts", "new_sum")
@@ -145,7 +135,7 @@ def stream_rebaseline(
     workspace = Workspace(spark, out_dir)
     monitor = alert_monitor(Tables(spark, data_dir), workspace, rebaseline=True, notify=False)
     _replay_polls(monitor, batches)
-    runs = monitor.ledger.read_all().where(F.col("verdict") == COMPARED).select(*POLL, "run_id")
+    runs = monitor.ledger.read().where(F.col("verdict") == COMPARED).select(*POLL, "run_id")
     return _written_alerts(workspace).join(runs, POLL).select(
         "feed", "scope", "poll_id", "subject", "run_id", "new_count", "message"
     )
@@ -156,13 +146,13 @@ def stream_bootstrap(
 ) -> DataFrame:
     """The ``opening_figures`` of each series, reported when its first accepted poll arrives."""
     workspace = Workspace(spark, out_dir)
-    table = workspace.table("opening_figures", _FIGURE_SCHEMA)
+    table = workspace.table("opening_figures", FIGURE_SCHEMA)
 
     def report(batch: PollBatch) -> None:
-        table.write(snapshot_figures(batch.readings, batch.baselines), batch.number)
+        table.append(snapshot_figures(batch.readings, batch.baselines), batch.number)
 
     _replay_polls(PollFollower(Tables(spark, data_dir), workspace, report), batches)
-    return table.read_all()
+    return table.read()
 
 
 def _replay_polls(follower: PollFollower, batches: int) -> None:
@@ -171,4 +161,4 @@ def _replay_polls(follower: PollFollower, batches: int) -> None:
 
 
 def _written_alerts(workspace: Workspace) -> DataFrame:
-    return workspace.table("alerts", ALERT_SCHEMA).read_all()
+    return workspace.table("alerts", ALERT_SCHEMA).read()

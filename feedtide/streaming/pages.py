@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtide.feeds import POLL
 from feedtide.session import checkpoint
 from feedtide.sinks.tables import Table, Workspace
-from feedtide.sources.pages import HTTP_OK, body_items
+from feedtide.sources.pages import is_good_copy
 from feedtide.sources.tables import Tables, read_stream
 from feedtide.streaming.batches import REPLAY_BATCHES, replay, start_stream, time_slices
 
@@ -37,27 +37,23 @@ def assemble_batch(ready: Table, waiting: Table, batch: DataFrame, batch_id: int
     A page may be fetched again days later, so no watermark applies. Instead the state stays small:
     ``waiting_pages`` has only the times and sizes of the pages of unreleased polls.
     """
-    is_good = (
-        (F.col("http_status") == HTTP_OK)
-        & F.col("page").between(1, F.col("page_count"))
-        & body_items().isNotNull()
-    )
     copy = F.struct("landed_at", F.octet_length("body").alias("bytes"))
     pages = checkpoint(
-        waiting.read_all([batch_id - 1])
-        .unionByName(batch.where(is_good).select(*_ANNOUNCED, "page", copy.alias("copy")))
+        waiting.read(batch_id - 1)
+        .unionByName(batch.where(is_good_copy()).select(*_ANNOUNCED, "page", copy.alias("copy")))
         .groupBy(*_ANNOUNCED, "page")
         .agg(F.min("copy").alias("copy"))
     )
     (oldest,) = pages.agg(F.min("poll_id")).first()
-    released = ready.read_all(range(batch_id)).where(F.col("poll_id") >= oldest)
+    released = ready.read(batch_id - 1).where(F.col("poll_id") >= oldest)
     unreleased = pages.join(released, _ANNOUNCED, "left_anti")
     polls = unreleased.groupBy(*_ANNOUNCED).agg(
         F.count("*").alias("pages"),
         F.max("copy.landed_at").alias("ready_at"),
         F.sum("copy.bytes").alias("body_bytes"),
     )
-    whole = ready.write(polls.where(F.col("pages") == F.col("page_count")).drop("pages"), batch_id)
+    whole = checkpoint(polls.where(F.col("pages") == F.col("page_count")).drop("pages"))
+    ready.accumulate(whole, batch_id)
     waiting.write(unreleased.join(whole, _ANNOUNCED, "left_anti"), batch_id)
     waiting.discard_own(keep={batch_id - 1, batch_id})
 
@@ -69,4 +65,4 @@ def stream_page_assembly(
     workspace = Workspace(spark, out_dir)
     slices = time_slices(Tables(spark, data_dir)["raw_pages"], "landed_at", batches)
     replay(slices, workspace, partial(start_page_assembly, workspace))
-    return workspace.table("ready_polls", READY_SCHEMA).read_all()
+    return workspace.table("ready_polls", READY_SCHEMA).read()

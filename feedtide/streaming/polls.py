@@ -10,31 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.feeds import ALL_FEEDS
-from feedtide.operators.polls import BASELINE, COMPARED, admit_polls, latest_polls
+from feedtide.operators.polls import BASELINE, COMPARED, admit_polls, both_polls
+from feedtide.sinks.reports import PollBatch
 from feedtide.sinks.state import SnapshotState
 from feedtide.sinks.tables import Table, Workspace
-from feedtide.sources.readings import Readings, of_polls, read_readings
+from feedtide.sources.readings import RowFilter, of_chosen_polls, read_items, to_readings
 from feedtide.sources.tables import SCHEMAS, Tables, read_stream
 from feedtide.streaming.batches import start_stream
 
 LEDGER_SCHEMA = f"{SCHEMAS['polls']}, verdict string, prev_poll_id bigint"
 
-
-@dataclass(frozen=True)
-class PollBatch:
-    """A batch's accepted polls, and readings that hold their snapshots and their predecessors'."""
-
-    number: int
-    baselines: DataFrame
-    pairs: DataFrame
-    readings: Readings
+# A batch's poll ids are first gathered in at most so many cells, and these into so many ranges.
+_ID_CELLS, _ID_RANGES = 1024, 8
 
 
 @dataclass(frozen=True)
@@ -45,15 +40,16 @@ class PollFollower:
     then lets ``report`` write its output under the batch's number, and only then advances the
     state. A batch that is cut off on the way is repeated and replaces what it wrote.
 
-    With ``rebaseline``, each collector start takes a fresh baseline, and what changed while the
-    collector was down goes unreported.
+    Only the series that ``watched`` keeps are followed. With ``rebaseline``, each collector start takes
+    a fresh baseline, and what changed while the collector was down goes unreported.
     """
 
     tables: Tables
     workspace: Workspace
-    report: Callable[[PollBatch], None]
+    report: Callable[[PollBatch], object]
     feeds: Sequence[str] | None = None
     rebaseline: bool = False
+    watched: RowFilter | None = None
 
     @property
     def ledger(self) -> Table:
@@ -72,35 +68,35 @@ class PollFollower:
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Process one batch of manifest rows, unless the state shows that it is finished."""
-        state = self.state
-        expected = state.next_version()
-        if batch_id == expected - 1:
+        if not self.state.is_due(batch_id):
             return
-        if batch_id != expected:
-            raise RuntimeError(
-                f"batch {batch_id} arrived, but the state in {self.workspace.folder} expects batch "
-                f"{expected}; a stream's checkpoint and state must be kept together"
-            )
         if self.feeds is not None:
             batch = batch.where(F.col("feed").isin(*self.feeds))
-        polls = self.ledger.write(admit_polls(batch, state.cursor(), self.rebaseline), batch_id)
+        if self.watched is not None:
+            batch = self.watched(batch)
+        polls = self.ledger.append(admit_polls(batch, self.state.cursor(), self.rebaseline), batch_id)
         accepted = polls.where(F.col("verdict").isin(BASELINE, COMPARED))
-        fresh = self._snapshots_of(accepted)
-
-        def report() -> None:
-            baselines = polls.where(F.col("verdict") == BASELINE)
-            pairs = polls.where(F.col("verdict") == COMPARED)
-            readings = fresh.union(state.snapshots(pairs, fresh.parts()))
-            self.report(PollBatch(batch_id, baselines, pairs, readings))
-
-        newest = latest_polls(accepted, "run_id")
-        state.advance(newest, fresh.of_polls(newest), after=report)
-
-    def _snapshots_of(self, polls: DataFrame) -> Readings:
-        """The readings of ``polls``. Parquet skips the row groups outside their range of ids."""
-        low, high = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
-
-        def keep(rows: DataFrame) -> DataFrame:
-            return of_polls(polls)(rows.where(F.col("poll_id").between(low, high)))
-
-        return read_readings(self.tables.refreshed(), self.feeds or ALL_FEEDS, keep)
+        count, ranges = id_ranges(accepted)
+
+        # Parquet skips the row groups outside the ranges. Each row table is scanned once, into the state.
+        in_range = reduce(or_, (F.col("poll_id").between(*ends) for ends in ranges), F.lit(False))
+        of_accepted = of_chosen_polls(accepted, count)
+        items = read_items(
+            self.tables.refreshed(), self.feeds or ALL_FEEDS, lambda rows: of_accepted(rows.where(in_range))
+        )
+        readings = self.state.stage(to_readings(items)).filtered(of_chosen_polls(both_polls(accepted), 2 * count))
+        baselines, pairs = (polls.where(F.col("verdict") == verdict) for verdict in (BASELINE, COMPARED))
+        self.report(PollBatch(batch_id, baselines, pairs, items, readings))
+        self.state.commit(accepted)
+
+
+def id_ranges(polls: DataFrame) -> tuple[int, list[tuple[int, int]]]:
+    """How many ``polls`` there are, and a few ranges that hold all their ids and skip the widest gaps."""
+    count, low, high = polls.agg(F.count("*"), F.min("poll_id"), F.max("poll_id")).first()
+    if not count:
+        return 0, []
+    cell = F.shiftright("poll_id", ((high - low) // _ID_CELLS).bit_length())
+    cells = sorted(row[1:] for row in polls.groupBy(cell).agg(F.min("poll_id"), F.max("poll_id")).collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
+    cuts = [0, *sorted(by_gap[: _ID_RANGES - 1]), len(cells)]
+    return count, [(cells[start][0], cells[stop - 1][1]) for start, stop in zip(cuts, cuts[1:])]

@@ -6,11 +6,13 @@ from datetime import datetime
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedtide.feeds import ROW_TABLES
+from feedtide.plans.alerting.monitors import all_alerts
 from feedtide.plans.ingestion import pages, snapshots
 from feedtide.sinks.state import SnapshotState
 from feedtide.sinks.tables import Workspace
+from feedtide.sources.pages import landed_polls
 from feedtide.sources.readings import keyed, read_readings
 from feedtide.sources.tables import Tables
 from tests.comparison import defined_rows, in_order, rows_of
@@ -62,11 +64,9 @@ def test_ingestion_loads_complete_polls_once_and_quarantines_the_rest(spark, tmp
     assert rows_of(quarantine, "poll_id", "reason") == [(2, "missing_pages"), (4, "bad_body")]
 
 
-def test_ingested_tables_hold_the_same_readings_as_their_pages(spark, sample_dir, tmp_path, out_dir):
+def test_ingested_tables_hold_the_same_readings_as_their_pages(spark, sample_dir, out_dir):
     pages.ingest_raw_pages(spark, sample_dir, out_dir)
-    for name in ROW_TABLES:
-        Workspace(spark, out_dir).table(name).read().write.parquet(str(tmp_path / f"{name}.parquet"))
-    readings = read_readings(Tables(spark, str(tmp_path)))
+    readings = read_readings(Tables(spark, out_dir))
     poll = ["feed", "scope", "poll_id"]
     listed = in_order(row[:3] + row[5:] for row in defined_rows("scan_member_pages", sample_dir))
     assert rows_of(keyed(readings.members), *poll, "member_key", "actor") == listed
@@ -117,8 +117,7 @@ def test_a_refresh_replaces_only_newer_scopes_and_can_be_repeated(spark, landing
         assert rows_of(members, "scope", "member_key") == expected
     workspace = Workspace(spark, out_dir).child("member_state")
     assert ("empties/x", 13) in rows_of(SnapshotState(workspace).cursor(), "scope", "poll_id")
-    rewritten = workspace.table("state/members").read_all([1]).select("scope").distinct()
-    assert rows_of(rewritten) == [("grows/x",), ("unseen/x",)]
+    assert workspace.table("state/members").read(since=1).isEmpty()
 
 
 def test_a_refresh_catches_up_with_polls_that_were_stored_meanwhile(spark, tmp_path, out_dir):
@@ -133,23 +132,16 @@ def test_a_refresh_catches_up_with_polls_that_were_stored_meanwhile(spark, tmp_p
 
 
 def test_a_cycle_that_is_cut_off_loses_and_repeats_nothing(spark, landing_dir, out_dir):
-    write_cursor = SnapshotState._write_cursor
-
-    def fail_after_seeding(state, moved, unchanged, version):
-        if version > 0:
-            raise OSError("cut off")
-        write_cursor(state, moved, unchanged, version)
-
-    with mock.patch.object(SnapshotState, "_write_cursor", fail_after_seeding), pytest.raises(OSError):
+    with mock.patch.object(SnapshotState, "commit", side_effect=OSError("cut off")), pytest.raises(OSError):
         snapshots.monitor_cycle(spark, landing_dir, out_dir)
     workspace = Workspace(spark, out_dir)
-    assert rows_of(workspace.table("alerts").read_all(), "poll_id") == [(11,), (12,)]
+    assert rows_of(workspace.table("alerts").read(), "poll_id") == [(11,), (12,)]
 
     assert rows_of(snapshots.monitor_cycle(spark, landing_dir, out_dir), "poll_id") == [(11,), (12,)]
     skipped = workspace.table("skipped_polls").read()
     assert rows_of(skipped, "poll_id", "reason") == [(0, "late"), (14, "missing_pages")]
     assert snapshots.monitor_cycle(spark, landing_dir, out_dir).isEmpty()
-    assert rows_of(workspace.table("alerts").read_all(), "poll_id") == [(11,), (12,)]
+    assert rows_of(workspace.table("alerts").read(), "poll_id") == [(11,), (12,)]
 
 
 def test_a_new_baseline_replaces_the_old_one_even_when_empty(spark, tmp_path, out_dir):
@@ -161,3 +153,72 @@ def test_a_new_baseline_replaces_the_old_one_even_when_empty(spark, tmp_path, ou
     assert snapshots.snapshot_create(spark, history.write(tmp_path / "after"), out_dir).isEmpty()
     cursor = SnapshotState(Workspace(spark, out_dir), "member_baseline").cursor()
     assert rows_of(cursor, "poll_id") == [(restart,)]
+
+
+def test_a_cycle_compares_with_polls_that_were_stored_since_the_last(spark, tmp_path, out_dir):
+    history = History()
+    history.poll("stargazers", "a/b", ["a"])
+    snapshots.monitor_cycle(spark, history.write(tmp_path / "before"), out_dir)
+    history.page("stargazers", "a/b", 3, accounts("a", "b", "c"))
+    with mock.patch.object(SnapshotState, "commit", side_effect=OSError("cut off")), pytest.raises(OSError):
+        snapshots.monitor_cycle(spark, history.write(tmp_path / "between"), out_dir)
+    history.poll("stargazers", "a/b", ["a", "b"])
+    snapshots.monitor_cycle(spark, history.write(tmp_path / "after"), out_dir)
+    message = "⭐ 1 new repo stargazer for a/b (c)\ntotal stargazers : 3"
+    assert rows_of(Workspace(spark, out_dir).table("alerts").read(), "message") == [(message,)]
+
+
+def test_landings_accumulate(spark, tmp_path, out_dir):
+    first, second = History(), History()
+    first.page("stargazers", "a/b", 1, accounts("ann"))
+    first.page("stargazers", "a/b", 2, accounts("ann"), page_count=2)
+    first.page("stargazers", "a/b", 3, "<html>")
+    second.page("stargazers", "a/b", 2, accounts("bob"))
+    for number, landing in enumerate([first, first, second]):
+        manifest = pages.ingest_raw_pages(spark, landing.write(tmp_path / str(number)), out_dir)
+    assert rows_of(manifest, "poll_id", "status") == [(1, "complete"), (2, "complete"), (3, "bad_body")]
+    ingested = Tables(spark, out_dir)
+    assert rows_of(ingested["login_rows"], "poll_id", "login") == [(1, "ann"), (2, "bob")]
+    assert rows_of(ingested["polls"], "poll_id") == [(1,), (2,)]
+    assert rows_of(Workspace(spark, out_dir).table("quarantine").read(), "poll_id") == [(3,)]
+
+
+def test_a_body_is_valid_with_a_repeated_key_and_not_with_a_tail(spark, tmp_path):
+    history = History()
+    # Both bodies are made up for the test.
+    history.page("stargazers", "a/b", 1, '[{"login":"x","id":1},{"login":"y","id":2,"id":2}]')
+    history.page("stargazers", "a/b", 2, '[{"login":"x","id":1}],1,2,3,4,5,6] <html>junk')
+    manifest = pages.ingest_raw_pages(spark, history.write(tmp_path))
+    assert rows_of(manifest, "poll_id", "status", "items") == [(1, "complete", 2), (2, "bad_body", None)]
+
+
+def test_a_body_beyond_the_parsers_limit_has_its_own_status(spark, tmp_path):
+    history = History()
+    history.page("stargazers", "a/b", 1, [])
+    huge = F.concat(F.lit("["), F.repeat(F.lit(f'"{"x" * 1000}",'), F.col("page") * 140_000), F.lit("0]"))
+    raw_pages = Tables(spark, history.write(tmp_path))["raw_pages"].withColumn("body", huge)
+    assert rows_of(landed_polls(raw_pages), "status") == [("too_large",)]
+
+
+def test_stored_json_keeps_junk_counters_and_quoted_documents_as_they_are(spark, tmp_path):
+    history = History()
+    releases = [{"id": 1, "assets": [{"download_count": 4.0}]}, 7, {"id": 2, "assets": "[]"}]
+    history.page("releases", "a/b", 1, releases)
+    history.page("installs", "b", 2, {"analytics": {"install": {"30d": {"b": 4.0}}}})
+    data_dir = history.write(tmp_path)
+    assert rows_of(pages.scan_releases(spark, data_dir), "release_id", "assets_json") == [
+        (None, None),
+        (1, '[{"download_count":4.0}]'),
+        (2, '"[]"'),
+    ]
+    assert rows_of(pages.scan_formula(spark, data_dir), "analytics_json") == [('{"install":{"30d":{"b":4.0}}}',)]
+
+
+def test_counters_that_overflow_stop_nothing(spark, tmp_path):
+    history, top = History(), 2**63 - 1
+    history.series("installs", "wild", (-5, 1, 1), (top, 2, 2))
+    history.series("releases", "wild/x", [{"a.zip": -5}], [{"a.zip": top}], [{"a.zip": top}, {"a.zip": top}])
+    history.series("installs", "tame", (1, 1, 1), (2, 2, 2))
+    data_dir = history.write(tmp_path)
+    assert rows_of(all_alerts(spark, data_dir), "scope", "new_count") == [("tame", 1)]
+    assert rows_of(pages.malformed_readings(spark, data_dir), "scope", "reason") == [("wild", "null_difference")]

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from feedtide.catalog import JOBS
-from feedtide.operators.skew import join_side, lookup
+from feedtide.operators.skew import join_side, lookup, of_keys
+from feedtide.operators.watch_list import of_watched_series
 from feedtide.plans.alerting.monitors import history_alerts
+from feedtide.sources.readings import read_members
 from feedtide.sources.tables import Tables
-from tests.comparison import assert_matches_definition
+from tests.comparison import assert_matches_definition, rows_of
 
 
 @pytest.fixture
@@ -41,6 +45,23 @@ def test_the_monitors_stay_in_the_jvm_and_parse_each_table_once(unbroadcast, sam
         assert not {"user_id", "full_name", "title", "tag_name"} & set(scan.replace(":", ",").split(","))
 
 
+def test_unwatched_series_are_dropped_before_their_json_is_parsed(unbroadcast, sample_dir, final_plan):
+    tables = Tables(unbroadcast, sample_dir)
+    plan = final_plan(read_members(tables, ["forks"], keep=of_watched_series(tables["projects"])))
+    assert plan.rindex("parseJson") < plan.index("BroadcastHashJoin") < plan.index("fork_rows.parquet")
+
+
+def test_too_many_keys_to_broadcast_still_thin_out_rows_before_the_shuffle(unbroadcast, final_plan):
+    unbroadcast.conf.set("spark.feedtide.maxBroadcastRows", 100)
+    keys = unbroadcast.range(0, 100_000, 100)
+    kept = of_keys(keys)(unbroadcast.range(100_000))
+    plan = final_plan(kept)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin") < plan.index("Range")
+    assert rows_of(kept) == rows_of(keys)
+    formatted = kept._sc._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    assert 1000 <= max(map(float, re.findall(r"rowCount=([\d.E+]+)", formatted))) < 3000
+
+
 def test_counting_reports_do_not_read_reporters(unbroadcast, sample_dir, final_plan):
     assert "user_json" not in final_plan(JOBS["owner_rollup"](unbroadcast, sample_dir))
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
 from feedtide.session import shared_folder
+from feedtide.sinks.scratch import Scratch
 from feedtide.sinks.state import SnapshotState
 from feedtide.sinks.tables import Workspace
 from feedtide.sources.readings import Readings
@@ -24,11 +26,18 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, out_dir)
 def test_a_repeated_version_supersedes_the_first_attempt(spark, out_dir):
     table = Workspace(spark, out_dir).table("t")
     table.write(spark.range(1))
-    table.write(spark.range(10, 12), version=1)
-    table.write(spark.range(20, 21), version=1)
-    assert rows_of(table.read()) == [(20,)]
-    assert rows_of(table.read_all()) == [(0,), (20,)]
-    assert rows_of(table.read_all([-1, 0])) == [(0,)]
+    table.append(spark.range(10, 12), version=1)
+    table.append(spark.range(20, 21), version=1)
+    assert rows_of(table.read()) == [(0,), (20,)]
+    assert rows_of(table.read(since=1)) == [(20,)]
+    assert rows_of(table.read(upto=0)) == [(0,)]
+
+
+def test_a_table_itself_knows_what_was_replaced_and_what_appended(spark, out_dir):
+    workspace = Workspace(spark, out_dir)
+    for value, store in enumerate(["append", "append", "write", "append"]):
+        getattr(workspace.table("t"), store)(spark.range(value, value + 1), partition_by=["id"])
+    assert rows_of(workspace.table("t").read()) == [(2,), (3,)]
 
 
 def test_an_unfinished_write_is_invisible(spark, out_dir):
@@ -37,8 +46,24 @@ def test_an_unfinished_write_is_invisible(spark, out_dir):
     table.write(spark.range(5))
     Path(table.versions()[1], "_SUCCESS").unlink()
     assert rows_of(table.read()) == [(0,)]
-    table.write(spark.range(7, 8))
-    assert rows_of(table.read_all()) == [(0,), (7,)]
+    table.append(spark.range(7, 8))
+    assert rows_of(table.read()) == [(0,), (7,)]
+
+
+def test_accumulated_batches_are_merged_into_few_folders(spark, out_dir):
+    table = Workspace(spark, out_dir).table("t")
+    with mock.patch("feedtide.sinks.tables.MERGE_EVERY", 2):
+        for batch in [*range(8), *range(7, 13)]:
+            table.accumulate(spark.range(batch, batch + 1), batch)
+    assert list(table.live()) == [7, 11, 12]
+    assert rows_of(table.read()) == [(batch,) for batch in range(13)]
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with Scratch(spark) as scratch:
+        path = Path(urlparse(scratch.store(spark.range(1)).inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.exists()
 
 
 def test_a_table_discards_only_what_it_wrote_itself(spark, out_dir):
@@ -54,12 +79,15 @@ def test_a_table_discards_only_what_it_wrote_itself(spark, out_dir):
 def test_the_state_does_not_grow_with_its_history(spark, out_dir):
     workspace = Workspace(spark, out_dir)
     state = SnapshotState(workspace)
-    for poll_id, scope in enumerate(["quiet", "busy", "busy", "busy", "busy"]):
+    for poll_id, scope in enumerate(["quiet", *["busy"] * 19]):
         poll = spark.sql(f"SELECT {poll_id}L AS poll_id, '{scope}' AS scope, 'followers' AS feed")
-        state.advance(poll, Readings(poll.selectExpr("*", "'ann' AS member_key", "'ann' AS actor")))
-    assert rows_of(state.snapshots().members, "scope", "poll_id") == [("busy", 4), ("quiet", 0)]
-    assert list(workspace.table("state/members").versions()) == [0, 3, 4]
-    assert list(workspace.table("state/cursor").versions()) == [3, 4]
+        state.stage(Readings(poll.selectExpr("*", "'ann' AS member_key", "'ann' AS actor")))
+        state.commit(poll)
+    assert rows_of(state.snapshots().members, "scope", "poll_id") == [("busy", 19), ("quiet", 0)]
+    for table in (workspace.table("state/members"), workspace.table("state/cursor")):
+        assert list(table.versions()) == [15, 16, 17, 18, 19]
+        assert rows_of(table.read(since=19), "scope") == [("busy",)]
+        assert table.read(upto=15).count() <= 3
 
 
 def test_a_cluster_must_name_its_shared_folder():
