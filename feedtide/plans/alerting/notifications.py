@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.operators.notify import build_log, build_outbox
 from feedtide.plans.alerting.monitors import history_alerts
+from feedtide.sinks.retries import RetryPolicy, deliver_in_order
 from feedtide.sinks.tables import Workspace
 from feedtide.sinks.webhooks import (
     DELIVERED,
@@ -48,6 +51,37 @@ def deliver_alerts(
     )
 
 
+def delivery_retries(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    transport: Transport | None = None,
+    policy: RetryPolicy = RetryPolicy(),
+) -> DataFrame:
+    """Queue all alerts and deliver them in order per webhook, with retries; say how each post ended.
+
+    Without a ``transport`` this is a rehearsal without pauses, in which ``webhook_replies`` answer.
+    """
+    tables = Tables(spark, data_dir)
+    workspace = Workspace(spark, out_dir)
+    outbox, replies = _queue(tables, workspace), None
+    if transport is None:
+        transport, workspace = rehearsal_transport(), workspace.child("rehearsal")
+        policy, replies = replace(policy, pause_seconds=0), tables["webhook_replies"]
+    return deliver_in_order(outbox, tables["routes"], workspace, transport, policy, replies).select(
+        "feed",
+        "scope",
+        "poll_id",
+        "subject",
+        "channel",
+        "webhook",
+        "outcome",
+        F.size("tries").alias("attempts"),
+        F.try_element_at("tries.http_status", F.lit(-1)).alias("last_status"),
+        "gave_up",
+    )
+
+
 def alert_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the ``alert_log``: one line per alert, also where the scope has no webhook."""
     tables = Tables(spark, data_dir)

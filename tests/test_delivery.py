@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import urllib.error
 import uuid
+from collections import Counter, defaultdict
+from itertools import count
 from pathlib import Path
 from unittest import mock
 
@@ -13,12 +16,13 @@ import pytest
 
 from feedtide.operators.notify import build_outbox
 from feedtide.plans.alerting.monitors import history_alerts
-from feedtide.plans.alerting.notifications import deliver_alerts
+from feedtide.plans.alerting.notifications import deliver_alerts, delivery_retries
 from feedtide.session import checkpoint
+from feedtide.sinks.retries import RetryPolicy
 from feedtide.sinks.tables import Workspace
 from feedtide.sinks.webhooks import deliver, http_transport
 from feedtide.sources.tables import Tables
-from tests.comparison import rows_of
+from tests.comparison import defined_rows, in_order, rows_of
 from tests.tables import History
 
 
@@ -87,6 +91,52 @@ def test_waves_cover_every_post_once(spark, history, tmp_path, out_dir):
     assert receipts.count() == len(recorder.posts()) == len(set(map(tuple, recorder.posts()))) == 12
 
 
+def test_a_retry_takes_up_passing_failures_only_and_remembers_what_it_gave_up(spark, history, tmp_path, out_dir):
+    def busy(url: str, payload: str, timeout: float) -> int:
+        return 200 if "also" in url else 429
+
+    recorder, policy = Recorder(tmp_path / "posts"), RetryPolicy(max_attempts=2, max_exhausted=2, pause_seconds=0)
+    deliver_alerts(spark, history.write(tmp_path / "in"), out_dir, busy)
+    for installs in (3, 4, 5):
+        posts = delivery_retries(spark, history.write(tmp_path / str(installs)), out_dir, recorder.transport, policy)
+        history.poll("installs", "tool", (installs,) * 3)
+    calls = Counter(url.split("/")[2] for url, _, _ in recorder.posts())
+    assert calls == {"also": 2, "good": 3, "unknown": 1, "broken": 4}
+    assert Counter(row.outcome for row in posts.collect()) == dict(delivered=5, refused=1, exhausted=2, abandoned=3)
+
+    workspace = Workspace(spark, out_dir)
+    assert rows_of(workspace.table("given_up_webhooks").read(), "reason") == [("gone",), ("stays_down",)]
+    assert workspace.table("attempt_receipts").read().count() == calls.total()
+    assert workspace.table("undelivered_posts").read().where("payload is not null").count() == 6
+    assert "secret" not in str([pq.read_table(path).to_pylist() for path in Path(out_dir).rglob("*.parquet")])
+
+
+def test_rehearsed_retries_match_a_plain_replay(spark, sample_dir):
+    tables, queues = Tables(spark, sample_dir), defaultdict(list)
+    replies = {(url, number): status for url, number, status in tables["webhook_replies"].collect()}
+    alerts = defaultdict(list)
+    for feed, scope, poll_id, subject, *_ in defined_rows("all_alerts", sample_dir):
+        alerts[scope].append((feed, scope, poll_id, subject))
+    for scope, channel, url in defined_rows("live_routes", sample_dir):
+        queues[url] += [(*alert, channel) for alert in alerts[scope]]
+
+    expected = []
+    for url, queue in queues.items():
+        usual = 200 if url.startswith("https://hooks.") else 410 if url.startswith("https://gone.") else None
+        answers, outcomes, is_open = (replies.get((url, number), usual) for number in count(1)), [], True
+        for post in sorted(queue, key=lambda post: post[2:]):
+            attempts, status, outcome = 0, None, "exhausted" if is_open else "abandoned"
+            while outcome == "exhausted" and attempts < 5:
+                attempts, status = attempts + 1, next(answers)
+                if status and status != 429 and status // 100 != 5:
+                    outcome = "delivered" if status // 100 == 2 else "refused"
+            outcomes.append(outcome)
+            gave_up = status in (404, 410) or outcomes[-3:] == ["exhausted"] * 3
+            is_open = is_open and not gave_up
+            expected.append((*post, hashlib.sha256(url.encode()).hexdigest(), outcome, attempts, status, gave_up))
+    assert rows_of(delivery_retries(spark, sample_dir)) == in_order(expected)
+
+
 def test_the_http_transport_posts_json_and_returns_refusals():
     post = http_transport()
     with mock.patch("urllib.request.urlopen") as urlopen:
