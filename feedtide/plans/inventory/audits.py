@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.functions.json_values import json_counter, json_field, json_flag
+from feedtide.functions.json_values import json_field
 from feedtide.operators.audit import (
     DRIFTED,
     MISSING,
@@ -29,6 +29,7 @@ from feedtide.sources.resources import (
     read_desired,
     read_observed,
     with_parsed_json,
+    with_typed_attributes,
 )
 from feedtide.sources.tables import Tables
 
@@ -38,17 +39,7 @@ TEST_ORDER = [GROUP, STORAGE, WORKSPACE, SHARE, CONTAINER, REGISTRY]
 
 def scan_resources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``typed_inventory``: every listing with its checked attributes as typed columns."""
-    typed = with_parsed_json(read_observed(Tables(spark, data_dir))).select(
-        *IDENTITY,
-        "location",
-        "kind",
-        json_field("sku", "$.name").alias("sku_name"),
-        json_field("sku", "$.tier").alias("sku_tier"),
-        json_field("properties", "$.provisioningState").alias("provisioning_state"),
-        json_field("properties", "$.accessTier").alias("access_tier"),
-        json_counter(json_field("properties", "$.shareQuota", "variant")).alias("share_quota"),
-        json_flag(json_field("properties", "$.adminUserEnabled", "variant")).alias("admin_enabled"),
-    )
+    typed = with_typed_attributes(read_observed(Tables(spark, data_dir))).drop("sku", "properties", "listed_at")
     return Workspace(spark, out_dir).write("typed_inventory", typed, partition_by=["resource_type"])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.operators.audit import count_listings
@@ -22,6 +22,7 @@ from feedtide.sources.resources import (
     STORAGE,
     WORKSPACE,
     is_type,
+    latest_listings,
     read_desired,
     read_observed,
 )
@@ -115,20 +116,24 @@ def stack_build(
     tables = Tables(spark, data_dir)
     workspace = Workspace(spark, out_dir)
     merged = checkpoint(merge_inventory(read_desired(tables), read_observed(tables)))
+    write_change_set(workspace, merged)
+    return merged if dry_run else workspace.write("inventory", merged)
+
+
+def is_changed() -> Column:
+    """Whether a build sends a request for a resource."""
+    return F.col("action").isin("created", "updated")
+
+
+def write_change_set(workspace: Workspace, merged: DataFrame) -> None:
+    """Write the ``change_set`` of a build: its requests, with the ``step`` in which to send each."""
     order = F.array(*map(F.lit, BUILD_ORDER), "resource_type")
     step = F.array_position(order, F.col("resource_type")) + is_type(CONTAINER).cast("int")
-    change_set = merged.where(F.col("action").isin("created", "updated")).withColumn("step", step)
-    workspace.write("change_set", change_set, partition_by=["step"])
-    return merged if dry_run else workspace.write("inventory", merged)
+    workspace.write("change_set", merged.where(is_changed()).withColumn("step", step), partition_by=["step"])
 
 
 def merge_inventory(desired: DataFrame, observed: DataFrame) -> DataFrame:
     """One row per identity on either side, with the ``action`` of a build and its outcome."""
-    latest = (
-        observed.where(F.isnotnull("name"))
-        .groupBy(*IDENTITY)
-        .agg(F.max(F.struct("listed_at", *ATTRIBUTES)).alias("listed"))
-    )
     wanted = desired.select(*IDENTITY, F.struct(*ATTRIBUTES).alias("wanted"))
     action = (
         F.when(F.isnull("wanted"), "unmanaged")
@@ -138,7 +143,7 @@ def merge_inventory(desired: DataFrame, observed: DataFrame) -> DataFrame:
     )
     applied = F.when(F.col("action") != "kept", F.col("wanted"))
     return (
-        wanted.join(latest, IDENTITY, "full")
+        wanted.join(latest_listings(observed), IDENTITY, "full")
         .withColumn("action", action)
         .select(
             *IDENTITY,

@@ -8,7 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.json_values import json_text_field, parse_document
+from feedtide.functions.json_values import (
+    json_counter,
+    json_field,
+    json_flag,
+    json_text_field,
+    json_texts,
+    parse_document,
+)
 from feedtide.functions.text import url_account_name
 from feedtide.sources.tables import Tables
 
@@ -40,6 +47,26 @@ def with_parsed_json(resources: DataFrame) -> DataFrame:
     return resources.withColumns({name: parse_document(name) for name in ("sku", "properties")})
 
 
+def with_typed_attributes(resources: DataFrame) -> DataFrame:
+    """The resources with a column for each attribute that is checked. Texts stay as they were sent."""
+    parsed = {"_sku": json_texts("sku"), "_texts": json_texts("properties"), "_values": parse_document("properties")}
+    attributes = {
+        "sku_name": F.col("_sku")["name"],
+        "sku_tier": F.col("_sku")["tier"],
+        "provisioning_state": F.col("_texts")["provisioningState"],
+        "access_tier": F.col("_texts")["accessTier"],
+        "share_quota": json_counter(json_field("_values", "$.shareQuota", "variant")),
+        "admin_enabled": json_flag(json_field("_values", "$.adminUserEnabled", "variant")),
+    }
+    return resources.withColumns(parsed).withColumns(attributes).drop(*parsed)
+
+
+def latest_listings(observed: DataFrame) -> DataFrame:
+    """Each named identity with the struct ``listed``: the time and attributes of its latest listing."""
+    named = observed.where(F.isnotnull("name"))
+    return named.groupBy(*IDENTITY).agg(F.max(F.struct("listed_at", *ATTRIBUTES)).alias("listed"))
+
+
 def read_observed(tables: Tables) -> DataFrame:
     """What the cloud lists, repeats included, with all names filled in that can be."""
     return with_names(tables["observed_resources"])

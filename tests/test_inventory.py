@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
 from feedtide.operators.audit import count_listings
-from feedtide.plans.inventory import audits, changes, exports, requests
+from feedtide.plans.inventory import audits, changes, coverage, exports, provision, requests
 from feedtide.sinks.tables import Workspace
 from feedtide.sources.resources import ATTRIBUTES, IDENTITY, read_desired
 from feedtide.sources.tables import Tables
@@ -17,7 +19,7 @@ def test_merging_the_same_requests_again_changes_nothing(spark, messy_dir, out_d
     stored = [*IDENTITY, "sku", "properties"]
     desired = read_desired(Tables(spark, messy_dir))
     assert rows_of(merged.where("action <> 'inserted'"), *stored) == rows_of(desired, *stored)
-    again = requests.merge_requests(merged, requests.resource_names(spark, messy_dir))
+    again = requests.merge_requests(merged, requests.requested_resources(Tables(spark, messy_dir)["projects"]))
     assert rows_of(again.select("action").distinct()) == [("kept",)]
     assert rows_of(again, *IDENTITY, *ATTRIBUTES) == rows_of(merged, *IDENTITY, *ATTRIBUTES)
 
@@ -62,3 +64,103 @@ def test_keys_reach_neither_output_nor_plans(spark, messy_dir, capfd):
         assert "made-up" in str(result.collect())
         result.explain(extended=True)
     assert "made-up" not in "".join(capfd.readouterr())
+
+
+def resource(kind: str, name: str, parent: str = "", **properties) -> dict:
+    identity = dict(zip(IDENTITY, [kind, "sub", "group", parent, name]))
+    return identity | {"properties": json.dumps(properties), "listed_at": START}
+
+
+def test_the_typed_inventory_changes_no_text(spark, tmp_path):
+    history = History()
+    history.add("observed_resources", **resource("", "odd", accessTier=4.0, shareQuota=4.0))
+    typed = audits.scan_resources(spark, history.write(tmp_path))
+    assert rows_of(typed, "resource_type", "access_tier", "share_quota") == [("", "4.0", None)]
+
+
+def test_a_container_waits_for_the_exports_that_its_stack_lacks(spark, tmp_path):
+    history = History()
+    workspace = resource("log_analytics_workspace", "logs", customerId="ws-1")
+    history.add("desired_resources", **workspace)
+    history.add("observed_resources", **workspace)
+    history.add("resource_keys", **workspace, primary_shared_key="made-up")
+    history.add("desired_resources", **resource("container_instance", "a", id="{{workspace_id}}"))
+    history.add("desired_resources", **resource("container_instance", "b", key="{{storage_key}}"))
+    assert rows_of(changes.changes_upsert(spark, history.write(tmp_path)), "name", "action", "body", "ready") == [
+        ("a", "create", '{"id": "ws-1"}', True),
+        ("b", "create", '{"key": "{{storage_key}}"}', False),
+        ("logs", "update", None, True),
+    ]
+
+
+def test_wiring_counts_only_within_the_containers_own_stack(spark, tmp_path):
+    history = History()
+    wiring = {
+        "diagnostics": {"logAnalytics": {"workspaceId": "ws-1"}},
+        "volumes": [{"file": {"shareName": "state", "storageAccountName": "acct"}}],
+    }
+    for listing in (
+        resource("container_instance", "poller", **wiring),
+        resource("log_analytics_workspace", "logs", customerId="ws-1") | {"resource_group": "other"},
+        resource("file_share", "state", "another-account"),
+        resource("storage_account", None, primaryEndpoints={"blob": "https://acct.blob.test/"}),
+    ):
+        history.add("observed_resources", **listing)
+    flags = audits.container_wiring_audit(spark, history.write(tmp_path))
+    assert rows_of(flags, "logs_ok", "share_ok", "account_ok") == [(False, False, True)]
+
+
+def test_a_new_request_is_built_with_the_audited_values_and_only_once(spark, tmp_path, out_dir):
+    history = History()
+    request = {"subscription_id": "sub", "stack_prefix": "my-app", "new_envs": ["dev"], "sleep_interval": "60"}
+    history.add("projects", project_id=1, owner="a", repo="b", **request)
+    history.add("projects", project_id=2, owner="c", repo="d", **request)
+    drifted = resource("log_analytics_workspace", "my-app-logs-dev") | {"resource_group": "my-app-rg-dev"}
+    history.add("observed_resources", **drifted, location="westus")
+    history.add("observed_resources", **drifted | {"resource_type": "resource_group", "name": "my-app-rg-dev"})
+    history.add("observed_resources", **resource("container_registry", "unrequested"))
+    data_dir = history.write(tmp_path)
+    built = provision.stack_provision(spark, data_dir, out_dir)
+    assert rows_of(built, "name", "project_id", "action", "sku_name", "share_quota", "status") == [
+        ("filesharedev", 1, "created", None, 5120, "ok"),
+        ("my-app-instance", 1, "created", None, None, "ok"),
+        ("my-app-logs-dev", 1, "updated", None, None, "ok"),
+        ("my-app-rg-dev", 1, "kept", None, None, "drifted"),
+        ("myappdev", 1, "created", "Standard_LRS", None, "ok"),
+    ]
+    sent = {row.name: row for row in Workspace(spark, out_dir).table("change_set").read().collect()}
+    assert json.loads(sent["myappdev"].sku) == {"name": "Standard_LRS", "tier": "Standard"}
+    assert json.loads(sent["filesharedev"].properties)["accessTier"] == "TransactionOptimized"
+    assert json.loads(sent["my-app-instance"].properties)["volumes"][0]["file"] == {
+        "shareName": "filesharedev",
+        "storageAccountName": "myappdev",
+        "storageAccountKey": "{{storage_key}}",
+    }
+    observed = Tables(spark, out_dir)["observed_resources"]
+    assert observed.count() == 6
+    assert rows_of(coverage.deployed_collectors(observed), "scope", "pause", "is_running") == [("a/b", 60, True)]
+    again = provision.stack_provision(spark, data_dir, out_dir, inventory_dir=out_dir)
+    assert rows_of(again.where("action <> 'created'"), "name", "status") == rows_of(built, "name", "status")
+
+
+def test_every_request_is_provisioned_and_whatever_is_new_passes(spark, sample_dir):
+    merged = requests.desired_inventory_upsert(spark, sample_dir).where("action = 'inserted'")
+    built = provision.stack_provision(spark, sample_dir)
+    assert rows_of(built, *IDENTITY) == sorted(set(rows_of(requests.resource_names(spark, sample_dir), *IDENTITY)))
+    new = built.where("action = 'created'").join(merged, IDENTITY, "left_semi")
+    assert set(rows_of(new, "status")) == {("ok",)}
+
+
+def test_collectors_are_judged_by_their_first_settings(spark, tmp_path):
+    history = History()
+    for project_id, repo in enumerate(["b", "c"]):
+        history.add("projects", project_id=project_id, owner="a", repo=repo, sleep_interval="60")
+    usual = [("WATCH_OWNER", "a"), ("WATCH_REPO", "b"), ("WATCH_FORMULA", ""), ("PAUSE", " 60")]
+    firsts = {"outdated": ("PAUSE", "61"), "unlisted": ("WATCH_REPO", "B"), "unreadable": ("WATCH_OWNER", "")}
+    for status in ["ok", "not_running", *firsts]:
+        variables = [{"name": name, "value": value} for name, value in [firsts.get(status, usual[0]), *usual]]
+        state = "Failed" if status == "not_running" else "Succeeded"
+        body = {"containers": [{"properties": {"environmentVariables": variables}}], "provisioningState": state}
+        history.add("observed_resources", **resource("container_instance", status, **body))
+    found = rows_of(coverage.collector_coverage(spark, history.write(tmp_path)), "name", "status")
+    assert found == [(None, "undeployed"), *((status, status) for status in sorted(["ok", "not_running", *firsts]))]
