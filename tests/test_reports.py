@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from datetime import timedelta
 from itertools import accumulate
 
+from feedtide.plans.changes.counters import release_adoption
 from feedtide.plans.changes.members import departed_members, member_intervals
-from feedtide.plans.reports.collectors import stale_feeds
-from feedtide.plans.reports.stars import star_bursts
+from feedtide.plans.reports.collectors import poll_health, stale_feeds
+from feedtide.plans.reports.stars import engagement_funnel, star_bursts, star_retention
 from tests.comparison import rows_of
 from tests.tables import START, History
 
@@ -53,3 +55,40 @@ def test_a_feed_is_stale_only_after_more_than_two_intervals(spark, tmp_path):
         ("forks", "stale", 2),
         ("watchers", "never_read", 0),
     ]
+
+
+def test_health_counts_streaks_runs_late_polls_and_gaps(spark, tmp_path):
+    history = History()
+    history.series("forks", "a/b", None, [], None, None)
+    history.poll("forks", "a/b", [], delay_hours=5)
+    history.poll("forks", "a/b", [], run_id=2)
+    assert rows_of(poll_health(spark, history.write(tmp_path))) == [("forks", "a/b", 6, 3, 2, 2, 1, 3 * 3600e6)]
+
+
+def test_a_star_that_returns_is_retained_again(spark, tmp_path):
+    history = History()
+    for day, logins in enumerate([["old"], ["old", "ann", "bob"], ["ann"], ["ann", "bob"]]):
+        history.poll("stargazers", "a/b", logins, polled_at=START + timedelta(days=day))
+    cohort = (START + timedelta(days=1)).date()
+    assert rows_of(star_retention(spark, history.write(tmp_path))) == [(cohort, 1, 2, 1, 0.5), (cohort, 2, 2, 2, 1.0)]
+
+
+def test_the_funnel_counts_only_steps_taken_in_order(spark, tmp_path):
+    history = History()
+    history.poll("forks", "a/b", ["forked-first"])
+    history.poll("stargazers", "a/b", ["forked-first", "asked-first", "all-steps", "only-starred"])
+    history.poll("issues", "a/b", [(1, "asked-first")])
+    history.poll("forks", "a/b", ["asked-first", "all-steps", "never-starred"])
+    history.poll("issues", "a/b", [(1, "asked-first"), (2, "all-steps"), (3, "only-starred")])
+    assert rows_of(engagement_funnel(spark, history.write(tmp_path))) == [("a/b", 4, 2, 1)]
+
+
+def test_adoption_tells_apart_releases_whose_files_share_a_name(spark, tmp_path):
+    history = History()
+    for counts in [(100, 0), (110, 20), (5, 30)]:
+        poll = {"feed": "releases", "scope": "a/b", "poll_id": history.poll("releases", "a/b", [])}
+        for number, count in enumerate(counts, 1):
+            assets = json.dumps([{"browser_download_url": f"v{number}/x.zip", "download_count": count}])
+            history.add("release_rows", **poll, release_id=number, tag_name=f"v{number}", assets_json=assets)
+    adoption = release_adoption(spark, history.write(tmp_path))
+    assert rows_of(adoption, "tag_name", "gained", "share") == [("v1", 10, 0.25), ("v2", 30, 0.75)]
