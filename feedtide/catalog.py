@@ -1,13 +1,13 @@
 """Every job by name. Each takes a session and the folder of input tables."""
 
 from feedtide.models import anomalies, departures, downloads, installs, recommendations
-from feedtide.plans.alerting import backfill, monitors, notifications
+from feedtide.plans.alerting import backfill, monitors, notifications, repair
 from feedtide.plans.audience import networks, overlap, summaries
 from feedtide.plans.changes import counters, members
-from feedtide.plans.ingestion import pages, snapshots
-from feedtide.plans.inventory import audits, changes, exports, requests
+from feedtide.plans.ingestion import pages, retention, snapshots
+from feedtide.plans.inventory import audits, changes, coverage, exports, provision, requests
 from feedtide.plans.reports import activity, collectors, stars
-from feedtide.streaming import drift, failures
+from feedtide.streaming import drift, failures, live
 from feedtide.streaming import monitors as live_monitors
 from feedtide.streaming import pages as live_pages
 
@@ -26,8 +26,10 @@ _JOBS = (
     monitors.capped_digests,
     notifications.route_alerts,
     notifications.deliver_alerts,
+    notifications.delivery_retries,
     notifications.alert_log,
     backfill.late_poll_backfill,
+    repair.truncated_poll_repair,
     pages.ingest_raw_pages,
     pages.scan_member_pages,
     pages.scan_release_pages,
@@ -40,6 +42,7 @@ _JOBS = (
     pages.scan_releases,
     pages.scan_formula,
     pages.malformed_readings,
+    retention.history_expiry,
     snapshots.snapshot_create,
     snapshots.snapshot_refresh,
     snapshots.counter_snapshot_refresh,
@@ -96,6 +99,8 @@ _JOBS = (
     changes.changes_upsert,
     changes.changes_delete,
     changes.stack_build,
+    provision.stack_provision,
+    coverage.collector_coverage,
     overlap.shared_audience,
     overlap.audience_clusters,
     overlap.approx_similar_repos,
@@ -104,6 +109,7 @@ _JOBS = (
     networks.star_ring_core,
     summaries.approx_audience_reach,
     summaries.approx_new_members,
+    live.live_monitor,
     live_monitors.stream_alerts,
     live_monitors.stream_new_members,
     live_monitors.stream_counter_growth,

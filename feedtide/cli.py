@@ -7,6 +7,7 @@ import inspect
 import logging
 import signal
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,17 @@ from feedtide.operators.notify import build_outbox
 from feedtide.operators.watch_list import DEFAULT_LOG_LEVEL, LOG_LEVELS
 from feedtide.plans.alerting.monitors import monitor_watch_list
 from feedtide.plans.ingestion.pages import ingest_raw_pages
+from feedtide.plans.ingestion.retention import history_expiry
 from feedtide.plans.ingestion.snapshots import monitor_cycle
 from feedtide.plans.inventory.audits import stack_test
 from feedtide.plans.inventory.changes import changes_delete, stack_build
+from feedtide.plans.inventory.provision import stack_provision
 from feedtide.session import build_session
+from feedtide.sinks.retries import RetryPolicy, deliver_in_order
 from feedtide.sinks.tables import Workspace
 from feedtide.sinks.webhooks import TIMEOUT_SECONDS, deliver, http_transport, rehearsal_transport
 from feedtide.sources.tables import Tables
+from feedtide.streaming.live import LiveMonitor
 from feedtide.streaming.monitors import alert_monitor
 
 log = logging.getLogger("feedtide")
@@ -50,6 +55,14 @@ def build_parser() -> argparse.ArgumentParser:
     rules.add_argument(
         "--no-net-gate", action="store_true", help="report a file's growth even if others shrank"
     )
+    scopes = argparse.ArgumentParser(add_help=False)
+    scopes.add_argument("--watch-list", action="store_true", help="only the validly configured projects")
+    following = argparse.ArgumentParser(add_help=False)
+    following.add_argument("--inbox", required=True, help="folder in which the Parquet files arrive")
+    following.add_argument(
+        "--interval", type=float, help="seconds between batches; without it, catch up and stop"
+    )
+    following.add_argument("--post", action="store_true", help="post each batch to the webhooks")
 
     parser = argparse.ArgumentParser(prog="feedtide", description="Monitor polled project feeds.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -60,20 +73,25 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add("monitor", _monitor, rules)
-    add("cycle", _cycle, rules)
-    stream = add("stream", _stream, rules)
-    stream.add_argument("--inbox", required=True, help="folder in which manifest files arrive")
-    stream.add_argument(
-        "--interval", type=float, help="seconds between batches; without it, catch up and stop"
-    )
-    stream.add_argument(
+    add("cycle", _cycle, rules, scopes)
+    add("stream", _stream, rules, scopes, following).add_argument(
         "--rebaseline", action="store_true", help="take a silent baseline at each collector start"
     )
-    stream.add_argument("--post", action="store_true", help="post each batch to the webhooks")
+    add("live", _live, rules, scopes, following)
     delivery = add("deliver", _deliver)
     delivery.add_argument("--post", action="store_true", help="really post; the default rehearses")
     delivery.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, help="seconds per post")
+    delivery.add_argument("--retry", action="store_true", help="post in order and try passing failures again")
+    delivery.add_argument(
+        "--pause", type=float, default=RetryPolicy.pause_seconds, help="seconds between a post's attempts"
+    )
     add("ingest", _ingest)
+    add("expire", _expire).add_argument(
+        "--cut", type=datetime.fromisoformat, required=True, help="keep the alerts from this UTC time on"
+    )
+    provision = add("provision", _provision)
+    provision.add_argument("--dry-run", action="store_true", help="count the outcomes but write nothing")
+    provision.add_argument("--inventory", help="folder of the resource tables, if not that of --data")
     add("build", _build).add_argument(
         "--dry-run", action="store_true", help="write the change set but not the inventory"
     )
@@ -92,7 +110,8 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare newly landed pages with the state and advance it."""
-    _log_counts("alerts", monitor_cycle(spark, args.data, args.out, _rules(args)), "feed")
+    alerts = monitor_cycle(spark, args.data, args.out, _rules(args), args.watch_list, full_report=True)
+    _log_counts("alerts", alerts, "feed")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,8 +122,21 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         _rules(args),
         rebaseline=args.rebaseline,
         transport=http_transport() if args.post else None,
+        watch_list=args.watch_list,
+        audit=True,
     )
-    query = monitor.start(args.inbox, args.interval)
+    _follow(monitor.start(args.inbox, args.interval), args)
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take arriving pages through to posted alerts."""
+    transport = http_transport() if args.post else None
+    tables, workspace = Tables(spark, args.data), Workspace(spark, args.out)
+    monitor = LiveMonitor(tables, workspace, _rules(args), args.watch_list, transport)
+    _follow(monitor.start(args.inbox, args.interval), args)
+
+
+def _follow(query: StreamingQuery, args: argparse.Namespace) -> None:
     log.info("following %s", args.inbox)
     _run_until_signalled(query)
     log.info("stopped; the next start resumes from %s", args.out)
@@ -133,10 +165,14 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Post the alerts of an output folder that have no receipt yet."""
     workspace = Workspace(spark, args.out)
     routes = Tables(spark, args.data)["routes"]
-    alerts = workspace.table("alerts", ALERT_SCHEMA).read_all().dropDuplicates(["alert_id"])
+    outbox = build_outbox(workspace.table("alerts", ALERT_SCHEMA).read(), routes)
     transport = http_transport() if args.post else rehearsal_transport()
     receipts_in = workspace if args.post else workspace.child("rehearsal")
-    receipts = deliver(build_outbox(alerts, routes), routes, receipts_in, transport, args.timeout)
+    if args.retry:
+        policy = RetryPolicy(pause_seconds=args.pause if args.post else 0, timeout=args.timeout)
+        receipts = deliver_in_order(outbox, routes, receipts_in, transport, policy)
+    else:
+        receipts = deliver(outbox, routes, receipts_in, transport, args.timeout)
     _log_counts("receipts", receipts, "outcome")
 
 
@@ -145,6 +181,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     _log_counts("landed polls", ingest_raw_pages(spark, args.data, args.out), "status")
 
 
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the history without its old polls."""
+    account = Workspace(spark, args.out).write("expiry", history_expiry(spark, args.data, args.out, args.cut))
+    dropped = account.agg(*(F.zeroifnull(F.sum(name)) for name in ("polls_dropped", "rows_dropped")))
+    log.info("dropped %d polls and %d rows", *dropped.first())
+
+
+def _provision(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge, build and check the requested stacks."""
+    resources = stack_provision(spark, args.data, args.out, args.dry_run, args.inventory)
+    _log_counts("resources", resources.withColumn("end", F.concat_ws(" and ", "action", "status")), "end")
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the desired resources into the inventory."""
     _log_counts("resources", stack_build(spark, args.data, args.out, args.dry_run), "action")

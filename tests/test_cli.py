@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.cli import main
+from feedtide.plans.alerting.backfill import late_poll_backfill
 from feedtide.sinks.tables import Workspace
 from feedtide.sources.tables import Tables
 from tests.comparison import rows_of
@@ -49,12 +50,44 @@ def test_ingest_and_cycle(run, written):
     assert run("ingest") == run("cycle") == 0
     assert written("login_rows", "login") == [("cy",)]
     assert written("alerts", "poll_id", "new_count") == [(9, 1)]
+    assert written("outbox", "poll_id") == written("alert_log", "poll_id") == [(9,)]
+    assert written("opening_figures", "poll_id", "value") == [(2, 2)]
+
+
+def test_withdrawn_alerts_are_not_delivered(spark, history, run, written, tmp_path, out_dir):
+    late = history.poll("stargazers", "a/b", ["ann", "bob", "cy"], delay_hours=9)
+    history.poll("stargazers", "a/b", ["ann", "bob", "cy"])
+    late_poll_backfill(spark, history.write(tmp_path / "source"), out_dir)
+    assert run("deliver", "--retry") == run("deliver") == 0
+    assert written("rehearsal/journal", "poll_id") == [(2,), (late,)]
+    assert written("rehearsal/receipts") == []
+
+
+def test_live_follows_pages(spark, history, run, written, tmp_path):
+    history.page("followers", "unwatched", 10, [])
+    inbox = str(tmp_path / "inbox")
+    Tables(spark, history.write(tmp_path / "source"))["raw_pages"].write.parquet(inbox)
+    assert run("live", "--inbox", inbox) == 0
+    assert written("rehearsal/batch_receipts", "poll_id", "outcome") == [(9, "delivered")]
+    assert written("opening_figures", "scope") == [("a/b",), ("unwatched",)]
+
+
+def test_expire_and_a_dry_provisioning(history, run, written, out_dir):
+    history.add("projects", project_id=2, subscription_id="s", stack_prefix="p", new_envs=["dev"])
+    assert run("provision", "--dry-run") == 0
+    assert not Path(out_dir).exists()
+    assert run("expire", "--cut", "2025-04-01") == 0
+    assert written("polls", "poll_id") == [(2,)]
 
 
 def test_stream_catches_up_and_stops(spark, history, run, written, tmp_path):
+    history.series("stargazers", "not/watched", [], ["ann", None])
+    history.poll("watchers", "a/b", [None])
     inbox = str(tmp_path / "inbox")
     Tables(spark, history.write(tmp_path / "source"))["polls"].write.parquet(inbox)
-    assert run("stream", "--inbox", inbox) == 0
+    assert run("stream", "--inbox", inbox, "--watch-list") == 0
+    assert written("opening_figures", "scope", "value") == [("a/b", 0)] * 2
+    assert written("rejects", "scope", "reason") == [("a/b", "null_key")]
     assert written("outbox", "poll_id", "channel") == [(2, "slack")]
 
 

@@ -16,10 +16,11 @@ from feedtide.sinks.state import SnapshotState
 from feedtide.sinks.tables import Workspace
 from feedtide.sinks.webhooks import rehearsal_transport
 from feedtide.sources.tables import SCHEMAS, Tables
-from feedtide.streaming.batches import replay, time_slices, upsert_batch
+from feedtide.streaming.batches import RunningTotals, replay, time_slices
 from feedtide.streaming.drift import current_verdicts, start_drift_watch
 from feedtide.streaming.failures import stream_poll_failures
 from feedtide.streaming.monitors import alert_monitor
+from feedtide.streaming.polls import id_ranges
 from tests.comparison import assert_matches_definition, rows_of
 from tests.tables import START, History
 
@@ -30,7 +31,7 @@ def test_batch_sizes_do_not_change_results(spark, messy_dir, batches):
         assert_matches_definition(JOBS[name](spark, messy_dir, batches=batches), name, messy_dir)
 
     names = ["stream_rebaseline", "stream_counter_growth", "stream_page_assembly", "stream_poll_failures"]
-    run_together(spark, *(partial(check, name) for name in names))
+    run_together(spark, *(partial(check, name) for name in [*names, "live_monitor"]))
 
 
 def test_listings_may_arrive_newest_first(spark, messy_dir, out_dir):
@@ -67,7 +68,7 @@ def test_a_batch_cut_off_before_its_cursor_is_repeated_without_duplicates(spark,
         replay(slices[:upto], workspace, monitor.start)
 
     run(1)
-    with mock.patch.object(SnapshotState, "_write_cursor", side_effect=OSError("cut off")):
+    with mock.patch.object(SnapshotState, "commit", side_effect=OSError("cut off")):
         with pytest.raises(StreamingQueryException, match="cut off"):
             run(2)
     state = SnapshotState(workspace)
@@ -75,9 +76,9 @@ def test_a_batch_cut_off_before_its_cursor_is_repeated_without_duplicates(spark,
 
     run(2)
     for name in ("alerts", "alert_log", "outbox"):
-        assert rows_of(workspace.table(name).read_all(), "poll_id") == [(2,), (3,)]
-    assert workspace.table("ledger").read_all().count() == 4
-    receipts = workspace.table("deliveries/1/receipts").read_all()
+        assert rows_of(workspace.table(name).read(), "poll_id") == [(2,), (3,)]
+    assert workspace.table("ledger").read().count() == 4
+    receipts = workspace.table("deliveries/1/receipts").read()
     assert rows_of(receipts, "poll_id", "outcome") == [(3, "delivered")]
     assert rows_of(state.cursor(), "poll_id") == [(4,)]
     assert state.snapshots().members.isEmpty()
@@ -97,7 +98,7 @@ def test_a_running_monitor_sees_rows_that_land_after_its_start(spark, tables, tm
             query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(workspace.table("alerts").read_all(), "poll_id", "new_count") == [(2, 1)]
+    assert rows_of(workspace.table("alerts").read(), "poll_id", "new_count") == [(2, 1)]
 
 
 def test_a_finished_batch_is_skipped_and_a_foreign_one_refused(spark, tables, out_dir):
@@ -112,7 +113,14 @@ def test_a_finished_batch_is_skipped_and_a_foreign_one_refused(spark, tables, ou
 
 def test_a_repeated_upsert_counts_once(spark, out_dir):
     table = Workspace(spark, out_dir).table("totals", "key string, total bigint")
-    rows = spark.sql("SELECT 'k' AS key, 5L AS total")
-    for batch_id in (0, 1, 2, 2):
-        upsert_batch(table, rows, batch_id, {"total": F.sum})
-    assert rows_of(table.read()) == [("k", 15)]
+    totals = RunningTotals(table, {"total": F.sum})
+    for batch_id, key in [(0, "quiet"), (1, "busy"), (2, "busy"), (2, "busy")]:
+        totals.add(spark.sql(f"SELECT '{key}' AS key, 5L AS total"), batch_id)
+    assert rows_of(totals.read()) == [("busy", 10), ("quiet", 5)]
+    assert rows_of(table.read(since=2), "key") == [("busy",)]
+
+
+def test_one_old_poll_does_not_widen_the_ranges_that_a_batch_reads(spark):
+    polls = spark.range(1_000_000, 1_000_500).union(spark.range(7, 8)).toDF("poll_id")
+    count, ranges = id_ranges(polls)
+    assert count == sum(high - low + 1 for low, high in ranges) == 501
