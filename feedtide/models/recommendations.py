@@ -42,8 +42,11 @@ def recommend(stars: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     stars = checkpoint(stars)
     homes = checkpoint(_homes(stars))
     # Every login reads two charts, and counts in both: that of its home, and the overall one.
-    charts = F.array(F.struct(F.lit(False), "community"), F.struct(F.lit(True), F.lit("")))
-    readers = homes.withColumn("chart", F.explode(charts.cast("array<struct<is_overall:boolean,of:string>>")))
+    charts = [
+        F.struct(F.lit(is_overall).alias("is_overall"), community.alias("community"))
+        for is_overall, community in [(False, F.col("community")), (True, F.lit(""))]
+    ]
+    readers = homes.withColumn("chart", F.explode(F.array(*charts)))
     counts = checkpoint(stars.join(readers, "login").groupBy("chart", "scope").count())
     ranked = with_sum_before(counts, "rank", F.lit(1), [F.desc("count"), "scope"], "chart")
 
