@@ -167,15 +167,21 @@ class _Pages:
         wraps_page = (headlines > 0) & (2 * prose > prose[self.roots])
         in_furniture = forest.inherited((kinds == FURNITURE) | (kinds == NAMED_FURNITURE) & ~wraps_page)
         has_text = forest.gathered(np.where(in_furniture, 0, self.chars)) > 0
-        marks = np.where((kinds <= ARTICLE) & has_text, kinds, PLAIN)
-        best_kind = np.maximum.reduceat(marks, self.bounds[:-1])[self.page_of]
+        # On a page with a <main>, articles outside it are teasers.
+        is_main = (kinds == MAIN) & has_text
+        is_aside = self._relative_to(is_main)[2] & self._page_maximum(is_main)
+        marks = np.where((kinds <= ARTICLE) & has_text & ~is_aside, kinds, PLAIN)
+        best_kind = self._page_maximum(marks)
         return in_furniture, (marks == best_kind) & (marks > PLAIN), best_kind
 
     def _prose_holders(self, prose: np.ndarray) -> np.ndarray:
         """In each page, the element whose children hold the most unlinked text."""
         parents = self.forest.parents
         held = np.bincount(parents[parents], prose, len(prose))
-        return held == np.maximum.reduceat(held, self.bounds[:-1])[self.page_of]
+        return held == self._page_maximum(held)
+
+    def _page_maximum(self, values: np.ndarray) -> np.ndarray:
+        return np.maximum.reduceat(values, self.bounds[:-1])[self.page_of]
 
     def _relative_to(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether each node is inside one of the ``chosen``, around one, or neither."""

@@ -34,6 +34,7 @@ PAGES = {
     "<article><p>un<b>bro</b>ken<br>line \n\t end<p><a title='a>b' href=x>link</a></article>": "unbroken line end link",
     f"<header><h1>Site</h1></header><main>{BODY}</main><aside><p>{ONE}</p></aside>": ARTICLE,
     f"<article>{BODY}<div class='ad'>{NOISE}</div><form>Mail <input></form></article><p>{NOISE}": ARTICLE,
+    f"<main>{BODY}</main><article><p>{NOISE}</p></article>": ARTICLE,
     f"<article>{BODY}<section id='comments'>{COMMENTS}</section></article>": ARTICLE,
     f"<div class='cookie-notice'>{NOISE}</div><div id='content'>{BODY}</div><div>{NOISE}</div>": ARTICLE,
     f"<form><div class='page has-sidebar'><div class='post'>{BODY}</div><div>{LINKS}</div></div></form>": ARTICLE,
