@@ -30,9 +30,9 @@ _CHUNK_BYTES = 1 << 19
 # that one word does not outweigh everything in a very short text.
 _UNIT_WORDS = 100
 # A feature must occur in so many toxic texts, and at least this share of its use must be toxic.
-_MIN_SUPPORT, _MIN_PURITY = 3, 0.5
+_MIN_SUPPORT, _MIN_PURITY = 2, 0.5
 # That share is estimated as if the feature also had this much density in clean texts.
-_DOUBT = 3.0
+_DOUBT = 4.0
 # Training starts from a model that calls a text toxic if one word in a hundred is purely toxic.
 _START_MARGIN = 5.0
 
