@@ -6,7 +6,9 @@ the columns that they were given. A null text counts as empty, and an empty tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import argparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.llm.decontamination import with_benchmark_hits
@@ -16,6 +18,7 @@ from feedtide.llm.repeats import text_outside, with_repeated_spans
 from feedtide.llm.simhash import near_duplicate_classes
 from feedtide.llm.tables import read_table
 from feedtide.operators.skew import broadcast_if_few
+from feedtide.session import build_session
 from feedtide.sinks.scratch import stored
 from feedtide.sinks.tables import Workspace
 
@@ -93,7 +96,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
-def _identity(*columns: str):
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="folder for one table per stage")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data, args.out)
+
+
+def _identity(*columns: str) -> Column:
     """A key that sorts like ``doc_id``, but also serves where ids are null or stand for several texts."""
     return F.struct(F.col("doc_id").alias("id"), F.hash("text", *columns).alias("check"))
 
@@ -101,3 +113,7 @@ def _identity(*columns: str):
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each row as one ``document`` column beside its text, where no operator's column can replace its own."""
     return docs.select(F.struct("*").alias("document"), "text")
+
+
+if __name__ == "__main__":
+    main()
