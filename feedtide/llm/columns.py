@@ -25,12 +25,11 @@ def content_key(data: Column) -> Column:
     return F.unhex(F.substring(F.sha2(data, 256), 1, 32))
 
 
-def joined_spans(spans: Column) -> Column:
-    """Join the spans that touch or overlap. Both their starts and their ends must be ascending."""
-    opening = F.filter(spans, lambda span, at: (at == 0) | (F.get(spans, at - 1).end < span.start))
-    closing = F.filter(
-        spans, lambda span, at: (at == F.size(spans) - 1) | (span.end < F.get(spans, at + 1).start)
-    )
-    return F.zip_with(
-        opening, closing, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end"))
-    )
+def joined_spans(starts: Column, ends: Column) -> Column:
+    """The maximal runs that some spans cover, from their ``starts`` and ``ends``, each sorted on its own.
+
+    The n-th start and the n-th end need not be those of one span: the cover is the same.
+    """
+    opening = F.filter(starts, lambda start, at: (at == 0) | (F.get(ends, at - 1) < start))
+    closing = F.filter(ends, lambda end, at: (at == F.size(ends) - 1) | (end < F.get(starts, at + 1)))
+    return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))

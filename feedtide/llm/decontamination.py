@@ -57,14 +57,13 @@ def with_benchmark_hits(
         words = F.array_union(words, F.coalesce("_words", F.array()))
         item_ids = F.concat(item_ids, F.coalesce("_item_ids", F.array()))
 
-    hit = F.transform(F.sort_array(words), lambda at: F.struct(at.alias("start"), (at + 1).alias("end")))
     added = {
         "n_words": F.col("_found.n_words"),
         "n_hit": F.size("_hit").cast("long"),
-        "hit_spans": joined_spans(F.col("_hit")),
+        "hit_spans": joined_spans(F.col("_hit"), F.transform("_hit", lambda word: word + 1)),
         "item_ids": F.sort_array(F.array_distinct(item_ids)),
     }
-    found = found.withColumn("_hit", hit).withColumns(added)
+    found = found.withColumn("_hit", F.sort_array(words)).withColumns(added)
     return found.drop("_found", "_hit", "_content", "_words", "_item_ids")
 
 

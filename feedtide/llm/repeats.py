@@ -59,10 +59,9 @@ def with_repeated_spans(
     texts = documents.select(content_key(data).alias("key"), data.alias("data"))
     with Scratch(documents.sparkSession) as scratch:
         spans = _find_spans(texts, min_bytes, min_bytes * 3 // 4, max_group_bytes, scratch)
-        by_text = spans.groupBy(F.col("key").alias("_content")).agg(
-            F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans")
-        )
-        by_text = stored(by_text.withColumn("_spans", joined_spans(F.col("_spans"))))
+        gathered = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        edges = gathered.withColumns({edge: F.sort_array(F.col("spans")[edge]) for edge in ("start", "end")})
+        by_text = stored(edges.select("key", joined_spans(F.col("start"), F.col("end"))).toDF("_content", "_spans"))
     found = lookup(documents.withColumn("_content", content_key(data)), by_text, ["_content"], "left")
     spans = F.coalesce("_spans", F.array().cast(SPANS))
     return found.withColumn("repeated_spans", spans).drop("_content", "_spans")

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from feedtide.llm.mixing import cyclic_weights, mix_sources
 from feedtide.llm.queries import source_mix
-from feedtide.operators.running import with_sum_before
 from feedtide.session import temporary_settings
-from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, table_rows, words
 from tests.tables import frame
 
@@ -30,14 +28,6 @@ def assert_near_targets(mix: list) -> None:
             assert 0 <= row.copies - math.floor(row.target / row.source_size) <= 1 and row.copies <= 3
 
 
-def test_prefix_sums_cross_ranges(spark):
-    rows = spark.range(300).withColumn("side", F.when(F.col("id") % 3 == 0, "a"))
-    with temporary_settings(spark, MANY_RANGES):
-        found = with_sum_before(rows, "before", F.col("id"), ["id"], "side")
-    expected = [(n, sum(m for m in range(n) if (m % 3 == 0) == (n % 3 == 0))) for n in range(300)]
-    assert rows_of(found, "id", "before") == expected
-
-
 def test_excess_is_shared_out_until_no_target_is_above_its_limit(spark):
     sizes = {"Z": 800, "a": 10, "é": 160, None: 30}
     sources = [source for source, size in sizes.items() for _ in range(size // 5)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 from os.path import commonprefix
 
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedtide.llm.bwt import common_prefixes, suffix_order
+from feedtide.llm.columns import joined_spans
 from feedtide.llm.queries import repeated_substrings
 from feedtide.llm.repeats import text_outside, with_repeated_spans
 from feedtide.llm.segments import cut_segments
@@ -80,6 +82,19 @@ def test_spans_match_counted_windows(spark, size, max_group_bytes):
     assert [found[n].repeated_spans for n in range(len(texts))] == counted_spans(texts, size)
 
 
+def test_a_span_inside_another_does_not_shorten_it(spark):
+    starts, ends = zip((0, 700), (50, 460), (800, 900), (900, 950))
+    joined = spark.range(1).select(joined_spans(F.lit(sorted(starts)), F.lit(sorted(ends))))
+    assert joined.first()[0] == [(0, 700), (800, 950)]
+
+
+def test_crowded_anchors_on_a_tiny_alphabet(spark):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices("ab", [5, 1], k=draw.randrange(120))) for _ in range(300)]
+    found = by_id(with_repeated_spans(documents(spark, texts), 24, max_group_bytes=100))
+    assert [found[n].repeated_spans for n in range(len(texts))] == counted_spans(texts, 24)
+
+
 def test_repeated_rows_null_ids_clashing_columns_and_split_characters(spark):
     rows = [(1, "same text", 0), (1, "same text", 0), (1, "éabcdefgé", 0), (None, "©abcdefgè", 0), (2, None, 0)]
     found = with_repeated_spans(frame(spark, rows, "doc_id long, text string, repeated_spans int"), 8)
