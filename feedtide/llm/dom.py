@@ -51,6 +51,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to convert a number with thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _END_TAGS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in _UNSHOWN}
 
@@ -95,7 +97,7 @@ class BlockTree:
         self._end_run()
 
     def _add_text(self, text: str) -> None:
-        self._run.append(unescape(text))
+        self._run.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         if self._places["a"]:
             self._linked += len(self._run[-1])
 

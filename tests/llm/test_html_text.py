@@ -30,6 +30,7 @@ PAGES = {
     "": "",
     "plain text": "plain text",
     "<p>a &lt; b &amp;amp; &#233;&#x20AC; 1 < 2</p>": "a < b &amp; é€ 1 < 2",
+    f"&#{'9' * 5000};": "\ufffd",
     f"<nav>{LINKS}</nav><footer>{NOISE}</footer>": "",
     "<article><p>un<b>bro</b>ken<br>line \n\t end<p><a title='a>b' href=x>link</a></article>": "unbroken line end link",
     f"<header><h1>Site</h1></header><main>{BODY}</main><aside><p>{ONE}</p></aside>": ARTICLE,
