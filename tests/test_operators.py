@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedtide.operators import graphs, members, packs, running, similarity
+from feedtide.session import temporary_settings
 from tests.comparison import assert_same_rows, in_order, rows_of
 from tests.tables import frame
 
@@ -81,6 +82,21 @@ def test_one_key_with_many_actors_stays_in_small_packs(spark):
     assert rows_of(digest, "new_count", "total", "names") == [(30_000, 60_000, "30001, 30002")]
 
 
+def test_prefix_sums_cross_ranges(spark):
+    rows = spark.range(300).withColumn("side", F.when(F.col("id") % 3 == 0, "a"))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = running.with_sum_before(rows, "before", F.col("id"), ["id"], "side")
+    expected = [(n, sum(m for m in range(n) if (m % 3 == 0) == (n % 3 == 0))) for n in range(300)]
+    assert rows_of(found, "id", "before") == expected
+
+
+def test_labels_spread_within_communities_and_not_across_a_bridge(spark):
+    rows = [(f"{side}{(n + step) % 6}", f"{side}{n}") for side in "ab" for n in range(30) for step in range(5)]
+    found = graphs.propagate_labels(frame(spark, [*rows, ("a0", "x"), ("b0", "x")], "node string, group string"))
+    labels = {(node[0], label) for node, label in found.collect()}
+    assert len(labels) <= 4 and all(label[0] == side for side, label in labels)
+
+
 def test_sliced_groups_run_like_whole_ones(strained):
     dice = random.Random(1)
     orders = dice.sample(range(-(10**6), 10**6), 200) + [-(2**63), 2**63 - 2, 2**63 - 1]
