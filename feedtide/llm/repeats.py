@@ -32,8 +32,8 @@ from feedtide.sinks.scratch import Scratch, stored
 
 # Small anchor groups share an index, with about this many bytes of pieces before they are stitched.
 _INDEX_BYTES = 1 << 19
-# The anchors of a stretch of this many bytes tend to share a shard.
-_STRETCH_BYTES = 1 << 13
+# The anchors of a stretch of this many bytes tend to share a shard, unless they occur more often than this.
+_STRETCH_BYTES, _MAX_SHARING_COUNT = 1 << 13, 32
 # Pieces leave a task in batches of about this many bytes.
 _BATCH_BYTES = 1 << 22
 # By this factor, each level narrows the room in which a window's anchor can lie.
@@ -123,9 +123,10 @@ def _shared_pieces(texts: DataFrame, window: int, anchor_bytes: int, scratch: Sc
     cut = partial(cut_segments, window=window, anchor_bytes=anchor_bytes)
     with Scratch(texts.sparkSession) as brief:
         segments = brief.store(texts.mapInArrow(cut, SEGMENT_SCHEMA))
+        stretch = F.min(F.xxhash64("key", F.floor(F.col("start") / _STRETCH_BYTES)))
         anchors = segments.groupBy("anchor").agg(
             ((F.count("*") > 1) | F.bool_or("recurs")).alias("shared"),
-            F.min(F.xxhash64("key", F.floor(F.col("start") / _STRETCH_BYTES))).alias("shard"),
+            F.when(F.count("*") <= _MAX_SHARING_COUNT, stretch).otherwise(F.col("anchor")).alias("shard"),
         )
         shared = lookup(segments, anchors.where("shared"), ["anchor"])
         segment = F.struct("start", "end", "anchor", "shard")
