@@ -29,6 +29,8 @@ _CHUNK_BYTES = 1 << 19
 # Densities are per hundred words, and every text counts as a hundred words longer than it is, so
 # that one word does not outweigh everything in a very short text.
 _UNIT_WORDS = 100
+# No feature counts as denser than this, or one word repeated over and over would decide a text.
+_MAX_DENSITY = 2.0
 # A feature must occur in so many toxic texts, and at least this share of its use must be toxic.
 _MIN_SUPPORT, _MIN_PURITY = 2, 0.5
 # That share is estimated as if the feature also had this much density in clean texts.
@@ -55,9 +57,8 @@ class ToxicityModel:
             for texts in batches:
                 margins = [np.empty(0)]
                 for chunk in text_chunks(texts, _CHUNK_BYTES):
-                    words = _Words(chunk)
-                    evidence = sum(table[features] for features in words.features())
-                    margins.append(np.bincount(words.rows, evidence, len(chunk)) * words.density_of_one)
+                    rows, features, densities = _Words(chunk).densities(table)
+                    margins.append(np.bincount(rows, table[features] * densities, len(chunk)))
                 yield pa.array(sigmoid(np.concatenate(margins) + self.bias))
 
         return toxicity(utf8_bytes(text))
@@ -123,11 +124,8 @@ def _densities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         first_row = 0
         for chunk in text_chunks(batch["data"], _CHUNK_BYTES):
-            words = _Words(chunk)
-            uses = np.concatenate([words.rows << _FEATURE_BITS | features for features in words.features()])
-            uses, counts = np.unique(uses, return_counts=True)
-            rows, features = np.divmod(uses, 1 << _FEATURE_BITS)
-            columns = [batch["example"].take(first_row + rows), features, counts * words.density_of_one[rows]]
+            rows, features, densities = _Words(chunk).densities()
+            columns = [batch["example"].take(first_row + rows), features, densities]
             yield pa.record_batch(columns, names=["example", "feature", "density"])
             first_row += len(chunk)
 
@@ -150,7 +148,17 @@ class _Words:
         self.rows = np.arange(len(texts)).repeat(counts)
         self.density_of_one = _UNIT_WORDS / (counts + _UNIT_WORDS)
 
-    def features(self) -> Iterator[np.ndarray]:
+    def densities(self, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row and feature in use, with its density; given ``weights``, only features that have one."""
+        uses = []
+        for features in self._features():
+            counted = slice(None) if weights is None else np.flatnonzero(weights[features])
+            uses.append(self.rows[counted] << _FEATURE_BITS | features[counted])
+        uses, counts = np.unique(np.concatenate(uses), return_counts=True)
+        rows, features = np.divmod(uses, 1 << _FEATURE_BITS)
+        return rows, features, np.minimum(counts * self.density_of_one[rows], _MAX_DENSITY)
+
+    def _features(self) -> Iterator[np.ndarray]:
         """One hashed feature per word at a time: the word by its length and both ends, then its stems.
 
         A word too short for a stem gives feature 0, which all texts share.
