@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,32 +10,20 @@ from pyspark.sql import functions as F
 _MAX_SEARCHED_KEYS = 48
 
 
-def entries_with_keys(entries: str, keys: str, key_of: Callable[[Column], Column]) -> Column:
+def entries_with_keys(entries: str, keys: str, key: str = "entry") -> Column:
     """The entries of one array column whose key is among the distinct, non-null ``keys`` of another.
 
-    ``array_contains`` would read all keys for each entry. Instead the entries are sorted together with
-    two markers per key, one before and one after its entries, and what lies between is kept.
+    ``key`` is SQL for the key of an ``entry``. ``array_contains`` would read all keys for each entry.
+    Instead the entries' places are sorted by key together with two markers per wanted key, one before
+    and one after its entries, and what lies between is kept.
     """
-
-    def tagged(key: Column, place: Column) -> Column:
-        return F.struct(key.alias("key"), place.alias("place"))
-
-    def between_markers(merged: Column) -> Column:
-        def where_is(marker: Column) -> Column:
-            return F.filter(F.sequence(F.lit(0), F.size(merged) - 1), lambda at: merged[at] == marker)
-
-        runs = F.zip_with(where_is(before), where_is(after), lambda first, last: F.sequence(first, last))
-        inner = F.filter(F.flatten(runs), lambda at: merged[at].between(0, after - 1))
-        return F.transform(inner, lambda at: F.col(entries)[merged[at]])
-
-    before, after = F.lit(-1), F.size(entries)
-    merged = F.sort_array(
-        F.concat(
-            F.flatten(F.transform(keys, lambda key: F.array(tagged(key, before), tagged(key, after)))),
-            F.transform(entries, lambda entry, place: tagged(key_of(entry), place)),
-        )
-    )
-    searched = F.filter(entries, lambda entry: F.array_contains(keys, key_of(entry)))
+    before, after = -1, f"size({entries})"
+    markers = f"flatten(transform({keys}, k -> array((k AS key, {before} AS place), (k AS key, {after} AS place))))"
+    tagged = f"transform({entries}, (entry, n) -> ({key} AS key, n AS place))"
+    opening, closing = (f"filter(sequence(0, size(places) - 1), n -> places[n] = {m})" for m in (before, after))
+    marked = f"flatten(zip_with({opening}, {closing}, (low, high) -> sequence(low, high)))"
+    kept = f"transform(filter({marked}, n -> places[n] NOT IN ({before}, {after})), n -> {entries}[places[n]])"
     # As the one element of an array, the sorted places are computed once for all their uses.
-    sorted_out = F.transform(F.array(merged["place"]), between_markers)[0]
-    return F.when(F.least(F.size(keys), after) <= _MAX_SEARCHED_KEYS, searched).otherwise(sorted_out)
+    sorted_out = f"transform(array(sort_array(concat({markers}, {tagged})).place), places -> {kept})[0]"
+    searched = f"filter({entries}, entry -> array_contains({keys}, {key}))"
+    return F.expr(f"IF(least(size({keys}), {after}) <= {_MAX_SEARCHED_KEYS}, {searched}, {sorted_out})")

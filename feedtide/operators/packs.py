@@ -79,15 +79,15 @@ def compare_packs(packs: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     all_new = F.isnull("known") | (F.size("new_keys") == F.size("keys"))
 
-    def new_among(entries: str, key_of) -> Column:
-        return F.when(all_new, F.col(entries)).otherwise(entries_with_keys(entries, "new_keys", key_of))
+    def new_among(entries: str, key: str) -> Column:
+        return F.when(all_new, F.col(entries)).otherwise(entries_with_keys(entries, "new_keys", key))
 
     def as_entry(key: Column) -> Column:
         return F.struct(key.alias("member_key"), key.alias("actor"), _one_copy().alias("copies"))
 
     is_plain_set = (F.size("detailed") == 0) & (F.size(F.array_distinct("plain")) == F.size("plain"))
-    new_plain = F.when(is_plain_set, F.col("new_keys")).otherwise(new_among("plain", lambda key: key))
-    new_entries = F.concat(F.transform(new_plain, as_entry), new_among("detailed", lambda e: e["member_key"]))
+    new_plain = F.when(is_plain_set, F.col("new_keys")).otherwise(new_among("plain", "entry"))
+    new_entries = F.concat(F.transform(new_plain, as_entry), new_among("detailed", "entry.member_key"))
     has_arrivals = F.size("new_keys") > 0
     return with_column_once(paired, "new_keys", new_keys).select(
         *pairs.columns,

@@ -64,7 +64,7 @@ def approx_new_members(spark: SparkSession, data_dir: str, out_dir: str | None =
         previous, ["prev_poll_id", *SERIES, "bucket"], "left"
     )
     unknown = F.array_except(fingerprints, F.coalesce("known", F.array()))
-    new_logins = entries_with_keys("logins", "unknown", F.hash)
+    new_logins = entries_with_keys("logins", "unknown", "hash(entry)")
     return (
         with_column_once(paired, "unknown", unknown)
         .where(F.size("unknown") > 0)
