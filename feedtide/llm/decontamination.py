@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedtide.llm.arrays import WORD_BYTES, expand_ranges, lists_by_row, offsets_of, text_chunks
 from feedtide.llm.columns import content_key, joined_spans, utf8_bytes
+from feedtide.llm.rows import unwrapped, wrapped
 from feedtide.llm.wu_manber import PatternSearch
 from feedtide.operators.frames import union_all
 from feedtide.operators.running import with_sum_before
@@ -28,7 +29,11 @@ _FINDINGS = "n_words long, words array<int>, item_ids array<string>"
 
 
 def with_benchmark_hits(
-    documents: DataFrame, benchmark: DataFrame, window_words: int = 10, max_shard_bytes: int = 2 << 20
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    max_shard_bytes: int = 2 << 20,
+    text: str = "text",
 ) -> DataFrame:
     """Add what each document's ``text`` shares with the ``item_id, text`` rows of a benchmark.
 
@@ -44,27 +49,26 @@ def with_benchmark_hits(
     Tasks are sent at most ``max_shard_bytes`` of items, plus one item. Up to that size nothing is
     shuffled; each further shard of the benchmark costs one more pass over the documents.
     """
-    text = utf8_bytes("text")
-    searches = (_search(_Windows(items, window_words), text) for items in _shards(benchmark, max_shard_bytes))
-    found = documents.withColumn("_found", next(searches))
-    words, item_ids = F.col("_found.words"), F.col("_found.item_ids")
+    data = utf8_bytes(text)
+    searches = (_search(_Windows(items, window_words), data) for items in _shards(benchmark, max_shard_bytes))
+    found = wrapped(documents, found=next(searches), content=content_key(data))
+    words, item_ids = F.col("found.words"), F.col("found.item_ids")
 
-    further = [_stored_hits(documents, text, search) for search in searches]
+    further = [_stored_hits(documents, data, search) for search in searches]
     if further:
-        gathered = (F.flatten(F.collect_set(name)).alias(f"_{name}") for name in ("words", "item_ids"))
-        hits = union_all(further).groupBy("_content").agg(*gathered)
-        found = lookup(found.withColumn("_content", content_key(text)), hits, ["_content"], "left")
-        words = F.array_union(words, F.coalesce("_words", F.array()))
-        item_ids = F.concat(item_ids, F.coalesce("_item_ids", F.array()))
-
-    added = {
-        "n_words": F.col("_found.n_words"),
-        "n_hit": F.size("_hit").cast("long"),
-        "hit_spans": joined_spans(F.col("_hit"), F.transform("_hit", lambda word: word + 1)),
-        "item_ids": F.sort_array(F.array_distinct(item_ids)),
-    }
-    found = found.withColumn("_hit", F.sort_array(words)).withColumns(added)
-    return found.drop("_found", "_hit", "_content", "_words", "_item_ids")
+        gathered = (F.flatten(F.collect_set(name)).alias(name) for name in ("words", "item_ids"))
+        hits = union_all(further).groupBy("content").agg(*gathered)
+        found = lookup(found, hits, ["content"], "left")
+        words = F.array_union(words, F.coalesce("words", F.array()))
+        item_ids = F.concat(item_ids, F.coalesce("item_ids", F.array()))
+
+    return unwrapped(
+        found.withColumn("hit", F.sort_array(words)),
+        n_words=F.col("found.n_words"),
+        n_hit=F.size("hit").cast("long"),
+        hit_spans=joined_spans(F.col("hit"), F.transform("hit", lambda word: word + 1)),
+        item_ids=F.sort_array(F.array_distinct(item_ids)),
+    )
 
 
 def _shards(benchmark: DataFrame, max_bytes: int) -> Iterator[list]:
@@ -89,7 +93,7 @@ def _search(windows: _Windows, text: Column) -> Column:
 
 
 def _stored_hits(documents: DataFrame, text: Column, search: Column) -> DataFrame:
-    found = documents.select(content_key(text).alias("_content"), F.inline(F.array(search)))
+    found = documents.select(content_key(text).alias("content"), F.inline(F.array(search)))
     return stored(found.where(F.size("words") > 0))
 
 

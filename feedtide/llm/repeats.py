@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from feedtide.llm.arrays import bounded_slices, expand_ranges, flat_bytes, is_run_start, whole_groups
 from feedtide.llm.bwt import window_classes
 from feedtide.llm.columns import SPANS, content_key, joined_spans, utf8_bytes
+from feedtide.llm.rows import unwrapped, wrapped
 from feedtide.llm.segments import SEGMENT_SCHEMA, cut_segments
 from feedtide.operators.skew import broadcast_if_few, lookup
 from feedtide.sinks.scratch import Scratch, stored
@@ -41,9 +42,9 @@ _NARROWING = 8
 
 
 def with_repeated_spans(
-    documents: DataFrame, min_bytes: int = 400, max_group_bytes: int = 3 << 19
+    documents: DataFrame, min_bytes: int = 400, max_group_bytes: int = 3 << 19, text: str = "text"
 ) -> DataFrame:
-    """Add ``repeated_spans``: where ``text`` is covered by strings that also start somewhere else.
+    """Add ``repeated_spans``: where the column ``text`` is covered by strings that also start elsewhere.
 
     The strings are ``min_bytes`` long, in UTF-8. They may recur in the same document and may overlap,
     but never span two documents. All occurrences count, the first too. The spans are maximal runs of
@@ -55,16 +56,15 @@ def with_repeated_spans(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    data = utf8_bytes("text")
+    data = utf8_bytes(text)
     texts = documents.select(content_key(data).alias("key"), data.alias("data"))
     with Scratch(documents.sparkSession) as scratch:
         spans = _find_spans(texts, min_bytes, min_bytes * 3 // 4, max_group_bytes, scratch)
         gathered = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         edges = gathered.withColumns({edge: F.sort_array(F.col("spans")[edge]) for edge in ("start", "end")})
-        by_text = stored(edges.select("key", joined_spans(F.col("start"), F.col("end"))).toDF("_content", "_spans"))
-    found = lookup(documents.withColumn("_content", content_key(data)), by_text, ["_content"], "left")
-    spans = F.coalesce("_spans", F.array().cast(SPANS))
-    return found.withColumn("repeated_spans", spans).drop("_content", "_spans")
+        by_text = stored(edges.select("key", joined_spans(F.col("start"), F.col("end"))).toDF("key", "spans"))
+    found = lookup(wrapped(documents, key=content_key(data)), by_text, ["key"], "left")
+    return unwrapped(found, repeated_spans=F.coalesce("spans", F.array().cast(SPANS)))
 
 
 def bytes_outside(data: Column, spans: Column) -> Column:

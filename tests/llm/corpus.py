@@ -8,10 +8,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.tables import frame
 
 ODD_TEXTS = [None, "", " \t\r\n", "...", "one", "İ K ß ÀB 日本語 😀", "nul\x00byte\x0bform\x0cfeed\xa0here"]
+# Names that the operators and stages give to their working columns.
+WORKING_NAMES = "row key spans content found hit words identity count mix rest _route _suffix _seen1 _length".split()
 _SYLLABLES = "ka lo mi ne su ta vi ro pé ßa zu ende ling".split()
 
 
@@ -32,6 +35,11 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     return frame(spark, list(enumerate(texts)), "doc_id long, text string")
 
 
+def with_working_names(rows: DataFrame) -> DataFrame:
+    """Add a column for each of the ``WORKING_NAMES``, which holds that name."""
+    return rows.withColumns({name: F.lit(name) for name in WORKING_NAMES})
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     """A sample table, read without Spark."""
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
