@@ -15,6 +15,7 @@ from feedtide.llm.decontamination import with_benchmark_hits
 from feedtide.llm.mixing import cyclic_weights, mix_sources
 from feedtide.llm.queries import TOXIC_FROM, is_held_out, toxicity_model
 from feedtide.llm.repeats import text_outside, with_repeated_spans
+from feedtide.llm.rows import unwrapped, wrapped
 from feedtide.llm.simhash import near_duplicate_classes
 from feedtide.llm.tables import read_table
 from feedtide.operators.skew import broadcast_if_few
@@ -36,46 +37,46 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one document of each SimHash group: that with the least id, a null id before all others."""
     classes = near_duplicate_classes(docs.select(_identity().alias("doc_id"), "text"))
     firsts = classes.where(F.col("doc_id") == F.col("component_id"))
-    kept = stored(firsts.groupBy(F.col("doc_id").alias("_identity")).agg(F.count("*").alias("_rows")))
+    kept = stored(firsts.groupBy(F.col("doc_id").alias("identity")).count())
 
     def among(chosen: DataFrame) -> DataFrame:
-        return docs.join(broadcast_if_few(chosen), _identity() == F.col("_identity"), "left_semi")
+        return unwrapped(wrapped(docs, identity=_identity()).join(broadcast_if_few(chosen), "identity", "left_semi"))
 
-    repeated = among(kept.where("_rows > 1")).dropDuplicates(["doc_id", "text"])
-    return among(kept.where("_rows = 1")).unionByName(repeated)
+    repeated = among(kept.where("count > 1")).dropDuplicates(["doc_id", "text"])
+    return among(kept.where("count = 1")).union(repeated)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every long passage that occurs twice out of the texts, and drop documents that lose it all."""
-    spans = F.col("repeated_spans")
-    found = with_repeated_spans(_wrapped(docs), MIN_REPEAT_BYTES)
-    is_all_repeated = F.exists(spans, lambda span: span.end - span.start == F.octet_length("text"))
-    cut = found.where(~is_all_repeated).withColumn("text", text_outside(F.col("text"), spans))
-    document = F.col("document").withField("text", F.col("text"))
+    spans, text = F.col("repeated_spans"), F.col("row.text")
+    found = with_repeated_spans(wrapped(docs), MIN_REPEAT_BYTES, text="row.text")
+    is_all_repeated = F.exists(spans, lambda span: span.end - span.start == F.octet_length(text))
+    cut = found.where(~is_all_repeated).withColumn("rest", text_outside(text, spans))
+    changed = {"text": F.col("rest")}
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("document.n_chars"))
-        document = document.withField("n_chars", n_chars)
-    return cut.select(document.alias("document")).select("document.*")
+        changed["n_chars"] = F.when(F.size(spans) > 0, F.length("rest")).otherwise(F.col("row.n_chars"))
+    return unwrapped(cut, **changed)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
-    found = with_benchmark_hits(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.col("n_hit") == 0).select("document.*")
+    found = with_benchmark_hits(wrapped(docs), read_table(spark, sf_dir, "benchmark"), text="row.text")
+    return unwrapped(found.where(F.col("n_hit") == 0))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: one row per copy taken of a document, numbered from 1 in ``epoch``.
 
-    Each also gets its ``size`` in words, and the ``source_size`` and ``target`` of its source.
+    Each also gets its ``size`` in words, and the ``source_size`` and ``target`` of its source. These four
+    replace any columns of the same name.
     """
     mix = mix_sources(docs.select(_identity("source").alias("doc_id"), "source", "text"), cyclic_weights)
     figures = ["size", "source_size", "target"]
-    taken = mix.where("copies > 0").groupBy(F.col("doc_id").alias("_identity"))
-    taken = stored(taken.agg(F.max(F.struct("copies", *figures)).alias("_mix")))
-    rows = docs.join(broadcast_if_few(taken), _identity("source") == F.col("_identity"))
-    rows = rows.withColumns({name: F.col("_mix")[name] for name in figures})
-    return rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), "_mix.copies"))).drop("_identity", "_mix")
+    taken = mix.where("copies > 0").groupBy(F.col("doc_id").alias("identity"))
+    taken = stored(taken.agg(F.max(F.struct("copies", *figures)).alias("mix")))
+    rows = wrapped(docs, identity=_identity("source")).join(broadcast_if_few(taken), "identity")
+    copies = rows.select("row", "mix.*", F.explode(F.sequence(F.lit(1), "mix.copies")).alias("epoch"))
+    return unwrapped(copies, **{name: F.col(name) for name in (*figures, "epoch")})
 
 
 STAGES = [
@@ -107,12 +108,7 @@ def main() -> None:
 
 def _identity(*columns: str) -> Column:
     """A key that sorts like ``doc_id``, but also serves where ids are null or stand for several texts."""
-    return F.struct(F.col("doc_id").alias("id"), F.hash("text", *columns).alias("check"))
-
-
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """Each row as one ``document`` column beside its text, where no operator's column can replace its own."""
-    return docs.select(F.struct("*").alias("document"), "text")
+    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text", *columns).alias("check"))
 
 
 if __name__ == "__main__":
