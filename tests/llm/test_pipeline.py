@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from feedtide.sinks.tables import Workspace
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, with_working_names
 from tests.llm.test_toxicity import abusive
 from tests.tables import frame
 
@@ -32,8 +32,9 @@ PLANTED = [
 
 def write_corpus(spark, folder, texts: list[tuple]) -> str:
     rows = [(n, text, f"s{n % 4}" if n else None, "mine", "mine too") for n, text in texts]
+    documents = frame(spark, rows, DOCUMENTS).withColumn("n_chars", F.length("text").cast("long"))
     tables = {
-        "documents": frame(spark, rows, DOCUMENTS).withColumn("n_chars", F.length("text").cast("long")),
+        "documents": with_working_names(documents),
         "labels": frame(spark, [(n, int(n in TOXIC)) for n, _ in texts[::2]], "doc_id long, toxic int"),
         "benchmark": frame(spark, [(1, ITEM)], "item_id long, text string"),
     }
