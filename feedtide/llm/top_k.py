@@ -9,7 +9,6 @@ current k-th best score even then are dropped, and the survivors are compacted.
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,28 +48,28 @@ def top_inner_products(
     repeated query is answered once. Other columns are ignored.
 
     Both sides are dealt into blocks of about the given sizes, one task searches a pair of blocks, and
-    only ``k`` rows per query leave it.
+    only ``k`` rows per query leave it. Rows that share an id or a vector are spread like any others.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, candidates = stored(_usable(queries).distinct()), stored(_usable(candidates))
+    queries, candidates = _with_draws(_usable(queries).distinct()), _with_draws(_usable(candidates))
     query_blocks = max(1, math.ceil(queries.count() / query_block_rows))
     candidate_blocks = max(1, math.ceil(candidates.count() / candidate_block_rows))
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         return rows.select(
-            "*",
+            "vec_id",
+            "vector",
             F.lit(own == "query_block").alias("is_query"),
-            F.pmod(F.hash("vec_id"), F.lit(own_count)).alias(own),
+            F.pmod("draw", F.lit(own_count)).alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
         )
 
     tiles = dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks).unionByName(
         dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
     )
-    search = partial(_search_tile, k=k)
     found = tiles.groupBy("query_block", "candidate_block").applyInArrow(
-        lambda tile: search(tile), "query_id long, vec_id long, score long"
+        lambda tile: _search_tile(tile, k), "query_id long, vec_id long, score long"
     )
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
@@ -82,6 +81,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & (squared_norm < _MAX_SQUARED_NORM))
 
 
+def _with_draws(rows: DataFrame) -> DataFrame:
+    """Give each row a ``draw`` of its own. It is stored, so a repeated task deals its rows as before."""
+    return stored(rows.withColumn("draw", F.hash(F.monotonically_increasing_id())))
+
+
 class VerticalVectors:
     """Vectors stored dimension by dimension, with the norm of what remains after each step."""
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtide.definitions import sql_definition
+from feedtide.llm import top_k
 from feedtide.llm.queries import nearest_embeddings
 from feedtide.llm.top_k import quantized, top_inner_products
 from tests.comparison import rows_of
@@ -45,6 +46,21 @@ def test_unusable_vectors_repeated_rows_and_clashing_columns(spark):
     assert rows_of(found) == [(0, 1, 1, 2016), (0, 2, 1, 2016), (0, 3, 2, -4096)]
 
 
+def test_a_much_repeated_id_is_spread_over_the_blocks(spark, monkeypatch):
+    search_tile = top_k._search_tile
+
+    def search_small_tile(tile, k):
+        if len(tile) > 200:
+            raise MemoryError(f"a tile of {len(tile)} rows")
+        return search_tile(tile, k)
+
+    monkeypatch.setattr(top_k, "_search_tile", search_small_tile)
+    vectors = [(n, [n % 7, n % 5]) for n in range(500)] + [(34, [6, 4])] * 500
+    queries = vectors[33:36]
+    found = top_inner_products(frame(spark, queries, VECTORS), frame(spark, vectors, VECTORS), 3, 10, 100)
+    assert rows_of(found) == scored_pairs(queries, vectors, 3)
+
+
 def test_empty_tables(spark):
     none, some = frame(spark, [], VECTORS), frame(spark, [(1, [1])], VECTORS)
     for queries, candidates in [(none, none), (some, none), (none, some), (some, some)]:
