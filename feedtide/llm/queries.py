@@ -117,7 +117,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block each page's URL: by a rule, or else by trees learned from the rules."""
+    """Whether to allow or block each page's URL: by a rule, or else by its likeness to unwanted hosts."""
     judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 

@@ -5,7 +5,7 @@ Everything runs as built-in Spark functions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,17 +13,27 @@ from pyspark.sql import functions as F
 
 from feedtide.llm.boosting import Boosting
 from feedtide.llm.columns import ascii_lower
+from feedtide.llm.rows import unwrapped, wrapped
 from feedtide.operators.skew import broadcast_if_few
 from feedtide.sinks.scratch import Scratch, stored
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words in host names that give away the usual categories of a block list.
+UNWANTED_HOST_WORDS = (
+    *("adult", "escort", "escorts", "porn", "porno", "sex", "xxx"),
+    *("bet", "bets", "betting", "casino", "casinos", "jackpot", "poker", "slots"),
+    *("cialis", "pills", "viagra"),
+    *("ads", "adserver", "popunder", "spam"),
+    *("keygen", "malware", "phishing", "warez"),
+)
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Statistics are kept for host suffixes of so many labels: the top-level domain, and the one below.
 _SUFFIX_LABELS = (1, 2)
 # A suffix's block rate is drawn towards one half, as if by so many further URLs.
 _PRIOR_URLS = 2.0
-# URLs are dealt into so many folds. A URL's statistics leave out its own fold, and so its own label.
+# Hosts are dealt into so many folds. A URL's statistics leave out its own fold, and so its host's labels.
 _FOLDS = 4
 
 
@@ -45,14 +55,14 @@ def judge_urls(
 
     The longest of the ``rules`` that fit gives the verdict; between equally long ones, the earlier. Any
     other URL is blocked if its ``block_score`` is above one half. The score is learned from all
-    ``labelled`` rows of ``url, verdict``; by default, from the pages that the rules decide.
+    ``labelled`` rows of ``url, verdict``; by default, from the pages as :func:`label_by_host` labels them.
 
     A null URL, or one without ``://``, has an empty host and path, fits no rule and is scored like any
     other. With nothing to learn from, the score is one half and the URL is allowed. Every row is kept,
     repeated or not, and the new columns replace any of the same name.
     """
     if labelled is None:
-        labelled = apply_rules(pages.select("url"), rules)
+        labelled = label_by_host(pages, rules)
     examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
         "url", (F.col("verdict") == BLOCK).alias("blocked")
     )
@@ -62,14 +72,30 @@ def judge_urls(
         described = scratch.store(_with_features(examples, statistics).select("blocked", "_features.*"))
         model = boosting.fit(described, described.columns[1:], "blocked")
 
-    judged = _with_features(apply_rules(pages, rules), statistics)
     guess = F.when(F.col("block_score") > 0.5, BLOCK).otherwise(ALLOW)
-    return (
-        judged.select("*", "_features.*")
+    judged = (
+        _with_features(apply_rules(wrapped(pages, url=F.col("url")), rules), statistics)
+        .select("*", "_features.*")
         .withColumn("block_score", model.probability())
         .withColumn("verdict", F.coalesce("verdict", guess))
-        .drop("_features", *described.columns[1:])
     )
+    return unwrapped(judged, **{name: F.col(name) for name in ("host", "path", "rule", "block_score", "verdict")})
+
+
+def label_by_host(
+    pages: DataFrame, rules: Sequence[Rule] = (), unwanted_words: Collection[str] = UNWANTED_HOST_WORDS
+) -> DataFrame:
+    """``url, verdict`` rows to learn from, where nobody has labelled any by hand.
+
+    A host is blocked if one of the ``unwanted_words`` stands in its name as a whole word, or if a rule
+    blocks all of it. The other hosts count as allowed, as most are, and URLs without a host are left out.
+    A rule on some paths labels nothing: it picks a section of a site, and trees that took it for a
+    judgement on the spelling would block every site that is spelled alike.
+    """
+    ruled = apply_rules(pages.select("url"), [rule for rule in rules if rule.path in ("", "/")])
+    is_unwanted = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(unwanted_words)).cast("array<string>"))
+    verdict = F.when(is_unwanted, BLOCK).otherwise(F.coalesce("verdict", F.lit(ALLOW)))
+    return ruled.where(F.col("host") != "").select("url", verdict.alias("verdict"))
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -129,7 +155,7 @@ def _suffix(labels: int) -> Column:
 
 
 def _fold() -> Column:
-    return F.pmod(F.hash("url"), F.lit(_FOLDS))
+    return F.pmod(F.hash("host"), F.lit(_FOLDS))
 
 
 def _suffix_counts(examples: DataFrame, labels: int) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from feedtide.llm.boosting import Boosting
 from feedtide.llm.queries import URL_RULES, url_verdicts
-from feedtide.llm.urls import judge_urls, lexical_features
+from feedtide.llm.tables import read_table
+from feedtide.llm.urls import Rule, judge_urls, label_by_host, lexical_features
 from tests.comparison import rows_of
-from tests.llm.corpus import plan_of
+from tests.llm.corpus import WORKING_NAMES, plan_of, with_working_names
 from tests.tables import frame
 
 QUICK = Boosting(max_trees=4)
@@ -33,11 +34,12 @@ def test_the_longest_fitting_rule_wins(spark):
         None: ("", "", None),
     }
     pages = frame(spark, [(url, 1, 2) for url in cases] * 2, "url string, verdict int, host int")
-    judged = judge_urls(pages, URL_RULES, boosting=QUICK).collect()
+    judged = judge_urls(with_working_names(pages), URL_RULES, boosting=QUICK).collect()
     assert len(judged) == 2 * len(cases)
     for row in judged:
         assert (row.host, row.path, row.rule, row.verdict)[: len(cases[row.url])] == cases[row.url]
         assert row.verdict in ("allow", "block") and 0 < row.block_score < 1
+        assert [row[name] for name in WORKING_NAMES] == WORKING_NAMES
 
 
 def test_lexical_features(spark):
@@ -71,9 +73,34 @@ def test_held_out_accuracy_on_unseen_hosts(spark):
     assert judged.where("verdict = truth").count() >= 195
 
 
+def test_labels_come_from_whole_words_and_whole_hosts(spark):
+    # Made-up hosts.
+    cases = {
+        "http://Big-CASINO7.org/": "block",
+        "http://www.banned.test/a": "block",
+        "http://essex.alphabet.test/casino": "allow",
+        "http://news.com/de/": "allow",
+    }
+    pages = frame(spark, [(url,) for url in (*cases, "casino", None)], "url string")
+    rules = [*URL_RULES, Rule("block", "banned.test", "/")]
+    assert dict(label_by_host(pages, rules).collect()) == cases
+
+
+def test_unseen_spam_hosts_of_the_sample_are_blocked_and_ordinary_ones_allowed(spark, large_sample_dir):
+    pages = read_table(spark, large_sample_dir, "pages").select("url")
+    is_held_out = F.col("url").rlike("adult|pills")
+    judged = judge_urls(pages, [], label_by_host(pages.where(~is_held_out)))
+    truth = dict(label_by_host(pages).collect())
+    rows = judged.select("url", "verdict", is_held_out.alias("held_out")).collect()
+    assert {row.verdict for row in rows if row.held_out} == {"block"}
+    ordinary = [row.verdict for row in rows if truth[row.url] == "allow"]
+    assert ordinary.count("block") <= len(ordinary) / 100
+
+
 def test_with_nothing_to_learn_from_urls_are_allowed(spark):
     assert judge_urls(frame(spark, [], "url string"), URL_RULES).collect() == []
-    judged = judge_urls(frame(spark, [("http://a.net/",)], "url string"), URL_RULES)
+    no_labels = frame(spark, [], "url string, verdict string")
+    judged = judge_urls(frame(spark, [("http://a.net/",)], "url string"), URL_RULES, no_labels)
     assert rows_of(judged, "block_score", "verdict") == [(0.5, "allow")]
 
 
