@@ -13,12 +13,14 @@ from typing import NamedTuple
 
 TEXT = "#text"
 # What an element's markup says about it, in rising order of authority.
-PLAIN, NAMED_MAIN, MAIN, ARTICLE, NAMED_FURNITURE, FURNITURE = range(6)
+PLAIN, NAMED_MAIN, MAIN, ARTICLE, NAMED_FURNITURE, ARTICLE_HEADER, FURNITURE = range(7)
 
 # Element names of the HTML standard, by how they bear on a page's text.
 _UNSHOWN = set("iframe noembed noframes noscript script style svg template textarea title".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE_TAGS = set("aside button dialog footer header menu nav select".split())
+_FURNITURE_TAGS = set("aside audio button canvas dialog footer header label menu nav object select video".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_TABLE_HEADS = ("th", "thead", "tr")
 _BLOCKS = _FURNITURE_TAGS | set(
     "address article blockquote caption center dd details div dl dt fieldset figcaption figure form h1 h2 "
     "h3 h4 h5 h6 hgroup hr legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -44,9 +46,16 @@ _FURNITURE_WORDS = set(
 _MAIN_WORDS = set("article content entry main post story".split())
 # A class that starts with one of these describes a state or topic, as "has-sidebar" does.
 _QUALIFIERS = set("category has is no tag with without".split())
+# So does one that ends with one of these, as "comments-open" does.
+_STATES = set("closed disabled enabled open".split())
+# Headings that announce reader comments or teasers.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+|reader) (comments?|replies)|comments \(\d+\)|leave a (comment|reply)|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
-    r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?""",
+    r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?|<!(?=--).*?(?:--!?>|\Z)|<[!?/][^>]*>?""",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
@@ -111,8 +120,16 @@ class BlockTree:
         if self._run:
             if text := " ".join("".join(self._run).split()):
                 self._add_node(TEXT, text=text)
+                self._heed_heading(self._open[-1][1], text)
             self._run, self._linked = [], 0
 
+    def _heed_heading(self, node: int, text: str) -> None:
+        """An unmarked element that opens with a heading such as "3 comments" is furniture."""
+        holder = self.nodes[node].parent
+        opens_holder = self.nodes[node].name in HEADINGS[1:] and 0 < holder == node - 1
+        if opens_holder and self.nodes[holder].kind == PLAIN and _FURNITURE_HEADING.fullmatch(text):
+            self.nodes[holder] = self.nodes[holder]._replace(kind=NAMED_FURNITURE)
+
     def _start(self, name: str, attributes: str) -> None:
         is_block = name in _BLOCKS
         if is_block:
@@ -124,7 +141,7 @@ class BlockTree:
             if sibling > parent:
                 self._close_from(sibling)
         if name not in _VOID and name not in _UNSHOWN:
-            kind, node = _kind(name, attributes), self._open[-1][1]
+            kind, node = self._kind(name, attributes), self._open[-1][1]
             if is_block or kind >= NAMED_FURNITURE:
                 self._end_run()
                 node = self._add_node(name, kind)
@@ -148,20 +165,38 @@ class BlockTree:
         while len(self._open) > place:
             self._places[self._open.pop()[0]].pop()
 
+    def _kind(self, name: str, attribute_text: str) -> int:
+        words = set()
+        if attribute_text:
+            attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
+            if _is_hidden(attributes):
+                return FURNITURE
+            # In a listing, a class such as "comment" names the syntax of the code.
+            if name in _BLOCKS or not (self._places["pre"] or self._places["code"]):
+                words = _naming_words(name, attributes)
+        furniture_words = words & _FURNITURE_WORDS
+        if self._places["article"] and (name == "header" or furniture_words == {"header"}):
+            return ARTICLE_HEADER
+        if name in _FURNITURE_TAGS:
+            return FURNITURE
+        if name == "form" or furniture_words:
+            return NAMED_FURNITURE
+        if name in ("article", "main"):
+            return ARTICLE if name == "article" else MAIN
+        return PLAIN if _MAIN_WORDS.isdisjoint(words) else NAMED_MAIN
+
 
-def _kind(name: str, attributes: str) -> int:
-    if name in _FURNITURE_TAGS:
-        return FURNITURE
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    is_marked = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    return is_marked or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _naming_words(name: str, attributes: dict[str, str]) -> set[str]:
+    """The words with which an element says what it is. A heading's id only repeats the heading."""
     words = set()
-    for attribute, value in _ATTRIBUTE.findall(attributes) if attributes else ():
-        attribute = attribute.lower()
-        if attribute == "hidden" or attribute == "style" and _HIDING_STYLE.search(value):
-            return FURNITURE
-        if attribute in ("class", "id", "role"):
-            for parts in ([part.lower() for part in _NAME_PART.findall(one)] for one in value.split()):
-                words.update(parts if _QUALIFIERS.isdisjoint(parts[:1]) else ())
-    if name == "form" or not _FURNITURE_WORDS.isdisjoint(words):
-        return NAMED_FURNITURE
-    if name in ("article", "main"):
-        return ARTICLE if name == "article" else MAIN
-    return PLAIN if _MAIN_WORDS.isdisjoint(words) else NAMED_MAIN
+    for attribute in ("class", "role") if name in HEADINGS else ("class", "id", "role"):
+        for value in attributes.get(attribute, "").split():
+            parts = [part.lower() for part in _NAME_PART.findall(value)]
+            if parts and parts[0] not in _QUALIFIERS and parts[-1] not in _STATES:
+                words.update(parts)
+    return words - {"header"} if name in HEADINGS or name in _TABLE_HEADS else words

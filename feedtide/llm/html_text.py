@@ -18,13 +18,23 @@ from pyspark.sql import functions as F
 
 from feedtide.llm.arrays import offsets_of, text_chunks
 from feedtide.llm.columns import utf8_bytes
-from feedtide.llm.dom import ARTICLE, FURNITURE, MAIN, NAMED_FURNITURE, NAMED_MAIN, PLAIN, TEXT, BlockTree
+from feedtide.llm.dom import (
+    ARTICLE,
+    ARTICLE_HEADER,
+    FURNITURE,
+    HEADINGS,
+    MAIN,
+    NAMED_FURNITURE,
+    NAMED_MAIN,
+    PLAIN,
+    TEXT,
+    BlockTree,
+)
 from feedtide.llm.sampling import hash_sample
 from feedtide.llm.tree_model import Forest, TreeModel
 
 FRAME, CONTENT, BOILERPLATE = range(3)
 _CHUNK_BYTES = 1 << 20
-_HEADINGS = ["h1", "h2", "h3", "h4", "h5", "h6"]
 
 # What is believed before training: each feature's weight for frame, content and boilerplate.
 _PRIOR_WEIGHTS = {
@@ -126,7 +136,7 @@ class _Pages:
             "text_length": np.log1p(self.chars / 40),
             "link_density": forest.gathered(self.linked) / np.maximum(forest.gathered(self.chars), 1),
             "paragraph": tags == "p",
-            "heading": np.isin(tags, _HEADINGS),
+            "heading": np.isin(tags, HEADINGS),
             "in_prose_holder": in_holder,
             "around_prose_holder": around_holder,
             "beside_prose_holder": beside_holder,
@@ -160,13 +170,8 @@ class _Pages:
 
     def _regions(self, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per node: whether it is in furniture, whether it has its page's best mark, and that mark."""
-        forest = self.forest
-        prose = forest.gathered(self.chars - self.linked)
-        # A form or a class such as "sidebar-layout" may wrap a whole page, headline and all.
-        headlines = forest.gathered((self.tags == "h1") | (kinds == MAIN))
-        wraps_page = (headlines > 0) & (2 * prose > prose[self.roots])
-        in_furniture = forest.inherited((kinds == FURNITURE) | (kinds == NAMED_FURNITURE) & ~wraps_page)
-        has_text = forest.gathered(np.where(in_furniture, 0, self.chars)) > 0
+        in_furniture = self._in_furniture(kinds)
+        has_text = self.forest.gathered(np.where(in_furniture, 0, self.chars)) > 0
         # On a page with a <main>, articles outside it are teasers.
         is_main = (kinds == MAIN) & has_text
         is_aside = self._relative_to(is_main)[2] & self._page_maximum(is_main)
@@ -174,6 +179,21 @@ class _Pages:
         best_kind = self._page_maximum(marks)
         return in_furniture, (marks == best_kind) & (marks > PLAIN), best_kind
 
+    def _in_furniture(self, kinds: np.ndarray) -> np.ndarray:
+        """Whether the markup places each node outside the main text."""
+        forest, is_headline = self.forest, self.tags == "h1"
+        prose, in_headline = forest.gathered(self.chars - self.linked), forest.inherited(is_headline)
+        # A form or a class such as "sidebar-layout" may wrap a whole page, headline and all.
+        wraps_page = (forest.gathered(is_headline | (kinds == MAIN)) > 0) & (2 * prose > prose[self.roots])
+        marked = forest.inherited((kinds == FURNITURE) | (kinds == NAMED_FURNITURE) & ~wraps_page)
+        # Of an article's own header, the headline counts as its text and the byline does not.
+        marked = marked | forest.inherited(kinds == ARTICLE_HEADER) & ~in_headline
+
+        # Beside or inside an article with a headline and a body, those without one are teasers and comments.
+        in_untitled = forest.inherited((kinds == ARTICLE) & (forest.gathered(is_headline) == 0))
+        body = forest.gathered(np.where(marked | in_headline | in_untitled, 0, self.chars))
+        return marked | in_untitled & self._page_maximum((kinds == ARTICLE) & (body > 0))
+
     def _prose_holders(self, prose: np.ndarray) -> np.ndarray:
         """In each page, the element whose children hold the most unlinked text."""
         parents = self.forest.parents

@@ -43,6 +43,16 @@ PAGES = {
     f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{NOISE}</table>": ARTICLE,
     f"<title>x</title><script>'</p><p>no'</script><!-- <p>no --><article>{BODY}<p hidden>no</i></div>": ARTICLE,
     "<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><pre> e\n f</pre></article>": "a b c d e f",
+    f"<article><header><h1>Title</h1><p>By Kim</header><p>{ONE}</article>": f"Title {ONE}",
+    f"<article><div class=entry-header><h1 class=entry-header>Title</h1>Today</div>{ONE}</article>": f"Title {ONE}",
+    f"<article class='post comments-open'><h2>Title</h2><p>{ONE}</article><div>{NOISE}</div>": f"Title {ONE}",
+    f"<article>{BODY}<pre>x <span class=comment># why</span></pre></article>": f"{ARTICLE} x # why",
+    f"<article>{BODY}<h2 id=related-work>Work</h2><table><tr class=header><th>Year</table>": f"{ARTICLE} Work Year",
+    f"<article>{BODY}{COMMENTS}</article><div><article><h2>Next</h2>{NOISE}</article></div>": ARTICLE,
+    f"<article><h1>Title</h1><article>{ONE}</article></article>": f"Title {ONE}",
+    f"<article>{ONE}</article><article>{TWO}</article>": f"{ONE} {TWO}",
+    f"<article>{BODY}<section><h2>3 Comments</h2><p>{NOISE}</section></article>": ARTICLE,
+    f"<article><!-->{BODY}<video><p>No video</video><i aria-hidden='true'>icon</i><!-- x --></article>": ARTICLE,
     f"<article>{'<div>' * 3000}deep": "deep",
     f"<article>{f'<p>{ONE}' * 5000}</article>": " ".join([ONE] * 5000),
 }
