@@ -6,16 +6,15 @@ occurs in a document exactly where its bytes do, and a Wu-Manber search finds al
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.llm.arrays import WORD_BYTES, expand_ranges, lists_by_row, offsets_of, text_chunks
+from feedtide.llm.arrays import WORD_BYTES, bounded_slices, expand_ranges, lists_by_row, offsets_of, text_chunks
 from feedtide.llm.columns import content_key, joined_spans, utf8_bytes
 from feedtide.llm.rows import unwrapped, wrapped
 from feedtide.llm.wu_manber import PatternSearch
@@ -25,6 +24,8 @@ from feedtide.operators.skew import lookup
 from feedtide.sinks.scratch import stored
 
 _CHUNK_BYTES = 4 << 20
+# The most words or items of occurrences that are listed before their repeats are dropped.
+_MAX_LISTED = 1 << 20
 _FINDINGS = "n_words long, words array<int>, item_ids array<string>"
 
 
@@ -32,7 +33,7 @@ def with_benchmark_hits(
     documents: DataFrame,
     benchmark: DataFrame,
     window_words: int = 10,
-    max_shard_bytes: int = 2 << 20,
+    max_shard_bytes: int = 16 << 20,
     text: str = "text",
 ) -> DataFrame:
     """Add what each document's ``text`` shares with the ``item_id, text`` rows of a benchmark.
@@ -46,9 +47,12 @@ def with_benchmark_hits(
     Every row gets its own result, repeated or not. A null or empty text has no words: such a
     document is clean and such an item matches nothing. An item without an id hits but is not listed.
 
-    Tasks are sent at most ``max_shard_bytes`` of items, plus one item. Up to that size nothing is
-    shuffled; each further shard of the benchmark costs one more pass over the documents.
+    Tasks are sent the tables for at most ``max_shard_bytes`` of items, plus one item; for prose, they take
+    about ten times that. Up to that size nothing is shuffled; each further shard of the benchmark costs
+    one more pass over the documents.
     """
+    if window_words < 1:
+        raise ValueError("window_words must be positive")
     data = utf8_bytes(text)
     searches = (_search(_Windows(items, window_words), data) for items in _shards(benchmark, max_shard_bytes))
     found = wrapped(documents, found=next(searches), content=content_key(data))
@@ -71,17 +75,17 @@ def with_benchmark_hits(
     )
 
 
-def _shards(benchmark: DataFrame, max_bytes: int) -> Iterator[list]:
-    """The ids and texts of the items, in at least one list, each of a bounded size."""
+def _shards(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
+    """The ids and texts of the items, in at least one table, each of a bounded size."""
     items = benchmark.select(F.col("item_id").cast("string"), utf8_bytes("text").alias("text"))
     size = F.length("text") + F.zeroifnull(F.length("item_id")) + 1
     total = items.agg(F.zeroifnull(F.sum(size))).first()[0]
     if total <= max_bytes:
-        yield items.collect()
+        yield items.toArrow()
         return
     placed = stored(with_sum_before(items, "offset", size, ["item_id", "text"]))
     for start in range(0, total, max_bytes):
-        yield placed.where(F.col("offset").between(start, start + max_bytes - 1)).drop("offset").collect()
+        yield placed.where(F.col("offset").between(start, start + max_bytes - 1)).drop("offset").toArrow()
 
 
 def _search(windows: _Windows, text: Column) -> Column:
@@ -97,53 +101,80 @@ def _stored_hits(documents: DataFrame, text: Column, search: Column) -> DataFram
     return stored(found.where(F.size("words") > 0))
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(WORD_BYTES).split()
+def _distinct_members(
+    rows: np.ndarray, firsts: np.ndarray, counts: np.ndarray, values: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct pairs of a row and a member of one of its ranges, or that member's entry of ``values``."""
+    pairs = [np.empty(0, np.int64)]
+    for part in bounded_slices(counts, _MAX_LISTED):
+        ranges, members = expand_ranges(firsts[part], counts[part])
+        pairs.append(np.unique(rows[part][ranges] << 32 | (members if values is None else values[members])))
+    return _unpacked(np.concatenate(pairs))
 
 
-def _spaced(words: list[bytes]) -> bytes:
-    return b" ".join([b"", *words, b""])
+def _unpacked(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper and lower halves of the distinct ``pairs``, in order."""
+    pairs = np.unique(pairs)
+    return pairs >> 32, pairs.astype(np.int32)
 
 
-def _distinct_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.unique(rows << 32 | values)
-    return pairs >> 32, pairs.astype(np.int32)
+class _SpacedWords:
+    """The words of some texts end to end, each text with single spaces between and around its words.
+
+    Two spaces meet between texts, which no window holds, so no occurrence spans two of them.
+    """
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray) -> None:
+        spaced = [b" ".join([b"", *text.translate(WORD_BYTES).split(), b""]) for text in texts.to_pylist()]
+        self.joined = b"".join(spaced)
+        self.spaces = np.flatnonzero(np.frombuffer(self.joined, np.uint8) == ord(" "))
+        self.bounds = offsets_of([len(text) for text in spaced])
+        self.first_spaces = np.searchsorted(self.spaces, self.bounds)
+        self.counts = np.diff(self.first_spaces) - 1
+
+    def run_numbers(self, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Number the runs of ``sizes`` words after the spaces ``firsts``, from 0, so that just equal ones agree."""
+        words = pc.split_pattern(pa.array([self.joined], pa.large_binary()), " ").flatten()[1:]
+        word_numbers = words.dictionary_encode().indices.to_numpy()
+        numbers = sizes
+        for skip in range(sizes.max(initial=0)):
+            extended = numbers << 32 | word_numbers[firsts + np.minimum(skip, sizes - 1)]
+            numbers = np.unique(extended, return_inverse=True)[1]
+        return numbers
 
 
 class _Windows:
-    """The distinct windows of some items, ready to be searched for."""
-
-    def __init__(self, items: Iterable[tuple[str | None, bytes]], window_words: int) -> None:
-        owners: dict[bytes, list[str]] = defaultdict(list)
-        for item_id, text in items:
-            words = _words(bytes(text))
-            starts = range(max(len(words) - window_words + 1, 1) if words else 0)
-            for window in dict.fromkeys(_spaced(words[at : at + window_words]) for at in starts):
-                owners[window] += [] if item_id is None else [item_id]
-        self.search = PatternSearch(list(owners))
-        self.word_counts = np.array([window.count(b" ") - 1 for window in owners], np.int64)
-        self.item_offsets = offsets_of([len(ids) for ids in owners.values()])
-        self.item_ids = pa.array(chain.from_iterable(owners.values()), pa.string())
+    """The distinct windows of some ``item_id, text`` rows, ready to be searched for."""
+
+    def __init__(self, items: pa.Table, window_words: int) -> None:
+        words = _SpacedWords(items["text"])
+        window_counts = np.maximum(words.counts - window_words + 1, words.counts > 0)
+        owners, firsts = expand_ranges(words.first_spaces[:-1], window_counts)
+        sizes = np.minimum(words.counts, window_words)[owners]
+        windows = words.run_numbers(firsts, sizes)
+
+        distinct = np.unique(windows, return_index=True)[1]
+        firsts, self.word_counts = firsts[distinct], sizes[distinct].astype(np.int32)
+        self.search = PatternSearch(words.joined, words.spaces[firsts], words.spaces[firsts + self.word_counts] + 1)
+
+        ids = items["item_id"].combine_chunks().dictionary_encode()
+        id_numbers = ids.indices.fill_null(-1).to_numpy()[owners]
+        windows, self.id_numbers = _unpacked((windows << 32 | id_numbers)[id_numbers >= 0])
+        self.id_offsets = offsets_of(np.bincount(windows, minlength=len(distinct))).astype(np.int32)
+        self.item_ids = ids.dictionary.cast(pa.string())
 
     def find(self, texts: pa.Array) -> pa.StructArray:
         """For each text: its number of words, the words that are hit, and the items that hit them."""
-        # Two spaces meet between texts, which no window holds, so no occurrence spans two of them.
-        spaced = [_spaced(_words(text)) for text in texts.to_pylist()]
-        joined = b"".join(spaced)
-        spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
-        bounds = offsets_of([len(text) for text in spaced])
-        first_spaces = np.searchsorted(spaces, bounds)
-
-        positions, windows = self.search.find(joined)
-        rows = np.searchsorted(bounds, positions, "right") - 1
-        first_words = np.searchsorted(spaces, positions) - first_spaces[rows]
-        occurrences, words = expand_ranges(first_words, self.word_counts[windows])
-        hit_words = lists_by_row(*_distinct_pairs(rows[occurrences], words), len(texts))
-
-        rows, windows = _distinct_pairs(rows, windows)
-        firsts = self.item_offsets[windows]
-        occurrences, entries = expand_ranges(firsts, self.item_offsets[windows + 1] - firsts)
-        item_ids = lists_by_row(rows[occurrences], self.item_ids.take(entries), len(texts))
+        words = _SpacedWords(texts)
+        positions, windows = self.search.find(words.joined)
+        rows = np.searchsorted(words.bounds, positions, "right") - 1
+        first_words = np.searchsorted(words.spaces, positions) - words.first_spaces[rows]
+        hit_words = lists_by_row(*_distinct_members(rows, first_words, self.word_counts[windows]), len(texts))
+
+        rows, windows = _unpacked(rows << 32 | windows)
+        firsts = self.id_offsets[windows]
+        rows, id_numbers = _distinct_members(rows, firsts, self.id_offsets[windows + 1] - firsts, self.id_numbers)
+        item_ids = lists_by_row(rows, self.item_ids.take(id_numbers), len(texts))
         return pa.StructArray.from_arrays(
-            [pa.array(np.diff(first_spaces) - 1), hit_words, item_ids], ["n_words", "words", "item_ids"]
+            [pa.array(words.counts), hit_words, item_ids], ["n_words", "words", "item_ids"]
         )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 
-from feedtide.llm.arrays import bounded_slices, eight_bytes, expand_ranges, top_bits
+from feedtide.llm.arrays import GOLDEN, bounded_slices, eight_bytes, expand_ranges, offsets_of, top_bits
 
 # Each cursor scans this many bytes of the text.
 _LANE_BYTES = 512
@@ -15,15 +15,24 @@ _MAX_TESTS = 1 << 20
 # Patterns are searched in classes that begin at these lengths, because no shift can be longer than
 # the shortest pattern of its table.
 _CLASS_LENGTHS = [8, 16, 32]
+# A bucket is chosen by a suffix of up to so many blocks. By one alone, a common word would select
+# a fixed share of all patterns, and the search would slow down in step with their number.
+_SUFFIX_BLOCKS = 4
 
 
 class PatternSearch:
-    """Finds every occurrence of many non-empty byte strings, overlapping ones included."""
+    """Finds every occurrence of many non-empty byte strings, overlapping ones included.
 
-    def __init__(self, patterns: Sequence[bytes]) -> None:
-        self.patterns = patterns
-        classes = np.digitize([len(pattern) for pattern in patterns], _CLASS_LENGTHS)
-        self.tables = [_ShiftTable(patterns, np.flatnonzero(classes == c)) for c in np.unique(classes)]
+    The patterns are the slices of ``source`` from ``starts`` to ``ends``. They may overlap there, so each
+    takes the room of a few numbers, however long it is.
+    """
+
+    def __init__(self, source: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
+        self.source, self.edges = source, np.array([starts, ends], np.int32)
+        blocks, lengths = eight_bytes(source), ends - starts
+        classes = np.digitize(lengths, _CLASS_LENGTHS)
+        members = (np.flatnonzero(classes == number) for number in np.unique(classes))
+        self.tables = [_ShiftTable(blocks, numbers, starts[numbers], lengths[numbers].min()) for numbers in members]
 
     def find(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The position of each occurrence, and the number of its pattern."""
@@ -31,7 +40,8 @@ class PatternSearch:
         found = [np.empty((2, 0), np.int64)]
         for table in self.tables:
             for tests in table.tests(blocks):
-                equal = [text.startswith(self.patterns[number], at) for at, number in zip(*tests.tolist())]
+                places = zip(tests[0].tolist(), *self.edges[:, tests[1]].tolist())
+                equal = [text.startswith(self.source[start:end], at) for at, start, end in places]
                 found.append(tests[:, np.array(equal, bool)])
         return tuple(np.hstack(found))
 
@@ -39,38 +49,39 @@ class PatternSearch:
 class _ShiftTable:
     """The shifts, suffix buckets and prefixes for the first ``span`` bytes of some patterns."""
 
-    def __init__(self, patterns: Sequence[bytes], numbers: np.ndarray) -> None:
-        self.span = min(255, *(len(patterns[number]) for number in numbers))
-        block_bytes = min(8, (self.span + 1) // 2)
-        self.mask = np.uint64((1 << 8 * block_bytes) - 1)
-        self.last_block = self.span - block_bytes
-        self.bits = min(25, max(16, (8 * len(numbers) * self.span).bit_length()))
-        heads = eight_bytes(b"".join(patterns[number][: self.span] for number in numbers))
+    def __init__(self, blocks: np.ndarray, numbers: np.ndarray, starts: np.ndarray, shortest: int) -> None:
+        self.span = min(255, int(shortest))
+        self.block_bytes = min(8, (self.span + 1) // 2)
+        self.mask = np.uint64((1 << 8 * self.block_bytes) - 1)
+        self.last_block = self.span - self.block_bytes
+        self.shift_bits = min(25, max(16, (8 * len(numbers) * self.span).bit_length()))
+        self.bucket_bits = max(16, len(numbers).bit_length())
 
         # A block allows the shift that aligns its rightmost place in any pattern with the cursor.
-        self.shifts = np.full(1 << self.bits, self.last_block + 1, np.uint8)
+        self.shifts = np.full(1 << self.shift_bits, self.last_block + 1, np.uint8)
         for offset in range(self.last_block + 1):
-            self.shifts[self._hash(heads[offset :: self.span])] = self.last_block - offset
+            self.shifts[self._hash(blocks[starts + offset])] = self.last_block - offset
 
-        suffixes = self._hash(heads[self.last_block :: self.span])
-        order = np.argsort(suffixes)
-        self.suffixes, self.numbers = suffixes[order], numbers[order]
-        self.prefixes = heads[:: self.span][order] & self.mask
+        buckets = self._buckets(blocks, starts)
+        order = np.argsort(buckets)
+        self.bucket_offsets = offsets_of(np.bincount(buckets, minlength=1 << self.bucket_bits)).astype(np.int32)
+        self.numbers = numbers[order].astype(np.int32)
+        self.prefixes = self._hash(blocks[starts])[order].astype(np.int32)
 
     def tests(self, blocks: np.ndarray) -> Iterator[np.ndarray]:
-        """Positions and patterns, as two rows, that agree in their suffix hash and their prefix."""
+        """Positions and patterns, as two rows, that agree in the hashes of their suffix and their prefix."""
         stops = self.stops(blocks)
-        suffixes = self._hash(blocks[stops + self.last_block])
-        firsts = np.searchsorted(self.suffixes, suffixes)
-        sizes = np.searchsorted(self.suffixes, suffixes, "right") - firsts
+        buckets = self._buckets(blocks, stops)
+        firsts = self.bucket_offsets[buckets]
+        sizes = self.bucket_offsets[buckets + 1] - firsts
         for part in bounded_slices(sizes, _MAX_TESTS):
             owners, entries = expand_ranges(firsts[part], sizes[part])
             positions = stops[part][owners]
-            agree = (blocks[positions] & self.mask) == self.prefixes[entries]
+            agree = self._hash(blocks[positions]) == self.prefixes[entries]
             yield np.stack([positions[agree], self.numbers[entries[agree]]])
 
     def stops(self, blocks: np.ndarray) -> np.ndarray:
-        """The positions that the shifts cannot skip."""
+        """The positions that the shifts cannot skip, in ascending order."""
         position_count = len(blocks) - self.span + 1
         cursors = np.arange(0, position_count, _LANE_BYTES)
         ends = np.minimum(cursors + _LANE_BYTES, position_count)
@@ -81,7 +92,13 @@ class _ShiftTable:
             cursors = cursors + np.maximum(shifts, 1)
             running = cursors < ends
             cursors, ends = cursors[running], ends[running]
-        return np.concatenate(stops)
+        return np.sort(np.concatenate(stops))
+
+    def _buckets(self, blocks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        mixed = np.zeros(len(starts), np.uint64)
+        for offset in range(self.last_block, -1, -self.block_bytes)[:_SUFFIX_BLOCKS]:
+            mixed = (mixed ^ mixed >> np.uint64(32)) * GOLDEN + (blocks[starts + offset] & self.mask)
+        return top_bits(mixed, self.bucket_bits)
 
     def _hash(self, blocks: np.ndarray) -> np.ndarray:
-        return top_bits(blocks & self.mask, self.bits)
+        return top_bits(blocks & self.mask, self.shift_bits)

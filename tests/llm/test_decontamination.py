@@ -3,20 +3,34 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedtide.llm.arrays import eight_bytes
-from feedtide.llm.decontamination import with_benchmark_hits
+from feedtide.llm.arrays import eight_bytes, offsets_of
+from feedtide.llm.decontamination import _Windows, with_benchmark_hits
 from feedtide.llm.queries import benchmark_contamination
 from feedtide.llm.wu_manber import PatternSearch
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, table_rows, words
 from tests.tables import frame
 
 ITEMS = "item_id long, text string"
+REPETITIVE_TEXTS = st.lists(st.sampled_from(["a", "A", "a", "bb", "é", "long" * 4, "?"]), max_size=30).map(" ".join)
+
+
+def search_for(patterns: list[str]) -> PatternSearch:
+    bounds = offsets_of([len(pattern.encode()) for pattern in patterns])
+    return PatternSearch("".join(patterns).encode(), bounds[:-1], bounds[1:])
+
+
+def windows_of(items: list[tuple]) -> _Windows:
+    ids = pa.array([item_id for item_id, _ in items], pa.int64()).cast(pa.string())
+    texts = pa.array([text.encode() for _, text in items], pa.binary())
+    return _Windows(pa.table({"item_id": ids, "text": texts}), 10)
 
 
 def searcher(items: list[tuple]):
@@ -44,17 +58,39 @@ def searcher(items: list[tuple]):
 def test_pattern_search_finds_every_occurrence(patterns, picks):
     parts = [*patterns, "a", "b"]
     text = "".join(parts[pick % len(parts)] for pick in picks)
-    found = PatternSearch([pattern.encode() for pattern in patterns]).find(text.encode())
+    found = search_for(patterns).find(text.encode())
     expected = [(at, n) for at in range(len(text)) for n, p in enumerate(patterns) if text.startswith(p, at)]
     assert sorted(zip(*found)) == expected
 
 
 def test_shifts_skip_nearly_all_of_an_unrelated_text():
-    (table,) = PatternSearch([prose(seed, 12).encode() for seed in range(100)]).tables
+    (table,) = search_for([prose(seed, 12) for seed in range(100)]).tables
     text = prose(1000, 20_000).encode()
     assert len(table.stops(eight_bytes(text))) < len(text) / 200
 
 
+def test_patterns_that_share_a_common_word_do_not_share_a_bucket():
+    (table,) = search_for([f"{number:024d} of the end" for number in range(10_000)]).tables
+    assert max(table.bucket_offsets[1:] - table.bucket_offsets[:-1]) < 10
+
+
+@given(
+    st.lists(st.tuples(st.none() | st.integers(0, 3), REPETITIVE_TEXTS), max_size=6),
+    st.lists(REPETITIVE_TEXTS, min_size=1, max_size=4),
+)
+@settings(deadline=None)
+def test_windows_that_recur_within_and_across_items(items, texts):
+    texts, search = texts + [text for _, text in items], searcher(items)
+    found = windows_of(items).find(pa.array([text.encode() for text in texts], pa.binary())).to_pylist()
+    assert [(row["n_words"], set(row["words"]), sorted(row["item_ids"])) for row in found] == list(map(search, texts))
+
+
+def test_a_window_takes_less_room_than_its_text():
+    windows = windows_of([(seed, prose(seed, 1009)) for seed in range(100)])
+    shift_bytes = sum(table.shifts.nbytes for table in windows.search.tables)
+    assert len(pickle.dumps(windows)) - shift_bytes < 50 * 100_000
+
+
 @pytest.mark.parametrize("max_shard_bytes", [1 << 20, 300])
 def test_hits_match_a_plain_search(spark, max_shard_bytes):
     long_item = prose(1, 30)
