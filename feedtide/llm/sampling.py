@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.sinks.scratch import Scratch
+
+# A pool aims at so many times the sample, which leaves room for half of the rows to be copies.
+_OVERDRAW = 2
+
 
 def hash_sample(rows: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` distinct rows with the least hashes, and their repeats.
@@ -15,3 +20,18 @@ def hash_sample(rows: DataFrame, limit: int) -> DataFrame:
     draw = F.xxhash64(*rows.columns)
     least = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(limit)
     return rows.where(draw <= F.lit(least.agg(F.max("draw")).first()[0]))
+
+
+def sample_pool(rows: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
+    """About twice ``limit`` distinct rows, stored, that include the whole :func:`hash_sample` of ``rows``.
+
+    The number of rows tells how low a hash must be, and counting them reads no text. So the texts are
+    scanned once instead of twice, and again only if copies leave too few of them distinct.
+    """
+    share, count = 1.0, rows.count()
+    while True:
+        share *= _OVERDRAW * limit / max(count, 1)
+        cut_off = min(int(share * 2**64), 2**64 - 1) - 2**63
+        pool = scratch.store(rows.where(F.xxhash64(*rows.columns) <= cut_off).distinct())
+        if share >= 1 or (count := pool.count()) >= limit:
+            return pool

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedtide.llm.arrays import WORD_BYTES, eight_bytes, offsets_of, text_chunks, top_bits
 from feedtide.llm.columns import utf8_bytes
 from feedtide.llm.pu_learning import SparseRows, fit_linear, sigmoid
-from feedtide.llm.sampling import hash_sample
+from feedtide.llm.sampling import hash_sample, sample_pool
 from feedtide.operators.skew import broadcast_if_few
 from feedtide.sinks.scratch import Scratch
 
@@ -107,7 +107,7 @@ def train_toxicity(
 
 def _sampled_densities(texts: DataFrame, limit: int, scratch: Scratch) -> tuple[DataFrame, int]:
     """``example, feature, density`` for the distinct texts with the least hashes, and their number."""
-    drawn = hash_sample(texts.select(utf8_bytes("text").alias("data")), limit)
+    drawn = hash_sample(sample_pool(texts.select(utf8_bytes("text").alias("data")), limit, scratch), limit)
     # Near copies nearly always agree in the least hash of their longer sentences.
     sentences = F.regexp_extract_all(F.col("data").cast("string"), F.lit(r"[^.!?\n]+"), 0)
     hashes = F.transform(sentences, lambda text: F.when(F.octet_length(text) >= 40, F.xxhash64(text)))
