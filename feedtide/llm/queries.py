@@ -18,7 +18,7 @@ from feedtide.llm.repeats import bytes_outside, with_repeated_spans
 from feedtide.llm.simhash import near_duplicate_classes
 from feedtide.llm.tables import read_table
 from feedtide.llm.top_k import quantized, top_inner_products
-from feedtide.llm.toxicity import ToxicityModel, train_toxicity
+from feedtide.llm.toxicity import ToxicityModel, toxic_share, train_toxicity
 from feedtide.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from feedtide.llm.warc import read_warc, with_referred_pages, write_warc
 from feedtide.operators.skew import broadcast_if_few
@@ -138,7 +138,6 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     The labels that mark a document clean serve only to estimate the class prior.
     """
-    is_toxic = F.col("toxic") == 1
-    prior, count = labels.agg(F.zeroifnull(F.avg(is_toxic.cast("int"))), F.count_if(is_toxic)).first()
-    confirmed = broadcast_if_few(labels.where(is_toxic).select("doc_id"), count)
+    prior = toxic_share(documents, labels)
+    confirmed = broadcast_if_few(labels.where(F.col("toxic") == 1).select("doc_id"))
     return train_toxicity(documents.join(confirmed, "doc_id", "left_semi"), documents, prior)

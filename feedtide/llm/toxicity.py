@@ -105,15 +105,33 @@ def train_toxicity(
     return ToxicityModel(features, model[:-1], float(model[-1]))
 
 
+def toxic_share(documents: DataFrame, labels: DataFrame) -> float:
+    """The class prior, from all ``doc_id, text`` rows that have a ``doc_id, toxic`` label; 0 without any.
+
+    As in the training samples, a family of copies and near copies counts once: its one vote is the
+    toxic share of its labels. Null labels, and labels without a document, have no say.
+    """
+    known = labels.select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic")).dropna()
+    families = documents.select("doc_id", _family(utf8_bytes("text")).alias("family"))
+    labelled = families.join(broadcast_if_few(known.distinct(), known.count()), "doc_id")
+    # Decimals add up alike in any order, so the model does not depend on the partitioning.
+    votes = labelled.groupBy("family").agg(F.avg("toxic").cast("decimal(20, 12)").alias("vote"))
+    return float(votes.agg(F.avg("vote")).first()[0] or 0)
+
+
+def _family(data: Column) -> Column:
+    """A key that copies share, and near copies nearly always: the least hash of the longer sentences."""
+    sentences = F.regexp_extract_all(data.cast("string"), F.lit(r"[^.!?\n]+"), 0)
+    hashes = F.transform(sentences, lambda text: F.when(F.octet_length(text) >= 40, F.xxhash64(text)))
+    return F.coalesce(F.array_min(hashes), F.xxhash64(data))
+
+
 def _sampled_densities(texts: DataFrame, limit: int, scratch: Scratch) -> tuple[DataFrame, int]:
     """``example, feature, density`` for the distinct texts with the least hashes, and their number."""
     drawn = hash_sample(sample_pool(texts.select(utf8_bytes("text").alias("data")), limit, scratch), limit)
-    # Near copies nearly always agree in the least hash of their longer sentences.
-    sentences = F.regexp_extract_all(F.col("data").cast("string"), F.lit(r"[^.!?\n]+"), 0)
-    hashes = F.transform(sentences, lambda text: F.when(F.octet_length(text) >= 40, F.xxhash64(text)))
     sample = scratch.store(
         drawn.withColumn("example", F.xxhash64("data"))
-        .groupBy(F.coalesce(F.array_min(hashes), "example").alias("family"))
+        .groupBy(_family(F.col("data")).alias("family"))
         .agg(F.min(F.struct("example", "data")).alias("first"))
         .select("first.*")
     )

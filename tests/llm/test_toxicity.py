@@ -63,6 +63,27 @@ def test_whole_texts_are_scored_and_a_flood_of_copies_does_not_take_over(spark):
     assert 0 <= scores[0] == scores[1] == min(scores) and max(scores) <= 1
 
 
+@pytest.mark.parametrize("flooded", [[0], [1], [0, 1]], ids=["toxic", "clean", "both"])
+def test_labelled_copies_in_a_third_of_the_rows_leave_other_scores_alone(spark, flooded):
+    originals = [((prose if seed % 10 else abusive)(seed, 100), int(seed % 10 == 0)) for seed in range(300)]
+    unseen = documents(spark, [make(seed, 100) for seed in range(1000, 1020) for make in (prose, abusive)])
+
+    def scores(rows: list[tuple[str, int]]) -> list[float]:
+        table = frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, toxic int")
+        model = toxicity_model(table.drop("toxic"), table.drop("text"))
+        return [score for (score,) in unseen.select(model.score()).collect()]
+
+    # Every other copy is a near one, with its own number of closing marks.
+    copies = [
+        (originals[at][0] + "!" * (n % 2 * n), originals[at][1])
+        for at in flooded
+        for n in range(len(originals) // (3 - len(flooded)))
+    ]
+    found = scores(originals + copies)
+    assert found == pytest.approx(scores(originals), abs=1e-6)
+    assert [score >= 0.5 for score in found] == [False, True] * 20
+
+
 @pytest.mark.parametrize("labels", [[], [(0, None), (None, 1), (1, 0), (1, 0)]])
 def test_without_toxic_examples_everything_is_clean(spark, labels):
     rows = frame(spark, [(0, "a", 1), (1, None, 1), (1, None, 1)], "doc_id long, text string, toxic int")
