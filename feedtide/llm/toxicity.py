@@ -3,7 +3,8 @@
 A text is described by how densely it uses each word and each word beginning. Beginnings stand in for
 stems, so that a few examples cover the many forms of an insult in any language. Spark picks the
 features that are far denser among the toxic texts; a linear model on those is fitted by
-non-negative positive-unlabelled learning, and then scores whole texts where they are stored.
+non-negative positive-unlabelled learning, and then scores whole texts, and overlapping windows of
+them, where they are stored.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ _CHUNK_BYTES = 1 << 19
 _UNIT_WORDS = 100
 # No feature counts as denser than this, or one word repeated over and over would decide a text.
 _MAX_DENSITY = 2.0
+# Windows keep clean text from diluting a toxic passage. In much shorter ones, a single harmless word
+# that begins like an insult would condemn a text.
+_WINDOW_WORDS, _WINDOW_STEP = 200, 50
 # A feature must occur in so many toxic texts, and at least this share of its use must be toxic.
 _MIN_SUPPORT, _MIN_PURITY = 2, 0.5
 # That share is estimated as if the feature also had this much density in clean texts.
@@ -48,18 +52,18 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str = "text") -> Column:
-        """How toxic each whole text is, from 0 to 1. A null or empty one gets the least score."""
+        """How toxic each text is, from 0 to 1: as a whole or in its worst passage, whichever is more.
+
+        A null or empty text gets the least score.
+        """
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             table = np.zeros(1 << _FEATURE_BITS, np.float32)
             table[self.features] = self.weights
             for texts in batches:
-                margins = [np.empty(0)]
-                for chunk in text_chunks(texts, _CHUNK_BYTES):
-                    rows, features, densities = _Words(chunk).densities(table)
-                    margins.append(np.bincount(rows, table[features] * densities, len(chunk)))
-                yield pa.array(sigmoid(np.concatenate(margins) + self.bias))
+                margins = [_Words(chunk).evidence(table) for chunk in text_chunks(texts, _CHUNK_BYTES)]
+                yield pa.array(sigmoid(np.concatenate([np.empty(0), *margins]) + self.bias))
 
         return toxicity(utf8_bytes(text))
 
@@ -154,6 +158,15 @@ def _collect(densities: DataFrame, count: int, features: np.ndarray) -> SparseRo
     return SparseRows(count, rows, np.searchsorted(features, entries["feature"]), entries["density"].to_numpy())
 
 
+def _span_densities(
+    spans: np.ndarray, features: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of a span of words and a feature used in it, with its density by the spans' ``lengths``."""
+    uses, counts = np.unique(spans << _FEATURE_BITS | features, return_counts=True)
+    spans, features = np.divmod(uses, 1 << _FEATURE_BITS)
+    return spans, features, np.minimum(counts * (_UNIT_WORDS / (lengths + _UNIT_WORDS))[spans], _MAX_DENSITY)
+
+
 class _Words:
     """The words of some texts, whatever their case, with the row that each belongs to."""
 
@@ -162,19 +175,29 @@ class _Words:
         joined = b" ".join([b"", *texts, b""]).translate(WORD_BYTES)
         edges = np.flatnonzero(np.diff(np.frombuffer(joined, np.uint8) == ord(" "))) + 1
         self.blocks, self.starts, self.ends = eight_bytes(joined), edges[::2], edges[1::2]
-        counts = np.diff(np.searchsorted(self.starts, offsets_of([len(text) + 1 for text in texts])))
-        self.rows = np.arange(len(texts)).repeat(counts)
-        self.density_of_one = _UNIT_WORDS / (counts + _UNIT_WORDS)
-
-    def densities(self, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each row and feature in use, with its density; given ``weights``, only features that have one."""
-        uses = []
-        for features in self._features():
-            counted = slice(None) if weights is None else np.flatnonzero(weights[features])
-            uses.append(self.rows[counted] << _FEATURE_BITS | features[counted])
-        uses, counts = np.unique(np.concatenate(uses), return_counts=True)
-        rows, features = np.divmod(uses, 1 << _FEATURE_BITS)
-        return rows, features, np.minimum(counts * self.density_of_one[rows], _MAX_DENSITY)
+        self.counts = np.diff(np.searchsorted(self.starts, offsets_of([len(text) + 1 for text in texts])))
+        self.rows = np.arange(len(texts)).repeat(self.counts)
+
+    def densities(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row and feature in use, with its density."""
+        return _span_densities(self.rows, np.stack(list(self._features())), self.counts)
+
+    def evidence(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's highest weighted sum of densities, in the whole text or in any of its windows."""
+        uses = [(at := np.flatnonzero(weights[features]), features[at]) for features in self._features()]
+        words, features = map(np.concatenate, zip(*uses))
+        rows = self.rows[words]
+
+        def weighed(spans: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            spans, used, densities = _span_densities(spans, features, lengths)
+            return np.bincount(spans, weights[used] * densities, len(lengths))
+
+        # Windows reach over both ends of a text, so every word lies in equally many.
+        overlap = _WINDOW_WORDS // _WINDOW_STEP
+        firsts = offsets_of(self.counts // _WINDOW_STEP + overlap)
+        steps = (words - offsets_of(self.counts)[rows]) // _WINDOW_STEP
+        in_windows = weighed(firsts[rows] + steps + np.arange(overlap)[:, None], np.full(firsts[-1], _WINDOW_WORDS))
+        return np.maximum(weighed(rows, self.counts), np.maximum.reduceat(in_windows, firsts[:-1]))
 
     def _features(self) -> Iterator[np.ndarray]:
         """One hashed feature per word at a time: the word by its length and both ends, then its stems.

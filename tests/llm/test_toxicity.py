@@ -63,6 +63,19 @@ def test_whole_texts_are_scored_and_a_flood_of_copies_does_not_take_over(spark):
     assert 0 <= scores[0] == scores[1] == min(scores) and max(scores) <= 1
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
+    toxic = documents(spark, [abusive(seed, 100) for seed in range(40)])
+    mixed = documents(spark, [(prose if seed % 5 else abusive)(seed, 100) for seed in range(100, 600)])
+    model = train_toxicity(toxic, mixed, prior=0.2)
+    filler, passage = prose(1000, 20_000).split(), abusive(1001, 100)
+    # Clean texts alternate with the others, so that a window which reached into a neighbour would show.
+    texts = [
+        " ".join([*filler[:at], inserted, *filler[at:]]) for at in (0, 149, 9_950, 20_000) for inserted in (passage, "")
+    ]
+    scores = [score for (score,) in documents(spark, texts).coalesce(1).select(model.score()).collect()]
+    assert [score >= 0.5 for score in scores] == [True, False] * 4
+
+
 @pytest.mark.parametrize("flooded", [[0], [1], [0, 1]], ids=["toxic", "clean", "both"])
 def test_labelled_copies_in_a_third_of_the_rows_leave_other_scores_alone(spark, flooded):
     originals = [((prose if seed % 10 else abusive)(seed, 100), int(seed % 10 == 0)) for seed in range(300)]
