@@ -1,14 +1,25 @@
-"""The usual wording of common license notices, by label. Each entry is one sentence of a notice."""
+"""The usual wording of common license notices, by label. Each entry is the core of one sentence of a notice.
+
+A short entry matches only if all its words are there. So it leaves out those that vary from notice to
+notice, such as a leading "Licensed" or "Released", and each version of a license has its own.
+"""
+
+
+def _creative_commons(code: str, name: str) -> list[str]:
+    versions = ("1.0", "2.0", "2.5", "3.0", "4.0")
+    return [f"{title} {version}" for title in (f"CC {code}", f"Creative Commons {name}") for version in versions]
+
 
 NOTICES = {
     "agpl-3": [
-        "Licensed under the GNU Affero General Public License, version 3",
+        "GNU Affero General Public License, version 3",
         "You can redistribute it and/or modify it under the terms of the GNU Affero General Public "
         "License as published by the Free Software Foundation, either version 3 of the License",
     ],
     "all-rights-reserved": ["All rights reserved"],
+    "apache-1.1": ["Apache Software License, Version 1.1"],
     "apache-2": [
-        "Licensed under the Apache License, Version 2.0",
+        "Apache License, Version 2.0",
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "bsd": [
@@ -16,31 +27,22 @@ NOTICES = {
         "permitted provided that the following conditions are met",
         "SPDX-License-Identifier: BSD",
     ],
-    "cc-by": [
-        "CC BY 4.0",
-        "Licensed under a Creative Commons Attribution 4.0 International License",
-    ],
-    "cc-by-nc": [
-        "CC BY-NC 4.0",
-        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
+    "cc-by": _creative_commons("BY", "Attribution"),
+    "cc-by-nc": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "cc-by-nd": [
-        "CC BY-ND 4.0",
-        "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ],
-    "cc-by-sa": [
-        "CC BY-SA 4.0",
-        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        *_creative_commons("BY-ND", "Attribution-NoDerivs"),
+        "Creative Commons Attribution-NoDerivatives 4.0",
     ],
+    "cc-by-sa": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "cc0": ["CC0 1.0 Universal"],
     "gpl-2": [
-        "Licensed under the GNU General Public License, version 2",
+        "GNU General Public License, version 2",
         "You can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 2 of the License",
         "SPDX-License-Identifier: GPL-2.0",
     ],
     "gpl-3": [
-        "Licensed under the GNU General Public License, version 3",
+        "GNU General Public License, version 3",
         "You can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License",
         "SPDX-License-Identifier: GPL-3.0",
@@ -49,13 +51,18 @@ NOTICES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ],
+    "lgpl-2.1": [
+        "GNU Lesser General Public License, version 2.1",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 2.1 of the License",
+    ],
     "lgpl-3": [
-        "Licensed under the GNU Lesser General Public License, version 3",
+        "GNU Lesser General Public License, version 3",
         "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
         "License as published by the Free Software Foundation, either version 3 of the License",
     ],
     "mit": [
-        "Released under the MIT License",
+        "under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
         "and associated documentation files, to deal in the Software without restriction",
         "SPDX-License-Identifier: MIT",

@@ -64,6 +64,26 @@ def test_labels_and_places(spark):
         assert row.score == bool(labels)
 
 
+def test_reworded_notices_and_other_versions(spark):
+    cases = {
+        "Released under the GNU General Public License, version 3.": ["gpl-3"],
+        "Distributed under version 2 of the GNU General Public License.": ["gpl-2"],
+        "Covered by the GNU Affero General Public License, version 3.": ["agpl-3"],
+        "Released under the GNU Lesser General Public License, version 2.1.": ["lgpl-2.1"],
+        "Available under version 2.0 of the Apache License.": ["apache-2"],
+        "Licensed under the terms of the MIT License.": ["mit"],
+        "CC BY-SA 3.0": ["cc-by-sa"],
+        "Photo: CC BY 2.5": ["cc-by"],
+        "Shared under Creative Commons Attribution-NoDerivs 3.0 Unported.": ["cc-by-nd"],
+        "Available under the Creative Commons Attribution-NonCommercial License 4.0.": ["cc-by-nc"],
+        "The general public liked version 3.": [],
+        "An MIT student lost a driving license.": [],
+    }
+    found = by_id(scan_licenses(documents(spark, list(cases)), LICENSE_PHRASES))
+    assert {text: found[doc_id].labels for doc_id, text in enumerate(cases)} == cases
+    assert all(row.score == bool(row.labels) for row in found.values())
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "All rights reserved", 0), (1, "All rights reserved", 0), (1, "no", 0), (None, "cc by nc", 0)]
     found = scan_licenses(frame(spark, rows, "doc_id long, text string, labels int"), LICENSE_PHRASES)
