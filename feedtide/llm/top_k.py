@@ -9,6 +9,8 @@ current k-th best score even then are dropped, and the survivors are compacted.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +24,22 @@ from feedtide.sinks.scratch import stored
 _DIMENSIONS_PER_STEP = 8
 # So many queries scan so many candidates together; each such slab tightens the bounds for the next.
 _QUERY_GROUP, _SLAB = 16, 2048
-# Below this squared length, all inner products fit in 64 bits.
-_MAX_SQUARED_NORM = 9e18
+# While the product of two norms is below these, the inner product is exact in floating point, or in 64 bits.
+_FITS_DOUBLE, _FITS_LONG = 2**52, 9e18
+# A score beyond 64 bits is null, and sorts by its signed number of bits and then by its bytes.
+_FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "score", "bits"], pa.int64()) | {"bytes": pa.binary()})
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component, or null for a component that is not finite."""
-    return F.transform(
-        vector.cast("array<double>"), lambda x: F.when(F.abs(x) < math.inf, F.floor(x * scale))
-    )
+    """``floor(scale * x)`` of each component, or null where that is not finite.
+
+    The results are doubles, which also hold those beyond 64 bits exactly.
+    """
+
+    def floored(x: Column) -> Column:
+        return F.when(F.abs(x) < _FITS_DOUBLE, F.floor(x).cast("double")).when(F.abs(x) < math.inf, x)
+
+    return F.transform(vector.cast("array<double>"), lambda x: floored(x * scale))
 
 
 def top_inner_products(
@@ -43,9 +52,11 @@ def top_inner_products(
     """For ``vec_id, vector`` rows of integers: ``query_id, rank, vec_id, score`` of the ``k`` best.
 
     A candidate with the query's own id is skipped, and ties go to the smaller id. A shorter vector
-    counts as padded with zeros. Rows take no part if their id, vector or any component is null, or if
-    the vector is so long (3e9) that scores could overflow. A repeated candidate is ranked twice; a
-    repeated query is answered once. Other columns are ignored.
+    counts as padded with zeros. Rows take no part if their id, vector or any component is null. A
+    repeated candidate is ranked twice; a repeated query is answered once. Other columns are ignored.
+
+    The integers may be held as doubles, as by :func:`quantized`. Ranks are exact however large they
+    are; a ``score`` that does not fit in 64 bits is null.
 
     Both sides are dealt into blocks of about the given sizes, one task searches a pair of blocks, and
     only ``k`` rows per query leave it. Rows that share an id or a vector are spread like any others.
@@ -59,26 +70,25 @@ def top_inner_products(
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         return rows.select(
             "vec_id",
-            "vector",
-            F.lit(own == "query_block").alias("is_query"),
+            F.col("vector").alias(own.removesuffix("_block")),
             F.pmod("draw", F.lit(own_count)).alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
         )
 
     tiles = dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks).unionByName(
-        dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
+        dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks), allowMissingColumns=True
     )
     found = tiles.groupBy("query_block", "candidate_block").applyInArrow(
-        lambda tile: _search_tile(tile, k), "query_id long, vec_id long, score long"
+        lambda tile: _search_tile(tile, k), "query_id long, vec_id long, score long, bits long, bytes binary"
     )
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    best = top_per_group(found, ["query_id"], [F.desc("bits"), F.desc("bytes"), F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.isnotnull("vec_id") & (squared_norm < _MAX_SQUARED_NORM))
+    kind = "double" if dict(vectors.dtypes)["vector"] in ("array<double>", "array<float>") else "long"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast(f"array<{kind}>"))
+    return rows.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf))
 
 
 def _with_draws(rows: DataFrame) -> DataFrame:
@@ -92,8 +102,9 @@ class VerticalVectors:
     def __init__(self, vectors: pa.Array, width: int) -> None:
         lengths = pc.list_value_length(vectors).to_numpy()
         step_count = max(1, math.ceil(width / _DIMENSIONS_PER_STEP))
-        padded = np.zeros((len(vectors), step_count * _DIMENSIONS_PER_STEP), np.int64)
-        padded[np.arange(padded.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+        values = vectors.flatten().to_numpy()
+        padded = np.zeros((len(vectors), step_count * _DIMENSIONS_PER_STEP), values.dtype)
+        padded[np.arange(padded.shape[1]) < lengths[:, None]] = values
         self.steps = np.ascontiguousarray(padded.T).reshape(step_count, _DIMENSIONS_PER_STEP, len(vectors))
         masses = np.square(self.steps, dtype=float).sum(axis=1)
         norms = np.sqrt(np.cumsum(masses[::-1], axis=0)[::-1])
@@ -103,25 +114,65 @@ class VerticalVectors:
 
 
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
-    width = pc.max(pc.list_value_length(tile["vector"])).as_py()
-    sides = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])).sort_by("vec_id")
-    query_ids, ids = (side["vec_id"].to_numpy() for side in sides)
-    queries, candidates = (VerticalVectors(side["vector"].combine_chunks(), width) for side in sides)
-    if queries.longest * candidates.longest < 2**52:
-        # Floating point is exact in this range, and multiplies much faster.
-        queries.steps, candidates.steps = queries.steps.astype(float), candidates.steps.astype(float)
+    sides = (_by_norm(tile.select(["vec_id", side]).drop_null().sort_by("vec_id")) for side in ("query", "candidate"))
+    found = [batch for queries, candidates in product(*sides) for batch in _search(queries, candidates, k)]
+    return pa.Table.from_batches(found, _FOUND).combine_chunks()
+
+
+def _by_norm(rows: pa.Table) -> list[pa.Table]:
+    """Set the very long vectors apart, so that only their own pairs can need wide arithmetic."""
+    vectors = rows.column(1).combine_chunks()
+    squares = np.square(vectors.flatten().to_numpy(), dtype=float)
+    is_long = np.bincount(pc.list_parent_indices(vectors).to_numpy(), squares, len(rows)) >= _FITS_LONG
+    return [rows.filter(part) for part in (~is_long, is_long) if part.any()]
+
+
+def _search(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    vectors = query_rows["query"].combine_chunks(), candidate_rows["candidate"].combine_chunks()
+    width = max(pc.max(pc.list_value_length(side)).as_py() for side in vectors)
+    query_ids, ids = query_rows["vec_id"].to_numpy(), candidate_rows["vec_id"].to_numpy()
+    queries, candidates = (VerticalVectors(side, width) for side in vectors)
+    highest = queries.longest * candidates.longest
+    search = _wide_search
+    if highest < _FITS_LONG:
+        # Floating point multiplies much faster.
+        search, kind = branch_and_bound, float if highest < _FITS_DOUBLE else np.int64
+        queries.steps, candidates.steps = queries.steps.astype(kind), candidates.steps.astype(kind)
 
     # A query's own rows are found like any other, and taken out afterwards.
     own_rows = np.searchsorted(ids, query_ids, "right") - np.searchsorted(ids, query_ids)
-    found = [np.empty((3, 0), np.int64)]
     for first in range(0, len(query_ids), _QUERY_GROUP):
         group = slice(first, first + _QUERY_GROUP)
-        rows, scores = branch_and_bound(queries, group, candidates, k + own_rows[group].max())
+        rows, scores = search(queries, group, candidates, k + own_rows[group].max())
         askers = np.broadcast_to(query_ids[group, None], rows.shape)
         is_other = ids[rows] != askers
         kept = is_other & (is_other.cumsum(axis=1) <= k)
-        found.append(np.stack([askers[kept], ids[rows[kept]], scores[kept].astype(np.int64)]))
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+        if kept.any():
+            yield pa.record_batch([askers[kept], ids[rows[kept]], *_score_columns(scores[kept])], schema=_FOUND)
+
+
+def _score_columns(scores: np.ndarray) -> list:
+    """``score, bits, bytes`` for exact scores."""
+    if scores.dtype != object:
+        return [scores.astype(np.int64), np.zeros(len(scores), np.int64), pa.nulls(len(scores), pa.binary())]
+
+    def fields(score: int) -> tuple:
+        if -(2**63) <= score < 2**63:
+            return score, 0, None
+        bits = score.bit_length()
+        return None, bits if score > 0 else -bits, score.to_bytes(bits // 8 + 1, "big", signed=True)
+
+    return [list(column) for column in zip(*map(fields, scores))]
+
+
+def _wide_search(
+    queries: VerticalVectors, group: slice, candidates: VerticalVectors, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`branch_and_bound`, but scoring every pair in integers of unlimited size."""
+    wide = np.frompyfunc(int, 1, 1)
+    scores = sum(wide(query[:, group]).T @ wide(columns) for query, columns in zip(queries.steps, candidates.steps))
+    rows = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    return rows, np.take_along_axis(scores, rows, 1)
 
 
 def branch_and_bound(

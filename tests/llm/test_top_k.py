@@ -43,7 +43,25 @@ def test_unusable_vectors_repeated_rows_and_clashing_columns(spark):
     rows = frame(spark, usable + odd, "vec_id long, embedding array<float>")
     rows = rows.select("vec_id", quantized(F.col("embedding"), 64).alias("vector"), F.lit("x").alias("score"))
     found = top_inner_products(rows.where("vec_id not in (1, 2)"), rows, 20)
-    assert rows_of(found) == [(0, 1, 1, 2016), (0, 2, 1, 2016), (0, 3, 2, -4096)]
+    assert rows_of(found) == [
+        *[(0, 1, 7, None), (0, 2, 1, 2016), (0, 3, 1, 2016), (0, 4, 2, -4096)],
+        *[(7, rank, vec_id, None) for rank, vec_id in enumerate([0, 0, 1, 1, 2], 1)],
+    ]
+
+
+@pytest.mark.parametrize(
+    ("kind", "sizes"), [("long", [3_100_000_001, 2**62 + 1, 2**63 - 1]), ("double", [3.1e9, 2.0**63, 2e40])]
+)
+def test_very_long_vectors_are_ranked_exactly(spark, kind, sizes):
+    draw, number = random.Random(1), type(sizes[0])
+    vectors = [[draw.randint(-64, 64) for _ in range(11)] for _ in range(60)] + [[], [1], [-1]]
+    vectors += [[sign * int(size), last] for size in sizes for sign in (1, -1) for last in (0, 1, 2)]
+    vectors = list(enumerate(vectors))
+    rows = frame(spark, [(n, list(map(number, v))) for n, v in vectors], f"vec_id long, vector array<{kind}>")
+    for k in (5, 100):
+        pairs = scored_pairs(vectors, vectors, k)
+        expected = [(*pair, score if -(2**63) <= score < 2**63 else None) for *pair, score in pairs]
+        assert sorted(map(tuple, top_inner_products(rows, rows, k, 30, 20).collect())) == expected
 
 
 def test_a_much_repeated_id_is_spread_over_the_blocks(spark, monkeypatch):
