@@ -28,14 +28,41 @@ def join_side(keys: DataFrame) -> DataFrame:
 def of_keys(keys: DataFrame, count: int | None = None) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows which match one of the stored ``keys``, and shuffles hardly any other.
 
-    Few keys are broadcast. More are folded into a Bloom filter, a table of 512-bit blocks that is small
-    enough to broadcast, and only the rows that pass it go on to the exact join.
+    Few keys are broadcast. With more, only the rows that pass :func:`maybe_of_keys` go on to the exact join.
     """
     count = keys.count() if count is None else count
     max_rows = size_limit(keys.sparkSession, "maxBroadcastRows")
     if count <= max_rows or max_rows == 0:
         return lambda rows: rows.join(broadcast_if_few(keys, count), keys.columns, "left_semi")
+    thinned = maybe_of_keys(keys, count)
+    return lambda rows: thinned(rows).join(keys, keys.columns, "left_semi")
 
+
+def of_keys_among(keys: DataFrame, present: DataFrame, count: int) -> Callable[[DataFrame], DataFrame]:
+    """:func:`of_keys` for tables with many rows to a key: only their distinct keys are shuffled.
+
+    ``present`` must have the key of every row to be filtered. A Bloom filter on the first key column
+    thins the rows out. The few keys that pass it by mistake are found beforehand and dropped by name.
+    """
+    if count <= size_limit(keys.sparkSession, "maxBroadcastRows"):
+        return of_keys(keys, count)
+    names = keys.columns
+    thinned = maybe_of_keys(keys.select(names[0]), count)
+    # Spark may move an anti join below the distinct, where it would handle every row.
+    passed = thinned(present.select(*names)).distinct().join(keys.withColumn("_wanted", F.lit(True)), names, "left")
+    mistaken = join_side(passed.where(F.isnull("_wanted")).select(*names))
+    return lambda rows: thinned(rows.dropna(subset=names)).join(mistaken, names, "left_anti")
+
+
+def maybe_of_keys(keys: DataFrame, count: int | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps all rows which match one of ``keys`` and a few others, and shuffles none.
+
+    The keys are folded into a Bloom filter, a table of 512-bit blocks that is small enough to broadcast.
+    """
+    max_rows = size_limit(keys.sparkSession, "maxBroadcastRows")
+    if max_rows == 0:
+        return lambda rows: rows
+    count = keys.count() if count is None else count
     hashed = F.xxhash64(*keys.columns)
     block = F.pmod(F.shiftright(hashed, 32), F.lit(min(max_rows, count // 32 + 1)))
     word = F.shiftright(hashed, 18).bitwiseAND(7).cast("int")
@@ -45,7 +72,7 @@ def of_keys(keys: DataFrame, count: int | None = None) -> Callable[[DataFrame],
     words = F.array(*(F.bit_or(F.when(word == number, mask)) for number in range(8)))
     blocks = F.broadcast(checkpoint(keys.groupBy(block.alias("_block")).agg(words.alias("_words"))))
     may_match = (block == F.col("_block")) & (F.col("_words")[word].bitwiseAND(mask) == mask)
-    return lambda rows: rows.join(blocks, may_match, "left_semi").join(keys, keys.columns, "left_semi")
+    return lambda rows: rows.join(blocks, may_match, "left_semi")
 
 
 def groups_over(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedtide.feeds import ALL_FEEDS, POLL, SERIES
 from feedtide.operators.frames import empty_frame
 from feedtide.operators.polls import beyond_cursor, latest_polls
+from feedtide.operators.skew import maybe_of_keys
 from feedtide.session import checkpoint, run_together
 from feedtide.sinks.tables import Workspace
 from feedtide.sources.readings import Readings, keyed, of_chosen_polls, of_polls, read_readings
@@ -79,16 +80,25 @@ class SnapshotState:
         run_together(self._spark, *writes)
         self._cursor.write(self._as_cursor(polls), version)
 
-    def stage(self, snapshots: Readings) -> Readings:
+    def stage(self, snapshots: Readings, pairs: DataFrame | None = None) -> Readings:
         """Store the snapshots of polls beyond the cursor, for the next commit.
 
         Returns them as read back, among the current and some superseded ones. So one reading of the
-        source serves both the comparison and the state.
+        source serves both the comparison and the state. Given the ``pairs`` to be compared, most earlier
+        snapshots that they do not need are left out, without a shuffle.
         """
         version, parts, current = self.next_version(), _storable(snapshots), of_polls(self.cursor())
         adds = (partial(self._shapes[shape].accumulate, rows, version, current) for shape, rows in parts.items())
         run_together(self._spark, *adds)
-        return Readings(**{shape: self._shapes[shape].read(version) for shape in parts})
+        tables = {shape: self._shapes[shape] for shape in parts}
+        # A version that merges the earlier ones already holds what is still current of them.
+        earlier = {shape: table.read(version - 1) for shape, table in tables.items() if len(table.live(version)) > 1}
+        held = Readings(**earlier)
+        if earlier and pairs is not None:
+            # Only the first pair of a series can reach back to an earlier advance.
+            reached = pairs.groupBy(*SERIES).agg(F.min("prev_poll_id").alias("poll_id"))
+            held = held.filtered(maybe_of_keys(checkpoint(reached.select("poll_id"))))
+        return Readings(**{shape: table.read(version, since=version) for shape, table in tables.items()}).union(held)
 
     def commit(self, polls: DataFrame) -> None:
         """Move each series of the staged ``polls`` to its newest one."""

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtide.feeds import ALL_FEEDS
-from feedtide.operators.polls import BASELINE, COMPARED, admit_polls, both_polls
+from feedtide.feeds import ALL_FEEDS, POLL, tables_of
+from feedtide.operators.frames import union_all
+from feedtide.operators.polls import BASELINE, COMPARED, admit_polls
+from feedtide.operators.skew import of_keys_among
 from feedtide.sinks.reports import PollBatch
 from feedtide.sinks.state import SnapshotState
 from feedtide.sinks.tables import Table, Workspace
-from feedtide.sources.readings import RowFilter, of_chosen_polls, read_items, to_readings
+from feedtide.sources.readings import RowFilter, read_items, to_readings
 from feedtide.sources.tables import SCHEMAS, Tables, read_stream
 from feedtide.streaming.batches import start_stream
 
@@ -78,14 +80,14 @@ class PollFollower:
         accepted = polls.where(F.col("verdict").isin(BASELINE, COMPARED))
         count, ranges = id_ranges(accepted)
 
-        # Parquet skips the row groups outside the ranges. Each row table is scanned once, into the state.
+        # Parquet skips the row groups outside the ranges. Each row is read in full once, into the state.
         in_range = reduce(or_, (F.col("poll_id").between(*ends) for ends in ranges), F.lit(False))
-        of_accepted = of_chosen_polls(accepted, count)
-        items = read_items(
-            self.tables.refreshed(), self.feeds or ALL_FEEDS, lambda rows: of_accepted(rows.where(in_range))
-        )
-        readings = self.state.stage(to_readings(items)).filtered(of_chosen_polls(both_polls(accepted), 2 * count))
+        tables, feeds = self.tables.refreshed(), self.feeds or ALL_FEEDS
+        present = union_all(tables[name].where(in_range).select(*POLL) for name in tables_of(feeds))
+        of_accepted = of_keys_among(accepted.select(*POLL), present, count)
+        items = read_items(tables, feeds, lambda rows: of_accepted(rows.where(in_range)))
         baselines, pairs = (polls.where(F.col("verdict") == verdict) for verdict in (BASELINE, COMPARED))
+        readings = self.state.stage(to_readings(items), pairs)
         self.report(PollBatch(batch_id, baselines, pairs, items, readings))
         self.state.commit(accepted)
 

@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtide.catalog import JOBS
-from feedtide.operators.skew import join_side, lookup, of_keys
+from feedtide.operators.skew import join_side, lookup, of_keys, of_keys_among
 from feedtide.operators.watch_list import of_watched_series
 from feedtide.plans.alerting.monitors import history_alerts
+from feedtide.sinks.tables import Workspace
 from feedtide.sources.readings import read_members
 from feedtide.sources.tables import Tables
+from feedtide.streaming.polls import PollFollower
 from tests.comparison import assert_matches_definition, rows_of
+from tests.tables import History
 
 
 @pytest.fixture
@@ -91,3 +94,26 @@ def test_a_union_of_equally_partitioned_joins_can_be_joined(unbroadcast, sample_
     unbroadcast.conf.unset("spark.sql.unionOutputPartitioning")
     result = JOBS["missed_by_restart"](unbroadcast, sample_dir)
     assert_matches_definition(result, "missed_by_restart", sample_dir)
+
+
+def test_a_batch_of_too_many_polls_to_broadcast_shuffles_no_member(unbroadcast, tmp_path, out_dir, final_plan):
+    unbroadcast.conf.set("spark.feedtide.maxBroadcastRows", 3)
+    history = History()
+    history.series("followers", "a", *[["ann"]] * 8)
+    tables, batches = Tables(unbroadcast, history.write(tmp_path)), []
+    follower = PollFollower(tables, Workspace(unbroadcast, out_dir), batches.append, ["followers"])
+    for number, ids in enumerate([(1, 4), (5, 8)]):
+        follower.handle_batch(tables["polls"].where(F.col("poll_id").between(*ids)), number)
+    items, members = batches[1].items["login_rows"], batches[1].readings.members
+    assert "Exchange hashpartitioning" not in final_plan(items) + final_plan(members)
+    assert rows_of(items, "poll_id") == [(5,), (6,), (7,), (8,)]
+    assert rows_of(members, "poll_id") == [(4,), (5,), (6,), (7,), (8,)]
+
+
+def test_keys_that_pass_the_bloom_filter_by_mistake_are_dropped(unbroadcast, final_plan):
+    unbroadcast.conf.set("spark.feedtide.maxBroadcastRows", 500)
+    keys = unbroadcast.range(0, 10_000, 10).withColumn("scope", F.lit("a"))
+    rows = unbroadcast.range(30_000).selectExpr("id div 3 AS id", "if(id > 1, 'a', if(id = 1, 'b', NULL)) AS scope")
+    kept = of_keys_among(keys, rows, 1000)(rows)
+    assert "Exchange hashpartitioning" not in final_plan(kept)
+    assert rows_of(kept) == rows_of(rows.where("id % 10 = 0 AND scope = 'a'"))
