@@ -21,6 +21,7 @@ from feedtide.operators.polls import (
     successful,
     with_predecessors,
 )
+from feedtide.operators.skew import maybe_of_keys
 from feedtide.operators.watch_list import of_watched_series
 from feedtide.session import checkpoint, run_together
 from feedtide.sinks.reports import PollBatch, Reporter
@@ -131,7 +132,7 @@ def monitor_cycle(
     previous = F.coalesce("prev_poll_id", "cursor_poll_id")
     polls = checkpoint(with_predecessors(staged.polls).withColumn("prev_poll_id", previous))
     is_compared = F.col("is_landed") & F.isnotnull("prev_poll_id")
-    readings = staged.readings.filtered(of_chosen_polls(both_polls(polls)))
+    readings = staged.readings.filtered(maybe_of_keys(both_polls(polls).select("poll_id")))
     items = page_items(staged.pages, with_json=True)
     batch = PollBatch(state.next_version(), polls.where(~is_compared), polls.where(is_compared), items, readings)
     alerts = Reporter(tables, workspace, rules, notify=full_report, audit=full_report)(batch)

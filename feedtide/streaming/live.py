@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtide.feeds import ALERT, POLL, SERIES
 from feedtide.operators.alerts import DEFAULT_RULES, AlertRules
 from feedtide.operators.frames import empty_frame, top_per_group, union_all, zero_filled
-from feedtide.operators.polls import BASELINE, COMPARED, LATE, admit_polls, beyond_cursor, both_polls
+from feedtide.operators.polls import BASELINE, COMPARED, LATE, admit_polls, beyond_cursor
 from feedtide.operators.rejects import NULL_DIFFERENCE
 from feedtide.operators.watch_list import invalid_projects, of_watched_series
 from feedtide.session import checkpoint, run_together
@@ -105,8 +105,8 @@ class LiveMonitor:
             fresh = to_readings(items)
             if not self._is_caught_up:
                 fresh = fresh.union(read_readings(self.tables, keep=of_chosen_polls(stored)))
-            readings = self.state.stage(fresh).filtered(of_chosen_polls(both_polls(moved)))
             baselines, pairs = (moved.where(F.col("verdict") == verdict) for verdict in (BASELINE, COMPARED))
+            readings = self.state.stage(fresh, pairs)
             self._report(PollBatch(number, baselines, pairs, page_items(kept, with_json=True), readings))
 
         def extend_history() -> None:

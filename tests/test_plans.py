@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from feedtide.catalog import JOBS
 from feedtide.operators.skew import join_side, lookup, of_keys, of_keys_among
 from feedtide.operators.watch_list import of_watched_series
 from feedtide.plans.alerting.monitors import history_alerts
+from feedtide.sinks.reports import Reporter
 from feedtide.sinks.tables import Workspace
 from feedtide.sources.readings import read_members
 from feedtide.sources.tables import Tables
+from feedtide.streaming.batches import replay
+from feedtide.streaming.live import LiveMonitor
 from feedtide.streaming.polls import PollFollower
 from tests.comparison import assert_matches_definition, rows_of
 from tests.tables import History
@@ -117,3 +121,17 @@ def test_keys_that_pass_the_bloom_filter_by_mistake_are_dropped(unbroadcast, fin
     kept = of_keys_among(keys, rows, 1000)(rows)
     assert "Exchange hashpartitioning" not in final_plan(kept)
     assert rows_of(kept) == rows_of(rows.where("id % 10 = 0 AND scope = 'a'"))
+
+
+def test_live_reports_do_not_broadcast_the_polls_of_their_batch(unbroadcast, tmp_path, out_dir, final_plan):
+    history = History()
+    history.poll("followers", "a", ["ann"])
+    history.poll("followers", "quiet", ["bob"])
+    history.page("followers", "a", 11, [{"login": "cy"}])
+    tables, workspace = Tables(unbroadcast, history.write(tmp_path)), Workspace(unbroadcast, out_dir)
+    with mock.patch.object(Reporter, "__call__") as report:
+        replay([tables["raw_pages"]], workspace, LiveMonitor(tables, workspace, watch_list=False).start)
+    opening, landed = (call.args[0].readings.members for call in report.call_args_list)
+    assert "BroadcastExchange" not in final_plan(opening)
+    assert not re.search("BroadcastExchange.*string", final_plan(landed))
+    assert rows_of(landed, "poll_id", "member_key") == [(1, "ann"), (11, "cy")]
