@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.feeds import INSTALLS, INSTALL_PERIODS, PAIR, POLL, RELEASES, SERIES
+from feedtide.feeds import COUNTER_FEEDS, INSTALLS, INSTALL_PERIODS, PAIR, POLL, RELEASES, SERIES
 from feedtide.operators.skew import lookup
 
 
@@ -80,7 +80,7 @@ def counter_growth(counters: DataFrame, pairs: DataFrame, net_gate: bool = True)
     A formula grows by its largest difference and has an empty subject. A release file is its own
     subject; under ``net_gate`` its growth counts only if the repository's downloads grew in sum.
     """
-    deltas = compare_counters(counters, pairs)
+    deltas = compare_counters(counters, pairs.where(F.col("feed").isin(*COUNTER_FEEDS)))
     verdicts = deltas.groupBy(*PAIR).agg(
         F.try_sum("delta").alias("net_delta"), largest_difference().alias("largest")
     )

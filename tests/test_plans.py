@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtide.catalog import JOBS
+from feedtide.operators.counters import counter_growth
 from feedtide.operators.skew import join_side, lookup, of_keys, of_keys_among
 from feedtide.operators.watch_list import of_watched_series
 from feedtide.plans.alerting.monitors import history_alerts
+from feedtide.session import checkpoint
 from feedtide.sinks.reports import Reporter
 from feedtide.sinks.tables import Workspace
 from feedtide.sources.readings import read_members
@@ -42,6 +44,26 @@ def final_plan(capsys):
     return run
 
 
+def most_rows_moved(result) -> float:
+    """The rows of the largest shuffle or broadcast that computing ``result`` takes."""
+    result.collect()
+    formatted = result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return max(map(float, re.findall(r"rowCount=([\d.E+]+)", formatted)))
+
+
+def many_pairs(session, first_feed: str):
+    """Poll 2 with poll 1 in scope 0 of ``first_feed``, and pairs of 999 watcher lists."""
+    feed = f"if(id = 0, '{first_feed}', 'watchers') AS feed"
+    columns = ["2 * id + 2 AS poll_id", "string(id) AS scope", feed, "2 * id + 1 AS prev_poll_id"]
+    return checkpoint(session.range(1000).selectExpr(*columns))
+
+
+def two_snapshots(session, feed: str, *columns: str):
+    """Ten rows each for polls 1 and 2 of scope 0, with ``columns`` derived from their ``id``."""
+    poll = ["id div 10 + 1 AS poll_id", "'0' AS scope", f"'{feed}' AS feed"]
+    return checkpoint(session.range(20).selectExpr(*poll, *columns))
+
+
 def test_the_monitors_stay_in_the_jvm_and_parse_each_table_once(unbroadcast, sample_dir, final_plan):
     plan = final_plan(history_alerts(Tables(unbroadcast, sample_dir)))
     for unwanted in ("Python", "Pandas", "CartesianProduct", "NestedLoop", "BroadcastExchange"):
@@ -135,3 +157,10 @@ def test_live_reports_do_not_broadcast_the_polls_of_their_batch(unbroadcast, tmp
     assert "BroadcastExchange" not in final_plan(opening)
     assert not re.search("BroadcastExchange.*string", final_plan(landed))
     assert rows_of(landed, "poll_id", "member_key") == [(1, "ann"), (11, "cy")]
+
+
+def test_membership_polls_are_not_shuffled_to_compare_counters(unbroadcast):
+    counters = two_snapshots(unbroadcast, "releases", "string(id % 10) AS metric", "id AS value")
+    growth = counter_growth(counters, many_pairs(unbroadcast, "releases"))
+    assert most_rows_moved(growth) <= 20
+    assert rows_of(growth, "new_count") == [(10,)] * 10
