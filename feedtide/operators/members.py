@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedtide.feeds import PAIR, POLL
 from feedtide.functions.messages import NAME_SEPARATOR
 from feedtide.operators.frames import top_per_group, union_all, zero_filled
-from feedtide.operators.packs import compare_packs, count_copies, keys_only, pack_by_size, pack_snapshots
+from feedtide.operators.packs import compare_snapshots, count_copies, keys_only, pack_snapshots
 from feedtide.operators.skew import lookup
 from feedtide.session import checkpoint
 
@@ -39,9 +39,7 @@ def arrivals(members: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def arrived_rows(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``member_key`` and ``actor`` of each new row, as often as the snapshot has it."""
-    ordinary, *oversized = (
-        _unpack_arrivals(compare_packs(packs, pairs), pairs) for packs in pack_by_size(members)
-    )
+    ordinary, *oversized = (_unpack_arrivals(compared, pairs) for compared in compare_snapshots(members, pairs))
     return union_all([ordinary.drop("copies"), *map(_expand_copies, oversized)])
 
 
@@ -77,19 +75,20 @@ def digest_members(
     stay exact. For ``sizes``, see :func:`pack_by_size`.
     """
     with_actor = F.filter("arrivals", lambda entry: entry["actor"].isNotNull())
-    buckets = _compare(members, pairs, sizes).select(
+    columns = [
         *pairs.columns,
         "total",
         count_copies("arrivals").alias("new_count"),
         F.transform(with_actor, lambda entry: entry.dropFields("member_key")).alias("named"),
-    )
+    ]
+    by_size = [compared.select(*columns) for compared in _with_news(members, pairs, sizes)]
     sums = [F.sum(name).alias(name) for name in ("new_count", "total")]
     if max_names is None:
         named = F.flatten(F.collect_list("named")).alias("named")
-        digests = buckets.groupBy(*pairs.columns).agg(*sums, named)
+        digests = union_all(buckets.groupBy(*pairs.columns).agg(*sums, named) for buckets in by_size)
     else:
         first = F.slice(F.sort_array("named"), 1, max_names)
-        buckets = checkpoint(buckets.withColumn("named", first))
+        buckets = checkpoint(union_all(by_size).withColumn("named", first))
         counts = buckets.groupBy(*pairs.columns).agg(*sums)
         digests = lookup(counts, _first_names(buckets, max_names), PAIR, "left")
         digests = digests.withColumn("named", F.coalesce("named", F.array()))
@@ -103,7 +102,13 @@ def digest_members(
 
 
 def _compare(members: DataFrame, pairs: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
-    return union_all(compare_packs(packs, pairs) for packs in pack_by_size(members, sizes))
+    return union_all(compare_snapshots(members, pairs, sizes))
+
+
+def _with_news(members: DataFrame, pairs: DataFrame, sizes: DataFrame | None = None) -> list[DataFrame]:
+    """The comparisons without the ordinary ones that found nothing. A quiet bucket still adds to a total."""
+    ordinary, *oversized = compare_snapshots(members, pairs, sizes)
+    return [ordinary.where("has_arrivals"), *oversized]
 
 
 def _distinct_keys() -> Column:

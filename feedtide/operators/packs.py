@@ -60,20 +60,32 @@ def pack_by_size(members: DataFrame, sizes: DataFrame | None = None) -> list[Dat
     return [_pack(rows).withColumns({"bucket": _first(), "part": _first()}), *bucketed]
 
 
-def compare_packs(packs: DataFrame, pairs: DataFrame) -> DataFrame:
+def compare_snapshots(members: DataFrame, pairs: DataFrame, sizes: DataFrame | None = None) -> list[DataFrame]:
+    """:func:`compare_packs` for each frame of :func:`pack_by_size`. No pair is in two of the results."""
+    ordinary, *bucketed = pack_by_size(members, sizes)
+    return [compare_packs(ordinary, pairs, whole=True), *(compare_packs(packs, pairs) for packs in bucketed)]
+
+
+def compare_packs(packs: DataFrame, pairs: DataFrame, whole: bool = False) -> DataFrame:
     """Compare the packs of each of ``pairs`` with those of its ``prev_poll_id``.
 
     Gives one row per pair and pack: the pair's columns, the pack's ``total`` of rows and its
     ``arrivals``, which are entries of ``member_key, actor, copies`` for the rows with a new key, if it
     ``has_arrivals``. The first part of each bucket also has all the bucket's ``keys`` and its distinct
     ``new_keys``. A null ``prev_poll_id`` stands for an empty snapshot.
+
+    If each pack is a ``whole`` snapshot, it stays where it is and only the earlier keys move. The result
+    is then still partitioned by poll.
     """
     # Spark cannot estimate the size of an array, and must not broadcast packs on such a guess.
     packs = packs.hint("merge")
     is_first_part = F.col("part") == _first()
     earlier_bucket = ["prev_poll_id", *SERIES, "bucket"]
     earlier = packs.where(is_first_part).select(*POLL, "bucket", _keys()).toDF(*earlier_bucket, "known")
-    paired = packs.join(pairs, POLL).join(earlier, earlier_bucket, "left").select("*", _keys())
+    if whole:
+        paired = packs.join(pairs.join(earlier.drop("bucket"), ["prev_poll_id", *SERIES], "left"), POLL)
+    else:
+        paired = packs.join(pairs, POLL).join(earlier, earlier_bucket, "left")
     new_keys = F.when(F.col("keys") == F.col("known"), F.array()).otherwise(
         F.array_except("keys", F.coalesce("known", F.array()))
     )
@@ -89,7 +101,7 @@ def compare_packs(packs: DataFrame, pairs: DataFrame) -> DataFrame:
     new_plain = F.when(is_plain_set, F.col("new_keys")).otherwise(new_among("plain", "entry"))
     new_entries = F.concat(F.transform(new_plain, as_entry), new_among("detailed", "entry.member_key"))
     has_arrivals = F.size("new_keys") > 0
-    return with_column_once(paired, "new_keys", new_keys).select(
+    return with_column_once(paired.select("*", _keys()), "new_keys", new_keys).select(
         *pairs.columns,
         _total(),
         has_arrivals.alias("has_arrivals"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedtide.catalog import JOBS
 from feedtide.operators.counters import counter_growth
+from feedtide.operators.members import digest_members
 from feedtide.operators.skew import join_side, lookup, of_keys, of_keys_among
 from feedtide.operators.watch_list import of_watched_series
 from feedtide.plans.alerting.monitors import history_alerts
@@ -24,6 +25,9 @@ from feedtide.streaming.polls import PollFollower
 from tests.comparison import assert_matches_definition, rows_of
 from tests.tables import History
 
+MEMBER_COLUMNS = ["string(id) AS member_key", "string(-id) AS actor"]
+SHUFFLE_BY_PAIR = r"hashpartitioning\(poll_id[^)]*prev_poll_id"
+
 
 @pytest.fixture
 def unbroadcast(spark):
@@ -164,3 +168,9 @@ def test_membership_polls_are_not_shuffled_to_compare_counters(unbroadcast):
     growth = counter_growth(counters, many_pairs(unbroadcast, "releases"))
     assert most_rows_moved(growth) <= 20
     assert rows_of(growth, "new_count") == [(10,)] * 10
+
+
+def test_a_digest_is_made_where_its_snapshot_was_packed(unbroadcast, final_plan):
+    digests = digest_members(two_snapshots(unbroadcast, "issues", *MEMBER_COLUMNS), many_pairs(unbroadcast, "issues"))
+    assert not re.search(SHUFFLE_BY_PAIR, final_plan(digests))
+    assert rows_of(digests, "poll_id", "new_count", "total") == [(2, 10, 10)]
