@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedtide.feeds import POLL, SERIES
 from feedtide.functions.arrays import entries_with_keys
 from feedtide.operators.frames import union_all, with_column_once
-from feedtide.operators.skew import groups_over, lookup, split_off
+from feedtide.operators.skew import groups_over, join_side, lookup, split_off
 from feedtide.session import checkpoint, size_limit
 
 # Buckets aim at this share of the limit, which leaves hashing ample room to be uneven.
@@ -42,28 +42,17 @@ def pack_by_size(members: DataFrame, sizes: DataFrame | None = None) -> list[Dat
     They are kept apart because the first are already partitioned for a join with their polls. A
     caller that has a ``count`` of each poll's rows passes it as ``sizes``, and so spares a scan.
     """
-    max_rows = size_limit(members.sparkSession, "maxPackRows")
-    rows = members.withColumn("copies", _one_copy())
-    bucketed = []
-    if sizes is None:
-        # Counting by id alone reads one narrow column, and usually settles the matter.
-        suspects, oversized = groups_over(rows, ["poll_id"], max_rows), groups_over(rows, POLL, max_rows)
-    else:
-        suspects = oversized = sizes.where(F.col("count") > max_rows)
-    if not suspects.isEmpty():
-        buckets = _shares(F.max("count"), max_rows).alias("buckets")
-        rows, large = split_off(rows, oversized.groupBy(*SERIES).agg(buckets), SERIES)
-        # Declared never null, so that Spark filters neither side of a self-join and runs it once.
-        bucket = F.zeroifnull(F.pmod(F.xxhash64("member_key"), F.col("buckets")))
-        large = large.withColumns({"bucket": bucket, "part": _first()}).drop("buckets")
-        bucketed.append(_pack(_split_overfull(large, max_rows), "bucket", "part"))
-    return [_pack(rows).withColumns({"bucket": _first(), "part": _first()}), *bucketed]
+    return _pack_apart(members, _oversized_series(members, sizes))
 
 
 def compare_snapshots(members: DataFrame, pairs: DataFrame, sizes: DataFrame | None = None) -> list[DataFrame]:
     """:func:`compare_packs` for each frame of :func:`pack_by_size`. No pair is in two of the results."""
-    ordinary, *bucketed = pack_by_size(members, sizes)
-    return [compare_packs(ordinary, pairs, whole=True), *(compare_packs(packs, pairs) for packs in bucketed)]
+    oversized = _oversized_series(members, sizes)
+    ordinary, *bucketed = _pack_apart(members, oversized)
+    return [
+        compare_packs(ordinary, pairs, whole=True),
+        *(compare_packs(packs, pairs.join(oversized, SERIES, "left_semi").select(pairs.columns)) for packs in bucketed),
+    ]
 
 
 def compare_packs(packs: DataFrame, pairs: DataFrame, whole: bool = False) -> DataFrame:
@@ -115,6 +104,32 @@ def count_copies(entries: str) -> Column:
     return F.aggregate(f"{entries}.copies", F.lit(0).cast("bigint"), lambda total, n: total + n)
 
 
+def _oversized_series(members: DataFrame, sizes: DataFrame | None) -> DataFrame | None:
+    """The series that have an oversized snapshot, with their number of ``buckets``; None if none has."""
+    max_rows = size_limit(members.sparkSession, "maxPackRows")
+    if sizes is None:
+        # Counting by id alone reads one narrow column, and usually settles the matter.
+        suspects, oversized = groups_over(members, ["poll_id"], max_rows), groups_over(members, POLL, max_rows)
+    else:
+        suspects = oversized = sizes.where(F.col("count") > max_rows)
+    if suspects.isEmpty():
+        return None
+    return join_side(oversized.groupBy(*SERIES).agg(_shares(F.max("count"), max_rows).alias("buckets")))
+
+
+def _pack_apart(members: DataFrame, oversized: DataFrame | None) -> list[DataFrame]:
+    max_rows = size_limit(members.sparkSession, "maxPackRows")
+    rows = members.withColumn("copies", _one_copy())
+    bucketed = []
+    if oversized is not None:
+        rows, large = split_off(rows, oversized, SERIES)
+        # Declared never null, so that Spark filters neither side of a self-join and runs it once.
+        bucket = F.zeroifnull(F.pmod(F.xxhash64("member_key"), F.col("buckets")))
+        large = large.withColumns({"bucket": bucket, "part": _first()}).drop("buckets")
+        bucketed.append(_pack(_split_overfull(large, max_rows), "bucket", "part"))
+    return [_pack(rows).withColumns({"bucket": _first(), "part": _first()}), *bucketed]
+
+
 def _split_overfull(rows: DataFrame, max_rows: int) -> DataFrame:
     """Relieve the buckets that a few keys overfill, as no hash of the key parts their rows.
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtide.catalog import JOBS
+from feedtide.operators import packs
 from feedtide.operators.counters import counter_growth
 from feedtide.operators.members import digest_members
 from feedtide.operators.skew import join_side, lookup, of_keys, of_keys_among
@@ -174,3 +175,11 @@ def test_a_digest_is_made_where_its_snapshot_was_packed(unbroadcast, final_plan)
     digests = digest_members(two_snapshots(unbroadcast, "issues", *MEMBER_COLUMNS), many_pairs(unbroadcast, "issues"))
     assert not re.search(SHUFFLE_BY_PAIR, final_plan(digests))
     assert rows_of(digests, "poll_id", "new_count", "total") == [(2, 10, 10)]
+
+
+def test_an_oversized_series_is_joined_with_its_own_polls_only(unbroadcast):
+    unbroadcast.conf.set("spark.feedtide.maxPackRows", 9)
+    members = two_snapshots(unbroadcast, "issues", *MEMBER_COLUMNS)
+    _, oversized = packs.compare_snapshots(members, many_pairs(unbroadcast, "issues"))
+    assert most_rows_moved(oversized) <= 20
+    assert oversized.select(F.explode("new_keys")).count() == 10
