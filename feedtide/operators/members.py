@@ -51,17 +51,12 @@ def count_members(members: DataFrame) -> DataFrame:
 
 def count_changes(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """For the pairs that have rows, ``distinct_keys``, ``new_keys`` and new rows, ``new_count``."""
-    buckets = _compare(keys_only(members), pairs)
-    return buckets.groupBy(*pairs.columns).agg(
-        _distinct_keys(),
-        F.sum(F.size("new_keys")).alias("new_keys"),
-        F.sum(count_copies("arrivals")).alias("new_count"),
-    )
+    return _count_per_pair(compare_snapshots(keys_only(members), pairs), pairs)
 
 
 def count_arrivals(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs that have new rows, with their number as ``new_count``."""
-    counts = count_changes(members, pairs).select(*pairs.columns, "new_count")
+    counts = _count_per_pair(_with_news(keys_only(members), pairs), pairs).select(*pairs.columns, "new_count")
     return counts.where(F.col("new_count") > 0)
 
 
@@ -111,6 +106,15 @@ def _with_news(members: DataFrame, pairs: DataFrame, sizes: DataFrame | None = N
     return [ordinary.where("has_arrivals"), *oversized]
 
 
+def _count_per_pair(by_size: list[DataFrame], pairs: DataFrame) -> DataFrame:
+    counts = [
+        _distinct_keys(),
+        F.sum(F.size("new_keys")).alias("new_keys"),
+        F.sum(count_copies("arrivals")).alias("new_count"),
+    ]
+    return union_all(buckets.groupBy(*pairs.columns).agg(*counts) for buckets in by_size)
+
+
 def _distinct_keys() -> Column:
     return F.sum(F.size(F.array_distinct("keys"))).alias("distinct_keys")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedtide.feeds import POLL, SERIES
 from feedtide.functions.arrays import entries_with_keys
 from feedtide.operators.frames import union_all, with_column_once
-from feedtide.operators.skew import groups_over, join_side, lookup, split_off
+from feedtide.operators.skew import groups_over, join_side, lookup, of_keys, split_off
 from feedtide.session import checkpoint, size_limit
 
 # Buckets aim at this share of the limit, which leaves hashing ample room to be uneven.
@@ -36,6 +36,16 @@ def keys_only(members: DataFrame) -> DataFrame:
     return members.withColumn("actor", F.col("member_key"))
 
 
+def oversized_polls(members: DataFrame) -> DataFrame:
+    """The polls that have too many rows for one pack, with their ``count``; enough to serve as ``sizes``."""
+    max_rows = size_limit(members.sparkSession, "maxPackRows")
+    # Counting by id alone reads one narrow column, and leaves few rows or none to count by series too.
+    suspects = checkpoint(groups_over(members, ["poll_id"], max_rows).select("poll_id"))
+    if suspects.isEmpty():
+        return groups_over(members, POLL, max_rows).limit(0)
+    return checkpoint(groups_over(of_keys(suspects)(members.select(*POLL)), POLL, max_rows))
+
+
 def pack_by_size(members: DataFrame, sizes: DataFrame | None = None) -> list[DataFrame]:
     """The packs of the ordinary series, all in bucket 0, and then those of any oversized ones.
 
@@ -107,12 +117,8 @@ def count_copies(entries: str) -> Column:
 def _oversized_series(members: DataFrame, sizes: DataFrame | None) -> DataFrame | None:
     """The series that have an oversized snapshot, with their number of ``buckets``; None if none has."""
     max_rows = size_limit(members.sparkSession, "maxPackRows")
-    if sizes is None:
-        # Counting by id alone reads one narrow column, and usually settles the matter.
-        suspects, oversized = groups_over(members, ["poll_id"], max_rows), groups_over(members, POLL, max_rows)
-    else:
-        suspects = oversized = sizes.where(F.col("count") > max_rows)
-    if suspects.isEmpty():
+    oversized = oversized_polls(members) if sizes is None else sizes.where(F.col("count") > max_rows)
+    if oversized.isEmpty():
         return None
     return join_side(oversized.groupBy(*SERIES).agg(_shares(F.max("count"), max_rows).alias("buckets")))
 

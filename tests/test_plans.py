@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedtide.catalog import JOBS
 from feedtide.operators import packs
 from feedtide.operators.counters import counter_growth
-from feedtide.operators.members import digest_members
+from feedtide.operators.members import count_arrivals, digest_members
 from feedtide.operators.skew import join_side, lookup, of_keys, of_keys_among
 from feedtide.operators.watch_list import of_watched_series
 from feedtide.plans.alerting.monitors import history_alerts
@@ -183,3 +183,17 @@ def test_an_oversized_series_is_joined_with_its_own_polls_only(unbroadcast):
     _, oversized = packs.compare_snapshots(members, many_pairs(unbroadcast, "issues"))
     assert most_rows_moved(oversized) <= 20
     assert oversized.select(F.explode("new_keys")).count() == 10
+
+
+def test_arrivals_are_counted_where_their_snapshot_was_packed(unbroadcast, final_plan):
+    counts = count_arrivals(two_snapshots(unbroadcast, "issues", *MEMBER_COLUMNS), many_pairs(unbroadcast, "issues"))
+    assert not re.search(SHUFFLE_BY_PAIR, final_plan(counts))
+    assert rows_of(counts, "poll_id", "new_count") == [(2, 10)]
+
+
+def test_one_oversized_snapshot_does_not_have_all_others_counted_again(unbroadcast):
+    unbroadcast.conf.set("spark.feedtide.maxPackRows", 10)
+    members = two_snapshots(unbroadcast, "issues").unionByName(many_pairs(unbroadcast, "issues").drop("prev_poll_id"))
+    with mock.patch.object(packs, "groups_over", wraps=packs.groups_over) as counted:
+        assert rows_of(packs.oversized_polls(members)) == [(2, "0", "issues", 11)]
+    assert [call.args[0].count() for call in counted.call_args_list] == [1020, 11]
