@@ -26,15 +26,15 @@ def snapshot_sizes(members: DataFrame, polls: DataFrame) -> DataFrame:
     return zero_filled(polls.join(sizes, POLL, "left"), "total")
 
 
-def arrived_keys(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each distinct new ``member_key``."""
-    compared = _compare(keys_only(members), pairs)
+def arrived_keys(members: DataFrame, pairs: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Each distinct new ``member_key``, which may be a text or a number."""
+    compared = _compare(keys_only(members), pairs, sizes)
     return compared.select(*pairs.columns, F.explode("new_keys").alias("member_key"))
 
 
-def arrivals(members: DataFrame, pairs: DataFrame) -> DataFrame:
+def arrivals(members: DataFrame, pairs: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """The new rows as ``member_key``, ``actor`` and a number of ``copies``, for summing up."""
-    return _unpack_arrivals(_compare(members, pairs), pairs)
+    return _unpack_arrivals(_compare(members, pairs, sizes), pairs)
 
 
 def arrived_rows(members: DataFrame, pairs: DataFrame) -> DataFrame:

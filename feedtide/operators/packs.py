@@ -42,7 +42,7 @@ def oversized_polls(members: DataFrame) -> DataFrame:
     # Counting by id alone reads one narrow column, and leaves few rows or none to count by series too.
     suspects = checkpoint(groups_over(members, ["poll_id"], max_rows).select("poll_id"))
     if suspects.isEmpty():
-        return groups_over(members, POLL, max_rows).limit(0)
+        return members.groupBy(*POLL).count().limit(0)
     return checkpoint(groups_over(of_keys(suspects)(members.select(*POLL)), POLL, max_rows))
 
 

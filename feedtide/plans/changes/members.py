@@ -17,6 +17,7 @@ from feedtide.operators.members import (
     count_members,
     digest_members,
 )
+from feedtide.operators.packs import oversized_polls
 from feedtide.operators.polls import number_polls, pair_polls, successful, with_predecessors
 from feedtide.operators.running import highest_before, with_running
 from feedtide.operators.skew import lookup
@@ -154,17 +155,20 @@ def new_login_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_items(tables, LOGIN_FEEDS)["login_rows"].where(F.isnotnull("login"))
     account = F.col("user_id").cast("string")
     by_login = rows.select(*POLL, F.col("login").alias("member_key"), account.alias("actor"))
-    by_account = rows.select(*POLL, account.alias("member_key"))
+    by_account = rows.select(*POLL, F.col("user_id").alias("member_key"))
+    sizes = oversized_polls(rows)
     is_compared = F.isnotnull("prev_poll_id")
     # First polls take part, so that a login's earliest arrival is its first sighting.
     new_logins, new_accounts = run_together(
         spark,
-        lambda: checkpoint(arrivals(by_login, polls)),
-        lambda: checkpoint(arrived_keys(by_account, polls.where(is_compared))),
+        lambda: checkpoint(arrivals(by_login, polls, sizes)),
+        lambda: checkpoint(arrived_keys(by_account, polls.where(is_compared), sizes)),
     )
     login = ["member_key", *SERIES]
     first_seen = new_logins.groupBy(*login).agg(F.min("poll_id").alias("first_poll_id"))
-    strangers = new_accounts.select(*POLL, F.col("member_key").alias("actor"), F.lit(True).alias("unknown"))
+    strangers = new_accounts.select(
+        *POLL, F.col("member_key").cast("string").alias("actor"), F.lit(True).alias("unknown")
+    )
     causes = lookup(new_logins.where(is_compared), first_seen, login).join(
         strangers, [*POLL, "actor"], "left"
     )

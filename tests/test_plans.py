@@ -197,3 +197,9 @@ def test_one_oversized_snapshot_does_not_have_all_others_counted_again(unbroadca
     with mock.patch.object(packs, "groups_over", wraps=packs.groups_over) as counted:
         assert rows_of(packs.oversized_polls(members)) == [(2, "0", "issues", 11)]
     assert [call.args[0].count() for call in counted.call_args_list] == [1020, 11]
+
+
+def test_logins_and_accounts_share_one_size_check(spark, messy_dir):
+    with mock.patch.object(packs, "groups_over", wraps=packs.groups_over) as counted:
+        assert_matches_definition(JOBS["new_login_causes"](spark, messy_dir), "new_login_causes", messy_dir)
+    assert counted.call_count == 1
