@@ -25,6 +25,11 @@ def content_key(data: Column) -> Column:
     return F.unhex(F.substring(F.sha2(data, 256), 1, 32))
 
 
+def span_total(spans: Column) -> Column:
+    """The sum of the lengths of some spans."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+
+
 def joined_spans(starts: Column, ends: Column) -> Column:
     """The maximal runs that some spans cover, from their ``starts`` and ``ends``, each sorted on its own.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.llm.columns import utf8_bytes
+from feedtide.llm.columns import span_total, utf8_bytes
 from feedtide.llm.decontamination import with_benchmark_hits
 from feedtide.llm.html_text import main_text, train_extractor
 from feedtide.llm.licenses import scan_licenses
@@ -95,16 +95,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses, and a digest of what it keeps, when repeats of 400 bytes are removed."""
+    """What each document loses, and a digest of what it keeps, when repeats of 400 bytes are removed.
+
+    A copied passage of over 50 words can be shorter than that, and then stays. So that it is still seen,
+    ``n_repeated`` counts the bytes in repeats of 200 bytes or more, removed or not.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     data, spans = utf8_bytes("text"), F.col("repeated_spans")
-    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    return with_repeated_spans(documents, min_bytes=400).select(
+    return with_repeated_spans(documents, min_bytes=400, passage_bytes=200).select(
         "doc_id",
         F.length(data).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        span_total(spans).alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(bytes_outside(data, spans), 256).alias("kept_sha256"),
+        span_total(F.col("passage_spans")).alias("n_repeated"),
     )
 
 

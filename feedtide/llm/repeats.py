@@ -42,7 +42,11 @@ _NARROWING = 8
 
 
 def with_repeated_spans(
-    documents: DataFrame, min_bytes: int = 400, max_group_bytes: int = 3 << 19, text: str = "text"
+    documents: DataFrame,
+    min_bytes: int = 400,
+    max_group_bytes: int = 3 << 19,
+    text: str = "text",
+    passage_bytes: int | None = None,
 ) -> DataFrame:
     """Add ``repeated_spans``: where the column ``text`` is covered by strings that also start elsewhere.
 
@@ -50,21 +54,30 @@ def with_repeated_spans(
     but never span two documents. All occurrences count, the first too. The spans are maximal runs of
     byte offsets, with the end excluded, and replace a column of that name.
 
+    With ``passage_bytes``, which is at most ``min_bytes``, ``passage_spans`` gives the same for strings
+    of that length. This costs less than a second call, since the longer repeats are already known.
+
     Only ``text`` is read, and every row is kept. A null, empty or short text gets no spans, and
     repeated rows repeat each other. ``max_group_bytes`` bounds one anchor's share of an index, which
     takes about a hundred times that in memory; it does not affect the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if passage_bytes is not None and not 1 <= passage_bytes <= min_bytes:
+        raise ValueError("passage_bytes must be between 1 and min_bytes")
     data = utf8_bytes(text)
     texts = documents.select(content_key(data).alias("key"), data.alias("data"))
     with Scratch(documents.sparkSession) as scratch:
         spans = _find_spans(texts, min_bytes, min_bytes * 3 // 4, max_group_bytes, scratch)
-        gathered = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        edges = gathered.withColumns({edge: F.sort_array(F.col("spans")[edge]) for edge in ("start", "end")})
-        by_text = stored(edges.select("key", joined_spans(F.col("start"), F.col("end"))).toDF("key", "spans"))
+        by_text = _spans_by_text(spans, "repeated_spans")
+        if passage_bytes is not None:
+            by_text = scratch.store(by_text)
+            known = by_text.select("key", F.inline("repeated_spans"))
+            spans = _find_spans(texts, passage_bytes, passage_bytes * 3 // 4, max_group_bytes, scratch, known)
+            by_text = by_text.join(_spans_by_text(spans.union(known), "passage_spans"), "key", "right")
+        by_text = stored(by_text)
     found = lookup(wrapped(documents, key=content_key(data)), by_text, ["key"], "left")
-    return unwrapped(found, repeated_spans=F.coalesce("spans", F.array().cast(SPANS)))
+    return unwrapped(found, **{name: F.coalesce(name, F.array().cast(SPANS)) for name in by_text.columns[1:]})
 
 
 def bytes_outside(data: Column, spans: Column) -> Column:
@@ -91,13 +104,23 @@ def _cut_out(value: Column, spans: Column, kind: str, assemble) -> Column:
     return F.coalesce(cut_out_spans(F.when(F.size(spans) > 0, value.cast("binary")), spans), value)
 
 
-def _find_spans(texts: DataFrame, window: int, room: int, max_bytes: int, scratch: Scratch) -> DataFrame:
+def _spans_by_text(spans: DataFrame, name: str) -> DataFrame:
+    """For ``key, start, end`` rows, each key's maximal runs in a column ``name``."""
+    gathered = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    edges = gathered.withColumns({edge: F.sort_array(F.col("spans")[edge]) for edge in ("start", "end")})
+    return edges.select("key", joined_spans(F.col("start"), F.col("end")).alias(name))
+
+
+def _find_spans(
+    texts: DataFrame, window: int, room: int, max_bytes: int, scratch: Scratch, known: DataFrame | None = None
+) -> DataFrame:
     """For ``key, data`` rows, the ``key, start, end`` of each run of repeated windows.
 
     Anchors are ``room`` bytes shorter than a window. Without room, an anchor stands for one window,
-    whose different pieces are few.
+    whose different pieces are few. Windows inside the ``known`` spans may be left out of the runs, but
+    still count as occurrences.
     """
-    pieces = scratch.store(_shared_pieces(texts, window, window - room, scratch))
+    pieces = scratch.store(_shared_pieces(texts, window, window - room, scratch, known))
     distinct = pieces.groupBy("anchor", "shard", F.col("piece").alias("key"), "data").count()
     distinct = scratch.store(distinct.withColumnRenamed("count", "copies").withColumn("size", F.length("data")))
     sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
@@ -118,8 +141,13 @@ def _find_spans(texts: DataFrame, window: int, room: int, max_bytes: int, scratc
     return placed.select("key", *((F.col(edge) + F.col("offset")).alias(edge) for edge in ("start", "end")))
 
 
-def _shared_pieces(texts: DataFrame, window: int, anchor_bytes: int, scratch: Scratch) -> DataFrame:
-    """The bytes of the segments whose anchor occurs more than once, with a ``piece`` key for them."""
+def _shared_pieces(
+    texts: DataFrame, window: int, anchor_bytes: int, scratch: Scratch, known: DataFrame | None
+) -> DataFrame:
+    """The bytes of the segments whose anchor occurs more than once, with a ``piece`` key for them.
+
+    An anchor whose segments all lie inside ``known`` spans can add nothing to them, and is left out.
+    """
     cut = partial(cut_segments, window=window, anchor_bytes=anchor_bytes)
     with Scratch(texts.sparkSession) as brief:
         segments = brief.store(texts.mapInArrow(cut, SEGMENT_SCHEMA))
@@ -128,6 +156,8 @@ def _shared_pieces(texts: DataFrame, window: int, anchor_bytes: int, scratch: Sc
             ((F.count("*") > 1) | F.bool_or("recurs")).alias("shared"),
             F.when(F.count("*") <= _MAX_SHARING_COUNT, stretch).otherwise(F.col("anchor")).alias("shard"),
         )
+        if known is not None:
+            anchors = anchors.join(_uncovered(segments, known).select("anchor").distinct(), "anchor", "left_semi")
         shared = lookup(segments, anchors.where("shared"), ["anchor"])
         segment = F.struct("start", "end", "anchor", "shard")
         wanted = scratch.store(shared.groupBy("key").agg(F.collect_set(segment).alias("segments")))
@@ -136,6 +166,15 @@ def _shared_pieces(texts: DataFrame, window: int, anchor_bytes: int, scratch: Sc
     return pieces.withColumn("piece", content_key(F.col("data")))
 
 
+def _uncovered(segments: DataFrame, spans: DataFrame) -> DataFrame:
+    """The segments that no span holds whole. Each meets only the spans of the stretch in which it starts."""
+    first, last = (F.floor(F.col(edge) / _STRETCH_BYTES) for edge in ("start", "end"))
+    covers = spans.select(F.struct("key", "start", "end").alias("span"), F.explode(F.sequence(first, last)).alias("at"))
+    span = F.col("span")
+    is_near = (F.col("key") == span.key) & (first == F.col("at"))
+    return segments.join(covers, is_near & (span.start <= F.col("start")) & (F.col("end") <= span.end), "left_anti")
+
+
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = flat_bytes(batch["data"])

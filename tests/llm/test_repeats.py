@@ -82,6 +82,22 @@ def test_spans_match_counted_windows(spark, size, max_group_bytes):
     assert [found[n].repeated_spans for n in range(len(texts))] == counted_spans(texts, size)
 
 
+@pytest.mark.parametrize("max_group_bytes", [1 << 20, 100])
+def test_shorter_passages_match_counted_windows(spark, max_group_bytes):
+    draw, source = random.Random(2), prose(5, 4_000)
+    quotes = [source[at : at + draw.randrange(20, 90)] for at in draw.sample(range(len(source)), 60)]
+    texts = [*ODD_TEXTS, source, source[5_000:20_000], source[4_985:5_025], *quotes, "x" * 30, "y" * 31, "z" * 61]
+    found = by_id(with_repeated_spans(documents(spark, texts), 60, max_group_bytes, passage_bytes=30))
+    assert [found[n].repeated_spans for n in range(len(texts))] == counted_spans(texts, 60)
+    assert [found[n].passage_spans for n in range(len(texts))] == counted_spans(texts, 30)
+
+
+@pytest.mark.parametrize("passage_bytes", [0, 61])
+def test_a_passage_length_out_of_range_is_refused(spark, passage_bytes):
+    with pytest.raises(ValueError, match="passage_bytes"):
+        with_repeated_spans(documents(spark, []), 60, passage_bytes=passage_bytes)
+
+
 def test_a_span_inside_another_does_not_shorten_it(spark):
     starts, ends = zip((0, 700), (50, 460), (800, 900), (900, 950))
     joined = spark.range(1).select(joined_spans(F.lit(sorted(starts)), F.lit(sorted(ends))))
@@ -111,13 +127,23 @@ def test_an_empty_table(spark):
     assert with_repeated_spans(documents(spark, [])).collect() == []
 
 
+def test_the_report_counts_a_shared_passage_that_is_too_short_to_remove(spark, tmp_path):
+    passage = " ".join(f"w{n:03}" for n in range(51))
+    texts = [f"{prose(1, 80)}<{passage}>{prose(2, 80)}", f"{prose(3, 80)}[{passage}]", prose(4, 200), None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(repeated_substrings(spark, str(tmp_path)))
+    assert [found[n].n_repeated for n in range(len(texts))] == [len(passage), len(passage), 0, 0]
+    assert [found[n].n_removed for n in range(len(texts))] == [0, 0, 0, 0]
+
+
 def test_the_report_on_the_sample(spark, sample_dir):
     rows = table_rows(sample_dir, "documents")
     found = by_id(repeated_substrings(spark, sample_dir))
-    for row, spans in zip(rows, counted_spans([row["text"] for row in rows], 400)):
+    texts = [row["text"] for row in rows]
+    for row, spans, passages in zip(rows, counted_spans(texts, 400), counted_spans(texts, 200)):
         data = row["text"].encode()
         kept = bytearray(data)
         for start, end in reversed(spans):
             del kept[start:end]
         expected = (len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        assert found[row["doc_id"]][1:] == expected
+        assert found[row["doc_id"]][1:] == (*expected, sum(end - start for start, end in passages))
